@@ -1,0 +1,307 @@
+"""The command line: one command per job, for whatever scheduler runs them."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stallhouse import tables
+from stallhouse.operators import alerts, privacy
+from stallhouse.plans import erasure, extracts, gold, ingest, order_status, refresh, setup, silver
+from stallhouse.plans.quarantine import quarantine
+from stallhouse.queries.directory import named_queries
+from stallhouse.session import build_session
+from stallhouse.sources.feeds import FEED_TABLES, fetch_responses
+from stallhouse.sources.messages import kafka_messages
+from stallhouse.sources.raw import RAW_SCHEMAS, RawTables, file_stream
+from stallhouse.sources.warehouse import PERIOD_LENGTHS, Settings, Warehouse
+from stallhouse.streaming.alerts import stream_alerts
+from stallhouse.streaming.bronze import stream_clicks_to_bronze, stream_orders_to_bronze
+from stallhouse.streaming.checkouts import stream_checkout_to_order
+from stallhouse.streaming.event_time import stream_adjust_event_times
+from stallhouse.streaming.landing import stream_orders_to_landing
+from stallhouse.streaming.sales import stream_sales_by_seller
+from stallhouse.streaming.silver import stream_silver_clicks
+from stallhouse.streaming.stock import stream_stock_levels
+from stallhouse.streaming.traffic import stream_traffic_windows
+from stallhouse.streaming.visits import stream_user_visits
+from stallhouse.vocabulary import ADMINISTRATORS, ORDER_KEYS
+
+# The raw table whose schema each source option has.
+_SOURCES = {
+    "orders": "order_messages",
+    "clicks": "click_messages",
+    "responses": "catalog_responses",
+    "requests": "erasure_requests",
+    "metrics": alerts.METRICS,
+    "audit": alerts.AUDIT_LOG,
+}
+
+# Each streaming job and the source options that it takes, in the order of its arguments.
+_STREAMS = {
+    "stream-orders": (stream_orders_to_bronze, "orders"),
+    "stream-clicks": (stream_clicks_to_bronze, "clicks"),
+    "stream-landing": (stream_orders_to_landing, "orders"),
+    "stream-silver-clicks": (stream_silver_clicks, "clicks"),
+    "stream-event-times": (stream_adjust_event_times, "clicks"),
+    "stream-sales": (stream_sales_by_seller, "orders"),
+    "stream-traffic": (stream_traffic_windows, "clicks"),
+    "stream-visits": (stream_user_visits, "clicks"),
+    "stream-checkouts": (stream_checkout_to_order, "clicks", "orders"),
+    "stream-stock": (stream_stock_levels, "responses"),
+    "stream-alerts": (stream_alerts, "metrics", "audit"),
+}
+
+
+def _utc(text: str) -> datetime:
+    moment = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _table(spark: SparkSession, args: argparse.Namespace, option: str) -> DataFrame:
+    return spark.read.schema(RAW_SCHEMAS[_SOURCES[option]]).parquet(getattr(args, option))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace, option: str) -> DataFrame:
+    address = getattr(args, option)
+    if address.startswith("kafka://"):
+        servers, _, topic = address.removeprefix("kafka://").partition("/")
+        return kafka_messages(spark, servers, topic)
+    return file_stream(spark, address, RAW_SCHEMAS[_SOURCES[option]], args.files_per_batch)
+
+
+def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    fetched = fetch_responses(spark, {feed: getattr(args, feed) for feed in FEED_TABLES}, args.as_of)
+    if not args.responses:
+        return fetched
+    stored = _table(spark, args, "responses")
+    return stored if fetched is None else stored.unionByName(fetched, allowMissingColumns=True)
+
+
+def _create(spark, args):
+    """Create or reset a warehouse, and take over the bronze history and the erasure log."""
+    chosen = {name: getattr(args, name) for name in Settings.__dataclass_fields__}
+    chosen = {name: value for name, value in chosen.items() if value is not None}
+    taken_over = (*tables.BRONZE, tables.ERASURE_LOG) if args.history else ()
+    warehouse = setup.create_warehouse(
+        spark,
+        args.location,
+        reset=args.reset,
+        history={table: RawTables(spark, args.history).history(table) for table in taken_over},
+        settings=Settings(**chosen) if chosen else None,
+    )
+    return setup.table_sizes(warehouse)
+
+
+def _run_all(spark, args):
+    """Create the warehouse if needed, drain both message streams into it, and refresh it."""
+    streams = {option: _stream(spark, args, option) for option in ("orders", "clicks")}
+    responses = _responses(spark, args)
+    return refresh.messages_to_sales(spark, args.location, args.as_of, **streams, responses=responses)
+
+
+def _alerts(spark, args):
+    """Evaluate alert rules over the whole history, or once at a given time."""
+    rules = alerts.standard_rules()
+    if args.rules:
+        rules = [alerts.AlertRule.from_record(rule) for rule in json.loads(args.rules.read_text())]
+    sources = {_SOURCES[option]: _table(spark, args, option) for option in ("metrics", "audit")}
+    return alerts.evaluate_alerts(sources, rules, args.as_of)
+
+
+def _query(spark, args):
+    """Run a named query on a folder of raw tables or on a warehouse."""
+    query = named_queries()[args.name]
+    if args.as_of is None:
+        return query(spark, args.location)
+    if "as_of" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no --as-of")
+    return query(spark, args.location, as_of=args.as_of)
+
+
+def _ingest(warehouse, args):
+    """Append the catalogue feeds to bronze."""
+    responses = _responses(warehouse.spark, args)
+    if responses is None:
+        raise SystemExit("give --products, --sellers or --responses")
+    ingest.ingest_catalog(warehouse, responses, refresh.feed_load_id(args.as_of))
+
+
+def _silver(warehouse, args):
+    """Load the new bronze rows into silver."""
+    silver.load_silver(warehouse, args.as_of)
+    return silver.load_report(warehouse, [args.as_of])
+
+
+def _gold(warehouse, args):
+    """Rebuild gold from silver."""
+    return gold.publish_gold(warehouse)
+
+
+def _refresh(warehouse, args):
+    """The daily job: ingest the feeds, load silver and rebuild gold."""
+    return refresh.refresh_warehouse(warehouse, args.as_of, _responses(warehouse.spark, args))
+
+
+def _quarantine(warehouse, args):
+    """Set aside the new bronze rows that silver rejects."""
+    quarantine(warehouse)
+
+
+def _order_status(warehouse, args):
+    """Merge the new bronze order lines into the table of latest statuses."""
+    order_status.follow_order_status(warehouse)
+
+
+def _export(warehouse, args):
+    """Publish one extract per seller."""
+    return extracts.export_seller_extracts(warehouse, gold.seller_tables(warehouse))
+
+
+def _purge_inactive(warehouse, args):
+    """The monthly job: erase the customers who have long been inactive."""
+    return erasure.purge_inactive(warehouse, args.as_of, args.months)
+
+
+def _purge_on_request(warehouse, args):
+    """Erase one customer, or all in a table of requests."""
+    requests = _table(warehouse.spark, args, "requests") if args.requests else args.customer
+    return erasure.purge_on_request(warehouse, requests, args.as_of)
+
+
+def _replay_purges(warehouse, args):
+    """Redo the erasures logged since a restore point, or finish a stopped erasure."""
+    erasure.replay_purges(warehouse, args.restore_date)
+
+
+def _scrub(warehouse, args):
+    """Remove the requested customers' data from the landed order messages."""
+    erasure.scrub_order_messages(warehouse, _table(warehouse.spark, args, "requests"))
+
+
+def _sql(warehouse, args):
+    """Run a statement over the views that a principal may see."""
+    return gold.sql_session(warehouse, args.principal, args.administrators).sql(args.statement)
+
+
+def _run_stream(warehouse, args):
+    job, *options = _STREAMS[args.command]
+    job(warehouse, *(_stream(warehouse.spark, args, option) for option in options), args.every)
+    if args.every:
+        warehouse.spark.streams.awaitAnyTermination()
+
+
+def _as_of_option(parser: argparse.ArgumentParser, default: str | None = "now") -> None:
+    parser.add_argument("--as-of", type=_utc, default=default, help="ISO time, taken as UTC")
+
+
+def _feed_options(parser: argparse.ArgumentParser) -> None:
+    _as_of_option(parser)
+    for feed in FEED_TABLES:
+        parser.add_argument(f"--{feed}", nargs="+", default=[], help="URLs, JSON files or folders")
+    parser.add_argument("--responses", help="Parquet table of responses fetched earlier")
+
+
+def _stream_options(parser: argparse.ArgumentParser, options: Sequence[str]) -> None:
+    for option in options:
+        broker = " or kafka://servers/topic" if option in ("orders", "clicks") else ""
+        parser.add_argument(f"--{option}", required=True, help=f"Parquet folder{broker}")
+    parser.add_argument("--files-per-batch", type=int)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stallhouse", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--output", help="write the result to this new Parquet folder")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, described_by: Callable | None = None):
+        added = commands.add_parser(name, help=(described_by or run).__doc__.splitlines()[0])
+        added.set_defaults(run=run)
+        return added
+
+    def job(name: str, run: Callable, described_by: Callable | None = None):
+        def on_warehouse(spark, args):
+            return run(Warehouse.open(spark, args.warehouse), args)
+
+        added = command(name, on_warehouse, described_by or run)
+        added.add_argument("warehouse")
+        return added
+
+    create = command("create", _create)
+    create.add_argument("location")
+    create.add_argument("--reset", action="store_true", help="empty the three layers")
+    create.add_argument("--history", help="folder of raw tables to take over")
+    create.add_argument("--order-grain", choices=ORDER_KEYS)
+    create.add_argument("--period", choices=PERIOD_LENGTHS)
+    create.add_argument("--buckets", type=int)
+    create.add_argument("--erasure-log", help="a location of its own for the erasure log")
+
+    run_all = command("run-all", _run_all)
+    run_all.add_argument("location")
+    _stream_options(run_all, ["orders", "clicks"])
+    for with_feeds in (run_all, job("refresh", _refresh), job("ingest", _ingest)):
+        _feed_options(with_feeds)
+    _as_of_option(job("silver", _silver))
+    job("gold", _gold)
+    job("quarantine", _quarantine)
+    job("order-status", _order_status)
+    job("export", _export)
+
+    purge_inactive = job("purge-inactive", _purge_inactive)
+    purge_inactive.add_argument("--months", type=int, default=privacy.RETENTION_MONTHS)
+    _as_of_option(purge_inactive)
+    purge_on_request = job("purge-on-request", _purge_on_request)
+    whom = purge_on_request.add_mutually_exclusive_group(required=True)
+    whom.add_argument("--customer")
+    whom.add_argument("--requests", help="Parquet table of erasure requests")
+    _as_of_option(purge_on_request)
+    job("replay-purges", _replay_purges).add_argument("--restore-date", type=_utc, required=True)
+    job("scrub", _scrub).add_argument("--requests", required=True)
+
+    for name, (streaming_job, *options) in _STREAMS.items():
+        stream = job(name, _run_stream, streaming_job)
+        _stream_options(stream, options)
+        stream.add_argument("--every", help="keep running at this interval, like '1 minute'")
+
+    sql = job("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--principal", required=True)
+    sql.add_argument("--administrators", nargs="+", default=ADMINISTRATORS)
+
+    evaluate = command("alerts", _alerts)
+    evaluate.add_argument("--metrics", required=True)
+    evaluate.add_argument("--audit", required=True)
+    evaluate.add_argument("--rules", type=Path, help="JSON file with a list of rules")
+    _as_of_option(evaluate, default=None)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("location")
+    _as_of_option(query, default=None)
+    commands.add_parser("queries", help="List the named queries.")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, then show the start of its result or write all of it to ``--output``."""
+    args = _parser().parse_args(arguments)
+    if args.command == "queries":
+        for name, query in named_queries().items():
+            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    spark = spark or build_session(args.master, dict(item.split("=", 1) for item in args.conf))
+    result = args.run(spark, args)
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)

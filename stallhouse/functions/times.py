@@ -49,7 +49,7 @@ def time_of_day(time: Column) -> Column:
     ``date_format`` is avoided because it shifts times inside the session zone's daylight gaps.
     """
     text = time.cast("string")
-    return F.concat_ws(".", F.substring(text, 12, 8), F.rpad(F.substring(text, 21, 3), 3, "0"))
+    return F.concat(F.substring(text, 12, 8), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
 
 
 def floor_time(time: Column, step: timedelta) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stallhouse.operators.cleaning import clean_orders
 from stallhouse.operators.joins import narrow_to, unseen_rows
 from stallhouse.operators.star import latest_order_rows
+from stallhouse.plans.incremental import process_new_rows
 from stallhouse.session import cached, materialize
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.tables import ORDER_COLUMNS, TIME, Table
+from stallhouse.tables import BRONZE_ORDERS, ORDER_COLUMNS, TIME, Table
 from stallhouse.vocabulary import ORDER_KEYS
 
 ORDER_LINES = Table(
@@ -47,3 +48,12 @@ def upsert_order_status(warehouse: Warehouse, raw_lines: DataFrame) -> DataFrame
         F.when(F.isnull("previous"), "inserted").otherwise("replaced").alias("merge_action"),
         F.col("previous.status").alias("previous_status"),
     )
+
+
+def follow_order_status(warehouse: Warehouse) -> None:
+    """Merge the order lines that bronze has gained since the last run."""
+
+    def merge(raw_lines: DataFrame, _load_id: str) -> None:
+        upsert_order_status(warehouse, raw_lines)
+
+    process_new_rows(warehouse, BRONZE_ORDERS, ORDER_LINES, merge)

@@ -49,11 +49,15 @@ def _append_writable(warehouse: Warehouse, table: Table, rows: DataFrame, load_i
     warehouse.append(table, drop_unwritable_rows(rows, table.constraints), load_id, clustered=True)
 
 
-def insert_new_customers(warehouse: Warehouse, offers: DataFrame) -> None:
-    """Store the first writable offer of each id that bronze does not hold, not even as erased."""
+def first_offers(offers: DataFrame) -> DataFrame:
+    """For each customer id, the first offer to arrive among those that bronze can store."""
     writable = drop_unwritable_rows(offers, BRONZE_CUSTOMER.constraints)
-    earliest = first_row(writable, BRONZE_CUSTOMER.key, ["load_datetime", "message_id"])
-    with cached(earliest) as customers:
+    return first_row(writable, BRONZE_CUSTOMER.key, ["load_datetime", "message_id"])
+
+
+def insert_new_customers(warehouse: Warehouse, offers: DataFrame) -> None:
+    """Store the first offer of each id that bronze does not hold, not even as erased."""
+    with cached(first_offers(offers)) as customers:
         warehouse.insert_unseen(BRONZE_CUSTOMER, customers)
 
 
