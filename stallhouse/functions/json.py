@@ -2,12 +2,12 @@
 
 ``from_json`` alone is not enough for raw ingestion. It ignores whatever follows the first value,
 cannot tell a damaged document from one with a mistyped field, and rewrites ``12.50`` as ``12.5``
-and ``1e2`` as ``100.0``. A body is therefore read in two steps: an *outline* checks its syntax,
-and ``text_fields`` extracts its values.
+and ``1e2`` as ``100.0``. An *outline* therefore checks a body's syntax and reads its flat fields,
+and ``text_fields`` reads nested values and the spelling of numbers where those are needed.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,10 +18,15 @@ _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "fal
 _END = f"end_{uuid.uuid4().hex}"
 
 # Everything up to the next number outside a string, and that number.
-_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.0-9eE]++)'
+_NEXT_NUMBER = r'\G((?:[^"0-9-]+|"[^"\\]*(?:\\.[^"\\]*)*+")*+)([-+.0-9eE]+)'
 
+# What Spark may make of a number in a string field. Integers keep their spelling, except -0.
+_RESPELLED = r'\A(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z'
 
-def _whole_value(body: Column, schema: str, end_value: str, end_of) -> Column:
+
+def _whole_value(
+    body: Column, schema: str, end_value: str, end_of: Callable[[Column], Column]
+) -> Column:
     """The body as ``schema``, or null unless it is exactly one well-formed value of that shape."""
     document = F.concat(F.lit('{"values":['), body, F.lit(f",{end_value}]}}"))
     parsed = F.from_json(
@@ -38,10 +43,12 @@ def _whole_value(body: Column, schema: str, end_value: str, end_of) -> Column:
     return F.transform(F.array(parsed), value_if_whole)[0]
 
 
-def object_outline(body: Column, typed_fields: Sequence[str] = ()) -> Column:
-    """A struct of ``typed_fields`` as variants, or null unless the body is one JSON object."""
-    fields = ", ".join([f"{_END}: string", *(f"`{name}`: variant" for name in typed_fields)])
-    return _whole_value(body, f"struct<{fields}>", f'{{"{_END}":1}}', lambda end: end[_END])
+def object_outline(body: Column, texts: Sequence[str] = (), variants: Sequence[str] = ()) -> Column:
+    """A struct of the named top-level fields, or null unless the body is one JSON object."""
+    fields = [f"`{name}`: string" for name in (_END, *texts)]
+    fields += [f"`{name}`: variant" for name in variants]
+    schema = f"struct<{', '.join(fields)}>"
+    return _whole_value(body, schema, f'{{"{_END}":1}}', lambda end: end[_END])
 
 
 def is_array_of_objects(body: Column) -> Column:
@@ -52,9 +59,15 @@ def is_array_of_objects(body: Column) -> Column:
     return F.coalesce(F.forall(outline, lambda element: element.isNotNull()), F.lit(False))
 
 
-def is_number(value: Column) -> Column:
-    """Whether a field of an outline is a JSON number, and not, say, digits in quotes."""
-    return F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
+def number_text(variant: Column) -> Column:
+    """A variant field as text if it is a JSON number; null for anything else, like "12"."""
+    is_number = F.schema_of_variant(variant).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, variant.cast("string"))
+
+
+def may_be_respelled(text: Column) -> Column:
+    """Whether a text field of an outline could be a number that was written another way."""
+    return text.rlike(_RESPELLED)
 
 
 def text_fields(body: Column, schema: str) -> Column:

@@ -4,9 +4,10 @@ Each table's rules are stated once, as data. The silver load, the quarantine and
 reports all read them from here, so a row is rejected by one exactly when it is by the others.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,23 @@ class Field:
     read: Callable[[Column], Column] | None = None
 
 
-Rules = Mapping[str, Field]
+class Rules(dict[str, Field]):
+    """The rules of one table by column. Their expressions are built once, on first use."""
+
+    @cached_property
+    def parsed(self) -> dict[str, Column]:
+        """The cleaned values that need computing, named so that they fit beside the raw ones."""
+        return {f"_{name}": rule.read(F.col(name)) for name, rule in self.items() if rule.read}
+
+    @cached_property
+    def cleaned(self) -> dict[str, Column]:
+        """Where each column's cleaned value is, once ``parsed`` has been added."""
+        return {name: F.col(f"_{name}" if rule.read else name) for name, rule in self.items()}
+
+    @cached_property
+    def tests(self) -> dict[str, Column]:
+        """Each column's test of its cleaned value. Null means failure."""
+        return {name: rule.test(self.cleaned[name]) for name, rule in self.items()}
 
 
 def _listed(values: Sequence[str], read: Callable[[Column], Column] | None = None) -> Field:
@@ -53,51 +70,43 @@ _PRESENT = Field(is_present)
 _TRIMMED = Field(is_present, F.trim)
 _TIME = Field(F.isnotnull, parse_time)
 
-CUSTOMER_RULES: Rules = dict.fromkeys(("customer_id", *vocabulary.PERSONAL_COLUMNS), _PRESENT)
-PRODUCT_RULES: Rules = {
-    "product_id": _TRIMMED,
-    "seller_id": _TRIMMED,
-    "name": _TRIMMED,
-    "category": _listed(vocabulary.CATEGORIES),
-    "unit_price": _within(CATALOG_PRICE_RANGE, parse_money),
-    "stock": _within(STOCK_RANGE),
-}
-SELLER_RULES: Rules = {
-    "seller_id": _TRIMMED,
-    "name": _TRIMMED,
-    "category": _listed(vocabulary.CATEGORIES),
-    "status": _listed(vocabulary.SELLER_STATUSES, F.lower),
-}
-ORDER_RULES: Rules = {
-    "order_id": _PRESENT,
-    "product_id": _PRESENT,
-    "customer_id": _PRESENT,
-    "quantity": _within(QUANTITY_RANGE, parse_int),
-    "unit_price": _within(ORDER_PRICE_RANGE, parse_money),
-    "status": _listed(vocabulary.ORDER_STATUSES),
-    "order_timestamp": _TIME,
-}
-CLICK_RULES: Rules = {
-    "event_id": _PRESENT,
-    "session_id": _PRESENT,
-    "url": Field(is_present, _bounded_url),
-    "event_type": _listed(vocabulary.EVENT_TYPES),
-    "event_timestamp": _TIME,
-}
-
-
-def _read(raw: DataFrame, rules: Rules) -> tuple[DataFrame, dict[str, Column]]:
-    """The raw rows with their cleaned values beside them, and where to find each value."""
-    parsed = {f"_{name}": rule.read(F.col(name)) for name, rule in rules.items() if rule.read}
-    values = {name: F.col(f"_{name}" if rule.read else name) for name, rule in rules.items()}
-    return evaluate_once(raw, **parsed), values
+CUSTOMER_RULES = Rules.fromkeys(("customer_id", *vocabulary.PERSONAL_COLUMNS), _PRESENT)
+PRODUCT_RULES = Rules(
+    product_id=_TRIMMED,
+    seller_id=_TRIMMED,
+    name=_TRIMMED,
+    category=_listed(vocabulary.CATEGORIES),
+    unit_price=_within(CATALOG_PRICE_RANGE, parse_money),
+    stock=_within(STOCK_RANGE),
+)
+SELLER_RULES = Rules(
+    seller_id=_TRIMMED,
+    name=_TRIMMED,
+    category=_listed(vocabulary.CATEGORIES),
+    status=_listed(vocabulary.SELLER_STATUSES, F.lower),
+)
+ORDER_RULES = Rules(
+    order_id=_PRESENT,
+    product_id=_PRESENT,
+    customer_id=_PRESENT,
+    quantity=_within(QUANTITY_RANGE, parse_int),
+    unit_price=_within(ORDER_PRICE_RANGE, parse_money),
+    status=_listed(vocabulary.ORDER_STATUSES),
+    order_timestamp=_TIME,
+)
+CLICK_RULES = Rules(
+    event_id=_PRESENT,
+    session_id=_PRESENT,
+    url=Field(is_present, _bounded_url),
+    event_type=_listed(vocabulary.EVENT_TYPES),
+    event_timestamp=_TIME,
+)
 
 
 def valid_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     """The rows that pass every rule, cleaned. Columns without a rule pass through."""
-    rows, values = _read(raw, rules)
-    passed = rows.filter(all_of(rule.test(values[name]) for name, rule in rules.items()))
-    return passed.withColumns(values).select(*raw.columns)
+    passed = evaluate_once(raw, **rules.parsed).filter(all_of(rules.tests.values()))
+    return passed.select(*(rules.cleaned.get(name, name) for name in raw.columns)).toDF(*raw.columns)
 
 
 def with_failures(raw: DataFrame, rules: Rules) -> DataFrame:
@@ -105,11 +114,8 @@ def with_failures(raw: DataFrame, rules: Rules) -> DataFrame:
 
     ``reasons`` names the failing columns, joined by commas, and is empty for a valid row.
     """
-    rows, values = _read(raw, rules)
-    flags = [
-        (~F.coalesce(rule.test(values[name]), F.lit(False))).alias(name)
-        for name, rule in rules.items()
-    ]
+    rows = evaluate_once(raw, **rules.parsed)
+    flags = [(~test.eqNullSafe(True)).alias(name) for name, test in rules.tests.items()]
     reasons = names_where({name: F.col(f"failed.{name}") for name in rules})
     return rows.select(*raw.columns, F.struct(*flags).alias("failed")).withColumn("reasons", reasons)
 

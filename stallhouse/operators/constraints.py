@@ -3,12 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallhouse.functions.logic import any_of
+from stallhouse.functions.logic import all_of, any_of
 from stallhouse.functions.numbers import or_zero
 from stallhouse.functions.text import is_one_of, visible_length
 
@@ -25,6 +25,10 @@ class Constraint:
     columns: tuple[str, ...]
     broken_by: Callable[[Column], Column] | None = None
 
+    def __str__(self) -> str:
+        return f"{self.rule}({','.join(self.columns)})"
+
+    @cached_property
     def is_broken(self) -> Column:
         """Whether a row breaks this single-row rule. Never null."""
         return F.coalesce(self.broken_by(F.col(*self.columns)), F.lit(False))
@@ -64,7 +68,7 @@ def widths(**limits: int) -> tuple[Constraint, ...]:
 
 def breaks_any(constraints: Sequence[Constraint]) -> Column:
     """Whether a row breaks at least one of the single-row constraints. Never null."""
-    return any_of(constraint.is_broken() for constraint in constraints if constraint.broken_by)
+    return any_of(constraint.is_broken for constraint in constraints if constraint.broken_by)
 
 
 def drop_unwritable_rows(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
@@ -90,7 +94,7 @@ def check_constraints(rows: DataFrame, constraints: Sequence[Constraint]) -> Dat
         return copies.agg(F.array(finding(key, or_zero(F.sum(F.col("count") - 1)))))
 
     findings = [repeats(constraint) for constraint in constraints if not constraint.broken_by]
-    per_row = [finding(c, F.count_if(c.is_broken())) for c in constraints if c.broken_by]
+    per_row = [finding(c, F.count_if(c.is_broken)) for c in constraints if c.broken_by]
     if per_row:
         findings.append(rows.agg(F.array(*per_row)))
     return reduce(DataFrame.union, findings).toDF("findings").select(F.inline("findings"))
@@ -102,3 +106,22 @@ def enforce(rows: DataFrame, constraints: Sequence[Constraint], table_name: str)
     if broken:
         details = "; ".join(f"{r.rule_name}({r.column_name}): {r.violations}" for r in broken)
         raise ConstraintError(f"rows for {table_name} break its constraints: {details}")
+
+
+def guarded(rows: DataFrame, constraints: Sequence[Constraint], table_name: str) -> DataFrame:
+    """The same rows, but any job that computes them fails at the first broken constraint.
+
+    A failed write commits nothing, so this protects a table like ``enforce`` does, without
+    computing the rows a second time. It adds no shuffle to rows that were just grouped by their key.
+    """
+
+    def is_broken(constraint: Constraint) -> Column:
+        if constraint.broken_by:
+            return constraint.is_broken
+        same_key = Window.partitionBy(*constraint.columns).orderBy(*constraint.columns)
+        return (F.row_number().over(same_key) > 1) & all_of(map(F.isnotnull, constraint.columns))
+
+    broken = F.coalesce(*(F.when(is_broken(c), str(c)) for c in constraints))
+    message = F.concat(F.lit(f"a row for {table_name} breaks its constraint "), "_broken")
+    checked = rows.withColumn("_broken", broken)
+    return checked.filter(F.assert_true(F.isnull("_broken"), message).isNull()).drop("_broken")

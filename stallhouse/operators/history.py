@@ -6,6 +6,7 @@ from the one before it; it holds from ``valid_from`` up to, but not including, `
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from stallhouse.functions.logic import all_of
 from stallhouse.functions.text import fold
 from stallhouse.functions.times import date_of, end_of_day
 from stallhouse.operators import cleaning
-from stallhouse.operators.joins import lookup
 from stallhouse.operators.rows import latest_row
 from stallhouse.vocabulary import PERSONAL_COLUMNS
 
@@ -32,12 +32,14 @@ class Dimension:
     tracked: tuple[str, ...]
     descriptive: tuple[str, ...]
 
+    @cached_property
     def compared_values(self) -> Column:
         """A struct that is equal for two rows exactly if nothing tracked changed between them."""
         return F.struct(
             *(fold(name).alias(name) if name in self.descriptive else name for name in self.tracked)
         )
 
+    @cached_property
     def is_erased(self) -> Column:
         """Whether every tracked value of the row has been removed."""
         return all_of(F.isnull(name) for name in self.tracked)
@@ -86,7 +88,7 @@ def customer_sightings(bronze: DataFrame, offers: DataFrame) -> DataFrame:
     seen = bronze.unionByName(offers, allowMissingColumns=True)
     later_message_first = [F.isnull("message_id"), F.bitwise_not("message_id")]
     complete = daily_sightings(seen, CUSTOMERS, later_message_first)
-    erased = bronze.filter(CUSTOMERS.is_erased()).select(
+    erased = bronze.filter(CUSTOMERS.is_erased).select(
         *CUSTOMERS.rules, end_of_day("load_datetime").alias("valid_from")
     )
     return complete.join(erased, CUSTOMERS.key, "left_anti").unionByName(erased)
@@ -99,7 +101,7 @@ def versions(sightings: DataFrame, dimension: Dimension) -> DataFrame:
     ``tech_id`` is a hash: unlike a counter it is repeatable and needs no global order.
     """
     timeline = Window.partitionBy(dimension.key).orderBy("valid_from")
-    values = dimension.compared_values()
+    values = dimension.compared_values
     tech_id = F.md5(F.concat_ws("|", dimension.key, F.col("valid_from").cast("string")))
     return (
         sightings.withColumn("_repeated", F.lag(values).over(timeline).eqNullSafe(values))
@@ -110,8 +112,8 @@ def versions(sightings: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def history_changes(history: DataFrame, sightings: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions that new sightings open (``is_new``) and the stored versions that they close.
+def advance(history: DataFrame, sightings: DataFrame, dimension: Dimension) -> DataFrame:
+    """The history's current versions, closed where needed, and the new ones (``is_new``).
 
     Sightings that are not later than a key's current version are ignored, so merging twice changes
     nothing. So are all sightings of an erased key, whose data must not come back. Keys that are
@@ -120,7 +122,7 @@ def history_changes(history: DataFrame, sightings: DataFrame, dimension: Dimensi
     columns = [*dimension.rules, "valid_from"]
     current = history.filter("is_current").select(*columns, F.lit(False).alias("is_new"))
     stored_state = F.when(
-        ~F.col("is_new"), F.struct("valid_from", dimension.is_erased().alias("erased"))
+        ~F.col("is_new"), F.struct("valid_from", dimension.is_erased.alias("erased"))
     )
     supersedes = (F.col("valid_from") > F.col("_stored.valid_from")) & ~F.col("_stored.erased")
     timeline = (
@@ -129,7 +131,7 @@ def history_changes(history: DataFrame, sightings: DataFrame, dimension: Dimensi
         .filter(~F.col("is_new") | F.isnull("_stored") | supersedes)
         .drop("_stored")
     )
-    return versions(timeline, dimension).filter(F.col("is_new") | ~F.col("is_current"))
+    return versions(timeline, dimension)
 
 
 def holds_at(time: Column) -> Column:

@@ -11,10 +11,10 @@ from stallhouse import tables
 from stallhouse.functions.times import instant
 from stallhouse.operators import history
 from stallhouse.operators.cleaning import clean_clicks, clean_orders
-from stallhouse.operators.constraints import enforce
+from stallhouse.operators.constraints import guarded
 from stallhouse.operators.star import latest_click_rows, latest_order_rows
 from stallhouse.plans.incremental import process_new_rows
-from stallhouse.session import cached, in_parallel
+from stallhouse.session import in_parallel
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import Table
 
@@ -29,12 +29,15 @@ def merge_history(warehouse: Warehouse, table: Table, sightings: DataFrame) -> N
     """Merge sightings of one or many days into a stored dimension history.
 
     All versions of a key share a bucket, so a version is closed and its successor opened together.
-    Buckets without a change are not rewritten.
+    Versions that were closed earlier are carried over without being sorted or compared.
     """
     stored = warehouse.read_for_update(table)
-    with cached(history.history_changes(stored, sightings, DIMENSIONS[table])) as changes:
-        enforce(changes, table.constraints, table.name)
-        warehouse.upsert(table, changes)
+    if warehouse.is_empty(table):
+        merged = history.versions(sightings, DIMENSIONS[table])
+    else:
+        merged = history.advance(stored, sightings, DIMENSIONS[table])
+    checked = guarded(merged, table.constraints, table.name).select(*table.columns)
+    warehouse.replace(table, stored.filter(~F.col("is_current")).union(checked))
 
 
 def load_dimension(warehouse: Warehouse, table: Table, bronze: DataFrame, as_of: datetime) -> None:
@@ -43,11 +46,12 @@ def load_dimension(warehouse: Warehouse, table: Table, bronze: DataFrame, as_of:
     merge_history(warehouse, table, latest.withColumn("valid_from", instant(as_of)))
 
 
-def _append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, as_of: datetime) -> None:
-    stamped = rows.withColumn("silver_load_datetime", instant(as_of)).select(*table.columns)
-    with cached(stamped):
-        enforce(stamped, table.constraints, table.name)
-        warehouse.insert_unseen(table, stamped)
+def _append_unseen(
+    warehouse: Warehouse, table: Table, bronze: DataFrame, latest: DataFrame, as_of: datetime
+) -> None:
+    new_rows = warehouse.unseen(table, latest, keys=bronze)
+    stamped = new_rows.withColumn("silver_load_datetime", instant(as_of))
+    warehouse.append(table, guarded(stamped, table.constraints, table.name))
 
 
 def load_orders(warehouse: Warehouse, bronze: DataFrame, as_of: datetime, grain: str) -> None:
@@ -56,13 +60,13 @@ def load_orders(warehouse: Warehouse, bronze: DataFrame, as_of: datetime, grain:
     Stored rows never change, so a status that arrives later is ignored.
     """
     latest = latest_order_rows(clean_orders(bronze), grain)
-    _append_unseen(warehouse, tables.at_grain(tables.SILVER_ORDERS, grain), latest, as_of)
+    _append_unseen(warehouse, tables.at_grain(tables.SILVER_ORDERS, grain), bronze, latest, as_of)
 
 
 def load_clicks(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -> None:
     """Append the click events that silver does not hold yet."""
     latest = latest_click_rows(clean_clicks(bronze))
-    _append_unseen(warehouse, tables.SILVER_CLICKSTREAM, latest, as_of)
+    _append_unseen(warehouse, tables.SILVER_CLICKSTREAM, bronze, latest, as_of)
 
 
 def _load_table(warehouse: Warehouse, bronze: Table, as_of: datetime) -> None:

@@ -23,12 +23,12 @@ def _order_events(spark: SparkSession, location: str) -> DataFrame:
     return messages.read_order_events(RawTables(spark, location).read("order_messages"))
 
 
-def _pending_product_changes(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:
+def _products_after_feeds(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:
     market = Marketplace(spark, location)
     fetched = read_feed(market.raw.read("catalog_responses"), "products").filter("refusal IS NULL")
     latest = history.latest_states(fetched.select(*tables.BRONZE_PRODUCT.columns), history.PRODUCTS)
     sightings = latest.withColumn("valid_from", instant(as_of))
-    return history.history_changes(market.product_history(), sightings, history.PRODUCTS)
+    return history.advance(market.product_history(), sightings, history.PRODUCTS)
 
 
 def read_order_events(spark: SparkSession, location: str) -> DataFrame:
@@ -111,7 +111,7 @@ def unseen_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def changed_rows(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH) -> DataFrame:
     """The product versions that merging the waiting feeds would close."""
-    closed = _pending_product_changes(spark, location, as_of).filter(~F.col("is_new"))
+    closed = _products_after_feeds(spark, location, as_of).filter(~F.col("is_current"))
     return closed.select(*tables.PRODUCT_COLUMNS, "valid_from", "valid_to")
 
 
@@ -119,7 +119,7 @@ def new_or_changed_rows(
     spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH
 ) -> DataFrame:
     """The product versions that merging the waiting feeds would open."""
-    opened = _pending_product_changes(spark, location, as_of).filter("is_new")
+    opened = _products_after_feeds(spark, location, as_of).filter("is_new")
     return opened.select(*tables.PRODUCT_COLUMNS, "valid_from")
 
 

@@ -28,7 +28,7 @@ def _next_snapshot_days(bronze: DataFrame) -> DataFrame:
 
 def catalog_snapshot_changes(bronze: DataFrame) -> DataFrame:
     """The products added, removed or changed from each snapshot day to the next."""
-    state = F.struct(PRODUCTS.compared_values().alias("values"), "unit_price")
+    state = F.struct(PRODUCTS.compared_values.alias("values"), "unit_price")
     daily = daily_sightings(bronze, PRODUCTS).select(
         F.date_sub(date_of("valid_from"), 1).alias("load_date"), "product_id", state.alias("new")
     )

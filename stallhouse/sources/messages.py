@@ -5,12 +5,14 @@ Everything here works on tables and on streams alike.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse import tables
-from stallhouse.functions.json import is_number, object_outline, text_fields
+from stallhouse.functions import json
+from stallhouse.functions.logic import any_of
 from stallhouse.functions.times import EPOCH, bronze_time_text, instant, parse_epoch
 from stallhouse.operators.cleaning import clean_clicks, clean_orders
 from stallhouse.operators.constraints import drop_unwritable_rows
@@ -56,21 +58,43 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, **options: str
     return from_kafka_records(reader.option("kafka.bootstrap.servers", servers).load())
 
 
+@cache
+def _decoding_steps(
+    fields: tuple[tuple[str, str], ...],
+) -> tuple[Column, dict[str, Column], list[Column]]:
+    """The first parse, the second one if any, and the columns taken from the two.
+
+    Most flat messages, and so nearly all clicks, are completely read by the first.
+    """
+    body, readable = F.col("body"), F.isnotnull("_outline")
+    numbers = [name for name, kind in fields if kind == "number"]
+    texts = [name for name, kind in fields if kind == "string"]
+    others = {name: kind for name, kind in fields if kind != "number"}
+
+    read_again = readable
+    if len(texts) == len(others):
+        read_again = any_of(json.may_be_respelled(F.col(f"_outline.{name}")) for name in texts)
+    second = F.when(read_again, json.text_fields(body, tables.ddl(others)))
+
+    def value(name: str) -> Column:
+        if name in numbers:
+            return json.number_text(F.col(f"_outline.{name}"))
+        if name in texts:
+            return F.coalesce(f"_written.{name}", f"_outline.{name}")
+        return F.col(f"_written.{name}")
+
+    values = [readable.alias("readable"), *(value(name).alias(name) for name, _ in fields)]
+    return json.object_outline(body, texts, numbers), {"_written": second} if others else {}, values
+
+
 def decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``readable`` and one column per declared field.
 
     A body is readable if it is one well-formed JSON object. All fields of other bodies are null.
     """
-    numbers = [name for name, kind in fields.items() if kind == "number"]
-    schema = tables.ddl({**fields, **tables.text(*numbers)})
-    body = F.col("body")
-    parsed = evaluate_once(
-        messages, _outline=object_outline(body, numbers), _fields=text_fields(body, schema)
-    )
-    readable = F.isnotnull("_outline")
-    usable = {name: is_number(F.col(f"_outline.{name}")) for name in numbers}
-    values = [F.when(usable.get(n, readable), F.col(f"_fields.{n}")).alias(n) for n in fields]
-    return parsed.select(*messages.columns, readable.alias("readable"), *values)
+    outline, as_written, values = _decoding_steps(tuple(fields.items()))
+    parsed = evaluate_once(evaluate_once(messages, _outline=outline), **as_written)
+    return parsed.select(*messages.columns, *values)
 
 
 def _decode_events(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:

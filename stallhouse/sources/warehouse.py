@@ -168,15 +168,19 @@ class Warehouse:
         self._write(table, rows.withColumn("load_id", F.lit(load_id)), clustered)
         return load_id
 
-    def insert_unseen(self, table: Table, rows: DataFrame) -> str:
-        """Append the rows whose key is not stored yet, and return the load's id.
+    def unseen(self, table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet.
 
-        ``rows`` has one row per key. It is read several times, so it should be cached.
+        ``keys`` is something cheap to read that holds at least the keys of ``rows``.
         """
         stored = self.read_for_update(table)
-        if not self.is_empty(table):
-            rows = unseen_rows(rows, narrow_to(stored, rows, table.key), table.key)
-        return self.append(table, rows)
+        if self.is_empty(table):
+            return rows
+        return unseen_rows(rows, narrow_to(stored, keys, table.key), table.key)
+
+    def insert_unseen(self, table: Table, rows: DataFrame) -> None:
+        """Append those of the stored or cached ``rows``, one per key, whose key is new."""
+        self.append(table, self.unseen(table, rows, keys=rows))
 
     def replace(
         self,

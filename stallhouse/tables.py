@@ -58,10 +58,8 @@ class Table:
 
     @property
     def constraints(self) -> tuple[Constraint, ...]:
-        """Everything that must hold for the table's rows, its key included."""
-        if not self.key:
-            return self.checks
-        return (unique(*self.key), *not_null(*self.key), *self.checks)
+        """Everything that must hold for the table's rows: a unique key, and the checks."""
+        return (unique(*self.key), *self.checks) if self.key else self.checks
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -115,7 +113,8 @@ def _bronze(entity: str, columns: Mapping[str, str], checks: tuple, key: tuple =
 BRONZE_CUSTOMER = _bronze(
     "customer",
     CUSTOMER_COLUMNS,
-    widths(customer_id=50, name=255, email=255, address=500, city=100, country=100),
+    not_null("customer_id")
+    + widths(customer_id=50, name=255, email=255, address=500, city=100, country=100),
     key=("customer_id",),
 )
 BRONZE_PRODUCT = _bronze(
@@ -142,14 +141,15 @@ SILVER_CUSTOMER = Table(
     "silver.customer",
     {**CUSTOMER_COLUMNS, **_VALIDITY},
     key=("customer_id", "valid_from"),
+    checks=not_null("customer_id", "valid_from"),
     bucket_by="customer_id",
 )
 SILVER_PRODUCT = Table(
     "silver.product",
     {"tech_id": "string", **PRODUCT_COLUMNS, **_VALIDITY},
-    key=("tech_id",),
+    key=("product_id", "valid_from"),
     checks=(
-        *not_null("seller_id", "name", "category", "unit_price", "stock", "valid_from"),
+        *not_null("tech_id", "seller_id", "name", "category", "unit_price", "stock", "valid_from"),
         in_range("unit_price", *cleaning.CATALOG_PRICE_RANGE),
         in_range("stock", 0, 10000),
         max_length("category", 50),
@@ -159,9 +159,9 @@ SILVER_PRODUCT = Table(
 SILVER_SELLER = Table(
     "silver.seller",
     {"tech_id": "string", **SELLER_COLUMNS, **_VALIDITY},
-    key=("tech_id",),
+    key=("seller_id", "valid_from"),
     checks=(
-        *not_null(*SELLER_COLUMNS, "valid_from"),
+        *not_null("tech_id", *SELLER_COLUMNS, "valid_from"),
         max_length("category", 50),
         max_length("status", 20),
     ),
@@ -172,7 +172,7 @@ SILVER_ORDERS = Table(
     {**ORDER_COLUMNS, "silver_load_datetime": TIME},
     key=("order_id",),
     checks=(
-        *not_null(*(name for name in ORDER_COLUMNS if name != "order_id")),
+        *not_null(*ORDER_COLUMNS),
         in_range("quantity", *cleaning.QUANTITY_RANGE),
         in_range("unit_price", *cleaning.ORDER_PRICE_RANGE),
         allowed("status", vocabulary.ORDER_STATUSES),
@@ -185,7 +185,7 @@ SILVER_CLICKSTREAM = Table(
     {**CLICK_COLUMNS, "silver_load_datetime": TIME},
     key=("event_id",),
     checks=(
-        *not_null("session_id", "url", "event_type", "event_timestamp"),
+        *not_null("event_id", "session_id", "url", "event_type", "event_timestamp"),
         allowed("event_type", vocabulary.EVENT_TYPES),
         max_length("url", cleaning.MAX_URL_LENGTH),
         max_length("event_type", 20),
@@ -194,16 +194,19 @@ SILVER_CLICKSTREAM = Table(
     appended=True,
 )
 
-GOLD_CUSTOMER = Table(
-    "gold.customer",
-    text("customer_id", "name", "email", "country", "city"),
-    key=("customer_id",),
-    bucket_by="customer_id",
-)
-GOLD_PRODUCT = Table("gold.product", PRODUCT_COLUMNS, key=("product_id",), bucket_by="product_id")
-GOLD_SELLER = Table("gold.seller", SELLER_COLUMNS, key=("seller_id",), bucket_by="seller_id")
-GOLD_ORDERS = Table(
-    "gold.orders",
+
+def _gold(entity: str, columns: Mapping[str, str], period_of: str | None = None) -> Table:
+    """Gold is keyed by its first column. Facts are partitioned by time, dimensions by key."""
+    key = next(iter(columns))
+    bucket_by = None if period_of else key
+    return Table(f"gold.{entity}", columns, (key,), not_null(key), period_of, bucket_by)
+
+
+GOLD_CUSTOMER = _gold("customer", text("customer_id", "name", "email", "country", "city"))
+GOLD_PRODUCT = _gold("product", PRODUCT_COLUMNS)
+GOLD_SELLER = _gold("seller", SELLER_COLUMNS)
+GOLD_ORDERS = _gold(
+    "orders",
     {
         **ORDER_COLUMNS,
         "seller_id": "string",
@@ -212,13 +215,11 @@ GOLD_ORDERS = Table(
         "order_month": "int",
         "order_day": "int",
     },
-    key=("order_id",),
     period_of="order_timestamp",
 )
-GOLD_CLICKSTREAM = Table(
-    "gold.clickstream",
+GOLD_CLICKSTREAM = _gold(
+    "clickstream",
     {**CLICK_COLUMNS, "event_date": "date", "event_time": "string"},
-    key=("event_id",),
     period_of="event_timestamp",
 )
 
