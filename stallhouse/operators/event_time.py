@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.ordered import with_preceding
+from stallhouse.session import cached
 
 # How far an event may lag behind its arrival, and behind the newest event of its partition.
 LATE_TOLERANCE = timedelta(seconds=60)
@@ -32,9 +33,11 @@ def adjust_out_of_order(
     """Add ``adjusted_time``, at most ``tolerance`` before the partition's newest earlier event.
 
     A broker has few partitions and one may carry most of the traffic, so the running maximum is
-    computed over ranges of a partition in parallel.
+    computed over ranges of a partition in parallel. Choosing the ranges takes a pass of its own,
+    so the events are cached, and decoded only once.
     """
-    progress = with_preceding(
-        events, "_newest", F.max, F.col(time), group=["partition_id"], order=ARRIVAL_ORDER
-    )
+    with cached(events):
+        progress = with_preceding(
+            events, "_newest", F.max, F.col(time), group=["partition_id"], order=ARRIVAL_ORDER
+        )
     return _raise_to(progress, time, F.col("_newest") - F.lit(tolerance)).drop("_newest")

@@ -16,21 +16,14 @@ from stallhouse.operators import privacy
 from stallhouse.session import in_parallel
 from stallhouse.sources.messages import decode
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.tables import ERASURE_LOG, MESSAGE_COLUMNS, Table
+from stallhouse.streaming.landing import LANDED_ORDERS
+from stallhouse.tables import ERASURE_LOG, Table
 from stallhouse.vocabulary import ERASED_AS_INACTIVE, ERASED_ON_REQUEST
 
 log = logging.getLogger(__name__)
 
 CUSTOMER_TABLES = (tables.BRONZE_CUSTOMER, tables.SILVER_CUSTOMER, tables.GOLD_CUSTOMER)
 
-# ``outcome`` is 'kept' until a scrub finds the message 'unreadable' or has 'scrubbed' it.
-LANDED_ORDERS = Table(
-    "landing.order_messages",
-    {**MESSAGE_COLUMNS, "outcome": "string"},
-    period_of="enqueued_at",
-    appended=True,
-)
-
 
 def _warn_of_abandoned_copies(warehouse: Warehouse, table: Table) -> None:
     for path in warehouse.abandoned_writes(table):
@@ -54,11 +47,8 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> None:
     in_parallel(warehouse.spark, [partial(erase_in, table) for table in CUSTOMER_TABLES])
 
 
-def _log_and_erase(
-    warehouse: Warehouse, ids: DataFrame, action_type: str, as_of: datetime
-) -> DataFrame:
-    load_id = warehouse.append(ERASURE_LOG, privacy.purge_audit(ids, action_type, as_of))
-    logged = warehouse.read_load(ERASURE_LOG, load_id)
+def _log_and_erase(warehouse: Warehouse, entries: DataFrame, run: str | None = None) -> DataFrame:
+    logged = warehouse.read_load(ERASURE_LOG, warehouse.append(ERASURE_LOG, entries, run))
     erase_customers(warehouse, logged)
     return logged
 
@@ -66,7 +56,10 @@ def _log_and_erase(
 def purge_inactive(
     warehouse: Warehouse, as_of: datetime, months: int = privacy.RETENTION_MONTHS
 ) -> DataFrame:
-    """Erase the customers without an order or click for ``months``; returns the new log rows."""
+    """Erase the customers without an order or click for ``months``; returns the run's log rows.
+
+    Started again with the same arguments, it logs nothing twice and erases whom it had logged.
+    """
     inactive = privacy.inactive_customers(
         warehouse.read_for_update(tables.BRONZE_CUSTOMER),
         warehouse.read(tables.BRONZE_ORDERS),
@@ -74,7 +67,8 @@ def purge_inactive(
         as_of,
         months,
     )
-    return _log_and_erase(warehouse, inactive, ERASED_AS_INACTIVE, as_of)
+    entries = privacy.purge_audit(inactive, ERASED_AS_INACTIVE, as_of)
+    return _log_and_erase(warehouse, entries, f"inactive-{months}-{as_of:%Y%m%dT%H%M%S.%f}")
 
 
 def purge_on_request(warehouse: Warehouse, requests: DataFrame | str, as_of: datetime) -> DataFrame:
@@ -84,7 +78,7 @@ def purge_on_request(warehouse: Warehouse, requests: DataFrame | str, as_of: dat
     """
     if isinstance(requests, str):
         requests = warehouse.spark.range(1).select(F.lit(requests).alias("customer_id"))
-    return _log_and_erase(warehouse, requests, ERASED_ON_REQUEST, as_of)
+    return _log_and_erase(warehouse, privacy.purge_audit(requests, ERASED_ON_REQUEST, as_of))
 
 
 def replay_purges(warehouse: Warehouse, restore_date: datetime) -> None:
@@ -92,11 +86,6 @@ def replay_purges(warehouse: Warehouse, restore_date: datetime) -> None:
     erase_customers(warehouse, privacy.logged_erasures(warehouse.read(ERASURE_LOG), restore_date))
 
 
-def land_order_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
-    """Keep raw order messages in the warehouse, so that they can be replayed."""
-    warehouse.append(LANDED_ORDERS, messages.withColumn("outcome", F.lit("kept")), load_id)
-
-
 def scrub_order_messages(warehouse: Warehouse, requests: DataFrame) -> None:
     """Remove the requested customers' personal data from the landed messages.
 

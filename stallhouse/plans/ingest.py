@@ -37,7 +37,7 @@ def ingest_feed(warehouse: Warehouse, responses: DataFrame, feed: str, load_id:
             warehouse.append(FEED_REFUSALS, refused, f"{load_id}-{feed}")
             log.warning("%s feed: %d refusals, listed in %s", feed, count, FEED_REFUSALS.name)
 
-    with cached(read_feed(responses, feed)) as elements:
+    with cached(read_feed(responses, feed), at_once=True) as elements:
         in_parallel(warehouse.spark, [partial(store, elements), partial(report, elements)])
 
 

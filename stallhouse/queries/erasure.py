@@ -18,6 +18,7 @@ from stallhouse.sources.messages import decode, extract_customers, read_order_ev
 from stallhouse.sources.raw import RawTables
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.bronze import stream_orders_to_bronze
+from stallhouse.streaming.landing import LANDED_ORDERS, land_order_messages
 from stallhouse.tables import Table
 from stallhouse.vocabulary import PERSONAL_COLUMNS
 
@@ -118,10 +119,10 @@ def scrub_order_messages(spark: SparkSession, location: str) -> DataFrame:
     """The landed order messages after removing the requested customers' personal data."""
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
-    erasure.land_order_messages(warehouse, raw.read("order_messages"), setup.HISTORY_LOAD)
+    land_order_messages(warehouse, raw.read("order_messages"), setup.HISTORY_LOAD)
     erasure.scrub_order_messages(warehouse, raw.read("erasure_requests"))
     shown = {"order_id": "string", "customer": "struct<id: string, email: string>"}
-    return decode(warehouse.read(erasure.LANDED_ORDERS), shown).select(
+    return decode(warehouse.read(LANDED_ORDERS), shown).select(
         *("message_id", "partition_id", "enqueued_at", "outcome", "order_id"),
         F.col("customer.id").alias("customer_id"),
         "customer.email",

@@ -62,10 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions of a ``with`` block. Lost blocks are recomputed."""
+def cached(rows: DataFrame, at_once: bool = False) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the actions of a ``with`` block. Lost blocks are recomputed.
+
+    Fill the cache ``at_once`` if those actions run side by side, or each would compute the rows.
+    """
     rows.persist()
     try:
+        if at_once:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

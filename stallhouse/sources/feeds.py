@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse import tables
@@ -68,6 +68,11 @@ def fetch_responses(
     return reduce(DataFrame.union, responses).withColumn("fetched_at", instant(fetched_at))
 
 
+def _bare_int(text: Column) -> Column:
+    """A sign and digits, quoted or not, but without spaces around them."""
+    return F.when(~text.contains(" "), parse_int(text))
+
+
 def read_feed(responses: DataFrame, feed: str) -> DataFrame:
     """The elements of one feed's responses, in the columns of its bronze table.
 
@@ -83,9 +88,12 @@ def read_feed(responses: DataFrame, feed: str) -> DataFrame:
         responses.filter(F.col("feed") == feed), readable=is_array_of_objects(body)
     )
     elements = F.posexplode_outer(F.when(F.col("readable"), text_fields(body, schema)))
-    rows = checked.select("source_url", "fetched_at", "readable", elements.alias("index", "element"))
-    rows = rows.filter(F.isnotnull("index") | ~F.col("readable")).select("*", "element.*")
-    integers = {name: parse_int(F.col(name)) for name, kind in fields.items() if kind == "int"}
+    rows = (
+        checked.select("source_url", "fetched_at", "readable", elements.alias("index", "element"))
+        .filter(F.isnotnull("index") | ~F.col("readable"))
+        .select("*", "element.*")
+    )
+    integers = {name: _bare_int(F.col(name)) for name, kind in fields.items() if kind == "int"}
     refusal = F.when(~F.col("readable"), "unreadable").when(breaks_any(table.checks), "too_long")
     return rows.withColumns(integers).select(
         *fields,

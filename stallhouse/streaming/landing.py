@@ -3,11 +3,26 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallhouse.plans.erasure import land_order_messages
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.tables import MESSAGE_COLUMNS, Table
+
+# ``outcome`` is 'kept' until a scrub finds the message 'unreadable' or has 'scrubbed' it.
+LANDED_ORDERS = Table(
+    "landing.order_messages",
+    {**MESSAGE_COLUMNS, "outcome": "string"},
+    period_of="enqueued_at",
+    appended=True,
+)
+
+
+def land_order_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
+    """Keep raw order messages in the warehouse, so that they can be replayed."""
+    kept = messages.withColumn("outcome", F.lit("kept"))
+    warehouse.append(LANDED_ORDERS, kept, load_id, clustered=True)
 
 
 def stream_orders_to_landing(
