@@ -19,7 +19,8 @@ from stallhouse.session import build_session
 from stallhouse.sources.feeds import FEED_TABLES, fetch_responses
 from stallhouse.sources.messages import kafka_messages
 from stallhouse.sources.raw import RAW_SCHEMAS, RawTables, file_stream
-from stallhouse.sources.warehouse import PERIOD_LENGTHS, Settings, Warehouse
+from stallhouse.sources.settings import PERIOD_LENGTHS, Settings
+from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.alerts import stream_alerts
 from stallhouse.streaming.bronze import stream_clicks_to_bronze, stream_orders_to_bronze
 from stallhouse.streaming.checkouts import stream_checkout_to_order

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.logic import all_of
-from stallhouse.operators.rows import evaluate_once
+from stallhouse.operators.rows import forget_layout
 
 # A block of the Bloom filter is eight 64-bit words, and a key sets one bit in each. Forty keys per
 # block let 0.4% of other keys through; at 160, half get through and the filter is not worth having.
@@ -25,11 +25,10 @@ def lookup(
 
     Spark broadcasts the dimension if it finds it small, and otherwise splits oversized fact
     partitions. It can only split them when both sides come straight from a shuffle, which a
-    dimension that was just aggregated by the same key does not. Giving the dimension's key a new
-    identity restores that shuffle.
+    dimension that was just aggregated by the same key does not, unless that layout is forgotten.
     """
     key = [key] if isinstance(key, str) else list(key)
-    return facts.join(evaluate_once(dimension, **{name: F.col(name) for name in key}), key, how)
+    return facts.join(forget_layout(dimension, key), key, how)
 
 
 def narrow_to(

@@ -21,19 +21,27 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
-def first_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def forget_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, but Catalyst no longer knows them to be partitioned or sorted by these."""
+    return evaluate_once(rows, **{name: F.col(name) for name in columns})
+
+
+def first_row(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *also: Column
+) -> DataFrame:
     """Each key's lowest row by ``order`` and then by its other columns, nulls first.
 
     This is an aggregate, so each task sends one row per key to the shuffle, however many copies of
-    a key there are.
+    a key there are. ``also`` are further aggregates over all copies.
     """
     placed = {*key, *(item for item in order if isinstance(item, str))}
     ranked = F.struct(
         *(item if isinstance(item, str) else item.alias(f"_{n}") for n, item in enumerate(order)),
         *(name for name in rows.columns if name not in placed),
     )
-    chosen = rows.groupBy(*key).agg(F.min(ranked).alias("_first"))
-    return chosen.select(*(name if name in key else f"_first.{name}" for name in rows.columns))
+    chosen = rows.groupBy(*key).agg(F.min(ranked).alias("_first"), *also)
+    own = [name if name in key else f"_first.{name}" for name in rows.columns]
+    return chosen.select(*own, *chosen.columns[len(key) + 1 :])
 
 
 def latest_row(

@@ -35,10 +35,14 @@ def _publish_products_and_orders(warehouse: Warehouse) -> None:
 
 
 def _publish_clicks(warehouse: Warehouse) -> None:
-    table = tables.GOLD_CLICKSTREAM
-    clicks = warehouse.read(tables.SILVER_CLICKSTREAM)
-    enforce(clicks, table.constraints, table.name)
-    warehouse.replace(table, click_fact(clicks), clustered=True)
+    """Clicks are by far the largest table and depend on no dimension, so only new ones are built."""
+    silver, table = tables.SILVER_CLICKSTREAM, tables.GOLD_CLICKSTREAM
+
+    def checked_fact(clicks: DataFrame) -> DataFrame:
+        enforce(warehouse.read_matching(silver, clicks), table.constraints, table.name)
+        return click_fact(clicks)
+
+    warehouse.replace_by_load(table, silver, checked_fact)
 
 
 def publish_gold(warehouse: Warehouse) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.cleaning import clean_orders
-from stallhouse.operators.joins import narrow_to, unseen_rows
+from stallhouse.operators.joins import unseen_rows
 from stallhouse.operators.star import latest_order_rows
 from stallhouse.plans.incremental import process_new_rows
 from stallhouse.session import cached, materialize
@@ -31,7 +31,7 @@ def upsert_order_status(warehouse: Warehouse, raw_lines: DataFrame) -> DataFrame
     previous = F.struct("status", "order_timestamp", "load_datetime").alias("previous")
     valid = clean_orders(raw_lines.select(*ORDER_LINES.columns))
     with cached(latest_order_rows(valid, "line")) as batch:
-        known = narrow_to(warehouse.read_for_update(ORDER_LINES), batch, key)
+        known = warehouse.read_matching(ORDER_LINES, batch)
         compared = batch.join(known.select(*key, previous), key, "left")
         changes = materialize(
             compared.filter("previous IS NULL OR load_datetime > previous.load_datetime")

@@ -9,7 +9,8 @@ from stallhouse.plans.gold import publish_gold
 from stallhouse.plans.ingest import ingest_catalog
 from stallhouse.plans.silver import load_silver
 from stallhouse.session import in_parallel
-from stallhouse.sources.warehouse import Settings, Warehouse
+from stallhouse.sources.settings import Settings
+from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.bronze import stream_clicks_to_bronze, stream_orders_to_bronze
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.session import in_parallel
-from stallhouse.sources.warehouse import Settings, Warehouse
+from stallhouse.sources.settings import Settings
+from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import ERASURE_LOG, LAYERS, Table
 
 HISTORY_LOAD = "history"

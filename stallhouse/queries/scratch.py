@@ -4,7 +4,8 @@ from stallhouse.plans.setup import create_warehouse
 from stallhouse.session import scratch_path
 from stallhouse.sources.folders import Folder
 from stallhouse.sources.raw import RawTables
-from stallhouse.sources.warehouse import Settings, Warehouse
+from stallhouse.sources.settings import Settings
+from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import Table
 
 

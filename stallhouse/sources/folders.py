@@ -1,7 +1,5 @@
 """Folders on any file system that Spark can reach. Nothing here deletes anything."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -11,25 +9,33 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def create(self, name: str = "") -> None:
-        """Create the folder, or a folder inside it, unless it exists."""
-        self._files.mkdirs(self._at(name))
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._at(""))
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._files.exists(self._at(name))
 
-    def find(self, pattern: str) -> Iterator[str]:
+    def find(self, pattern: str) -> set[str]:
         """The paths inside that match a glob pattern, relative to the folder."""
-        matches = self._files.globStatus(self._at(pattern)) or []
+        matches = self._files.globStatus(self._at(pattern))
+        if not matches:
+            return set()
+        # Joined in the JVM, so that a long listing takes one call and not several per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        return ("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return {"/".join(path.split("/")[-depth:]) for path in listing.split("\n")}
 
     def size(self) -> int:
         """The bytes stored below the folder."""
@@ -39,7 +45,7 @@ class Folder:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

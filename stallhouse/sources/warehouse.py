@@ -9,11 +9,11 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse import tables
@@ -21,44 +21,17 @@ from stallhouse.functions.times import instant
 from stallhouse.operators.joins import narrow_to, unseen_rows
 from stallhouse.session import in_parallel
 from stallhouse.sources.folders import Folder
+from stallhouse.sources.settings import Settings
 from stallhouse.tables import Table
-from stallhouse.vocabulary import ORDER_KEYS
 
 SETTINGS_FILE = "warehouse.json"
 
-# A period is named by this many leading characters of an ISO date.
-PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
+# Joining a batch to a smaller table than this costs less than building a filter for it first.
+FILTER_FROM_BYTES = 256 << 20
 
 _STAGING = ".spark-staging-*"
-_GIB = 1 << 30
 
-
-@dataclass(frozen=True)
-class Settings:
-    """Choices that are made when a warehouse is created and then stay fixed.
-
-    ``erasure_log`` is where the log is kept, by default beside the layers. Put it on storage that
-    a restore of the warehouse does not roll back.
-    """
-
-    order_grain: str = "order"
-    period: str = "month"
-    buckets: int = 64
-    erasure_log: str | None = None
-
-    def __post_init__(self):
-        if self.order_grain not in ORDER_KEYS:
-            raise ValueError(f"order_grain must be one of {list(ORDER_KEYS)}")
-        if self.period not in PERIOD_LENGTHS:
-            raise ValueError(f"period must be one of {list(PERIOD_LENGTHS)}")
-        if self.buckets < 1:
-            raise ValueError("buckets must be at least 1")
-
-    @classmethod
-    def for_volume(cls, size: int) -> "Settings":
-        """Partitioning that avoids both tiny files and huge rewrites for ``size`` input bytes."""
-        period = "year" if size < 4 * _GIB else "month" if size < 1024 * _GIB else "day"
-        return cls(period=period, buckets=min(1 + size // (4 * _GIB), 4096))
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Warehouse:
@@ -68,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.settings = settings
+        self._folder_at = cache(partial(Folder, spark))
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
@@ -77,13 +51,15 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The warehouse at this location."""
-        if not cls.exists(spark, root):
+        folder = Folder(spark, root)
+        if not folder.holds(SETTINGS_FILE):
             raise FileNotFoundError(f"there is no warehouse at {root}")
-        stored = json.loads(Folder(spark, root).read_text(SETTINGS_FILE))
-        return cls(spark, root, Settings(**stored))
+        return cls(spark, root, Settings(**json.loads(folder.read_text(SETTINGS_FILE))))
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, settings: Settings | None = None) -> "Warehouse":
+    def create(
+        cls, spark: SparkSession, root: str, settings: Settings | None = None
+    ) -> "Warehouse":
         """Create the layers and the erasure log, or open them if they exist.
 
         A folder that already holds anything else is refused, so that later writes can only ever
@@ -103,7 +79,8 @@ class Warehouse:
 
     def reset(self) -> None:
         """Truncate the three layers and their quarantine. The erasure log keeps its rows."""
-        used = [t for t in (*tables.LAYERS, *tables.QUARANTINE.values()) if not self.is_empty(t)]
+        cleared = (*tables.LAYERS, *tables.QUARANTINE.values())
+        used = [table for table in cleared if not self.is_empty(table)]
         in_parallel(self.spark, [partial(self._truncate, table) for table in used])
 
     def path(self, table: Table) -> str:
@@ -114,17 +91,28 @@ class Warehouse:
 
     def is_empty(self, table: Table) -> bool:
         """Whether nothing has been written to the table since it was created or reset."""
-        return not any(self._folder(table).find("*=*"))
+        return not self._folder(table).find("*=*")
+
+    def abandoned_writes(self, table: Table) -> list[str]:
+        """Staging folders that killed applications left in the table. No query reads them."""
+        return [f"{self.path(table)}/{name}" for name in self._folder(table).find(_STAGING)]
+
+    # Reading
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or those in the given periods or buckets."""
         return self._scan(table, partitions).select(*table.columns)
 
+    def read_for_update(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        """Like ``read``, for the table's writer: first completes a commit that was cut off."""
+        self._finish_interrupted_commit(table)
+        return self.read(table, partitions)
+
     def read_since(self, table: Table, moment: datetime) -> DataFrame:
         """The rows whose partitioning time is ``moment`` or later; older periods are not read."""
         since = instant(moment)
-        recent = (F.col("period") >= self.period(since)) & (F.col(table.period_of) >= since)
-        return self._scan(table).filter(recent).select(*table.columns)
+        periods = self._scan(table).filter(F.col("period") >= self.settings.period_of(since))
+        return periods.filter(F.col(table.period_of) >= since).select(*table.columns)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one append added."""
@@ -134,19 +122,37 @@ class Warehouse:
         """The rows that all appends but one added."""
         return self._scan(table).filter(F.col("load_id") != load_id).select(*table.columns)
 
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the rows whose key is in ``keys``, which should be stored or cached.
+
+        A large table is thinned out while it is scanned, so that joining a batch to the result
+        does not shuffle the table's whole history.
+        """
+        stored = self.read_for_update(table)
+        if self.is_empty(table) or self._folder(table).size() < FILTER_FROM_BYTES:
+            return stored
+        return narrow_to(stored, keys, table.key)
+
     def stream(self, table: Table) -> DataFrame:
         """The rows of an appended table as a stream."""
         self._folder(table).create()
-        reader = self.spark.readStream.schema(_stored_schema(table))
+        reader = self.spark.readStream.schema(tables.ddl(table.stored_columns))
         return reader.parquet(self.path(table)).select(*table.columns)
 
-    def period(self, time: Column) -> Column:
-        """The name of the period that a time falls into."""
-        return F.substring(time.cast("date").cast("string"), 1, PERIOD_LENGTHS[self.settings.period])
-
     def partitions_of(self, table: Table, rows: DataFrame) -> list:
         """The periods or buckets of the table that these rows belong to."""
-        return [row[0] for row in rows.select(self._partition(table)).distinct().collect()]
+        partitions = rows.select(self.settings.partition_of(table)).distinct()
+        return [row[0] for row in partitions.collect()]
+
+    def unseen(self, table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet.
+
+        ``keys`` is something cheap to read that holds at least the keys of ``rows``.
+        """
+        stored = self.read_matching(table, keys)
+        return rows if self.is_empty(table) else unseen_rows(rows, stored, table.key)
+
+    # Writing
 
     def append(
         self, table: Table, rows: DataFrame, load_id: str | None = None, clustered: bool = False
@@ -163,21 +169,11 @@ class Warehouse:
         if table.period_of is None:
             if self._folder(table).holds(f"load_id={load_id}"):
                 return load_id
-        elif written := list(self._folder(table).find(f"period=*/load_id={load_id}")):
-            rows = rows.filter(~self._partition(table).isin([_value(path) for path in written]))
+        elif written := self._folder(table).find(f"period=*/load_id={load_id}"):
+            rows = rows.filter(~self.settings.partition_of(table).isin(_values(written, "period")))
         self._write(table, rows.withColumn("load_id", F.lit(load_id)), clustered)
         return load_id
 
-    def unseen(self, table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows whose key is not stored yet.
-
-        ``keys`` is something cheap to read that holds at least the keys of ``rows``.
-        """
-        stored = self.read_for_update(table)
-        if self.is_empty(table):
-            return rows
-        return unseen_rows(rows, narrow_to(stored, keys, table.key), table.key)
-
     def insert_unseen(self, table: Table, rows: DataFrame) -> None:
         """Append those of the stored or cached ``rows``, one per key, whose key is new."""
         self.append(table, self.unseen(table, rows, keys=rows))
@@ -195,21 +191,31 @@ class Warehouse:
         """
         if table.appended:
             raise ValueError(f"{table.name} is only ever appended to")
-        folder = self._folder(table)
-        replaced = None if partitions is None else set(map(str, partitions))
-        one_earlier_file = {
-            partition: next(folder.find(f"{partition}/*.parquet"), None)
-            for partition in folder.find("*=*")
-            if replaced is None or _value(partition) in replaced
-        }
+        (level,) = table.partition_columns
+        replaced = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+        data_files = partial(self._folder(table).find, f"{level}={replaced}/*.parquet")
+        earlier = data_files()
         self._write(table, rows, clustered)
-        for partition, file in one_earlier_file.items():
-            if file and folder.holds(file):
-                self._truncate(table, partition)
+        for partition in _values(earlier & data_files(), level):
+            self._truncate(table, f"{level}={partition}")
 
-    def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def replace_by_load(self, table: Table, source: Table, derive: Transform) -> None:
+        """Make the table ``derive(source)``, where both are appended and ``derive`` is row by row.
+
+        A load never changes once it is stored, so only the loads that the table lacks are written.
+        If ``source`` has lost a load, as after a restore, the table is written anew.
+        """
+        wanted, present = (self._folder(t).find("period=*/load_id=*") for t in (source, table))
+        outdated = present - wanted
+        missing = wanted if outdated else wanted - present
+        if missing or outdated:
+            loads = F.col("load_id").isin(_values(missing, "load_id"))
+            rows = derive(self._scan(source).filter(loads))
+            if outdated:
+                self._truncate(table)
+            self._write(table, rows, clustered=True)
+
+    def merge(self, table: Table, rows: DataFrame, combine: Transform) -> None:
         """Rewrite the partitions that ``rows`` belong to as ``combine(their stored rows)``.
 
         An empty table simply receives ``rows``. They are read twice, so they should be cached.
@@ -225,12 +231,7 @@ class Warehouse:
         rows = rows.select(*table.columns)
         self.merge(table, rows, lambda stored: unseen_rows(stored, rows, table.key).union(rows))
 
-    def update(
-        self,
-        table: Table,
-        affected: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-    ) -> None:
+    def update(self, table: Table, affected: Transform, change: Transform) -> None:
         """Rewrite, through ``change``, the partitions that hold any of the ``affected`` rows.
 
         ``change`` keeps every row and column that it is given. The earlier files do not remain.
@@ -238,81 +239,55 @@ class Warehouse:
         if touched := self.partitions_of(table, affected(self.read_for_update(table))):
             self._write(table, change(self._scan(table, touched)))
 
-    def read_for_update(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """Like ``read``, for the table's writer: first completes a commit that was cut off."""
-        self._finish_interrupted_commit(table)
-        return self.read(table, partitions)
-
-    def abandoned_writes(self, table: Table) -> list[str]:
-        """Staging folders that killed applications left in the table. No query reads them."""
-        return [f"{self.path(table)}/{name}" for name in self._folder(table).find(_STAGING)]
-
     def _folder(self, table: Table) -> Folder:
-        return Folder(self.spark, self.path(table))
-
-    def _partition(self, table: Table) -> Column:
-        if table.period_of:
-            return self.period(F.col(table.period_of))
-        return F.pmod(F.xxhash64(table.bucket_by), F.lit(self.settings.buckets)).cast("int")
+        return self._folder_at(self.path(table))
 
     def _scan(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The stored rows with their partition columns."""
         if self.is_empty(table):
             return self._no_rows(table)
-        rows = self.spark.read.schema(_stored_schema(table)).parquet(self.path(table))
+        rows = self.spark.read.schema(tables.ddl(table.stored_columns)).parquet(self.path(table))
         if partitions is None:
             return rows
-        return rows.filter(F.col(next(iter(_partition_columns(table)))).isin(list(partitions)))
+        return rows.filter(F.col(next(iter(table.partition_columns))).isin(list(partitions)))
 
     def _no_rows(self, table: Table) -> DataFrame:
-        columns = {**table.columns, **_partition_columns(table)}
-        nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items()]
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_columns.items()]
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        partition_columns = list(_partition_columns(table))
-        if table.period_of or table.bucket_by:
-            rows = rows.withColumn(partition_columns[0], self._partition(table))
-        rows = rows.select(*table.columns, *partition_columns)
-        if not clustered:
+        outermost = next(iter(table.partition_columns))
+        if outermost != "load_id":
+            rows = rows.withColumn(outermost, self.settings.partition_of(table))
+        rows = rows.select(*table.stored_columns)
+        if not clustered and not (table.bucket_by and self.settings.buckets == 1):
             # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", partition_columns[0])
+            rows = rows.hint("rebalance", *({outermost} - {"load_id"}))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_columns).parquet(self.path(table))
+        writer.partitionBy(*table.partition_columns).parquet(self.path(table))
 
     def _truncate(self, table: Table, partition: str = "") -> None:
         writer = self._no_rows(table).write.mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(*_partition_columns(table)).parquet(f"{self.path(table)}/{partition}")
+        writer.partitionBy(*table.partition_columns).parquet(f"{self.path(table)}/{partition}")
 
     def _finish_interrupted_commit(self, table: Table) -> None:
         """Put back a partition that Spark had taken out when its application was killed.
 
         Spark commits a partition by removing the old folder and then renaming the staged one. In
-        between, the complete staged folder is the only copy.
+        between, the complete staged folder is the only copy. What else was staged goes out of date
+        with the next write, so the staging folder is then marked as dealt with.
         """
         folder = self._folder(table)
-        partition_folders = "/*=*" * len(_partition_columns(table))
         for marker in folder.find(f"{_STAGING}/_SUCCESS"):
-            for staged in folder.find(marker.partition("/")[0] + partition_folders):
+            staging = marker.partition("/")[0]
+            for staged in folder.find(staging + "/*=*" * len(table.partition_columns)):
                 partition = staged.partition("/")[2]
                 if not folder.holds(partition):
                     folder.move(staged, partition)
+            folder.move(marker, f"{staging}/_RECOVERED")
 
 
-def _partition_columns(table: Table) -> dict[str, str]:
-    wanted = [
-        ("period", "string", table.period_of),
-        ("bucket", "int", table.bucket_by),
-        ("load_id", "string", table.appended),
-    ]
-    return {name: data_type for name, data_type, used in wanted if used}
-
-
-def _stored_schema(table: Table) -> str:
-    return tables.ddl({**table.columns, **_partition_columns(table)})
-
-
-def _value(path: str) -> str:
-    """The value that the first folder of a path like ``period=2025-07/...`` stands for."""
-    return path.partition("/")[0].partition("=")[2]
+def _values(paths: Collection[str], column: str) -> list[str]:
+    """The values of one partition column in paths like ``period=2025-07/load_id=history``."""
+    return sorted({re.search(f"{column}=([^/]*)", path)[1] for path in paths})

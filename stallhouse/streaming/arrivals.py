@@ -1,39 +1,34 @@
-"""Keeping only the first arrival of each key in a stream, however late its copies come.
-
-Streaming ``dropDuplicates`` keeps an arbitrary copy when several share a batch, and sends all
-copies of a key to one task. Here the state is one delivery count per key, summed before the
-shuffle. A key is new exactly if all its deliveries so far are in the current batch, and the
-earliest of those is then picked. The work per batch does not grow with the history.
-"""
+"""Keeping only the first arrival of each key in a stream, however late its copies come."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DELIVERIES = "_deliveries"
+from stallhouse.operators.rows import first_row, forget_layout
+from stallhouse.sources.messages import valid_clicks
 
 # The arrival order of decoded clicks and order lines.
 CLICK_ARRIVAL = ("load_datetime", "message_id")
 LINE_ARRIVAL = (*CLICK_ARRIVAL, "item_number")
 
 
-def track_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stream plus, in each batch, one extra row per key with its deliveries so far.
+def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A stateful stream that emits each key once: its earliest row, in the batch that brings it.
 
-    Run it as a stateful stream and pass each batch to ``first_arrivals``.
+    Streaming ``dropDuplicates`` keeps an arbitrary copy when several share a batch, and sends all
+    copies of a key to one task. This is an aggregation, so copies are merged before the shuffle.
+    Update mode emits the keys of the current batch, and a key is new if no other batch had it.
     """
-    counts = stream.groupBy(*key).agg(F.count("*").alias(_DELIVERIES))
-    return stream.unionByName(counts, allowMissingColumns=True)
-
-
-def first_arrivals(batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The earliest row, by ``order``, of each key that no earlier batch has delivered."""
-    columns = [name for name in batch.columns if name != _DELIVERIES]
-    ranked = F.struct(*order, *(name for name in columns if name not in (*key, *order)))
-    is_delivery = F.isnull(_DELIVERIES)
-    keys = batch.groupBy(*key).agg(
-        F.min(F.when(is_delivery, ranked)).alias("_first"),
-        (F.count_if(is_delivery) == F.max(_DELIVERIES)).alias("_new"),
-    )
-    return keys.filter("_new").select(*(n if n in key else f"_first.{n}" for n in columns))
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    one_batch_only = (F.min("_batch") == F.max("_batch")).alias("_new")
+    arrivals = first_row(stamped, key, order, one_batch_only).filter("_new")
+    # Spark fails to cache a micro-batch that is sorted by a column which the optimizer renamed.
+    return forget_layout(arrivals, key).select(*stream.columns)
+
+
+def first_clicks(messages: DataFrame) -> DataFrame:
+    """The user, type and time of each click event at its first valid arrival, as a stream."""
+    kept = ("event_id", "user_id", "event_type", "event_timestamp")
+    clicks = valid_clicks(messages).select(*kept, *CLICK_ARRIVAL)
+    return first_arrivals(clicks, ["event_id"], CLICK_ARRIVAL).select(*kept)

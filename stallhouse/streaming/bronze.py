@@ -56,9 +56,9 @@ def first_offers(offers: DataFrame) -> DataFrame:
 
 
 def insert_new_customers(warehouse: Warehouse, offers: DataFrame) -> None:
-    """Store the first offer of each id that bronze does not hold, not even as erased."""
-    with cached(first_offers(offers)) as customers:
-        warehouse.insert_unseen(BRONZE_CUSTOMER, customers)
+    """Store the first of the cached ``offers`` for each id that bronze lacks, even as erased."""
+    new_customers = warehouse.unseen(BRONZE_CUSTOMER, first_offers(offers), keys=offers)
+    warehouse.append(BRONZE_CUSTOMER, new_customers)
 
 
 def stream_orders_to_bronze(
@@ -67,7 +67,7 @@ def stream_orders_to_bronze(
     """Decode each order message once and feed bronze orders, bronze customers and dead letters."""
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(decoding.read_order_events(batch)) as events:
+        with cached(decoding.read_order_events(batch), at_once=True) as events:
             lines = decoding.flatten_order_items(events)
             offers = decoding.extract_customers(events)
             letters = (
@@ -91,7 +91,7 @@ def stream_clicks_to_bronze(
     """Decode each click message once and feed the bronze clickstream and dead letters."""
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(decoding.read_click_events(batch)) as events:
+        with cached(decoding.read_click_events(batch), at_once=True) as events:
             clicks = decoding.project_clicks(events)
             letters = _unreadable(events, "clickstream").union(
                 _refused(clicks, "clickstream", BRONZE_CLICKSTREAM)

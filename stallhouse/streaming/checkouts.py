@@ -15,9 +15,9 @@ from stallhouse.functions.text import fold, is_present
 from stallhouse.operators.joins import lookup
 from stallhouse.operators.ordered import with_preceding
 from stallhouse.session import cached
-from stallhouse.sources.messages import valid_clicks, valid_order_lines
+from stallhouse.sources.messages import valid_order_lines
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import CLICK_ARRIVAL, first_arrivals, track_deliveries
+from stallhouse.streaming.arrivals import first_clicks
 from stallhouse.streaming.runner import checkpoint_of, run_stream
 from stallhouse.tables import TIME, Table, text
 
@@ -55,39 +55,43 @@ def match_checkouts(checkouts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _periods_around(warehouse: Warehouse, rows: DataFrame, start: Column) -> list[str]:
     """The periods that overlap a match window beginning at ``start`` in any of the rows."""
-    ends = F.array(warehouse.period(start), warehouse.period(start + F.lit(MATCH_WINDOW)))
+    ends = F.array(*map(warehouse.settings.period_of, (start, start + F.lit(MATCH_WINDOW))))
     return [row[0] for row in rows.select(F.explode(ends)).distinct().collect()]
 
 
+def _reopened_by(warehouse: Warehouse, new_orders: DataFrame) -> DataFrame:
+    """The stored checkouts that the new orders could match: same user, and a period nearby."""
+    before = _periods_around(warehouse, new_orders, F.col("order_time") - F.lit(MATCH_WINDOW))
+    stored = warehouse.read_for_update(CHECKOUTS, before)
+    buyers = new_orders.select("user_id").distinct()
+    return lookup(stored, buyers, "user_id", "semi").select(*_CHECKOUT_COLUMNS)
+
+
 def stream_checkout_to_order(
     warehouse: Warehouse, clicks: DataFrame, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table of matched and abandoned checkouts up to date, whichever side comes first."""
 
     def write(batch: DataFrame, load_id: str) -> None:
-        is_order = F.isnotnull("order_id")
-        placed = batch.filter(is_order).groupBy("user_id", "order_time")
+        placed = batch.filter(F.isnotnull("order_id")).groupBy("user_id", "order_time")
         warehouse.append(ORDER_TIMES, placed.agg(F.min("order_id").alias("order_id")), load_id)
 
-        new_orders = warehouse.read_load(ORDER_TIMES, load_id)
-        before = _periods_around(warehouse, new_orders, F.col("order_time") - F.lit(MATCH_WINDOW))
-        buyers = new_orders.select("user_id").distinct()
-        reopened = lookup(warehouse.read_for_update(CHECKOUTS, before), buyers, "user_id", "semi")
-        started = (
-            first_arrivals(batch.filter(~is_order), ["event_id"], CLICK_ARRIVAL)
-            .filter((fold("event_type") == "checkout_start") & is_present("user_id"))
-            .select("event_id", "user_id", "event_timestamp")
-        )
-        with cached(reopened.select(*_CHECKOUT_COLUMNS).union(started).distinct()) as checkouts:
+        started = batch.filter(F.isnull("order_id")).select(*_CHECKOUT_COLUMNS)
+        reopened = _reopened_by(warehouse, warehouse.read_load(ORDER_TIMES, load_id))
+        with cached(started.union(reopened).distinct()) as checkouts:
             if after := _periods_around(warehouse, checkouts, F.col("checkout_time")):
                 candidates = warehouse.read(ORDER_TIMES, after)
                 warehouse.upsert(CHECKOUTS, match_checkouts(checkouts, candidates))
 
-    click_rows = track_deliveries(valid_clicks(clicks).drop("session_id", "url"), ["event_id"])
+    checkout_rows = (
+        first_clicks(clicks)
+        .filter((fold("event_type") == "checkout_start") & is_present("user_id"))
+        .select("event_id", "user_id", F.col("event_timestamp").alias("checkout_time"))
+    )
     order_rows = valid_order_lines(orders).select(
         F.col("customer_id").alias("user_id"),
         "order_id",
         F.col("order_timestamp").alias("order_time"),
     )
-    both = click_rows.unionByName(order_rows, allowMissingColumns=True)
+    both = checkout_rows.unionByName(order_rows, allowMissingColumns=True)
     return run_stream(both, checkpoint_of(warehouse, "checkouts"), write, every, stateful=True)

@@ -1,14 +1,17 @@
 """Starting a checkpointed stream whose batches are written by ordinary DataFrame code."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stallhouse.session import cached
 from stallhouse.sources.warehouse import Warehouse
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # No event is ever too late, so state does not expire and has to live on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -16,6 +19,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def checkpoint_of(warehouse: Warehouse, job: str) -> str:
@@ -24,16 +28,26 @@ def checkpoint_of(warehouse: Warehouse, job: str) -> str:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those state store settings that the session leaves open while a query starts."""
-    open_settings = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts. Those that the user made are kept."""
+    with _starting:
+        left_open = {n: v for n, v in _STATE_ON_DISK.items() if spark.conf.get(n, None) is None}
+        with _with_settings(spark, left_open):
+            return writer.start()
 
 
 def run_stream(
@@ -53,19 +67,22 @@ def run_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch) if stateful else nullcontext(batch) as rows:
-            if stateful:
-                rows.count()
-            write(rows, f"stream-{query_id}-{batch_id}")
-
-    writer = (
-        stream.writeStream.foreachBatch(write_batch)
-        .outputMode("update" if stateful else "append")
-        .option("checkpointLocation", checkpoint)
-    )
+        write(batch, f"stream-{query_id}-{batch_id}")
+
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off to keep the state's partitioning. That part of the plan
+        # is fixed by now, and the joins and writes that follow need it to split hot keys.
+        with _with_settings(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+            with cached(batch, at_once=True):
+                write_batch(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark) if stateful else nullcontext():
-        query = writer.start()
+    if stateful:
+        writer = writer.outputMode("update").foreachBatch(write_updates)
+        query = _start_with_state_on_disk(spark, writer)
+    else:
+        query = writer.foreachBatch(write_batch).start()
     if not every:
         query.awaitTermination()
     return query

@@ -8,7 +8,7 @@ from stallhouse.functions.numbers import MONEY_SUM
 from stallhouse.operators.star import order_fact
 from stallhouse.sources.messages import valid_order_lines
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import LINE_ARRIVAL, first_arrivals, track_deliveries
+from stallhouse.streaming.arrivals import LINE_ARRIVAL, first_arrivals
 from stallhouse.streaming.runner import checkpoint_of, run_stream
 from stallhouse.tables import GOLD_PRODUCT, Table, text
 from stallhouse.vocabulary import ORDER_KEYS
@@ -66,19 +66,17 @@ def stream_sales_by_seller(
     seller that gold names at that moment. The second adds the contributions up. They are separate
     because one query cannot chain two aggregations without a watermark, which would drop late rows.
     """
-    key = ORDER_KEYS["line"]
 
-    def record(batch: DataFrame, load_id: str) -> None:
-        lines = order_fact(first_arrivals(batch, key, LINE_ARRIVAL), warehouse.read(GOLD_PRODUCT))
-        sold = lines.filter(F.isnotnull("seller_id"))
+    def record(lines: DataFrame, load_id: str) -> None:
+        sold = order_fact(lines, warehouse.read(GOLD_PRODUCT)).filter(F.isnotnull("seller_id"))
         warehouse.append(SALES_CONTRIBUTIONS, _contributions(sold), load_id)
 
     def publish(totals: DataFrame, _load_id: str) -> None:
         warehouse.upsert(SALES_TOTALS, totals)
 
-    deliveries = track_deliveries(valid_order_lines(messages), key)
+    new_lines = first_arrivals(valid_order_lines(messages), ORDER_KEYS["line"], LINE_ARRIVAL)
     totals = _running_totals(warehouse.stream(SALES_CONTRIBUTIONS))
-    steps = [(deliveries, "sales_contributions", record), (totals, "sales_by_seller", publish)]
+    steps = [(new_lines, "sales_contributions", record), (totals, "sales_by_seller", publish)]
     return [
         run_stream(stream, checkpoint_of(warehouse, job), write, every, stateful=True)
         for stream, job, write in steps

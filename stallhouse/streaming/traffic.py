@@ -6,10 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.functions.text import fold, is_present
 from stallhouse.operators.joins import unseen_rows
-from stallhouse.session import cached
-from stallhouse.sources.messages import valid_clicks
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import CLICK_ARRIVAL, first_arrivals, track_deliveries
+from stallhouse.streaming.arrivals import first_clicks
 from stallhouse.streaming.runner import checkpoint_of, run_stream
 from stallhouse.tables import TIME, Table
 
@@ -66,13 +64,9 @@ def stream_traffic_windows(
 ) -> StreamingQuery:
     """Count each event once, at its first valid arrival, in its own windows however late it is."""
 
-    def write(batch: DataFrame, load_id: str) -> None:
-        clicks = first_arrivals(batch, ["event_id"], CLICK_ARRIVAL)
-        with cached(window_counts(clicks).withColumn("last_load", F.lit(load_id))) as counts:
-            warehouse.merge(
-                TRAFFIC_WINDOWS, counts, lambda stored: _add_once(stored, counts, load_id)
-            )
+    def write(clicks: DataFrame, load_id: str) -> None:
+        counts = window_counts(clicks).withColumn("last_load", F.lit(load_id))
+        warehouse.merge(TRAFFIC_WINDOWS, counts, lambda stored: _add_once(stored, counts, load_id))
 
-    deliveries = track_deliveries(valid_clicks(messages).drop("session_id", "url"), ["event_id"])
     checkpoint = checkpoint_of(warehouse, "traffic_windows")
-    return run_stream(deliveries, checkpoint, write, every, stateful=True)
+    return run_stream(first_clicks(messages), checkpoint, write, every, stateful=True)

@@ -14,10 +14,8 @@ from stallhouse.functions.text import fold, is_present
 from stallhouse.functions.times import floor_time
 from stallhouse.operators.joins import lookup, unseen_rows
 from stallhouse.operators.ordered import merge_intervals
-from stallhouse.session import cached
-from stallhouse.sources.messages import valid_clicks
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import CLICK_ARRIVAL, first_arrivals, track_deliveries
+from stallhouse.streaming.arrivals import first_clicks
 from stallhouse.streaming.runner import checkpoint_of, run_stream
 from stallhouse.tables import TIME, Table
 
@@ -45,8 +43,7 @@ def _pieces(clicks: DataFrame) -> DataFrame:
     """One interval per user and half-hour slot. Clicks within a slot always share a visit."""
     time = F.col("event_timestamp")
     return (
-        clicks.filter(is_present("user_id"))
-        .groupBy("user_id", floor_time(time, VISIT_GAP))
+        clicks.groupBy("user_id", floor_time(time, VISIT_GAP))
         .agg(
             F.min(time).alias("visit_start"),
             F.max(time).alias("visit_end"),
@@ -92,15 +89,12 @@ def stream_user_visits(
     cannot merge the same clicks into visits that already hold them.
     """
 
-    def write(batch: DataFrame, load_id: str) -> None:
-        with cached(_pieces(first_arrivals(batch, ["event_id"], CLICK_ARRIVAL))) as pieces:
-            earliest = pieces.agg(F.min("visit_start")).first()[0]
-            if earliest is None:
-                return
+    def write(clicks: DataFrame, load_id: str) -> None:
+        if earliest := clicks.agg(F.min("event_timestamp")).first()[0]:
             recent_visits = warehouse.read_since(VISITS, earliest - VISIT_GAP)
-            warehouse.append(VISIT_CHANGES, _changes(recent_visits, pieces), load_id)
-        _apply(warehouse, warehouse.read_load(VISIT_CHANGES, load_id))
+            warehouse.append(VISIT_CHANGES, _changes(recent_visits, _pieces(clicks)), load_id)
+            _apply(warehouse, warehouse.read_load(VISIT_CHANGES, load_id))
 
-    deliveries = track_deliveries(valid_clicks(messages).drop("session_id", "url"), ["event_id"])
+    signed_in = first_clicks(messages).filter(is_present("user_id"))
     checkpoint = checkpoint_of(warehouse, "user_visits")
-    return run_stream(deliveries, checkpoint, write, every, stateful=True)
+    return run_stream(signed_in, checkpoint, write, every, stateful=True)

@@ -56,6 +56,21 @@ class Table:
         """The columns in DDL form."""
         return ddl(self.columns)
 
+    @property
+    def partition_columns(self) -> dict[str, str]:
+        """The columns that name the table's folders, outermost first."""
+        levels = [
+            ("period", "string", self.period_of),
+            ("bucket", "int", self.bucket_by),
+            ("load_id", "string", self.appended),
+        ]
+        return {name: data_type for name, data_type, used in levels if used}
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The declared columns followed by the partition columns."""
+        return {**self.columns, **self.partition_columns}
+
     @property
     def constraints(self) -> tuple[Constraint, ...]:
         """Everything that must hold for the table's rows: a unique key, and the checks."""
@@ -195,11 +210,13 @@ SILVER_CLICKSTREAM = Table(
 )
 
 
-def _gold(entity: str, columns: Mapping[str, str], period_of: str | None = None) -> Table:
+def _gold(
+    entity: str, columns: Mapping[str, str], period_of: str | None = None, appended: bool = False
+) -> Table:
     """Gold is keyed by its first column. Facts are partitioned by time, dimensions by key."""
     key = next(iter(columns))
     bucket_by = None if period_of else key
-    return Table(f"gold.{entity}", columns, (key,), not_null(key), period_of, bucket_by)
+    return Table(f"gold.{entity}", columns, (key,), not_null(key), period_of, bucket_by, appended)
 
 
 GOLD_CUSTOMER = _gold("customer", text("customer_id", "name", "email", "country", "city"))
@@ -221,6 +238,7 @@ GOLD_CLICKSTREAM = _gold(
     "clickstream",
     {**CLICK_COLUMNS, "event_date": "date", "event_time": "string"},
     period_of="event_timestamp",
+    appended=True,
 )
 
 BRONZE = (BRONZE_CUSTOMER, BRONZE_PRODUCT, BRONZE_SELLER, BRONZE_ORDERS, BRONZE_CLICKSTREAM)
