@@ -31,7 +31,7 @@ def uncategorised_products(bronze: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """Learn ``known_category`` from ``name``. The model adds ``predicted_category`` to any names."""
+    """Learn ``known_category`` from ``name``. The model adds a ``predicted_category``."""
     labels = StringIndexer(inputCol="known_category", outputCol="label").fit(labelled)
     stages = [
         RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
@@ -44,6 +44,12 @@ def train(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(labels.transform(labelled))
 
 
+def suggest_with_saved_model(bronze: DataFrame, model_path: str) -> DataFrame:
+    """A ``predicted_category`` for the uncategorised products of a later snapshot."""
+    predicted = PipelineModel.load(model_path).transform(uncategorised_products(bronze))
+    return predicted.select("product_id", "name", "predicted_category")
+
+
 def suggest_categories(products: DataFrame, bronze: DataFrame, model_path: str) -> DataFrame:
     """Train and save the model; predict for 'train', held-out 'test' and 'suggest' products.
 

@@ -64,8 +64,8 @@ def _forecasts(past: DataFrame) -> DataFrame:
 def _best_decay(forecasts: DataFrame, past: DataFrame) -> float:
     known = forecasts.filter("target > 0").withColumnRenamed("target", "age")
     error = F.sum(F.abs(F.col("forecast_orders") - or_zero("orders")))
-    tried = known.join(past, ["seller_id", "age"], "left").groupBy("decay").agg(error.alias("error"))
-    best = tried.orderBy("error", "decay").first()
+    tried = known.join(past, ["seller_id", "age"], "left").groupBy("decay")
+    best = tried.agg(error.alias("error")).orderBy("error", "decay").first()
     return best.decay if best else DECAYS[-1]
 
 
@@ -76,7 +76,7 @@ def seller_demand_forecast(seller_lines: DataFrame, start: date) -> DataFrame:
     quarters = materialize(quarterly_orders(seller_lines, start))
     past = quarters.filter("age > 0")
     forecasts = materialize(_forecasts(past))
-    chosen = forecasts.filter((F.col("target") == 0) & (F.col("decay") == _best_decay(forecasts, past)))
+    chosen = forecasts.filter("target = 0").filter(F.col("decay") == _best_decay(forecasts, past))
     observed = quarters.groupBy("seller_id").agg(
         or_zero(F.sum(F.when(F.col("age") == 1, F.col("orders")))).alias("previous_orders"),
         or_zero(F.sum(F.when(F.col("age") == 0, F.col("orders")))).alias("actual_orders"),

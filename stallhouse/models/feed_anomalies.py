@@ -57,7 +57,7 @@ def _product_profiles(bronze_products: DataFrame) -> DataFrame:
 
 
 def feed_profiles(bronze_products: DataFrame, bronze_sellers: DataFrame) -> DataFrame:
-    """One row per seller and snapshot from their first feed on, also if a listed seller sent none."""
+    """One row per seller and snapshot since their first feed, also where they sent nothing."""
     listed = daily_sightings(bronze_sellers, SELLERS).select(
         "seller_id",
         F.date_sub(date_of("valid_from"), 1).alias("load_date"),
@@ -97,12 +97,12 @@ def seller_feed_anomalies(
     """
     seller = Window.partitionBy("seller_id")
     measures = _measures()
-    deviations = {n: F.abs(value - F.median(value).over(seller)) for n, (value, _) in measures.items()}
     judged = F.count("*").over(seller) >= min_snapshots
-    departures = {
-        name: F.when(judged, F.col(name) / F.greatest(_MAD_TO_SIGMA * F.median(name).over(seller), floor))
-        for name, (_, floor) in measures.items()
-    }
+    deviations, departures = {}, {}
+    for name, (value, least_noise) in measures.items():
+        deviations[name] = F.abs(value - F.median(value).over(seller))
+        noise = F.greatest(_MAD_TO_SIGMA * F.median(name).over(seller), least_noise)
+        departures[name] = F.when(judged, F.col(name) / noise)
     reasons = names_where({name: F.col(name) > threshold for name in measures})
     return (
         profiles.withColumns(deviations)

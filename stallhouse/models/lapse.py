@@ -74,6 +74,14 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select(*features.columns, probability)
 
 
+def score_with_saved_model(
+    orders: DataFrame, clicks: DataFrame, as_of: datetime, model_path: str
+) -> DataFrame:
+    """Each customer's ``lapse_probability`` at a later time, without training again."""
+    scored = score(PipelineModel.load(model_path), activity_features(orders, clicks, as_of))
+    return scored.select("customer_id", "lapse_probability")
+
+
 def predict_lapses(
     orders: DataFrame, clicks: DataFrame, cutoff: datetime, model_path: str
 ) -> DataFrame:

@@ -75,7 +75,8 @@ def _chart_candidates(history: DataFrame, chart: DataFrame, length: int) -> Data
     Each of those comes within ``length`` places after the top of the chart or after a bought
     product, and only purchases near the top can push it down.
     """
-    near_top = lookup(history, chart, "product_id").filter(F.col("place") < F.col("bought") + length)
+    placed = lookup(history, chart, "product_id")
+    near_top = placed.filter(F.col("place") < F.col("bought") + length)
     from_top = history.select("customer_id", F.lit(0).alias("place")).distinct()
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + length))
     places = from_top.union(near_top.select("customer_id", "place")).withColumn("place", following)

@@ -122,7 +122,8 @@ def failed_login_rule(threshold: int = 10) -> AlertRule:
 
 def table_dropped_rule() -> AlertRule:
     """Any completed batch that begins by dropping a table."""
-    condition = (F.col("action_name") == "BATCH COMPLETED") & F.col("statement").ilike("DROP TABLE%")
+    completed = F.col("action_name") == "BATCH COMPLETED"
+    condition = completed & F.col("statement").ilike("DROP TABLE%")
     every = timedelta(minutes=15)
     return AlertRule("table_dropped", AUDIT_LOG, condition, every, every, threshold=0, severity=2)
 

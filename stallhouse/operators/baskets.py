@@ -54,7 +54,7 @@ def _count_in_skipped(
 
 
 def frequent_pairs(items: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``a`` < ``b`` and the number of baskets holding them ``together``, if ``min_support`` or more.
+    """The items ``a`` < ``b`` that are ``together`` in at least ``min_support`` baskets.
 
     ``items`` holds distinct rows of ``basket`` and ``item``. It is read several times, so it should
     be stored or checkpointed.

@@ -106,7 +106,7 @@ CLICK_RULES = Rules(
 def valid_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     """The rows that pass every rule, cleaned. Columns without a rule pass through."""
     passed = evaluate_once(raw, **rules.parsed).filter(all_of(rules.tests.values()))
-    return passed.select(*(rules.cleaned.get(name, name) for name in raw.columns)).toDF(*raw.columns)
+    return passed.select([rules.cleaned.get(name, name) for name in raw.columns]).toDF(*raw.columns)
 
 
 def with_failures(raw: DataFrame, rules: Rules) -> DataFrame:
@@ -116,8 +116,9 @@ def with_failures(raw: DataFrame, rules: Rules) -> DataFrame:
     """
     rows = evaluate_once(raw, **rules.parsed)
     flags = [(~test.eqNullSafe(True)).alias(name) for name, test in rules.tests.items()]
+    flagged = rows.select(*raw.columns, F.struct(*flags).alias("failed"))
     reasons = names_where({name: F.col(f"failed.{name}") for name in rules})
-    return rows.select(*raw.columns, F.struct(*flags).alias("failed")).withColumn("reasons", reasons)
+    return flagged.withColumn("reasons", reasons)
 
 
 def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:

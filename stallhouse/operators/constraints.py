@@ -112,7 +112,7 @@ def guarded(rows: DataFrame, constraints: Sequence[Constraint], table_name: str)
     """The same rows, but any job that computes them fails at the first broken constraint.
 
     A failed write commits nothing, so this protects a table like ``enforce`` does, without
-    computing the rows a second time. It adds no shuffle to rows that were just grouped by their key.
+    computing the rows a second time. It adds no shuffle to rows just grouped by their key.
     """
 
     def is_broken(constraint: Constraint) -> Column:

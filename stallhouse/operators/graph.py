@@ -32,9 +32,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    has_lower = F.bool_or(F.col("other") < F.col("node"))
-    nodes = _both_directions(edges).groupBy("node")
-    return nodes.agg((has_lower & (F.count("*") > 1)).alias("unsettled")).filter("unsettled").isEmpty()
+    unsettled = F.bool_or(F.col("other") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_directions(edges).groupBy("node").agg(unsettled.alias("unsettled"))
+    return nodes.filter("unsettled").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

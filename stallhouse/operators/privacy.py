@@ -100,6 +100,32 @@ def erasure_leftovers(log: DataFrame, customers: DataFrame, offers: DataFrame) -
     )
 
 
+def review_requests(requests: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
+    """What handling each erasure request would achieve, as a ``finding``.
+
+    An erasure matches ids exactly, so it silently does nothing for an id that is 'mistyped' in case
+    or spacing, or for a customer who is 'not_loaded' and still waits among the ``offers``. The
+    other findings are 'erasable', 'already_erased' and 'unknown'.
+    """
+    spelling = F.nullif(F.lower(F.trim("customer_id")), F.lit("")).alias("spelling")
+    stored = customers.select("customer_id", has_personal_data().alias("has_data"))
+    similar = customers.groupBy(spelling).agg(F.min("customer_id").alias("similar_id"))
+    known = lookup(flag_customers(requests, offers, "waiting"), stored, "customer_id")
+    finding = (
+        F.when(F.col("has_data"), "erasable")
+        .when(~F.col("has_data"), "already_erased")
+        .when(F.col("waiting"), "not_loaded")
+        .when(F.isnotnull("similar_id"), "mistyped")
+        .otherwise("unknown")
+    )
+    return lookup(known.select("*", spelling), similar, "spelling").select(
+        "request_id",
+        "customer_id",
+        finding.alias("finding"),
+        F.when(finding == "mistyped", F.col("similar_id")).alias("suggested_id"),
+    )
+
+
 def blank_customer(body: Column) -> Column:
     """A well-formed order message with null for its customer's personal values.
 

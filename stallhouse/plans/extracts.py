@@ -5,15 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse import tables
 from stallhouse.functions.numbers import MONEY_SUM
 from stallhouse.operators.access import SellerTables
 from stallhouse.operators.joins import lookup
 from stallhouse.session import cached
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.tables import Table, text
-
-EXPORTED = (tables.GOLD_SELLER, tables.GOLD_PRODUCT, tables.GOLD_ORDERS)
+from stallhouse.tables import SELLER_READABLE, Table, ddl, text
 
 MANIFEST = Table(
     "extracts.manifest",
@@ -46,7 +43,7 @@ def _extract_rows(gold: SellerTables) -> DataFrame:
             F.col(table.key[0]).alias("row_id"),
             F.struct(*table.columns).alias(table.entity),
         )
-        for table in EXPORTED
+        for table in SELLER_READABLE
     ]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped)
     known = lookup(rows, gold.seller.select("seller_id"), "seller_id", "semi")
@@ -62,7 +59,7 @@ def _manifest(rows: DataFrame, path: str) -> DataFrame:
                 "total_sales"
             ),
         )
-        for table in EXPORTED
+        for table in SELLER_READABLE
     ]
     location = F.concat(F.lit(f"{path}/extract="), "extract").alias("location")
     sellers = rows.groupBy("seller_id", location).agg(F.array(*per_table).alias("tables"))
@@ -90,7 +87,7 @@ def read_extract(warehouse: Warehouse, seller_id: str) -> SellerTables:
     listed = warehouse.read(MANIFEST).filter(F.col("seller_id") == seller_id).first()
     if listed is None:
         raise LookupError(f"there is no extract for seller {seller_id!r}")
-    schema = tables.ddl({table.entity: f"struct<{table.schema}>" for table in EXPORTED})
+    schema = ddl({table.entity: f"struct<{table.schema}>" for table in SELLER_READABLE})
     rows = warehouse.spark.read.schema(schema).parquet(listed.location)
-    parts = [rows.filter(F.isnotnull(t.entity)).select(f"{t.entity}.*") for t in EXPORTED]
+    parts = [rows.filter(F.isnotnull(t.entity)).select(f"{t.entity}.*") for t in SELLER_READABLE]
     return SellerTables(*parts, warehouse.settings.order_grain)

@@ -1,9 +1,8 @@
 """Silver to gold: rebuild the star schema and publish the sales view."""
 
-from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse import tables
@@ -14,7 +13,6 @@ from stallhouse.operators.star import click_fact, order_fact
 from stallhouse.session import in_parallel
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import Table
-from stallhouse.vocabulary import ADMINISTRATORS
 
 SALES_VIEW = "gold_sales_by_seller"
 
@@ -35,7 +33,7 @@ def _publish_products_and_orders(warehouse: Warehouse) -> None:
 
 
 def _publish_clicks(warehouse: Warehouse) -> None:
-    """Clicks are by far the largest table and depend on no dimension, so only new ones are built."""
+    """Clicks are the largest table and depend on no dimension, so only new ones are built."""
     silver, table = tables.SILVER_CLICKSTREAM, tables.GOLD_CLICKSTREAM
 
     def checked_fact(clicks: DataFrame) -> DataFrame:
@@ -80,24 +78,9 @@ def orders_with_dimensions(warehouse: Warehouse) -> DataFrame:
         (tables.GOLD_SELLER, F.col("name").alias("seller_name")),
         (tables.GOLD_CUSTOMER, F.col("country")),
     ):
-        described = lookup(described, warehouse.read(table).select(*table.key, attribute), table.key)
+        dimension = warehouse.read(table).select(*table.key, attribute)
+        described = lookup(described, dimension, table.key)
     return described.select(
         *("order_id", "product_id", "customer_id", "total_price", "order_year"),
         *("product_name", "seller_id", "seller_name", "country"),
     )
-
-
-def sql_session(
-    warehouse: Warehouse, principal: str, administrators: Collection[str] = ADMINISTRATORS
-) -> SparkSession:
-    """A new session whose views show what the principal may see.
-
-    Everyone gets ``gold_seller``, ``gold_product``, ``gold_orders`` and the sales view, scoped to
-    them. Administrators also get all other tables, as ``<layer>_<table>``.
-    """
-    own = Warehouse(warehouse.spark.newSession(), warehouse.root, warehouse.settings)
-    if principal in administrators:
-        for table in (*tables.LAYERS, tables.ERASURE_LOG):
-            own.read(table).createOrReplaceTempView(table.flat_name)
-    seller_tables(own).scoped_to(principal, administrators).create_views("gold_")
-    return own.spark

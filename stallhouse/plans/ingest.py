@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 # ``item_number`` counts from 1 within a response, and is 0 for a whole unreadable response.
 FEED_REFUSALS = Table(
     "dead_letters.feeds",
-    {**text("feed", "source_url"), "load_datetime": TIME, "item_number": "int", "refusal": "string"},
+    {**text("feed", "source_url", "refusal"), "load_datetime": TIME, "item_number": "int"},
     appended=True,
 )
 

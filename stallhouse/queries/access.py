@@ -1,11 +1,13 @@
 """What each principal can see, and the extracts published for sellers."""
 
-from collections.abc import Collection, Iterator, Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallhouse import tables
 from stallhouse.operators.access import SellerTables
 from stallhouse.plans import extracts
 from stallhouse.queries.scratch import scratch_warehouse
@@ -14,7 +16,6 @@ from stallhouse.sources.marketplace import open_marketplace
 from stallhouse.vocabulary import ADMINISTRATORS
 
 STRANGER = "nobody"
-_VIEW_PREFIX = "scoped_"
 
 
 def _audited_principals(products: DataFrame, administrators: Collection[str]) -> list[str]:
@@ -24,19 +25,21 @@ def _audited_principals(products: DataFrame, administrators: Collection[str]) ->
     return list(dict.fromkeys([*administrators, STRANGER, *largest]))
 
 
-def _as_each_principal(
+def _scoped_views(
     spark: SparkSession,
     location: str,
     principals: Sequence[str] | None,
     administrators: Collection[str],
-) -> Iterator[str]:
-    """Yield each principal while the ``scoped_`` views show what that principal may see."""
+) -> dict[str, str]:
+    """Create each principal's views over one computation of gold; returns their name prefixes."""
     gold = open_marketplace(spark, location).seller_tables()
     computed = in_parallel(spark, [partial(materialize, rows) for rows in gold.by_name().values()])
     gold = SellerTables(*computed, gold.order_grain)
+    prefixes = {}
     for principal in principals or _audited_principals(gold.product, administrators):
-        gold.scoped_to(principal, administrators).create_views(_VIEW_PREFIX)
-        yield principal
+        prefixes[principal] = f"scoped_{uuid.uuid4().hex}_"
+        gold.scoped_to(principal, administrators).create_views(prefixes[principal])
+    return prefixes
 
 
 def seller_scoped_tables(
@@ -47,14 +50,14 @@ def seller_scoped_tables(
 ) -> DataFrame:
     """An access audit: every gold row that each principal can read through the scoped views."""
     visible = [
-        spark.table(f"{_VIEW_PREFIX}{table.entity}").select(
+        spark.table(f"{prefix}{table.entity}").select(
             F.lit(principal).alias("principal"),
             F.lit(table.entity).alias("table_name"),
             F.col(table.key[0]).alias("row_id"),
             "seller_id",
         )
-        for principal in _as_each_principal(spark, location, principals, administrators)
-        for table in extracts.EXPORTED
+        for principal, prefix in _scoped_views(spark, location, principals, administrators).items()
+        for table in tables.SELLER_READABLE
     ]
     return reduce(DataFrame.union, visible)
 
@@ -67,8 +70,8 @@ def seller_scoped_sales(
 ) -> DataFrame:
     """The sales report as each principal sees it."""
     reports = [
-        spark.table(f"{_VIEW_PREFIX}sales_by_seller").select(F.lit(who).alias("principal"), "*")
-        for who in _as_each_principal(spark, location, principals, administrators)
+        spark.table(f"{prefix}sales_by_seller").select(F.lit(principal).alias("principal"), "*")
+        for principal, prefix in _scoped_views(spark, location, principals, administrators).items()
     ]
     return reduce(DataFrame.union, reports)
 
@@ -76,5 +79,5 @@ def seller_scoped_sales(
 def export_seller_extracts(spark: SparkSession, location: str) -> DataFrame:
     """The manifest of the per-seller extracts, after writing them to a scratch warehouse."""
     market = open_marketplace(spark, location)
-    manifest = extracts.export_seller_extracts(scratch_warehouse(market.raw), market.seller_tables())
-    return manifest.drop("location")
+    warehouse = scratch_warehouse(market.raw)
+    return extracts.export_seller_extracts(warehouse, market.seller_tables()).drop("location")

@@ -19,14 +19,15 @@ from stallhouse.queries import (
     values,
 )
 
-_AREAS = (layers, loads, streams, erasure, access, monitoring, quality, reports, models, steps, values)
+_JOBS = (layers, loads, streams, erasure, access, monitoring)
+_ANALYSES = (quality, reports, models, steps, values)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, under its own name."""
     return {
         name: function
-        for area in _AREAS
+        for area in (*_JOBS, *_ANALYSES)
         for name, function in vars(area).items()
         if inspect.isfunction(function) and function.__module__ == area.__name__ and name[0] != "_"
     }

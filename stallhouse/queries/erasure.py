@@ -14,7 +14,12 @@ from stallhouse.queries.calendar import ERASURE_RUN, RESTORE_POINT, TAKEOVER
 from stallhouse.queries.scratch import scratch_warehouse
 from stallhouse.session import in_parallel
 from stallhouse.sources.marketplace import Marketplace
-from stallhouse.sources.messages import decode, extract_customers, read_order_events
+from stallhouse.sources.messages import (
+    customer_offers,
+    decode,
+    extract_customers,
+    read_order_events,
+)
 from stallhouse.sources.raw import RawTables
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.bronze import stream_orders_to_bronze
@@ -115,6 +120,16 @@ def erasure_leftovers(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def erasure_request_review(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each open request would erase anything, or names a mistyped or unloaded customer."""
+    raw = RawTables(spark, location)
+    return privacy.review_requests(
+        raw.read("erasure_requests"),
+        raw.history(tables.BRONZE_CUSTOMER),
+        customer_offers(raw.read("order_messages")),
+    )
+
+
 def scrub_order_messages(spark: SparkSession, location: str) -> DataFrame:
     """The landed order messages after removing the requested customers' personal data."""
     raw = RawTables(spark, location)

@@ -32,6 +32,11 @@ def seller_data_quality(spark: SparkSession, location: str) -> DataFrame:
     return quality.seller_data_quality(market.bronze(tables.BRONZE_PRODUCT))
 
 
+def feed_health(spark: SparkSession, location: str) -> DataFrame:
+    """What each catalogue endpoint has delivered, and whether it is failing now."""
+    return quality.feed_health(RawTables(spark, location).read("catalog_responses"))
+
+
 def load_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Each day's bronze order and click rows, accounted for as rejected, superseded or kept."""
     return quality.load_reconciliation(_bronze(spark, location, *_FACTS))

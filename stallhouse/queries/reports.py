@@ -42,6 +42,12 @@ def sales_at_order_time(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def seller_fulfilment(spark: SparkSession, location: str) -> DataFrame:
+    """Each seller's open, shipped, cancelled and returned lines, and those shipped on time."""
+    market = open_marketplace(spark, location)
+    return sales.seller_fulfilment(market.valid_orders(), market.products())
+
+
 def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
     """The pairs of products that share five orders or more."""
     return sales.products_bought_together(open_marketplace(spark, location).valid_orders())

@@ -8,7 +8,8 @@ SELECT *,
         AS money_score
 FROM (
     SELECT customer_id,
-        CAST(greatest(DATE '2025-07-01' - max(order_timestamp)::DATE, 0) AS INTEGER) AS recency_days,
+        CAST(greatest(DATE '2025-07-01' - max(order_timestamp)::DATE, 0) AS INTEGER)
+            AS recency_days,
         count(DISTINCT order_id) AS total_orders, sum(total_price) AS total_spent
     FROM gold_order_lines
     GROUP BY ALL

@@ -11,7 +11,8 @@ WITH steps AS (
             OVER (PARTITION BY session_id) AS carted_at
     FROM with_view
 ), per_session AS (
-    SELECT min(time)::DATE AS session_date, min(viewed_at) AS viewed_at, min(carted_at) AS carted_at,
+    SELECT min(time)::DATE AS session_date, min(viewed_at) AS viewed_at,
+        min(carted_at) AS carted_at,
         min(time) FILTER (kind = 'checkout_start' AND time >= carted_at) AS checked_out_at
     FROM with_cart
     GROUP BY session_id

@@ -12,7 +12,8 @@ FROM (
         doc ->> '$.customer.id' AS customer_id, item ->> '$.quantity' AS quantity,
         item ->> '$.unit_price' AS unit_price, doc ->> '$.status' AS status,
         strftime(event_time, '%Y-%m-%dT%H:%M:%S.0000000Z') AS order_timestamp,
-        enqueued_at AS load_datetime, message_id, CAST(position AS INTEGER) AS item_number, event_time
+        enqueued_at AS load_datetime, message_id, CAST(position AS INTEGER) AS item_number,
+        event_time
     FROM (
         SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS position
         FROM (

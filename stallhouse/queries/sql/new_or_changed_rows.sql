@@ -9,7 +9,8 @@ FROM (
 ) fetched
 ANTI JOIN scd2_products stored
     ON stored.is_current
-    AND (stored.product_id, stored.seller_id, lower(stored.name), lower(rtrim(stored.category, ' ')),
+    AND (stored.product_id, stored.seller_id, lower(stored.name),
+        lower(rtrim(stored.category, ' ')),
             stored.unit_price, stored.stock)
         = (fetched.product_id, fetched.seller_id, lower(fetched.name),
             lower(rtrim(fetched.category, ' ')), fetched.unit_price, fetched.stock)

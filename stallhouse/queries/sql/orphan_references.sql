@@ -3,7 +3,8 @@ WITH used AS (
     SELECT 'order_product' AS link_name, 'product' AS kind, product_id AS id FROM gold_order_lines
     UNION ALL SELECT 'order_customer', 'customer', customer_id FROM gold_order_lines
     UNION ALL SELECT 'product_seller', 'seller', seller_id FROM gold_products
-    UNION ALL SELECT 'click_user', 'customer', user_id FROM gold_clicks WHERE trim(user_id, ' ') <> ''
+    UNION ALL SELECT 'click_user', 'customer', user_id FROM gold_clicks
+    WHERE trim(user_id, ' ') <> ''
 ), loaded AS (
     SELECT 'product' AS kind, product_id AS id FROM gold_products
     UNION ALL SELECT 'customer', customer_id FROM clean_customers

@@ -9,7 +9,8 @@ WITH newest AS (
     SELECT seller_id,
         CASE WHEN lower(n.name) = lower(s.name)
             AND lower(rtrim(n.category, ' ')) = lower(rtrim(s.category, ' '))
-            AND rtrim(n.status, ' ') = rtrim(s.status, ' ') THEN s.name ELSE n.name END AS seller_name
+            AND rtrim(n.status, ' ') = rtrim(s.status, ' ')
+            THEN s.name ELSE n.name END AS seller_name
     FROM newest n LEFT JOIN gold_sellers s USING (seller_id)
 ), sold AS (
     SELECT p.seller_id, order_id, customer_id, total_price

@@ -5,5 +5,6 @@ SELECT md5(product_id || '|' || valid_from) AS tech_id, *,
 FROM (
     SELECT * EXCLUDE (load_date, compared), CAST(load_date + 1 AS TIMESTAMP) AS valid_from
     FROM product_days
-    QUALIFY compared IS DISTINCT FROM lag(compared) OVER (PARTITION BY product_id ORDER BY load_date)
+    QUALIFY compared
+        IS DISTINCT FROM lag(compared) OVER (PARTITION BY product_id ORDER BY load_date)
 )

@@ -9,7 +9,8 @@ WITH days AS (
 ), opened AS (
     SELECT * EXCLUDE (compared)
     FROM days
-    QUALIFY compared IS DISTINCT FROM lag(compared) OVER (PARTITION BY seller_id ORDER BY valid_from)
+    QUALIFY compared
+        IS DISTINCT FROM lag(compared) OVER (PARTITION BY seller_id ORDER BY valid_from)
 )
 SELECT md5(seller_id || '|' || valid_from) AS tech_id, *,
     lead(valid_from) OVER (PARTITION BY seller_id ORDER BY valid_from) AS valid_to,

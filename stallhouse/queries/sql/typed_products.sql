@@ -5,7 +5,8 @@ SELECT *,
         CASE WHEN coalesce(trim(seller_id, ' '), '') = '' THEN 'seller_id' END,
         CASE WHEN coalesce(trim(name, ' '), '') = '' THEN 'name' END,
         CASE WHEN (lower(rtrim(category, ' '))
-            IN ('electronics', 'home', 'clothing', 'books', 'beauty')) IS NOT TRUE THEN 'category' END,
+            IN ('electronics', 'home', 'clothing', 'books', 'beauty'))
+            IS NOT TRUE THEN 'category' END,
         CASE WHEN (price BETWEEN 0.01 AND 10000) IS NOT TRUE THEN 'unit_price' END,
         CASE WHEN (stock BETWEEN 0 AND 9999) IS NOT TRUE THEN 'stock' END) AS reasons
 FROM (

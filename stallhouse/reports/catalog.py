@@ -98,7 +98,9 @@ def stock_out_spells(product_history: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def stock_cover(products: DataFrame, lines: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
+def stock_cover(
+    products: DataFrame, lines: DataFrame, as_of: datetime, days: int = 90
+) -> DataFrame:
     """The value of each product's stock, and how long it lasts at the rate of the last ``days``."""
     ordered = F.col("order_timestamp")
     recent = (ordered >= instant(as_of - timedelta(days=days))) & (ordered < instant(as_of))

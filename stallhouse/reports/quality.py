@@ -16,6 +16,7 @@ from stallhouse.operators.constraints import check_constraints
 from stallhouse.operators.event_time import LATE_TOLERANCE
 from stallhouse.operators.ordered import exact_quantiles
 from stallhouse.operators.rows import evaluate_once
+from stallhouse.sources.feeds import FEED_TABLES, read_feed
 from stallhouse.tables import Table
 
 _READERS = {"int": parse_int, MONEY: parse_money, tables.TIME: parse_time}
@@ -66,6 +67,39 @@ def seller_data_quality(bronze_products: DataFrame) -> DataFrame:
     )
 
 
+def feed_health(responses: DataFrame) -> DataFrame:
+    """Each endpoint's fetches and rows, and whether its latest fetch could be read.
+
+    A product that is missing from the feeds stays current, so a dead endpoint shows nowhere else.
+    """
+    endpoint = ["feed", "source_url"]
+    fetches = responses.filter(F.col("feed").isin(list(FEED_TABLES)))
+    outcomes = [fetches.select(*endpoint, "fetched_at", F.lit("fetched").alias("outcome"))]
+    for feed in FEED_TABLES:
+        outcome = F.coalesce("refusal", F.lit("accepted"))
+        elements = read_feed(responses, feed)
+        outcomes.append(elements.select(F.lit(feed), "source_url", "load_datetime", outcome))
+    counted = {
+        "fetches": "fetched",
+        "unreadable_fetches": "unreadable",
+        "rows_accepted": "accepted",
+        "rows_refused": "too_long",
+    }
+    readable_at = F.when(F.col("fetches") > F.col("unreadable_fetches"), F.col("fetched_at"))
+    return (
+        reduce(DataFrame.union, outcomes)
+        .groupBy(*endpoint, "fetched_at")
+        .agg(*(F.count_if(F.col("outcome") == kind).alias(name) for name, kind in counted.items()))
+        .groupBy(*endpoint)
+        .agg(
+            *(F.sum(name).alias(name) for name in counted),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.max(readable_at).alias("last_readable_at"),
+        )
+        .withColumn("is_failing", ~F.col("last_fetched_at").eqNullSafe(F.col("last_readable_at")))
+    )
+
+
 def load_reconciliation(bronze_facts: Mapping[Table, DataFrame]) -> DataFrame:
     """Each day's bronze rows, split into rejected, superseded by another copy, and kept."""
     load_date = date_of("load_datetime").alias("load_date")
@@ -99,14 +133,9 @@ def ingestion_lag(bronze_facts: Mapping[Table, DataFrame]) -> DataFrame:
     def lags(table: Table, rows: DataFrame) -> DataFrame:
         silver = tables.SILVER_OF[table]
         loaded, happened = F.min("load_datetime"), F.min(silver.period_of)
-        return (
-            valid_rows(rows, tables.VALIDATION[table])
-            .groupBy(*silver.key)
-            .agg(
-                loaded.cast("date").alias("load_date"), millis_between(happened, loaded).alias("lag")
-            )
-            .drop(*silver.key)
-        )
+        lag = millis_between(happened, loaded).alias("lag")
+        events = valid_rows(rows, tables.VALIDATION[table]).groupBy(*silver.key)
+        return events.agg(loaded.cast("date").alias("load_date"), lag).drop(*silver.key)
 
     group = ["table_name", "load_date"]
     events = _per_table({table: lags(table, rows) for table, rows in bronze_facts.items()})
@@ -134,12 +163,15 @@ def orphan_references(links: Mapping[str, Link]) -> DataFrame:
     """The used ids that no dimension holds, because they were 'rejected' or are 'unknown'."""
 
     def orphans(name: str, link: Link) -> DataFrame:
-        rejected = link.received.toDF("missing_id").distinct().withColumn("cause", F.lit("rejected"))
+        loaded = link.loaded.toDF("missing_id").withColumn("loaded", F.lit(True))
+        received = link.received.toDF("missing_id").distinct()
+        rejected = received.withColumn("cause", F.lit("rejected"))
         return (
             link.used.toDF("missing_id")
             .groupBy("missing_id")
             .agg(F.count("*").alias("row_count"))
-            .join(link.loaded.toDF("missing_id").withColumn("loaded", F.lit(1)), "missing_id", "left")
+            # An anti join would be pushed below the count, and shuffle every referring row.
+            .join(loaded, "missing_id", "left")
             .filter(F.isnull("loaded"))
             .join(rejected, "missing_id", "left")
             .select(F.lit(name).alias("link_name"), "missing_id", "row_count", "cause")

@@ -1,5 +1,7 @@
 """Sales reports. ``lines`` is the order fact at line grain; every status counts."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,6 +135,38 @@ def sales_at_order_time(
     )
 
 
+def seller_fulfilment(
+    clean_orders: DataFrame, products: DataFrame, promised: timedelta = timedelta(days=3)
+) -> DataFrame:
+    """What became of each seller's order lines, and how many shipped within the promised time.
+
+    The facts hold one status per line, so this reads every delivery. A line has shipped when its
+    first SHIPPED delivery was loaded, and is open if it was only ever PLACED.
+    """
+    later_statuses = {"shipped": "SHIPPED", "cancelled": "CANCELLED", "returned": "RETURNED"}
+    reached = [
+        F.min(F.when(is_one_of("status", [status]), F.col("load_datetime"))).alias(name)
+        for name, status in later_statuses.items()
+    ]
+    lines = clean_orders.groupBy("order_id", "product_id").agg(
+        (F.min("order_timestamp") + F.lit(promised)).alias("due"), *reached
+    )
+    counts = {
+        "order_lines": F.count("*"),
+        "open_lines": F.count_if(F.coalesce(*later_statuses).isNull()),
+        **{f"{name}_lines": F.count(name) for name in later_statuses},
+        "on_time_lines": F.count_if(F.col("shipped") <= F.col("due")),
+    }
+    return (
+        lines.groupBy("product_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(products.select("product_id", "seller_id"), "product_id")
+        .groupBy("seller_id")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("on_time_rate", ratio("on_time_lines", "shipped_lines"))
+    )
+
+
 def products_bought_together(clean_orders: DataFrame, min_orders: int = 5) -> DataFrame:
     """The product pairs that share at least ``min_orders`` orders, and their lift."""
     items = materialize(clean_orders.select("order_id", "product_id").distinct())

@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The location as a full URI, which means the same from any working directory."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def create(self) -> None:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._at(""))

@@ -89,6 +89,10 @@ class Warehouse:
             return self.settings.erasure_log
         return f"{self.root}/{table.name.replace('.', '/')}"
 
+    def address(self, table: Table) -> str:
+        """The table's folder as a full URI."""
+        return self._folder(table).address()
+
     def is_empty(self, table: Table) -> bool:
         """Whether nothing has been written to the table since it was created or reset."""
         return not self._folder(table).find("*=*")

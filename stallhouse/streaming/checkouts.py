@@ -25,7 +25,12 @@ MATCH_WINDOW = timedelta(minutes=30)
 
 CHECKOUTS = Table(
     "live.checkouts",
-    {**text("event_id", "user_id"), "checkout_time": TIME, "order_id": "string", "order_time": TIME},
+    {
+        **text("event_id", "user_id"),
+        "checkout_time": TIME,
+        "order_id": "string",
+        "order_time": TIME,
+    },
     key=("event_id",),
     period_of="checkout_time",
 )

@@ -246,6 +246,9 @@ SILVER = (SILVER_CUSTOMER, SILVER_PRODUCT, SILVER_SELLER, SILVER_ORDERS, SILVER_
 GOLD = (GOLD_CUSTOMER, GOLD_PRODUCT, GOLD_SELLER, GOLD_ORDERS, GOLD_CLICKSTREAM)
 LAYERS = (*BRONZE, *SILVER, *GOLD)
 
+# The tables in which a seller may read their own rows.
+SELLER_READABLE = (GOLD_SELLER, GOLD_PRODUCT, GOLD_ORDERS)
+
 # The silver table that each bronze table feeds, and that each gold table is built from.
 SILVER_OF = {**dict(zip(BRONZE, SILVER)), **dict(zip(GOLD, SILVER))}
 
