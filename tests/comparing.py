@@ -1,6 +1,7 @@
-"""Comparing a DataFrame with the result of an SQL definition."""
+"""Assertions on a DataFrame's rows and on its plan."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -57,3 +58,22 @@ def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None
         expected = relation.fetchall()
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), expected)
+
+
+def assert_rows(rows: DataFrame, columns: str, expected) -> None:
+    """The columns, separated by spaces, hold these rows. One column's rows are bare values."""
+    names = columns.split()
+    wanted = expected if len(names) > 1 else [(value,) for value in expected]
+    assert_same_rows(rows.select(*names).collect(), wanted)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after ``collect`` it shows what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan pairs no rows without a key, runs no row-wise Python and has no global window."""
+    plan = physical_plan(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition", plan)
