@@ -97,6 +97,7 @@ def _stream(name: str, start: Callable, *inputs: str) -> None:
     option("--order-grain", choices=ORDER_KEYS, help="one fact row per order, or per line"),
     option("--period", choices=PERIOD_LENGTHS, help="how facts are partitioned"),
     option("--buckets", type=int, help="partitions of each dimension"),
+    option("--state-partitions", type=int, help="tasks that share a stream's state"),
     option("--erasure-log", help="a location of its own for the erasure log"),
 )
 def _create(spark, args):

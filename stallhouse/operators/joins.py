@@ -24,11 +24,12 @@ def lookup(
     """Join facts to a dimension in a shape that lets adaptive execution split hot keys.
 
     Spark broadcasts the dimension if it finds it small, and otherwise splits oversized fact
-    partitions. It can only split them when both sides come straight from a shuffle, which a
-    dimension that was just aggregated by the same key does not, unless that layout is forgotten.
+    partitions. It does not split them if the dimension is still partitioned by the key from an
+    aggregation, or if a later step counts on the join's partitioning, so both are forgotten.
     """
     key = [key] if isinstance(key, str) else list(key)
-    return facts.join(forget_layout(dimension, key), key, how)
+    joined = facts.join(forget_layout(dimension, key), key, how)
+    return forget_layout(joined, key).select(*joined.columns)
 
 
 def narrow_to(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallhouse.functions.numbers import MONEY_SUM
 from stallhouse.operators.access import SellerTables
 from stallhouse.operators.joins import lookup
-from stallhouse.session import cached
+from stallhouse.session import materialize
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import SELLER_READABLE, Table, ddl, text
 
@@ -74,11 +74,11 @@ def export_seller_extracts(warehouse: Warehouse, gold: SellerTables) -> DataFram
     """
     path = _extracts_path(warehouse)
     tasks = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-    with cached(_extract_rows(gold)) as rows:
-        spread = rows.repartitionByRange(tasks, "extract", "row_id").drop("seller_id", "row_id")
-        writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("extract").parquet(path)
-        warehouse.replace(MANIFEST, _manifest(rows, path))
+    rows = materialize(_extract_rows(gold))
+    spread = rows.repartitionByRange(tasks, "extract", "row_id").drop("seller_id", "row_id")
+    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("extract").parquet(path)
+    warehouse.replace(MANIFEST, _manifest(rows, path))
     return warehouse.read(MANIFEST)
 
 

@@ -25,10 +25,13 @@ def publish_dimension(warehouse: Warehouse, table: Table) -> None:
 
 
 def _publish_products_and_orders(warehouse: Warehouse) -> None:
-    publish_dimension(warehouse, tables.GOLD_PRODUCT)
     table = tables.at_grain(tables.GOLD_ORDERS, warehouse.settings.order_grain)
     orders = warehouse.read(tables.SILVER_ORDERS)
-    enforce(orders, table.constraints, table.name)
+    preparations = [
+        partial(publish_dimension, warehouse, tables.GOLD_PRODUCT),
+        partial(enforce, orders, table.constraints, table.name),
+    ]
+    in_parallel(warehouse.spark, preparations)
     warehouse.replace(table, order_fact(orders, warehouse.read(tables.GOLD_PRODUCT)))
 
 

@@ -1,21 +1,15 @@
 """Reading only what a table has gained since a job last finished."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.runner import run_stream
+from stallhouse.streaming.runner import Write, run_checkpointed
 from stallhouse.tables import Table
 
 
-def process_new_rows(
-    warehouse: Warehouse, source: Table, target: Table, write: Callable[[DataFrame, str], None]
-) -> None:
+def process_new_rows(warehouse: Warehouse, source: Table, target: Table, write: Write) -> None:
     """Call ``write(rows, load_id)`` with the rows of ``source`` that ``target`` has not seen.
 
     Spark's file source keeps the record of processed files. The record lies inside the target's
     folder, so that a reset or a restore of the target takes it along.
     """
     if not warehouse.is_empty(source):
-        run_stream(warehouse.stream(source), f"{warehouse.path(target)}/_progress", write)
+        run_checkpointed(warehouse.stream(source), f"{warehouse.path(target)}/_progress", write)

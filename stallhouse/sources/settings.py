@@ -1,6 +1,7 @@
 """The choices that are made when a warehouse is created and then stay fixed."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ _GIB = 1 << 30
 class Settings:
     """The grain of the order fact, the partitioning of all tables, and where the log is kept.
 
+    ``state_partitions`` is the number of tasks that share a stream's state. It cannot follow the
+    session's shuffle partitions, which may be set very high because small ones are coalesced.
+
     ``erasure_log`` lies beside the layers by default. Put it on storage that a restore of the
     warehouse does not roll back.
     """
@@ -25,6 +29,7 @@ class Settings:
     order_grain: str = "order"
     period: str = "month"
     buckets: int = 64
+    state_partitions: int = 64
     erasure_log: str | None = None
 
     def __post_init__(self):
@@ -32,17 +37,29 @@ class Settings:
             raise ValueError(f"order_grain must be one of {list(ORDER_KEYS)}")
         if self.period not in PERIOD_LENGTHS:
             raise ValueError(f"period must be one of {list(PERIOD_LENGTHS)}")
-        if self.buckets < 1:
-            raise ValueError("buckets must be at least 1")
+        if min(self.buckets, self.state_partitions) < 1:
+            raise ValueError("buckets and state_partitions must be at least 1")
 
     @classmethod
     def for_volume(cls, size: int) -> "Settings":
         """Partitioning that avoids both tiny files and huge rewrites for ``size`` input bytes."""
         period = "year" if size < 4 * _GIB else "month" if size < 1024 * _GIB else "day"
-        return cls(period=period, buckets=min(1 + size // (4 * _GIB), 4096))
+        buckets = min(1 + size // (4 * _GIB), 4096)
+        state_partitions = max(buckets, 4 if size < _GIB // 8 else 8)
+        return cls(period=period, buckets=buckets, state_partitions=state_partitions)
+
+    def has_few_partitions(self, table: Table) -> bool:
+        """Whether every task may write a file to each partition without making many tiny ones."""
+        if table.period_of:
+            return self.period == "year"
+        return table.bucket_by is not None and self.buckets == 1
+
+    def period_at(self, moment: datetime) -> str:
+        """The name of the period that a moment falls into."""
+        return moment.isoformat()[: PERIOD_LENGTHS[self.period]]
 
     def period_of(self, time: Column) -> Column:
-        """The name of the period that a time falls into."""
+        """The same for a column of times."""
         return F.substring(time.cast("date").cast("string"), 1, PERIOD_LENGTHS[self.period])
 
     def partition_of(self, table: Table) -> Column:

@@ -95,36 +95,36 @@ class Warehouse:
 
     def is_empty(self, table: Table) -> bool:
         """Whether nothing has been written to the table since it was created or reset."""
-        return not self._folder(table).find("*=*")
+        return not self._find(table, _pattern(table))
 
     def abandoned_writes(self, table: Table) -> list[str]:
         """Staging folders that killed applications left in the table. No query reads them."""
-        return [f"{self.path(table)}/{name}" for name in self._folder(table).find(_STAGING)]
+        return [f"{self.path(table)}/{name}" for name in self._find(table, _STAGING)]
 
     # Reading
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or those in the given periods or buckets."""
-        return self._scan(table, partitions).select(*table.columns)
+        return self._read(table, self._find(table, _pattern(table, partitions)))
 
     def read_for_update(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, for the table's writer: first completes a commit that was cut off."""
-        self._finish_interrupted_commit(table)
+        self.recover(table)
         return self.read(table, partitions)
 
     def read_since(self, table: Table, moment: datetime) -> DataFrame:
         """The rows whose partitioning time is ``moment`` or later; older periods are not read."""
-        since = instant(moment)
-        periods = self._scan(table).filter(F.col("period") >= self.settings.period_of(since))
-        return periods.filter(F.col(table.period_of) >= since).select(*table.columns)
+        first = f"period={self.settings.period_at(moment)}"
+        periods = {folder for folder in self._find(table, "period=*") if folder >= first}
+        return self._read(table, periods).filter(F.col(table.period_of) >= instant(moment))
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """The rows that one append added."""
-        return self._scan(table).filter(F.col("load_id") == load_id).select(*table.columns)
+        return self._read(table, self._loads(table, load_id))
 
     def read_other_loads(self, table: Table, load_id: str) -> DataFrame:
         """The rows that all appends but one added."""
-        return self._scan(table).filter(F.col("load_id") != load_id).select(*table.columns)
+        return self._read(table, self._loads(table) - self._loads(table, load_id))
 
     def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """At least the rows whose key is in ``keys``, which should be stored or cached.
@@ -132,10 +132,9 @@ class Warehouse:
         A large table is thinned out while it is scanned, so that joining a batch to the result
         does not shuffle the table's whole history.
         """
-        stored = self.read_for_update(table)
         if self.is_empty(table) or self._folder(table).size() < FILTER_FROM_BYTES:
-            return stored
-        return narrow_to(stored, keys, table.key)
+            return self.read(table)
+        return narrow_to(self.read(table), keys, table.key)
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of an appended table as a stream."""
@@ -153,8 +152,10 @@ class Warehouse:
 
         ``keys`` is something cheap to read that holds at least the keys of ``rows``.
         """
-        stored = self.read_matching(table, keys)
-        return rows if self.is_empty(table) else unseen_rows(rows, stored, table.key)
+        self.recover(table)
+        if self.is_empty(table):
+            return rows
+        return unseen_rows(rows, self.read_matching(table, keys), table.key)
 
     # Writing
 
@@ -170,11 +171,10 @@ class Warehouse:
         load_id = load_id or uuid.uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
             raise ValueError(f"{load_id!r} cannot name a folder")
-        if table.period_of is None:
-            if self._folder(table).holds(f"load_id={load_id}"):
+        if written := self._loads(table, load_id):
+            if table.period_of is None:
                 return load_id
-        elif written := self._folder(table).find(f"period=*/load_id={load_id}"):
-            rows = rows.filter(~self.settings.partition_of(table).isin(_values(written, "period")))
+            rows = rows.filter(~self.settings.partition_of(table).isin(_periods(written)))
         self._write(table, rows.withColumn("load_id", F.lit(load_id)), clustered)
         return load_id
 
@@ -195,13 +195,11 @@ class Warehouse:
         """
         if table.appended:
             raise ValueError(f"{table.name} is only ever appended to")
-        (level,) = table.partition_columns
-        replaced = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
-        data_files = partial(self._folder(table).find, f"{level}={replaced}/*.parquet")
-        earlier = data_files()
+        data_files = f"{_pattern(table, partitions)}/*.parquet"
+        earlier = self._find(table, data_files)
         self._write(table, rows, clustered)
-        for partition in _values(earlier & data_files(), level):
-            self._truncate(table, f"{level}={partition}")
+        for folder in {file.partition("/")[0] for file in earlier & self._find(table, data_files)}:
+            self._truncate(table, folder)
 
     def replace_by_load(self, table: Table, source: Table, derive: Transform) -> None:
         """Make the table ``derive(source)``, where both are appended and ``derive`` is row by row.
@@ -209,12 +207,10 @@ class Warehouse:
         A load never changes once it is stored, so only the loads that the table lacks are written.
         If ``source`` has lost a load, as after a restore, the table is written anew.
         """
-        wanted, present = (self._folder(t).find("period=*/load_id=*") for t in (source, table))
+        wanted, present = self._loads(source), self._loads(table)
         outdated = present - wanted
-        missing = wanted if outdated else wanted - present
-        if missing or outdated:
-            loads = F.col("load_id").isin(_values(missing, "load_id"))
-            rows = derive(self._scan(source).filter(loads))
+        if wanted != present:
+            rows = derive(self._scan(source, wanted if outdated else wanted - present))
             if outdated:
                 self._truncate(table)
             self._write(table, rows, clustered=True)
@@ -224,7 +220,7 @@ class Warehouse:
 
         An empty table simply receives ``rows``. They are read twice, so they should be cached.
         """
-        self._finish_interrupted_commit(table)
+        self.recover(table)
         if self.is_empty(table):
             self._write(table, rows)
         elif touched := self.partitions_of(table, rows):
@@ -241,19 +237,45 @@ class Warehouse:
         ``change`` keeps every row and column that it is given. The earlier files do not remain.
         """
         if touched := self.partitions_of(table, affected(self.read_for_update(table))):
-            self._write(table, change(self._scan(table, touched)))
+            stored = self._scan(table, self._find(table, _pattern(table, touched)))
+            self._write(table, change(stored))
+
+    def recover(self, table: Table) -> None:
+        """Put back a partition that Spark had taken out when its application was killed.
+
+        Spark commits a partition by removing the old folder and then renaming the staged one. In
+        between, the complete staged folder is the only copy. What else was staged goes out of date
+        with the next write, so the staging folder is then marked as dealt with.
+        """
+        folder = self._folder(table)
+        for marker in folder.find(f"{_STAGING}/_SUCCESS"):
+            staging = marker.partition("/")[0]
+            for staged in folder.find(staging + "/*=*" * len(table.partition_columns)):
+                partition = staged.partition("/")[2]
+                if not folder.holds(partition):
+                    folder.move(staged, partition)
+            folder.move(marker, f"{staging}/_RECOVERED")
 
     def _folder(self, table: Table) -> Folder:
         return self._folder_at(self.path(table))
 
-    def _scan(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows with their partition columns."""
-        if self.is_empty(table):
+    def _find(self, table: Table, pattern: str) -> set[str]:
+        return self._folder(table).find(pattern)
+
+    def _loads(self, table: Table, load_id: str = "*") -> set[str]:
+        """The folders of one load of an appended table, or of all its loads."""
+        return self._find(table, f"{'period=*/' if table.period_of else ''}load_id={load_id}")
+
+    def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
+        return self._scan(table, folders).drop(*table.partition_columns)
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in these folders, with their partition columns. No other files are listed."""
+        if not folders:
             return self._no_rows(table)
-        rows = self.spark.read.schema(tables.ddl(table.stored_columns)).parquet(self.path(table))
-        if partitions is None:
-            return rows
-        return rows.filter(F.col(next(iter(table.partition_columns))).isin(list(partitions)))
+        root = self.path(table)
+        reader = self.spark.read.schema(tables.ddl(table.stored_columns)).option("basePath", root)
+        return reader.parquet(*(f"{root}/{folder}" for folder in sorted(folders)))
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_columns.items()]
@@ -264,7 +286,7 @@ class Warehouse:
         if outermost != "load_id":
             rows = rows.withColumn(outermost, self.settings.partition_of(table))
         rows = rows.select(*table.stored_columns)
-        if not clustered and not (table.bucket_by and self.settings.buckets == 1):
+        if not (clustered or self.settings.has_few_partitions(table)):
             # Gathers small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", *({outermost} - {"load_id"}))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -275,23 +297,13 @@ class Warehouse:
         writer = writer.option("partitionOverwriteMode", "static")
         writer.partitionBy(*table.partition_columns).parquet(f"{self.path(table)}/{partition}")
 
-    def _finish_interrupted_commit(self, table: Table) -> None:
-        """Put back a partition that Spark had taken out when its application was killed.
 
-        Spark commits a partition by removing the old folder and then renaming the staged one. In
-        between, the complete staged folder is the only copy. What else was staged goes out of date
-        with the next write, so the staging folder is then marked as dealt with.
-        """
-        folder = self._folder(table)
-        for marker in folder.find(f"{_STAGING}/_SUCCESS"):
-            staging = marker.partition("/")[0]
-            for staged in folder.find(staging + "/*=*" * len(table.partition_columns)):
-                partition = staged.partition("/")[2]
-                if not folder.holds(partition):
-                    folder.move(staged, partition)
-            folder.move(marker, f"{staging}/_RECOVERED")
+def _pattern(table: Table, partitions: Collection | None = None) -> str:
+    """A glob for the table's outermost folders, or for those of the given periods or buckets."""
+    values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+    return f"{next(iter(table.partition_columns))}={values}"
 
 
-def _values(paths: Collection[str], column: str) -> list[str]:
-    """The values of one partition column in paths like ``period=2025-07/load_id=history``."""
-    return sorted({re.search(f"{column}=([^/]*)", path)[1] for path in paths})
+def _periods(folders: Collection[str]) -> list[str]:
+    """The periods that folders like ``period=2025-07/load_id=history`` lie in."""
+    return [folder.partition("/")[0].partition("=")[2] for folder in folders]

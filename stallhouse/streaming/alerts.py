@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.operators import alerts
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import TIME, Table
 
 FIRINGS = Table(
@@ -36,4 +36,4 @@ def stream_alerts(
 
     sources = {alerts.METRICS: metrics, alerts.AUDIT_LOG: audit_log}
     firings = alerts.evaluate_alerts(sources, rules or alerts.standard_rules())
-    return run_stream(firings, checkpoint_of(warehouse, "alerts"), write, every, stateful=True)
+    return run_stateful_stream(warehouse, "alerts", firings, write, every)

@@ -9,7 +9,7 @@ from stallhouse.operators.rows import first_row
 from stallhouse.session import cached, in_parallel
 from stallhouse.sources import messages as decoding
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stream
 from stallhouse.tables import BRONZE_CLICKSTREAM, BRONZE_CUSTOMER, BRONZE_ORDERS, Table
 
 # Bodies are not copied here: they may hold personal data that no erasure would reach.
@@ -82,7 +82,7 @@ def stream_orders_to_bronze(
             ]
             in_parallel(warehouse.spark, writes)
 
-    return run_stream(messages, checkpoint_of(warehouse, "orders_to_bronze"), write, every)
+    return run_stream(warehouse, "orders_to_bronze", messages, write, every)
 
 
 def stream_clicks_to_bronze(
@@ -102,4 +102,4 @@ def stream_clicks_to_bronze(
             ]
             in_parallel(warehouse.spark, writes)
 
-    return run_stream(messages, checkpoint_of(warehouse, "clicks_to_bronze"), write, every)
+    return run_stream(warehouse, "clicks_to_bronze", messages, write, every)

@@ -18,7 +18,7 @@ from stallhouse.session import cached
 from stallhouse.sources.messages import valid_order_lines
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.arrivals import first_clicks
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import TIME, Table, text
 
 MATCH_WINDOW = timedelta(minutes=30)
@@ -99,4 +99,4 @@ def stream_checkout_to_order(
         F.col("order_timestamp").alias("order_time"),
     )
     both = checkout_rows.unionByName(order_rows, allowMissingColumns=True)
-    return run_stream(both, checkpoint_of(warehouse, "checkouts"), write, every, stateful=True)
+    return run_stateful_stream(warehouse, "checkouts", both, write, every)

@@ -8,7 +8,7 @@ from stallhouse.operators.event_time import ORDER_TOLERANCE, adjust_late_events,
 from stallhouse.operators.joins import lookup
 from stallhouse.sources.messages import read_event_times
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stream
 from stallhouse.tables import TIME, Table
 
 ADJUSTED_EVENTS = Table(
@@ -60,4 +60,4 @@ def stream_adjust_event_times(
         reached = _newest(stored.withColumnRenamed("late_time", "newest_time"))
         warehouse.merge(PARTITION_PROGRESS, reached, lambda known: _newest(known.union(reached)))
 
-    return run_stream(messages, checkpoint_of(warehouse, "adjust_event_times"), write, every)
+    return run_stream(warehouse, "adjust_event_times", messages, write, every)

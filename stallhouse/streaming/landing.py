@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stream
 from stallhouse.tables import MESSAGE_COLUMNS, Table
 
 # ``outcome`` is 'kept' until a scrub finds the message 'unreadable' or has 'scrubbed' it.
@@ -30,4 +30,4 @@ def stream_orders_to_landing(
 ) -> StreamingQuery:
     """Land order messages unchanged. They hold personal data, so erasures must scrub them too."""
     land = partial(land_order_messages, warehouse)
-    return run_stream(messages, checkpoint_of(warehouse, "orders_to_landing"), land, every)
+    return run_stream(warehouse, "orders_to_landing", messages, land, every)

@@ -1,15 +1,23 @@
-"""Starting a checkpointed stream whose batches are written by ordinary DataFrame code."""
+"""Starting a checkpointed stream whose batches are written by ordinary DataFrame code.
+
+A job is a stream and a function ``write(batch, load_id)``. A retried batch gets the same
+``load_id``. With ``every``, such as "5 minutes", the query keeps running and is returned at once.
+Without it, everything that has arrived is processed before the query is returned.
+"""
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.session import cached
 from stallhouse.sources.warehouse import Warehouse
 
+Write = Callable[[DataFrame, str], object]
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # No event is ever too late, so state does not expire and has to live on disk, not on the heap.
@@ -19,12 +27,9 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_starting = threading.Lock()
 
-
-def checkpoint_of(warehouse: Warehouse, job: str) -> str:
-    """Where a streaming job of this warehouse remembers its progress."""
-    return f"{warehouse.root}/checkpoints/{job}"
+# A query copies the session's settings as it starts, so queries start one at a time.
+_starting = threading.RLock()
 
 
 @contextmanager
@@ -42,47 +47,56 @@ def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
-def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """A query copies the session's settings as it starts. Those that the user made are kept."""
-    with _starting:
-        left_open = {n: v for n, v in _STATE_ON_DISK.items() if spark.conf.get(n, None) is None}
-        with _with_settings(spark, left_open):
-            return writer.start()
-
-
-def run_stream(
+def run_checkpointed(
     stream: DataFrame,
     checkpoint: str,
-    write: Callable[[DataFrame, str], None],
+    write: Write,
     every: str | None = None,
-    stateful: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``write(batch, load_id)`` for each micro-batch. A retry gets the same ``load_id``.
-
-    With ``every``, such as "1 minute", the query keeps running and is returned at once. Without
-    it, everything that has arrived is processed before this returns. A ``stateful`` stream runs in
-    update mode, and its batches are cached so that each updates the state exactly once.
-    """
+    """Run a stream that remembers its progress at ``checkpoint``, with settings of its own."""
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"stream-{query_id}-{batch_id}")
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off to keep the state's partitioning. That part of the plan
-        # is fixed by now, and the joins and writes that follow need it to split hot keys.
-        with _with_settings(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
-            with cached(batch, at_once=True):
-                write_batch(batch, batch_id)
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if stateful:
-        writer = writer.outputMode("update").foreachBatch(write_updates)
-        query = _start_with_state_on_disk(spark, writer)
-    else:
-        query = writer.foreachBatch(write_batch).start()
+    with _starting, _with_settings(spark, settings or {}):
+        query = writer.option("checkpointLocation", checkpoint).start()
     if not every:
         query.awaitTermination()
     return query
+
+
+def _checkpoint_of(warehouse: Warehouse, job: str) -> str:
+    return f"{warehouse.root}/checkpoints/{job}"
+
+
+def run_stream(
+    warehouse: Warehouse, job: str, stream: DataFrame, write: Write, every: str | None = None
+) -> StreamingQuery:
+    """Run a job of the warehouse whose stream has no state."""
+    return run_checkpointed(stream, _checkpoint_of(warehouse, job), write, every)
+
+
+def run_stateful_stream(
+    warehouse: Warehouse, job: str, stream: DataFrame, write: Write, every: str | None = None
+) -> StreamingQuery:
+    """Run a job whose stream aggregates. A batch holds the rows that changed, and is cached.
+
+    Spark fixes the number of partitions and turns adaptive execution off for the sake of the state.
+    The joins and writes that follow get both back, since they need them to split hot keys.
+    """
+    conf = stream.sparkSession.conf
+    with _starting:
+        for_writing = {name: conf.get(name) for name in (_PARTITIONS, _ADAPTIVE)}
+        for_state = {name: conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+    for_state[_PARTITIONS] = str(warehouse.settings.state_partitions)
+
+    def write_changes(batch: DataFrame, load_id: str) -> None:
+        with _with_settings(batch.sparkSession, for_writing), cached(batch, at_once=True):
+            write(batch, load_id)
+
+    return run_checkpointed(stream, _checkpoint_of(warehouse, job), write_changes, every, for_state)

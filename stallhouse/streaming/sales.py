@@ -9,7 +9,7 @@ from stallhouse.operators.star import order_fact
 from stallhouse.sources.messages import valid_order_lines
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.arrivals import LINE_ARRIVAL, first_arrivals
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import GOLD_PRODUCT, Table, text
 from stallhouse.vocabulary import ORDER_KEYS
 
@@ -76,8 +76,7 @@ def stream_sales_by_seller(
 
     new_lines = first_arrivals(valid_order_lines(messages), ORDER_KEYS["line"], LINE_ARRIVAL)
     totals = _running_totals(warehouse.stream(SALES_CONTRIBUTIONS))
-    steps = [(new_lines, "sales_contributions", record), (totals, "sales_by_seller", publish)]
     return [
-        run_stream(stream, checkpoint_of(warehouse, job), write, every, stateful=True)
-        for stream, job, write in steps
+        run_stateful_stream(warehouse, "sales_contributions", new_lines, record, every),
+        run_stateful_stream(warehouse, "sales_by_seller", totals, publish, every),
     ]

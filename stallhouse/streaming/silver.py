@@ -8,7 +8,7 @@ from stallhouse.session import cached
 from stallhouse.sources.messages import valid_clicks
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.arrivals import CLICK_ARRIVAL
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stream
 from stallhouse.tables import SILVER_CLICKSTREAM
 
 
@@ -26,4 +26,4 @@ def stream_silver_clicks(
         with cached(earliest.withColumnRenamed("load_datetime", "silver_load_datetime")) as clicks:
             warehouse.insert_unseen(SILVER_CLICKSTREAM, clicks)
 
-    return run_stream(messages, checkpoint_of(warehouse, "silver_clicks"), write, every)
+    return run_stream(warehouse, "silver_clicks", messages, write, every)

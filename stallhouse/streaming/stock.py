@@ -9,7 +9,7 @@ from stallhouse.operators.rows import latest_row
 from stallhouse.session import cached
 from stallhouse.sources.feeds import read_feed
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stream
 from stallhouse.tables import BRONZE_PRODUCT, PRODUCT_COLUMNS, TIME, Table
 
 # Name and category are stored because they decide between rows with the same time.
@@ -48,4 +48,4 @@ def stream_stock_levels(
     def write(batch: DataFrame, _load_id: str) -> None:
         update_stock_levels(warehouse, read_feed(batch, "products").filter(F.isnull("refusal")))
 
-    return run_stream(responses, checkpoint_of(warehouse, "stock_levels"), write, every)
+    return run_stream(warehouse, "stock_levels", responses, write, every)

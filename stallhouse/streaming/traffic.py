@@ -8,7 +8,7 @@ from stallhouse.functions.text import fold, is_present
 from stallhouse.operators.joins import unseen_rows
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.arrivals import first_clicks
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import TIME, Table
 
 WINDOW_LENGTH = "1 hour"
@@ -68,5 +68,4 @@ def stream_traffic_windows(
         counts = window_counts(clicks).withColumn("last_load", F.lit(load_id))
         warehouse.merge(TRAFFIC_WINDOWS, counts, lambda stored: _add_once(stored, counts, load_id))
 
-    checkpoint = checkpoint_of(warehouse, "traffic_windows")
-    return run_stream(first_clicks(messages), checkpoint, write, every, stateful=True)
+    return run_stateful_stream(warehouse, "traffic_windows", first_clicks(messages), write, every)

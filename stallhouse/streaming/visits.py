@@ -16,7 +16,7 @@ from stallhouse.operators.joins import lookup, unseen_rows
 from stallhouse.operators.ordered import merge_intervals
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.arrivals import first_clicks
-from stallhouse.streaming.runner import checkpoint_of, run_stream
+from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import TIME, Table
 
 VISIT_GAP = timedelta(minutes=30)
@@ -68,9 +68,15 @@ def _changes(recent_visits: DataFrame, pieces: DataFrame) -> DataFrame:
     merged = merge_intervals(
         nearby.union(pieces), ["user_id"], "visit_start", "visit_end", VISIT_GAP, *totals
     )
-    return nearby.withColumn("replaced", F.lit(True)).unionByName(
+    before_and_after = nearby.withColumn("replaced", F.lit(True)).unionByName(
         merged.withColumn("replaced", F.lit(False))
     )
+    # A visit on both sides has not changed, and its period need not be rewritten.
+    return (
+        before_and_after.groupBy(*VISITS.columns)
+        .agg(F.when(F.count("*") == 1, F.bool_or("replaced")).alias("replaced"))
+        .filter(F.isnotnull("replaced"))
+    )
 
 
 def _apply(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -96,5 +102,4 @@ def stream_user_visits(
             _apply(warehouse, warehouse.read_load(VISIT_CHANGES, load_id))
 
     signed_in = first_clicks(messages).filter(is_present("user_id"))
-    checkpoint = checkpoint_of(warehouse, "user_visits")
-    return run_stream(signed_in, checkpoint, write, every, stateful=True)
+    return run_stateful_stream(warehouse, "user_visits", signed_in, write, every)

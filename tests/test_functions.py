@@ -81,8 +81,8 @@ def test_literal_times(spark):
 
 
 def test_only_spaces_count_as_blank(spark):
-    expected = {"a": True, "\t": True, "\N{NO-BREAK SPACE}": True, "  ": False, "": False, None: False}
-    assert_maps(spark, text.is_present, expected)
+    content = dict.fromkeys(["a", "\t", "\N{NO-BREAK SPACE}"], True)
+    assert_maps(spark, text.is_present, {**content, "  ": False, "": False, None: False})
 
 
 def test_value_lists_ignore_case_and_trailing_spaces_only(spark):

@@ -10,22 +10,22 @@ from stallhouse.operators.joins import lookup
 from stallhouse.plans.gold import seller_tables
 from stallhouse.queries import layers, monitoring, steps
 from tests.building import START, day, frame, order_line, seller
-from tests.comparing import physical_plan
+from tests.comparing import assert_rows, physical_plan
 
 
-def test_a_hot_key_is_split_when_facts_meet_a_freshly_aggregated_dimension(spark):
+def test_a_hot_key_is_split_even_between_two_aggregations_by_that_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "64")
-    facts = session.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    key, payload = "IF(id % 3 = 0, 0, id)", "nullif(md5(string(id)), '')"
+    facts = session.range(90_000).selectExpr(f"{key} AS key", f"{payload} AS payload")
     dimension = session.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
 
-    joined = lookup(facts, dimension, "key")
-    assert len(joined.collect()) == 90_000
-    assert "skew=true" in physical_plan(joined)
+    totals = lookup(facts, dimension, "key").groupBy("key", "count").agg(F.count("payload"))
+    assert sum(row[2] for row in totals.collect()) == 90_000
+    assert "skew=true" in physical_plan(totals)
 
 
 def test_copies_of_a_key_are_reduced_before_the_only_shuffle(spark, sample):
@@ -69,6 +69,8 @@ def test_a_sellers_scope_and_a_time_bound_reach_the_stored_files(spark, warehous
     scoped = seller_tables(warehouse).scoped_to("s1").seller
     assert "PushedFilters: [EqualNullSafe(seller_id,s1)]" in physical_plan(scoped)
 
-    warehouse.append(tables.BRONZE_ORDERS, frame(spark, tables.BRONZE_ORDERS, [order_line()]))
+    lines = [order_line(load_datetime=day(number)) for number in (-1, 2, 3, 40)]
+    warehouse.append(tables.BRONZE_ORDERS, frame(spark, tables.BRONZE_ORDERS, lines))
     recent = warehouse.read_since(tables.BRONZE_ORDERS, day(3))
-    assert re.search(r"PartitionFilters: \[.*period#\d+ >= 2025-07", physical_plan(recent))
+    assert_rows(recent, "load_datetime", [day(3), day(40)])
+    assert not any("period=2025-06" in file for file in recent.inputFiles())

@@ -39,7 +39,7 @@ class Landing(RawTables):
 
     def __init__(self, spark, folder: Path, period: str = "day"):
         super().__init__(spark, folder)
-        settings = Settings(period=period, buckets=2)
+        settings = Settings(period=period, buckets=2, state_partitions=2)
         self.warehouse = Warehouse.create(spark, str(folder / "warehouse"), settings)
         self._clock = time.time() - 1000
 
