@@ -16,6 +16,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--output", help="write the result to this new Parquet folder")
+    parser.add_argument("--quiet", action="store_true", help="log only warnings")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         arguments = commands.add_parser(name, help=command.summary, description=command.summary)
@@ -32,7 +33,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in named_queries().items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
         return
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("stallhouse").setLevel(logging.WARNING if args.quiet else logging.INFO)
     spark = spark or build_session(args.master, dict(item.split("=", 1) for item in args.conf))
     result = COMMANDS[args.command].run(spark, args)
     if result is None:

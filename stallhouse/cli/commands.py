@@ -17,7 +17,10 @@ from stallhouse.operators import alerts, privacy
 from stallhouse.plans import erasure, extracts, gold, ingest, refresh, setup, silver, sql_access
 from stallhouse.plans.order_status import follow_order_status
 from stallhouse.plans.quarantine import quarantine
+from stallhouse.plans.summaries import store_customer_sketches, store_recommendations
 from stallhouse.queries.directory import named_queries
+from stallhouse.queries.erasure import erasure_request_review
+from stallhouse.reports import estimates
 from stallhouse.sources.marketplace import open_marketplace
 from stallhouse.sources.raw import RawTables
 from stallhouse.sources.settings import PERIOD_LENGTHS, Settings
@@ -48,6 +51,7 @@ COMMANDS: dict[str, Command] = {}
 
 _WAREHOUSE = option("warehouse", help="location of the warehouse")
 _LOCATION = option("location", help="a warehouse or a folder of raw tables")
+_REQUESTS = option("--requests", required=True, help="Parquet table of erasure requests")
 
 
 def _command(name: str, *taken: options.Option) -> Callable:
@@ -221,7 +225,14 @@ def _replay_purges(warehouse, args):
     erasure.replay_purges(warehouse, args.restore_date)
 
 
-@_job("scrub", option("--requests", required=True, help="Parquet table of erasure requests"))
+@_command("review-requests", _LOCATION, _REQUESTS)
+def _review_requests(spark, args):
+    """Find the erasure requests that would achieve nothing, without changing anything."""
+    requests = options.input_table(spark, args, "requests")
+    return erasure_request_review(spark, args.location, requests)
+
+
+@_job("scrub", _REQUESTS)
 def _scrub(warehouse, args):
     """Remove the requested customers' data from the landed order messages."""
     erasure.scrub_order_messages(warehouse, options.input_table(warehouse.spark, args, "requests"))
@@ -287,6 +298,20 @@ def _query(spark, args):
     return query(spark, args.location, **given)
 
 
+@_job("sketch-customers")
+def _sketch_customers(warehouse, args):
+    """Store the sketches of each seller's customers, and estimate their numbers."""
+    lines = open_marketplace(warehouse.spark, args.warehouse).orders("line")
+    return estimates.customers_by_period(store_customer_sketches(warehouse, lines))
+
+
+@_job("recommend", AS_OF)
+def _recommend(warehouse, args):
+    """Store ten recommended products for each customer."""
+    lines = open_marketplace(warehouse.spark, args.warehouse).orders("line")
+    return store_recommendations(warehouse, lines, args.as_of)
+
+
 @_command("suggest-categories", _LOCATION, MODEL)
 def _suggest_categories(spark, args):
     """Suggest categories for uncategorised products with a saved model."""

@@ -13,7 +13,6 @@ from stallhouse.operators.baskets import frequent_pairs
 from stallhouse.operators.joins import lookup, unseen_rows
 from stallhouse.operators.ordered import with_preceding
 from stallhouse.session import materialize
-from stallhouse.tables import Table
 
 # A rule needs this many shared orders, this multiple of what chance would give, and this share of
 # the orders of the product that it starts from. A best-seller meets everything by chance, and the
@@ -26,13 +25,6 @@ MIN_CONFIDENCE = 0.02
 SMOOTHING_ORDERS = 10
 POPULARITY_WEIGHT = 3
 
-RECOMMENDATIONS = Table(
-    "summaries.recommendations",
-    {"customer_id": "string", "list_rank": "int", "product_id": "string"},
-    key=("customer_id", "list_rank"),
-    bucket_by="customer_id",
-)
-
 _PURCHASE = ["customer_id", "product_id"]
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallhouse.functions.numbers import or_zero
 from stallhouse.operators.joins import lookup
 from stallhouse.session import materialize
 
@@ -60,7 +61,8 @@ def page_rank(
     evenly to all nodes. That share and the restart share are the same for every node, so the scores
     solve ``score = base + passed on`` for some ``base``, which the final scaling to a sum of 1
     removes. If one step moves no score by more than ``e * base``, all are within ``e`` of that
-    solution, relatively, and within about ``2 * e`` after scaling.
+    solution, relatively, and within about ``2 * e`` after scaling. Both inputs are read repeatedly,
+    so they should be checkpointed.
     """
     sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
     shares = materialize(
@@ -70,25 +72,26 @@ def page_rank(
             (F.col("weight") * damping / F.col("sent")).alias("share"),
         )
     )
-    scores = materialize(nodes.toDF("node").withColumn("score", F.lit(1.0)))
-    everyone = scores.select("node")
+    everyone = nodes.toDF("node")
 
-    def contributions(current: DataFrame, base: float) -> DataFrame:
-        passed = lookup(shares, current, "node", "inner").select(
-            "target", F.col("score") * F.col("share")
-        )
-        return everyone.withColumn("score", F.lit(base)).union(passed)
+    def passed_on(scores: DataFrame) -> DataFrame:
+        sent_along = lookup(shares, scores, "node", "inner")
+        return sent_along.select("target", F.col("score") * F.col("share")).toDF("node", "passed")
 
-    base = 1 - damping
+    scores, base = everyone.withColumn("score", F.lit(1.0)), 1 - damping
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = contributions(scores, base).groupBy("node").agg(F.sum("score").alias("score"))
-        scores = materialize(scores)
-
+        for _ in range(_STEPS_PER_CHECKPOINT - 1):
+            parts = everyone.withColumn("score", F.lit(base)).union(passed_on(scores))
+            scores = parts.groupBy("node").agg(F.sum("score").alias("score"))
+        balance = materialize(
+            scores.unionByName(passed_on(scores), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.sum("score").alias("score"), or_zero(F.sum("passed")).alias("passed"))
+        )
         # What each node holds beyond what it is passed; at the solution this is the same for all.
-        balance = scores.union(contributions(scores, 0.0).withColumn("score", -F.col("score")))
-        surplus = balance.groupBy("node").agg(F.sum("score").alias("own"))
-        low, base, high = surplus.agg(F.min("own"), F.avg("own"), F.max("own")).first()
+        own = F.col("score") - F.col("passed")
+        summary = balance.agg(F.min(own), F.avg(own), F.max(own), F.sum("score"))
+        low, base, high, total = summary.first()
         if base is None or high <= low * (1 + tolerance / 2):
-            total = scores.agg(F.sum("score")).first()[0]
-            return scores.withColumn("score", F.col("score") / total)
+            return balance.select("node", (F.col("score") / total).alias("score"))
+        scores = balance.select("node", (base + F.col("passed")).alias("score"))

@@ -16,8 +16,7 @@ from stallhouse.operators import privacy
 from stallhouse.session import in_parallel
 from stallhouse.sources.messages import decode
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.landing import LANDED_ORDERS
-from stallhouse.tables import ERASURE_LOG, Table
+from stallhouse.tables import ERASURE_LOG, LANDED_ORDERS, Table
 from stallhouse.vocabulary import ERASED_AS_INACTIVE, ERASED_ON_REQUEST
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from stallhouse.plans import erasure, gold, setup, silver
 from stallhouse.queries.calendar import ERASURE_RUN, RESTORE_POINT, TAKEOVER
 from stallhouse.queries.scratch import scratch_warehouse
 from stallhouse.session import in_parallel
-from stallhouse.sources.marketplace import Marketplace
+from stallhouse.sources.marketplace import Marketplace, open_marketplace
 from stallhouse.sources.messages import (
     customer_offers,
     decode,
@@ -23,7 +23,7 @@ from stallhouse.sources.messages import (
 from stallhouse.sources.raw import RawTables
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.bronze import stream_orders_to_bronze
-from stallhouse.streaming.landing import LANDED_ORDERS, land_order_messages
+from stallhouse.streaming.landing import land_order_messages
 from stallhouse.tables import Table
 from stallhouse.vocabulary import PERSONAL_COLUMNS
 
@@ -112,21 +112,23 @@ def erasure_survives_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 def erasure_leftovers(spark: SparkSession, location: str) -> DataFrame:
     """Customers logged as erased whose personal data is still in bronze or in order messages."""
-    raw = RawTables(spark, location)
+    market = open_marketplace(spark, location)
     return privacy.erasure_leftovers(
-        raw.history(tables.ERASURE_LOG),
-        raw.history(tables.BRONZE_CUSTOMER),
-        extract_customers(read_order_events(raw.read("order_messages"))),
+        market.erasure_log(),
+        market.bronze(tables.BRONZE_CUSTOMER),
+        extract_customers(read_order_events(market.order_messages())),
     )
 
 
-def erasure_request_review(spark: SparkSession, location: str) -> DataFrame:
+def erasure_request_review(
+    spark: SparkSession, location: str, requests: DataFrame | None = None
+) -> DataFrame:
     """Whether each open request would erase anything, or names a mistyped or unloaded customer."""
-    raw = RawTables(spark, location)
+    market = open_marketplace(spark, location)
     return privacy.review_requests(
-        raw.read("erasure_requests"),
-        raw.history(tables.BRONZE_CUSTOMER),
-        customer_offers(raw.read("order_messages")),
+        market.raw.read("erasure_requests") if requests is None else requests,
+        market.bronze(tables.BRONZE_CUSTOMER),
+        customer_offers(market.order_messages()),
     )
 
 
@@ -137,7 +139,7 @@ def scrub_order_messages(spark: SparkSession, location: str) -> DataFrame:
     land_order_messages(warehouse, raw.read("order_messages"), setup.HISTORY_LOAD)
     erasure.scrub_order_messages(warehouse, raw.read("erasure_requests"))
     shown = {"order_id": "string", "customer": "struct<id: string, email: string>"}
-    return decode(warehouse.read(LANDED_ORDERS), shown).select(
+    return decode(warehouse.read(tables.LANDED_ORDERS), shown).select(
         *("message_id", "partition_id", "enqueued_at", "outcome", "order_id"),
         F.col("customer.id").alias("customer_id"),
         "customer.email",

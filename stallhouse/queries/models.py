@@ -3,11 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallhouse import tables
-from stallhouse.functions.times import instant
-from stallhouse.models import categories, demand, feed_anomalies, lapse, recommendations, segments
+from stallhouse.models import categories, demand, feed_anomalies, lapse, segments
+from stallhouse.plans.summaries import store_recommendations
 from stallhouse.queries.calendar import FORECAST_QUARTER, TAKEOVER, YEAR_START
 from stallhouse.queries.scratch import scratch_warehouse
 from stallhouse.reports.customers import customer_totals
@@ -47,11 +46,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Ten catalogue products for each customer, learned from the purchases before ``as_of``."""
     market = open_marketplace(spark, location)
-    known_by_then = F.isnotnull("seller_id") & (F.col("order_timestamp") < instant(as_of))
-    lists = recommendations.recommend(market.orders("line").filter(known_by_then))
-    warehouse = scratch_warehouse(market.raw)
-    warehouse.replace(recommendations.RECOMMENDATIONS, lists)
-    return warehouse.read(recommendations.RECOMMENDATIONS)
+    return store_recommendations(scratch_warehouse(market.raw), market.orders("line"), as_of)
 
 
 def seller_demand_forecast(

@@ -75,7 +75,7 @@ def orphan_references(spark: SparkSession, location: str) -> DataFrame:
 
 def order_total_mismatches(spark: SparkSession, location: str) -> DataFrame:
     """The order messages whose stated total disagrees with their items."""
-    messages = RawTables(spark, location).read("order_messages")
+    messages = open_marketplace(spark, location).order_messages()
     return quality.order_total_mismatches(read_order_events(messages))
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse import tables
+from stallhouse.plans.summaries import store_customer_sketches
 from stallhouse.queries.calendar import PAST_CATALOG, TAKEOVER
 from stallhouse.queries.scratch import scratch_warehouse
 from stallhouse.reports import catalog, customers, estimates, sales, traffic
@@ -123,10 +124,8 @@ def product_view_rank(spark: SparkSession, location: str) -> DataFrame:
 def approx_seller_customers(spark: SparkSession, location: str) -> DataFrame:
     """Each seller's distinct customers per year and overall, estimated from stored sketches."""
     market = open_marketplace(spark, location)
-    warehouse = scratch_warehouse(market.raw)
-    sketches = estimates.customer_sketches(market.orders("line"))
-    warehouse.replace(estimates.CUSTOMER_SKETCHES, sketches)
-    return estimates.customers_by_period(warehouse.read(estimates.CUSTOMER_SKETCHES))
+    sketches = store_customer_sketches(scratch_warehouse(market.raw), market.orders("line"))
+    return estimates.customers_by_period(sketches)
 
 
 def approx_active_users(spark: SparkSession, location: str) -> DataFrame:

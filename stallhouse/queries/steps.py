@@ -20,7 +20,7 @@ from stallhouse.vocabulary import ERASED_ON_REQUEST
 
 
 def _order_events(spark: SparkSession, location: str) -> DataFrame:
-    return messages.read_order_events(RawTables(spark, location).read("order_messages"))
+    return messages.read_order_events(open_marketplace(spark, location).order_messages())
 
 
 def _products_after_feeds(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:

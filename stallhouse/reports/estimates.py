@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stallhouse.functions.text import fold, is_present, page_of
 from stallhouse.operators.joins import lookup
-from stallhouse.tables import Table
 
 # A theta sketch keeps the 2**13 lowest hashes: at most 64 KiB, exact up to that many values, with
 # a standard error near 1.1% beyond, and the same whatever the order of the rows.
@@ -17,20 +16,13 @@ _SKETCH_LOG_SIZE = 13
 # Quantiles are off by at most one over this, in rank.
 _QUANTILE_ACCURACY = 10_000
 
-CUSTOMER_SKETCHES = Table(
-    "summaries.seller_customers",
-    {"seller_id": "string", "order_year": "int", "order_lines": "bigint", "customers": "binary"},
-    key=("seller_id", "order_year"),
-    bucket_by="seller_id",
-)
-
 
 def _distinct_in(sketches: Column | str) -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_LOG_SIZE))
 
 
 def customer_sketches(seller_lines: DataFrame) -> DataFrame:
-    """The rows of ``CUSTOMER_SKETCHES``: one summary per seller and year."""
+    """One summary per seller and year: its ``order_lines`` and a sketch of its ``customers``."""
     return (
         seller_lines.filter(F.isnotnull("seller_id"))
         .groupBy("seller_id", "order_year")

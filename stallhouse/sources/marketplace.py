@@ -28,6 +28,14 @@ class Marketplace:
         """A bronze table."""
         return self.raw.history(table)
 
+    def erasure_log(self) -> DataFrame:
+        """The erasures so far."""
+        return self.raw.history(tables.ERASURE_LOG)
+
+    def order_messages(self) -> DataFrame:
+        """The raw order messages that are kept."""
+        return self.raw.read("order_messages")
+
     def valid_orders(self) -> DataFrame:
         """Every valid delivery of an order line."""
         return clean_orders(self.bronze(tables.BRONZE_ORDERS))
@@ -43,7 +51,7 @@ class Marketplace:
     def sightings(self, dimension: history.Dimension) -> DataFrame:
         """A dimension's values per key and load day."""
         if dimension is history.CUSTOMERS:
-            offers = customer_offers(self.raw.read("order_messages"))
+            offers = customer_offers(self.order_messages())
             return history.customer_sightings(self.bronze(tables.BRONZE_CUSTOMER), offers)
         table = tables.BRONZE_PRODUCT if dimension is history.PRODUCTS else tables.BRONZE_SELLER
         return history.daily_sightings(self.bronze(table), dimension)
@@ -102,6 +110,12 @@ class StoredMarketplace(Marketplace):
     def bronze(self, table: Table) -> DataFrame:
         return self.warehouse.read(table)
 
+    def erasure_log(self) -> DataFrame:
+        return self.warehouse.read(tables.ERASURE_LOG)
+
+    def order_messages(self) -> DataFrame:
+        return self.warehouse.read(tables.LANDED_ORDERS).select(*tables.MESSAGE_COLUMNS)
+
     def product_history(self) -> DataFrame:
         return self.warehouse.read(tables.SILVER_PRODUCT)
 

@@ -53,9 +53,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """A Kafka topic as a stream of messages. Needs Spark's Kafka connector on the class path."""
-    reader = spark.readStream.format("kafka").options(subscribe=topic, **options)
-    return from_kafka_records(reader.option("kafka.bootstrap.servers", servers).load())
+    """A Kafka topic as a stream of messages. Needs Spark's Kafka connector on the class path.
+
+    A topic has few partitions, of uneven sizes, so they are cut up to give every core its share.
+    """
+    defaults = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+    source = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    reader = spark.readStream.format("kafka").options(**{**defaults, **options, **source})
+    return from_kafka_records(reader.load())
 
 
 @cache

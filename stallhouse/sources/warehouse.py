@@ -6,7 +6,9 @@ a failed job leaves the table as it was. Each table has one writer at a time.
 """
 
 import json
+import logging
 import re
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict
@@ -24,6 +26,8 @@ from stallhouse.sources.folders import Folder
 from stallhouse.sources.settings import Settings
 from stallhouse.tables import Table
 
+log = logging.getLogger(__name__)
+
 SETTINGS_FILE = "warehouse.json"
 
 # Joining a batch to a smaller table than this costs less than building a filter for it first.
@@ -236,9 +240,13 @@ class Warehouse:
 
         ``change`` keeps every row and column that it is given. The earlier files do not remain.
         """
-        if touched := self.partitions_of(table, affected(self.read_for_update(table))):
-            stored = self._scan(table, self._find(table, _pattern(table, touched)))
-            self._write(table, change(stored))
+        self.recover(table)
+        folders = self._find(table, _pattern(table))
+        if len(folders) > 1:
+            touched = self.partitions_of(table, affected(self._read(table, folders)))
+            folders = self._find(table, _pattern(table, touched))
+        if folders:
+            self._write(table, change(self._scan(table, folders)))
 
     def recover(self, table: Table) -> None:
         """Put back a partition that Spark had taken out when its application was killed.
@@ -290,7 +298,9 @@ class Warehouse:
             # Gathers small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", *({outermost} - {"load_id"}))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        started = time.monotonic()
         writer.partitionBy(*table.partition_columns).parquet(self.path(table))
+        log.info("wrote %s in %.1f s", table.name, time.monotonic() - started)
 
     def _truncate(self, table: Table, partition: str = "") -> None:
         writer = self._no_rows(table).write.mode("overwrite")

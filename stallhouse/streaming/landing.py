@@ -8,15 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.runner import run_stream
-from stallhouse.tables import MESSAGE_COLUMNS, Table
-
-# ``outcome`` is 'kept' until a scrub finds the message 'unreadable' or has 'scrubbed' it.
-LANDED_ORDERS = Table(
-    "landing.order_messages",
-    {**MESSAGE_COLUMNS, "outcome": "string"},
-    period_of="enqueued_at",
-    appended=True,
-)
+from stallhouse.tables import LANDED_ORDERS
 
 
 def land_order_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:

@@ -15,7 +15,7 @@ from stallhouse.queries import erasure as erasure_queries
 from stallhouse.sources.messages import customer_offers, flatten_order_items, read_order_events
 from stallhouse.sources.raw import RawTables
 from stallhouse.streaming.bronze import insert_new_customers
-from stallhouse.streaming.landing import LANDED_ORDERS, land_order_messages
+from stallhouse.streaming.landing import land_order_messages
 from stallhouse.vocabulary import ERASED_AS_INACTIVE, ERASED_ON_REQUEST, PERSONAL_COLUMNS
 from tests.building import click, customer, day, frame, messages, order_body, order_line
 from tests.comparing import assert_rows, assert_same_rows
@@ -124,7 +124,7 @@ def test_scrubbing_changes_nothing_but_the_personal_values(spark, warehouse):
     for _ in range(2):
         erasure.scrub_order_messages(warehouse, frame(spark, "customer_id string", [("c1",)]))
         assert_rows(
-            warehouse.read(LANDED_ORDERS),
+            warehouse.read(tables.LANDED_ORDERS),
             "outcome body",
             [("scrubbed", template.format(*["null"] * 3)), ("kept", other), ("unreadable", None)],
         )

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from stallhouse.plans.summaries import store_customer_sketches
 from stallhouse.reports import estimates
 from tests.building import frame
 
@@ -26,8 +27,7 @@ def test_stored_sketches_answer_any_set_of_years(spark, warehouse):
         for period in (str(year), "all"):
             customers[seller_id, period].append(customer_id)
 
-    warehouse.replace(estimates.CUSTOMER_SKETCHES, estimates.customer_sketches(lines))
-    sketches = warehouse.read(estimates.CUSTOMER_SKETCHES)
+    sketches = store_customer_sketches(warehouse, lines)
     assert max(len(row.customers) for row in sketches.collect()) < 70_000
     estimated = {row[:2]: row[2:] for row in estimates.customers_by_period(sketches).collect()}
     assert estimated == {key: (len(ids), close_to(len(set(ids)))) for key, ids in customers.items()}

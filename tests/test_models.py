@@ -121,6 +121,14 @@ def test_lapse_scores_ignore_later_events_and_held_out_labels(spark, tmp_path):
     assert scores(lapse.score_with_saved_model(*events(), START, first)) == pytest.approx(plain)
 
 
+def test_the_lapse_model_copes_if_nobody_has_lapsed(spark, tmp_path):
+    rows = [(customer_id, day(when)) for customer_id in "ab" for when in (-1, 1)]
+    orders = frame(spark, "customer_id string, order_timestamp timestamp_ntz", rows)
+    clicks = frame(spark, "user_id string, event_timestamp timestamp_ntz", [])
+    scored = lapse.predict_lapses(orders, clicks, START, str(tmp_path / "model"))
+    assert_rows(scored, "lapse_probability", [0.0, 0.0])
+
+
 def test_customers_who_are_all_alike_share_one_segment(spark):
     schema = "customer_id string, recency_days int, total_orders bigint, total_spent decimal(38,2)"
     totals = frame(spark, schema, [(customer_id, 0, 1, Decimal(0)) for customer_id in "abc"])
