@@ -27,7 +27,7 @@ def parse_time(text: Column) -> Column:
     """ISO text as a time with millisecond precision, or null. Zones are cut off, not converted."""
     head = F.trim(F.replace(F.substring(text, 1, _READ_CHARACTERS), F.lit("T"), F.lit(" ")))
     readable = head.rlike(_ISO_TIME) & (head >= str(FIRST_YEAR))
-    return F.when(readable, F.rtrim(head, F.lit("Z")).try_cast("timestamp_ntz"))
+    return F.when(readable, F.btrim(head, F.lit("Z")).try_cast("timestamp_ntz"))
 
 
 def parse_epoch(number: Column) -> Column:

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.logic import names_where
@@ -18,23 +18,34 @@ from stallhouse.tables import PRODUCT_COLUMNS
 
 
 def _next_snapshot_days(bronze: DataFrame) -> DataFrame:
-    """Each ``load_date`` and the ``next_date``. There is at most one row per calendar day."""
+    """Each ``load_date`` and the ``next_date``, null for the last. Bounded by the calendar."""
     days = bronze.select(date_of("load_datetime").alias("day")).distinct()
     calendar = days.agg(F.sort_array(F.collect_list("day")).alias("days"))
     following = F.slice("days", 2, F.size("days"))
     pairs = calendar.select(F.inline(F.arrays_zip("days", following)))
-    return pairs.toDF("load_date", "next_date").dropna()
+    return pairs.toDF("load_date", "next_date")
+
+
+def _old_and_new_states(bronze: DataFrame) -> DataFrame:
+    """A product's row is its ``new`` state on its own snapshot day, and its ``old`` on the next."""
+    state = F.struct(PRODUCTS.compared_values.alias("values"), "unit_price").alias("state")
+    load_date = F.date_sub(date_of("valid_from"), 1).alias("load_date")
+    daily = daily_sightings(bronze, PRODUCTS).select(load_date, "product_id", state)
+
+    def state_from(role: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col("state")))
+
+    return (
+        lookup(daily, _next_snapshot_days(bronze), "load_date")
+        .unpivot(["product_id", "state"], ["load_date", "next_date"], "role", "day")
+        .filter(F.isnotnull("day"))
+        .groupBy("product_id", F.col("day").alias("load_date"))
+        .agg(state_from("next_date").alias("old"), state_from("load_date").alias("new"))
+    )
 
 
 def catalog_snapshot_changes(bronze: DataFrame) -> DataFrame:
     """The products added, removed or changed from each snapshot day to the next."""
-    state = F.struct(PRODUCTS.compared_values.alias("values"), "unit_price")
-    daily = daily_sightings(bronze, PRODUCTS).select(
-        F.date_sub(date_of("valid_from"), 1).alias("load_date"), "product_id", state.alias("new")
-    )
-    day_before = lookup(daily, _next_snapshot_days(bronze), "load_date", "inner").select(
-        F.col("next_date").alias("load_date"), "product_id", F.col("new").alias("old")
-    )
     differing = {
         name: F.col(f"old.values.{name}") != F.col(f"new.values.{name}")
         for name in PRODUCT_COLUMNS
@@ -42,18 +53,15 @@ def catalog_snapshot_changes(bronze: DataFrame) -> DataFrame:
     }
     changed = F.col("old.values") != F.col("new.values")
     change_type = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed")
-    return (
-        daily.join(day_before, ["load_date", "product_id"], "full")
-        .select(
-            "load_date",
-            "product_id",
-            change_type.when(changed, "changed").alias("change_type"),
-            F.when(changed, names_where(differing)).alias("changed_columns"),
-            F.col("old.unit_price").alias("old_price"),
-            F.col("new.unit_price").alias("new_price"),
-        )
-        .filter(F.isnotnull("change_type"))
+    changes = _old_and_new_states(bronze).select(
+        "load_date",
+        "product_id",
+        change_type.when(changed, "changed").alias("change_type"),
+        F.when(changed, names_where(differing)).alias("changed_columns"),
+        F.col("old.unit_price").alias("old_price"),
+        F.col("new.unit_price").alias("new_price"),
     )
+    return changes.filter(F.isnotnull("change_type"))
 
 
 def catalog_as_of(

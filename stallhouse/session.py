@@ -1,5 +1,6 @@
 """Session set-up, the shared scratch folder, and helpers for running several Spark actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -10,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 # Results never depend on these settings; they only affect speed and housekeeping.
@@ -53,7 +56,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    log.info("the %s goes to %s", label, path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -102,14 +102,22 @@ class Warehouse:
         return not self._find(table, _pattern(table))
 
     def abandoned_writes(self, table: Table) -> list[str]:
-        """Staging folders that killed applications left in the table. No query reads them."""
+        """The staging folders that killed applications left in the table."""
         return [f"{self.path(table)}/{name}" for name in self._find(table, _STAGING)]
 
     # Reading
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """The table's rows, or those in the given periods or buckets."""
-        return self._read(table, self._find(table, _pattern(table, partitions)))
+        """The table's rows, or those in the given periods or buckets.
+
+        A partition that was being replaced when its writer was killed is read where it is staged.
+        """
+        pattern = _pattern(table, partitions)
+        rows = self._read(table, self._find(table, pattern))
+        if not table.appended and (staged := self._stranded(table, pattern)):
+            paths = [f"{self.path(table)}/{folder}" for folder in staged]
+            rows = rows.union(self.spark.read.schema(table.schema).parquet(*paths))
+        return rows
 
     def read_for_update(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """Like ``read``, for the table's writer: first completes a commit that was cut off."""
@@ -199,6 +207,7 @@ class Warehouse:
         """
         if table.appended:
             raise ValueError(f"{table.name} is only ever appended to")
+        self.recover(table)
         data_files = f"{_pattern(table, partitions)}/*.parquet"
         earlier = self._find(table, data_files)
         self._write(table, rows, clustered)
@@ -249,20 +258,29 @@ class Warehouse:
             self._write(table, change(self._scan(table, folders)))
 
     def recover(self, table: Table) -> None:
-        """Put back a partition that Spark had taken out when its application was killed.
+        """Put the partitions that a killed application left stranded into their places.
 
-        Spark commits a partition by removing the old folder and then renaming the staged one. In
-        between, the complete staged folder is the only copy. What else was staged goes out of date
-        with the next write, so the staging folder is then marked as dealt with.
+        What else it had staged goes out of date with the next write, so it is marked as dealt with.
         """
         folder = self._folder(table)
+        for staged in self._stranded(table, "/".join(f"{c}=*" for c in table.partition_columns)):
+            folder.move(staged, staged.partition("/")[2])
         for marker in folder.find(f"{_STAGING}/_SUCCESS"):
-            staging = marker.partition("/")[0]
-            for staged in folder.find(staging + "/*=*" * len(table.partition_columns)):
-                partition = staged.partition("/")[2]
-                if not folder.holds(partition):
-                    folder.move(staged, partition)
-            folder.move(marker, f"{staging}/_RECOVERED")
+            folder.move(marker, marker.replace("_SUCCESS", "_RECOVERED"))
+
+    def _stranded(self, table: Table, pattern: str) -> list[str]:
+        """The completely staged partitions whose place in the table is vacant.
+
+        Spark commits a partition by removing the old folder and then renaming the staged one. In
+        between, the staged folder is the only copy.
+        """
+        folder = self._folder(table)
+        return [
+            staged
+            for marker in folder.find(f"{_STAGING}/_SUCCESS")
+            for staged in folder.find(marker.replace("_SUCCESS", pattern))
+            if not folder.holds(staged.partition("/")[2])
+        ]
 
     def _folder(self, table: Table) -> Folder:
         return self._folder_at(self.path(table))
@@ -297,6 +315,8 @@ class Warehouse:
         if not (clustered or self.settings.has_few_partitions(table)):
             # Gathers small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", *({outermost} - {"load_id"}))
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.partition_columns, table.sorted_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         started = time.monotonic()
         writer.partitionBy(*table.partition_columns).parquet(self.path(table))

@@ -54,12 +54,19 @@ def run_checkpointed(
     every: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Run a stream that remembers its progress at ``checkpoint``, with settings of its own."""
+    """Run a stream that remembers its progress at ``checkpoint``, with settings of its own.
+
+    Spark fixes a stream's number of partitions and may turn adaptive execution off for it. The
+    joins and writes inside a batch get both back, since they need them to split hot keys.
+    """
     spark = stream.sparkSession
+    with _starting:
+        for_batches = {name: spark.conf.get(name) for name in (_PARTITIONS, _ADAPTIVE)}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"stream-{query_id}-{batch_id}")
+        with _with_settings(batch.sparkSession, for_batches):
+            write(batch, f"stream-{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -84,19 +91,16 @@ def run_stream(
 def run_stateful_stream(
     warehouse: Warehouse, job: str, stream: DataFrame, write: Write, every: str | None = None
 ) -> StreamingQuery:
-    """Run a job whose stream aggregates. A batch holds the rows that changed, and is cached.
+    """Run a job whose stream aggregates.
 
-    Spark fixes the number of partitions and turns adaptive execution off for the sake of the state.
-    The joins and writes that follow get both back, since they need them to split hot keys.
+    A batch holds the rows that changed. It is cached, so that it updates the state exactly once.
     """
     conf = stream.sparkSession.conf
-    with _starting:
-        for_writing = {name: conf.get(name) for name in (_PARTITIONS, _ADAPTIVE)}
-        for_state = {name: conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+    for_state = {name: conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
     for_state[_PARTITIONS] = str(warehouse.settings.state_partitions)
 
     def write_changes(batch: DataFrame, load_id: str) -> None:
-        with _with_settings(batch.sparkSession, for_writing), cached(batch, at_once=True):
+        with cached(batch, at_once=True):
             write(batch, load_id)
 
     return run_checkpointed(stream, _checkpoint_of(warehouse, job), write_changes, every, for_state)

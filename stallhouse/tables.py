@@ -25,7 +25,8 @@ class Table:
 
     It is partitioned by the calendar period of ``period_of`` or by a hash of ``bucket_by``, so
     that a change rewrites only the partitions that it touches. A table that is ``appended`` to
-    also has one folder per load, which makes appends safe to repeat.
+    also has one folder per load, which makes appends safe to repeat. Within a file, rows are in
+    the order of ``sorted_by``, so that a filter on that column skips most of the file.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     period_of: str | None = None
     bucket_by: str | None = None
     appended: bool = False
+    sorted_by: str | None = None
 
     @property
     def layer(self) -> str:
@@ -210,18 +212,17 @@ SILVER_CLICKSTREAM = Table(
 )
 
 
-def _gold(
-    entity: str, columns: Mapping[str, str], period_of: str | None = None, appended: bool = False
-) -> Table:
-    """Gold is keyed by its first column. Facts are partitioned by time, dimensions by key."""
+def _gold(entity: str, columns: Mapping[str, str], **layout) -> Table:
+    """Gold is keyed by its first column."""
     key = next(iter(columns))
-    bucket_by = None if period_of else key
-    return Table(f"gold.{entity}", columns, (key,), not_null(key), period_of, bucket_by, appended)
+    return Table(f"gold.{entity}", columns, (key,), not_null(key), **layout)
 
 
-GOLD_CUSTOMER = _gold("customer", text("customer_id", "name", "email", "country", "city"))
-GOLD_PRODUCT = _gold("product", PRODUCT_COLUMNS)
-GOLD_SELLER = _gold("seller", SELLER_COLUMNS)
+GOLD_CUSTOMER = _gold(
+    "customer", text("customer_id", "name", "email", "country", "city"), bucket_by="customer_id"
+)
+GOLD_PRODUCT = _gold("product", PRODUCT_COLUMNS, bucket_by="product_id", sorted_by="seller_id")
+GOLD_SELLER = _gold("seller", SELLER_COLUMNS, bucket_by="seller_id")
 GOLD_ORDERS = _gold(
     "orders",
     {
@@ -233,6 +234,7 @@ GOLD_ORDERS = _gold(
         "order_day": "int",
     },
     period_of="order_timestamp",
+    sorted_by="seller_id",
 )
 GOLD_CLICKSTREAM = _gold(
     "clickstream",

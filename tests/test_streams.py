@@ -27,6 +27,8 @@ from stallhouse.streaming import (
     traffic,
     visits,
 )
+from stallhouse.streaming.arrivals import first_clicks
+from stallhouse.streaming.runner import run_stateful_stream
 from tests.building import START_EPOCH, arrow_table, click_body, message_rows, order_body, second
 from tests.comparing import assert_matches_definition, assert_rows
 from tests.stopping import run_with_stops
@@ -203,6 +205,21 @@ def test_an_earlier_order_that_arrives_late_takes_over_a_checkout(spark, tmp_pat
     assert_rows(matches(), "event_id order_id", [("in time", "earlier"), ("abandoned", None)])
 
 
+def test_state_has_its_own_partitions_and_batches_keep_the_sessions_settings(spark, tmp_path):
+    landing, seen = Landing(spark, tmp_path), []
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
+    before = spark.conf.getAll
+
+    def write(batch, _load_id):
+        seen.append((batch.rdd.getNumPartitions(), *map(batch.sparkSession.conf.get, names)))
+
+    for event_id in ("e1", "e2"):
+        landing.send(CLICKS, click_body(event_id))
+        run_stateful_stream(landing.warehouse, "probe", first_clicks(landing.stream(CLICKS)), write)
+    assert seen == [(2, "8", "true")] * 2
+    assert spark.conf.getAll == before
+
+
 def test_a_running_stream_picks_up_new_messages_and_the_first_customer_wins(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     landing.send(ORDERS, order_body("o1", customer={"id": "c1", "name": "First"}))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,16 @@ def test_replacing_leaves_nothing_of_what_it_covers(spark, warehouse):
     assert_rows(warehouse.read(NOTES), "id", "d")
 
 
+@pytest.mark.parametrize("buckets", [1, 2])
+def test_gold_files_keep_each_sellers_rows_together(spark, tmp_path, buckets):
+    warehouse = Warehouse.create(spark, str(tmp_path), Settings(buckets=buckets))
+    rows = [{"product_id": f"p{number}", "seller_id": f"s{number % 7}"} for number in range(200)]
+    warehouse.replace(tables.GOLD_PRODUCT, frame(spark, tables.GOLD_PRODUCT, rows))
+    files = [pq.ParquetFile(file).read()["seller_id"] for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 200
+    assert all(sellers.to_pylist() == sorted(sellers.to_pylist()) for sellers in files)
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(NOTES, notes(spark, a=JUNE, b=JULY))
     failing = F.when(F.col("id") == "a", "changed").otherwise(F.raise_error("lost a task"))
@@ -92,11 +103,12 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(warehouse.read(NOTES), "id", "ab")
 
 
-def test_the_next_writer_completes_a_commit_that_was_killed(spark, warehouse):
+def test_a_killed_commit_loses_no_partition_for_readers_or_for_the_next_writer(spark, warehouse):
     warehouse.replace(NOTES, notes(spark, a=JUNE))
     staging = Path(warehouse.path(NOTES), ".spark-staging-killed")
     staged = notes(spark, b=JULY).withColumn("period", F.lit("2025-07"))
     staged.write.partitionBy("period").parquet(str(staging))
+    assert_rows(warehouse.read(NOTES), "id", "ab")
 
     warehouse.upsert(NOTES, notes(spark, c=JULY))
     assert_rows(warehouse.read(NOTES), "id", "abc")
