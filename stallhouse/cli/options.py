@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import datetime, timezone
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,8 +74,8 @@ def input_stream(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     """The folder or Kafka topic that an input option names, as a stream."""
     address = getattr(args, name)
     if address.startswith("kafka://"):
-        servers, _, topic = address.removeprefix("kafka://").partition("/")
-        return kafka_messages(spark, servers, topic)
+        _, servers, topic, settings, _ = urlsplit(address)
+        return kafka_messages(spark, servers, topic.strip("/"), **dict(parse_qsl(settings)))
     return file_stream(spark, address, RAW_SCHEMAS[INPUTS[name]], args.files_per_batch)
 
 

@@ -15,7 +15,7 @@ from stallhouse.functions.logic import all_of
 from stallhouse.functions.text import fold
 from stallhouse.functions.times import date_of, end_of_day
 from stallhouse.operators import cleaning
-from stallhouse.operators.rows import latest_row
+from stallhouse.operators.rows import evaluate_once, latest_row
 from stallhouse.vocabulary import PERSONAL_COLUMNS
 
 
@@ -155,26 +155,27 @@ def spells(history: DataFrame, key: str, state: Column) -> DataFrame:
 
 
 def join_as_of(
-    facts: DataFrame, history: DataFrame, key: str, time: str, slice_days: int = 90
+    facts: DataFrame, history: DataFrame, key: str, time: str, slices: int = 16
 ) -> DataFrame:
     """Give each fact the columns of its key's version at ``time``, or nulls if none held then.
 
-    Joining on the key alone would compare a fact with every version its key ever had. Both sides
-    are also matched on a slice of the calendar, which spreads a hot key over many tasks as well.
-    Open versions reach up to the last slice in which anything changed, and later facts are looked
-    up there. ``history`` is read twice, so it should be stored or checkpointed.
+    Joining on the key alone would compare a fact with every version its key ever had. The calendar
+    is therefore cut into ``slices`` that each open about as many versions, and both sides are also
+    matched on the slice. ``history`` is read twice, so it should be stored or checkpointed.
     """
 
+    def day_number(column: str) -> Column:
+        return F.unix_date(date_of(column))
+
+    shares = [number / slices for number in range(1, slices)]
+    cuts = set(history.agg(F.percentile_approx(day_number("valid_from"), shares)).first()[0] or [])
+
     def slice_of(column: str) -> Column:
-        return F.floor(F.unix_date(date_of(column)) / slice_days)
+        return sum(((day_number(column) >= cut).cast("int") for cut in sorted(cuts)), F.lit(0))
 
-    last_change = F.max(F.greatest(slice_of("valid_from"), slice_of("valid_to")))
-    last_slice = F.lit(history.agg(last_change).first()[0] or 0)
-    covered = F.sequence(slice_of("valid_from"), F.coalesce(slice_of("valid_to"), last_slice))
+    covered = F.sequence(slice_of("valid_from"), F.coalesce(slice_of("valid_to"), F.lit(len(cuts))))
     sliced = history.withColumnRenamed(key, "_key").withColumn("_slice", F.explode(covered))
-    matches = (
-        (F.col(key) == F.col("_key"))
-        & (F.least(slice_of(time), last_slice) == F.col("_slice"))
-        & holds_at(F.col(time))
-    )
-    return facts.join(sliced, matches, "left").drop("_key", "_slice")
+    placed = evaluate_once(facts, _own_slice=slice_of(time))
+    same_cell = (F.col(key) == F.col("_key")) & (F.col("_own_slice") == F.col("_slice"))
+    joined = placed.join(sliced, same_cell & holds_at(F.col(time)), "left")
+    return joined.drop("_key", "_slice", "_own_slice")

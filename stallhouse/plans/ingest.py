@@ -28,8 +28,7 @@ def ingest_feed(warehouse: Warehouse, responses: DataFrame, feed: str, load_id:
     """
 
     def store(elements: DataFrame) -> None:
-        accepted = elements.filter(F.isnull("refusal"))
-        warehouse.append(FEED_TABLES[feed], accepted, load_id, clustered=True)
+        warehouse.append(FEED_TABLES[feed], elements.filter(F.isnull("refusal")), load_id)
 
     def report(elements: DataFrame) -> None:
         refused = elements.filter(F.isnotnull("refusal")).withColumn("feed", F.lit(feed))

@@ -65,5 +65,5 @@ class Settings:
     def partition_of(self, table: Table) -> Column:
         """The period or bucket that a row of the table belongs to."""
         if table.period_of:
-            return self.period_of(F.col(table.period_of))
+            return F.coalesce(self.period_of(F.col(table.period_of)), F.lit("undated"))
         return F.pmod(F.xxhash64(table.bucket_by), F.lit(self.buckets)).cast("int")

@@ -171,14 +171,11 @@ class Warehouse:
 
     # Writing
 
-    def append(
-        self, table: Table, rows: DataFrame, load_id: str | None = None, clustered: bool = False
-    ) -> str:
+    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> str:
         """Add the rows as one load and return its id.
 
         Appending under the same ``load_id`` again only completes the folders that an interrupted
-        attempt did not reach. ``clustered`` says that each task's rows fall into few partitions
-        already, which saves a shuffle.
+        attempt did not reach.
         """
         load_id = load_id or uuid.uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
@@ -187,7 +184,7 @@ class Warehouse:
             if table.period_of is None:
                 return load_id
             rows = rows.filter(~self.settings.partition_of(table).isin(_periods(written)))
-        self._write(table, rows.withColumn("load_id", F.lit(load_id)), clustered)
+        self._write(table, rows.withColumn("load_id", F.lit(load_id)))
         return load_id
 
     def insert_unseen(self, table: Table, rows: DataFrame) -> None:
@@ -204,6 +201,7 @@ class Warehouse:
         """Make ``rows`` the whole content of the table, or of the given periods or buckets.
 
         Spark leaves a partition alone if it gets no rows, so such partitions are truncated after.
+        ``clustered`` says that each task's rows fall into few partitions, which saves a shuffle.
         """
         if table.appended:
             raise ValueError(f"{table.name} is only ever appended to")

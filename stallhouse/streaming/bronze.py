@@ -46,7 +46,7 @@ def _refused(rows: DataFrame, stream_name: str, table: Table) -> DataFrame:
 
 
 def _append_writable(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str) -> None:
-    warehouse.append(table, drop_unwritable_rows(rows, table.constraints), load_id, clustered=True)
+    warehouse.append(table, drop_unwritable_rows(rows, table.constraints), load_id)
 
 
 def first_offers(offers: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ ADJUSTED_EVENTS = Table(
         "late_time": TIME,
         "adjusted_time": TIME,
     },
+    period_of="late_time",
     appended=True,
 )
 PARTITION_PROGRESS = Table(
@@ -54,7 +55,7 @@ def stream_adjust_event_times(
             "adjusted_time",
             F.greatest("adjusted_time", F.col("newest_time") - F.lit(ORDER_TOLERANCE)),
         )
-        warehouse.append(ADJUSTED_EVENTS, adjusted, load_id, clustered=True)
+        warehouse.append(ADJUSTED_EVENTS, adjusted, load_id)
 
         stored = warehouse.read_load(ADJUSTED_EVENTS, load_id)
         reached = _newest(stored.withColumnRenamed("late_time", "newest_time"))

@@ -74,6 +74,15 @@ def test_a_request_leaves_no_copy_and_is_logged_whatever_it_names(spark, stocked
     assert_same_rows(stocked.read(tables.ERASURE_LOG).collect(), logged)
 
 
+def test_only_the_periods_that_hold_the_customer_are_rewritten(spark, warehouse):
+    rows = [customer(id, load_datetime=time) for id, time in zip(IDS, (None, day(-40), day(0)))]
+    warehouse.append(tables.BRONZE_CUSTOMER, frame(spark, tables.BRONZE_CUSTOMER, rows))
+    before = set(warehouse.read(tables.BRONZE_CUSTOMER).inputFiles())
+    erasure.purge_on_request(warehouse, "c1", day(1))
+    assert still_on_disk(warehouse) == {"c2", "c3"}
+    assert len(before & set(warehouse.read(tables.BRONZE_CUSTOMER).inputFiles())) == 2
+
+
 def test_a_stopped_erasure_is_finished_from_the_log(stocked):
     with pytest.raises(StoppedOnPurpose):
         erasure.purge_on_request(StoppingWarehouse(stocked), "c2", day(1))

@@ -1,6 +1,7 @@
 """Type 2 history: merging day by day, and looking versions up."""
 
 import random
+from datetime import datetime
 from decimal import Decimal
 
 from stallhouse import tables
@@ -61,9 +62,10 @@ def test_join_as_of_equals_a_search_through_all_versions(spark):
         starts = sorted(draw.sample(range(400), 6))
         spans = list(zip(map(day, starts), [*map(day, starts[1:]), None]))
         versions += [(key, start, end) for start, end in draw.sample(spans, 4)]
+    versions.append(("far off", datetime(9999, 1, 1), None))
     edges = [time for _, *span in versions for time in span if time]
     times = [*edges, day(-9000), day(9000), *(day(draw.uniform(0, 400)) for _ in range(50))]
-    facts = [(key, time) for key in ("a", "b", "c", "unknown", None) for time in times]
+    facts = [(key, time) for key in ("a", "b", "c", "far off", "unknown", None) for time in times]
 
     def start_of_version(key, time):
         holding = (s for k, s, e in versions if k == key and s <= time and (not e or time < e))
@@ -74,6 +76,6 @@ def test_join_as_of_equals_a_search_through_all_versions(spark):
         frame(spark, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz", versions),
         "key",
         "time",
-        slice_days=30,
+        slices=5,
     )
     assert_rows(joined, "key time valid_from", [(*fact, start_of_version(*fact)) for fact in facts])
