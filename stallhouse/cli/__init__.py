@@ -1,6 +1,7 @@
 """The command line: one command per job, for whatever scheduler runs them."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -22,16 +23,23 @@ def _parser() -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=command.summary, description=command.summary)
         for add_option in command.options:
             add_option(arguments)
-    commands.add_parser("queries", help="List the named queries.")
+    queries = commands.add_parser("queries", help="List the named queries, or describe one.")
+    queries.add_argument("name", nargs="?", choices=named_queries(), metavar="NAME")
     return parser
 
 
+def _describe_queries(name: str | None) -> str:
+    if name:
+        return inspect.getdoc(named_queries()[name])
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
+    return "\n".join(f"{name:30}{summary}" for name, summary in summaries.items())
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, then show the start of its result or write all of it to ``--output``."""
     args = _parser().parse_args(arguments)
     if args.command == "queries":
-        for name, query in named_queries().items():
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        print(_describe_queries(args.name))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stallhouse").setLevel(logging.WARNING if args.quiet else logging.INFO)

@@ -83,7 +83,7 @@ def _stream(name: str, start: Callable, *inputs: str) -> None:
     every = option("--every", help="keep running at this interval, like '5 minutes'")
 
     @_job(name, *options.stream_inputs(*inputs), every, summary=start.__doc__.splitlines()[0])
-    def run(warehouse, args):
+    def run(warehouse: Warehouse, args: Namespace) -> None:
         streams = [options.input_stream(warehouse.spark, args, source) for source in inputs]
         start(warehouse, *streams, args.every)
         if args.every:
@@ -104,7 +104,7 @@ def _stream(name: str, start: Callable, *inputs: str) -> None:
     option("--state-partitions", type=int, help="tasks that share a stream's state"),
     option("--erasure-log", help="a location of its own for the erasure log"),
 )
-def _create(spark, args):
+def _create(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create or reset a warehouse, and take over the bronze history and the erasure log."""
     given = {field.name: getattr(args, field.name) for field in fields(Settings)}
     chosen = {name: value for name, value in given.items() if value is not None}
@@ -120,7 +120,7 @@ def _create(spark, args):
 
 
 @_command("run-all", _WAREHOUSE, *options.stream_inputs("orders", "clicks"), *FEEDS, AS_OF)
-def _run_all(spark, args):
+def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the warehouse if needed, drain both message streams into it, and refresh it."""
     return refresh.messages_to_sales(
         spark,
@@ -133,14 +133,14 @@ def _run_all(spark, args):
 
 
 @_job("refresh", *FEEDS, AS_OF)
-def _refresh(warehouse, args):
+def _refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """The daily job: ingest the feeds, load silver and rebuild gold."""
     responses = options.feed_responses(warehouse.spark, args)
     return refresh.refresh_warehouse(warehouse, args.as_of, responses)
 
 
 @_job("ingest", *FEEDS, AS_OF)
-def _ingest(warehouse, args):
+def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Append the catalogue feeds to bronze."""
     responses = options.feed_responses(warehouse.spark, args)
     if responses is None:
@@ -149,32 +149,32 @@ def _ingest(warehouse, args):
 
 
 @_job("silver", AS_OF)
-def _silver(warehouse, args):
+def _silver(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load the new bronze rows into silver."""
     silver.load_silver(warehouse, args.as_of)
     return silver.load_report(warehouse, [args.as_of])
 
 
 @_job("gold")
-def _gold(warehouse, _args):
+def _gold(warehouse: Warehouse, _args: Namespace) -> DataFrame:
     """Rebuild gold from silver."""
     return gold.publish_gold(warehouse)
 
 
 @_job("quarantine")
-def _quarantine(warehouse, _args):
+def _quarantine(warehouse: Warehouse, _args: Namespace) -> None:
     """Set aside the new bronze rows that silver rejects."""
     quarantine(warehouse)
 
 
 @_job("order-status")
-def _order_status(warehouse, _args):
+def _order_status(warehouse: Warehouse, _args: Namespace) -> None:
     """Merge the new bronze order lines into the table of latest statuses."""
     follow_order_status(warehouse)
 
 
 @_job("stock-levels")
-def _stock_levels(warehouse, _args):
+def _stock_levels(warehouse: Warehouse, _args: Namespace) -> None:
     """Merge all bronze products into the live stock levels, to give their stream a start."""
     update_stock_levels(warehouse, warehouse.read(tables.BRONZE_PRODUCT))
 
@@ -198,7 +198,7 @@ _stream("stream-alerts", stream_alerts, "metrics", "audit")
 
 
 @_job("purge-inactive", AS_OF, option("--months", type=int, default=privacy.RETENTION_MONTHS))
-def _purge_inactive(warehouse, args):
+def _purge_inactive(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """The monthly job: erase the customers who have long been inactive."""
     return erasure.purge_inactive(warehouse, args.as_of, args.months)
 
@@ -211,7 +211,7 @@ def _purge_inactive(warehouse, args):
     ),
     AS_OF,
 )
-def _purge_on_request(warehouse, args):
+def _purge_on_request(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Erase one customer, or all in a table of requests."""
     if args.requests is None:
         return erasure.purge_on_request(warehouse, args.customer, args.as_of)
@@ -220,41 +220,45 @@ def _purge_on_request(warehouse, args):
 
 
 @_job("replay-purges", option("--restore-date", type=options.utc_time, required=True))
-def _replay_purges(warehouse, args):
+def _replay_purges(warehouse: Warehouse, args: Namespace) -> None:
     """Redo the erasures logged since a restore point, or finish a stopped erasure."""
     erasure.replay_purges(warehouse, args.restore_date)
 
 
 @_command("review-requests", _LOCATION, _REQUESTS)
-def _review_requests(spark, args):
+def _review_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the erasure requests that would achieve nothing, without changing anything."""
     requests = options.input_table(spark, args, "requests")
     return erasure_request_review(spark, args.location, requests)
 
 
-@_job("scrub", _REQUESTS)
-def _scrub(warehouse, args):
-    """Remove the requested customers' data from the landed order messages."""
-    erasure.scrub_order_messages(warehouse, options.input_table(warehouse.spark, args, "requests"))
+@_job("scrub", option("--requests", help="by default, everyone in the erasure log"))
+def _scrub(warehouse: Warehouse, args: Namespace) -> None:
+    """Remove erased customers' data from the landed order messages."""
+    if args.requests is None:
+        customers = privacy.logged_erasures(warehouse.read(tables.ERASURE_LOG))
+    else:
+        customers = options.input_table(warehouse.spark, args, "requests")
+    erasure.scrub_order_messages(warehouse, customers)
 
 
 # Access
 
 
 @_job("export")
-def _export(warehouse, _args):
+def _export(warehouse: Warehouse, _args: Namespace) -> DataFrame:
     """Publish one extract per seller."""
     return extracts.export_seller_extracts(warehouse, gold.seller_tables(warehouse))
 
 
 @_job("register", option("--prefix", default="", help="goes before every schema name"), ADMINS)
-def _register(warehouse, args):
+def _register(warehouse: Warehouse, args: Namespace) -> None:
     """Declare the tables and the sellers' views in the metastore."""
     sql_access.register_in_metastore(warehouse, args.prefix, args.administrators)
 
 
 @_job("sql", option("statement"), option("--principal", required=True), ADMINS)
-def _sql(warehouse, args):
+def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a statement over the views that a principal may see."""
     session = sql_access.sql_session(warehouse, args.principal, args.administrators)
     return session.sql(args.statement)
@@ -270,7 +274,7 @@ def _sql(warehouse, args):
     option("--rules", type=Path, help="JSON file with a list of rules"),
     OPTIONAL_AS_OF,
 )
-def _alerts(spark, args):
+def _alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Evaluate alert rules over the whole history, or once at a given time."""
     rules = alerts.standard_rules()
     if args.rules:
@@ -289,7 +293,7 @@ def _alerts(spark, args):
     OPTIONAL_AS_OF,
     option("--model-path", help="a new folder in which a learned model is saved"),
 )
-def _query(spark, args):
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query."""
     query = named_queries()[args.name]
     given = {name: value for name in ("as_of", "model_path") if (value := getattr(args, name))}
@@ -299,28 +303,28 @@ def _query(spark, args):
 
 
 @_job("sketch-customers")
-def _sketch_customers(warehouse, args):
+def _sketch_customers(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Store the sketches of each seller's customers, and estimate their numbers."""
     lines = open_marketplace(warehouse.spark, args.warehouse).orders("line")
     return estimates.customers_by_period(store_customer_sketches(warehouse, lines))
 
 
 @_job("recommend", AS_OF)
-def _recommend(warehouse, args):
+def _recommend(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Store ten recommended products for each customer."""
     lines = open_marketplace(warehouse.spark, args.warehouse).orders("line")
     return store_recommendations(warehouse, lines, args.as_of)
 
 
 @_command("suggest-categories", _LOCATION, MODEL)
-def _suggest_categories(spark, args):
+def _suggest_categories(spark: SparkSession, args: Namespace) -> DataFrame:
     """Suggest categories for uncategorised products with a saved model."""
     products = open_marketplace(spark, args.location).bronze(tables.BRONZE_PRODUCT)
     return categories.suggest_with_saved_model(products, args.model_path)
 
 
 @_command("score-lapses", _LOCATION, MODEL, AS_OF)
-def _score_lapses(spark, args):
+def _score_lapses(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score every customer's risk of lapsing with a saved model."""
     market = open_marketplace(spark, args.location)
     orders, clicks = market.valid_orders(), market.valid_clicks()

@@ -48,7 +48,11 @@ def seller_scoped_tables(
     principals: Sequence[str] | None = None,
     administrators: Collection[str] = ADMINISTRATORS,
 ) -> DataFrame:
-    """An access audit: every gold row that each principal can read through the scoped views."""
+    """An access audit: every gold row that each principal can read through the scoped views.
+
+    By default it reads as the administrators, who see everything, as a stranger, who sees nothing,
+    and as the two largest sellers, who must see only their own rows.
+    """
     visible = [
         spark.table(f"{prefix}{table.entity}").select(
             F.lit(principal).alias("principal"),
@@ -68,7 +72,10 @@ def seller_scoped_sales(
     principals: Sequence[str] | None = None,
     administrators: Collection[str] = ADMINISTRATORS,
 ) -> DataFrame:
-    """The sales report as each principal sees it."""
+    """The sales report as each principal sees it.
+
+    A seller gets their own row alone, with the same figures that an administrator sees for it.
+    """
     reports = [
         spark.table(f"{prefix}sales_by_seller").select(F.lit(principal).alias("principal"), "*")
         for principal, prefix in _scoped_views(spark, location, principals, administrators).items()
@@ -77,7 +84,11 @@ def seller_scoped_sales(
 
 
 def export_seller_extracts(spark: SparkSession, location: str) -> DataFrame:
-    """The manifest of the per-seller extracts, after writing them to a scratch warehouse."""
+    """The manifest of the per-seller extracts, after writing them to a scratch warehouse.
+
+    Each seller gets a folder with only their own seller, product and order rows, so that it can be
+    handed over without access to the warehouse.
+    """
     market = open_marketplace(spark, location)
     warehouse = scratch_warehouse(market.raw)
     return extracts.export_seller_extracts(warehouse, market.seller_tables()).drop("location")

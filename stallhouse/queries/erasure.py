@@ -57,7 +57,11 @@ def _stored_customers(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def purge_inactive(spark: SparkSession, location: str, as_of: datetime = ERASURE_RUN) -> DataFrame:
-    """Bronze customers after the retention job, whether it purged them, and their log rows."""
+    """Bronze customers after the retention job, whether it purged them, and their log rows.
+
+    Personal data may not be kept for ever, so customers without an order or click for 30 months are
+    erased in all layers. Their rows, ids and orders stay, and each is logged.
+    """
     market = Marketplace(spark, location)
     activity_and_log = (tables.BRONZE_ORDERS, tables.BRONZE_CLICKSTREAM, tables.ERASURE_LOG)
     warehouse = _with_customers(market, _as_taken_over(market), *activity_and_log)
@@ -75,7 +79,11 @@ def purge_inactive(spark: SparkSession, location: str, as_of: datetime = ERASURE
 def purge_on_request(
     spark: SparkSession, location: str, as_of: datetime = ERASURE_RUN
 ) -> DataFrame:
-    """The customer rows of all layers after handling the open requests, and the new log rows."""
+    """The customer rows of all layers after handling the open requests, and the new log rows.
+
+    This is the right to be forgotten. Closed versions are erased too, and every request is logged,
+    even one that matches nobody.
+    """
     market = Marketplace(spark, location)
     warehouse = _with_customers(market, market.sightings(history.CUSTOMERS))
     logged = erasure.purge_on_request(warehouse, market.raw.read("erasure_requests"), as_of)
@@ -91,7 +99,11 @@ def purge_on_request(
 def replay_purges(
     spark: SparkSession, location: str, restore_date: datetime = RESTORE_POINT
 ) -> DataFrame:
-    """The customers of all layers after redoing the erasures that a restore undid."""
+    """The customers of all layers after redoing the erasures that a restore undid.
+
+    A backup brings back whoever was erased after it was taken. The log knows who they are, and
+    gains no rows from the replay.
+    """
     market = Marketplace(spark, location)
     warehouse = _with_customers(market, _as_taken_over(market), tables.ERASURE_LOG)
     erasure.replay_purges(warehouse, restore_date)
@@ -99,7 +111,10 @@ def replay_purges(
 
 
 def erasure_survives_refresh(spark: SparkSession, location: str) -> DataFrame:
-    """Gold customers after erasing the requests, streaming in new orders and refreshing."""
+    """Gold customers after erasing the requests, streaming in new orders and refreshing.
+
+    It shows that an erasure lasts: a customer who orders again keeps a row of nulls.
+    """
     market = Marketplace(spark, location)
     warehouse = _with_customers(market, _as_taken_over(market))
     erasure.purge_on_request(warehouse, market.raw.read("erasure_requests"), ERASURE_RUN)
@@ -111,7 +126,11 @@ def erasure_survives_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 def erasure_leftovers(spark: SparkSession, location: str) -> DataFrame:
-    """Customers logged as erased whose personal data is still in bronze or in order messages."""
+    """Customers logged as erased whose personal data is still in bronze or in order messages.
+
+    It is the compliance check after erasures and restores; no rows means that all is well. The
+    result holds no personal value.
+    """
     market = open_marketplace(spark, location)
     return privacy.erasure_leftovers(
         market.erasure_log(),
@@ -123,7 +142,10 @@ def erasure_leftovers(spark: SparkSession, location: str) -> DataFrame:
 def erasure_request_review(
     spark: SparkSession, location: str, requests: DataFrame | None = None
 ) -> DataFrame:
-    """Whether each open request would erase anything, or names a mistyped or unloaded customer."""
+    """Whether each open request would erase anything, or names a mistyped or unloaded customer.
+
+    An erasure is logged as done even if it matched nobody, so this is worth a look beforehand.
+    """
     market = open_marketplace(spark, location)
     return privacy.review_requests(
         market.raw.read("erasure_requests") if requests is None else requests,
@@ -133,7 +155,10 @@ def erasure_request_review(
 
 
 def scrub_order_messages(spark: SparkSession, location: str) -> DataFrame:
-    """The landed order messages after removing the requested customers' personal data."""
+    """The landed order messages after removing the requested customers' personal data.
+
+    Raw messages would otherwise outlive an erasure. They still replay to the same order lines.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     land_order_messages(warehouse, raw.read("order_messages"), setup.HISTORY_LOAD)

@@ -8,61 +8,104 @@ from stallhouse.sources.marketplace import open_marketplace
 
 
 def clean_orders(spark: SparkSession, location: str) -> DataFrame:
-    """Valid order lines with typed numbers and times, repeats included."""
+    """Valid order lines with typed numbers and times, repeats included.
+
+    Bronze keeps numbers and times as text so that bad values can land; this is what may go on to
+    silver. Ids and status stay as written, and need not be known to any dimension.
+    """
     return open_marketplace(spark, location).valid_orders()
 
 
 def clean_clicks(spark: SparkSession, location: str) -> DataFrame:
-    """Valid clicks with typed times, repeats included."""
+    """Valid clicks with typed times, repeats included.
+
+    This is what may go on to silver. Anonymous clicks are valid; a URL of more than 1000 characters
+    is not.
+    """
     return open_marketplace(spark, location).valid_clicks()
 
 
 def clean_customers(spark: SparkSession, location: str) -> DataFrame:
-    """The customers whose record is complete."""
+    """The customers whose record is complete.
+
+    Values stay as written. An erased customer is incomplete, which keeps them out of later loads.
+    """
     return open_marketplace(spark, location).complete_customers()
 
 
 def clean_products(spark: SparkSession, location: str) -> DataFrame:
-    """Every distinct valid state of each product, and when it was last loaded."""
+    """Every distinct valid state of each product, and when it was last loaded.
+
+    Feeds send the whole catalogue every time, so most rows repeat. Ids and names are trimmed and
+    the price is typed before rows are compared.
+    """
     return cleaning.clean_products(open_marketplace(spark, location).bronze(tables.BRONZE_PRODUCT))
 
 
 def clean_sellers(spark: SparkSession, location: str) -> DataFrame:
-    """Every distinct valid state of each seller, and when it was last loaded."""
+    """Every distinct valid state of each seller, and when it was last loaded.
+
+    Feeds send all sellers every time, so most rows repeat. Id and name are trimmed and the status
+    is lower-cased before rows are compared.
+    """
     return cleaning.clean_sellers(open_marketplace(spark, location).bronze(tables.BRONZE_SELLER))
 
 
 def gold_customers(spark: SparkSession, location: str) -> DataFrame:
-    """Each customer's current details, without the street address; nulls if erased."""
+    """Each customer's current details, without the street address; nulls if erased.
+
+    Analysts need no address, so it is never published. Details in later order messages count.
+    """
     return open_marketplace(spark, location).customers()
 
 
 def gold_products(spark: SparkSession, location: str) -> DataFrame:
-    """Each product's last valid seller, name, category, price and stock."""
+    """Each product's last valid seller, name, category, price and stock.
+
+    A product that later vanished or turned invalid stays, so that its past orders keep a seller.
+    """
     return open_marketplace(spark, location).products()
 
 
 def gold_sellers(spark: SparkSession, location: str) -> DataFrame:
-    """Each seller's last valid name, category and status."""
+    """Each seller's last valid name, category and status.
+
+    Pending, suspended and vanished sellers stay, so that their past sales can still be reported.
+    """
     return open_marketplace(spark, location).sellers()
 
 
 def gold_orders(spark: SparkSession, location: str) -> DataFrame:
-    """The order fact with one row per order."""
+    """The order fact with one row per order.
+
+    The most recently loaded valid line stands for the order, at its own price and with its
+    product's current seller, who is null if the product is unknown.
+    """
     return open_marketplace(spark, location).orders("order")
 
 
 def gold_order_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The order fact with one row per product of an order."""
+    """The order fact with one row per product of an order.
+
+    Unlike ``gold_orders`` it loses no sales, so most reports build on it. A line that is delivered
+    again replaces the earlier delivery; quantities are not added up.
+    """
     return open_marketplace(spark, location).orders("line")
 
 
 def gold_clicks(spark: SparkSession, location: str) -> DataFrame:
-    """The click fact with one row per event."""
+    """The click fact with one row per event.
+
+    Brokers deliver events more than once; the most recently loaded valid copy is kept.
+    """
     return open_marketplace(spark, location).clicks()
 
 
 def sales_by_seller(spark: SparkSession, location: str) -> DataFrame:
-    """Sales, orders and distinct customers of every seller."""
+    """Sales, orders and distinct customers of every seller.
+
+    This is the report that the warehouse exists for. Orders of every status count, for the
+    product's current seller. A seller without orders gets null, 0 and 0.
+    """
     market = open_marketplace(spark, location)
     return star.sales_by_seller(market.sellers(), market.orders(), market.order_grain)

@@ -74,7 +74,11 @@ def _quarantined(spark: SparkSession, location: str, details: dict[Table, Column
 
 
 def create_warehouse(spark: SparkSession, location: str) -> DataFrame:
-    """Table sizes after taking over the history, resetting, and loading bronze again."""
+    """Table sizes after taking over the history, resetting, and loading bronze again.
+
+    It rehearses starting over: bronze holds its rows exactly once, silver and gold are empty, and
+    the erasure log has survived the reset.
+    """
     raw = RawTables(spark, location)
     root = scratch_warehouse(raw, *tables.BRONZE, tables.ERASURE_LOG).root
     bronze = {table: raw.history(table) for table in tables.BRONZE}
@@ -82,42 +86,71 @@ def create_warehouse(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ingest_products(spark: SparkSession, location: str) -> DataFrame:
-    """The rows that the product feeds' responses add to bronze."""
+    """The rows that the product feeds' responses add to bronze.
+
+    Values are copied unvalidated and stamped with the time of the fetch. A damaged response gives
+    no rows at all, since half a snapshot would look like a shrunken catalogue.
+    """
     return _ingested(spark, location, "products")
 
 
 def ingest_sellers(spark: SparkSession, location: str) -> DataFrame:
-    """The rows that the seller feeds' responses add to bronze."""
+    """The rows that the seller feeds' responses add to bronze.
+
+    Values are copied unvalidated and stamped with the time of the fetch, as for products.
+    """
     return _ingested(spark, location, "sellers")
 
 
 def scd2_products(spark: SparkSession, location: str) -> DataFrame:
-    """The stored product history after merging every snapshot day."""
+    """The stored product history after merging every snapshot day.
+
+    It lets reports use the price, stock and seller of any past day. A day's last valid row opens a
+    version at the following midnight if it differs from the current one.
+    """
     return _filled_silver(spark, location, tables.SILVER_PRODUCT)
 
 
 def scd2_sellers(spark: SparkSession, location: str) -> DataFrame:
-    """The stored seller history after merging every snapshot day."""
+    """The stored seller history after merging every snapshot day.
+
+    It lets reports follow a seller's name, category and status over time.
+    """
     return _filled_silver(spark, location, tables.SILVER_SELLER)
 
 
 def scd2_customers(spark: SparkSession, location: str) -> DataFrame:
-    """The stored customer history after merging bronze and the details in order messages."""
+    """The stored customer history after merging bronze and the details in order messages.
+
+    Bronze knows customers only as first seen, so later orders are what shows a change. An erased
+    customer keeps one empty version, whatever the messages say.
+    """
     return _filled_silver(spark, location, tables.SILVER_CUSTOMER)
 
 
 def load_silver_orders(spark: SparkSession, location: str) -> DataFrame:
-    """Silver orders after two incremental runs; the second leaves stored orders as they are."""
+    """Silver orders after two incremental runs; the second leaves stored orders as they are.
+
+    ``silver_load_datetime`` tells which run added an order. A status that arrives after that is not
+    taken over; ``upsert_order_status`` does that.
+    """
     return _filled_silver(spark, location, tables.SILVER_ORDERS)
 
 
 def load_silver_clicks(spark: SparkSession, location: str) -> DataFrame:
-    """Silver clicks after two incremental runs; the second leaves stored events as they are."""
+    """Silver clicks after two incremental runs; the second leaves stored events as they are.
+
+    ``silver_load_datetime`` tells which run added an event.
+    """
     return _filled_silver(spark, location, tables.SILVER_CLICKSTREAM)
 
 
 def bronze_to_silver(spark: SparkSession, location: str) -> DataFrame:
-    """What two runs of the whole silver load insert and close as bronze grows."""
+    """What two runs of the whole silver load insert and close as bronze grows.
+
+    Each run validates the new bronze rows, versions the three dimensions as of its own time, and
+    appends the unseen orders and clicks. One row per silver table and run.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     arrivals = {table: _two_runs(raw.history(table)) for table in tables.BRONZE}
@@ -129,7 +162,11 @@ def bronze_to_silver(spark: SparkSession, location: str) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, location: str) -> DataFrame:
-    """Each order with its dimensions, read from the gold layer after publishing it."""
+    """Each order with its dimensions, read from the gold layer after publishing it.
+
+    All five gold tables are replaced. An order stays if a dimension lacks its row, and then has
+    nulls for that dimension.
+    """
     market = Marketplace(spark, location)
     warehouse = scratch_warehouse(market.raw)
     in_parallel(spark, [partial(_fill_silver, warehouse, market, t) for t in tables.SILVER])
@@ -138,7 +175,11 @@ def silver_to_gold(spark: SparkSession, location: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, location: str) -> DataFrame:
-    """The sales view after one refresh of the history and one that ingests the new feeds."""
+    """The sales view after one refresh of the history and one that ingests the new feeds.
+
+    This is the daily job, run on two days. A product that the feeds move to another seller takes
+    its past sales along.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw, *tables.BRONZE)
     refresh.refresh_warehouse(warehouse, TAKEOVER)
@@ -146,7 +187,10 @@ def refresh_warehouse(spark: SparkSession, location: str) -> DataFrame:
 
 
 def messages_to_sales(spark: SparkSession, location: str) -> DataFrame:
-    """The sales view of a warehouse built from nothing but messages and catalogue responses."""
+    """The sales view of a warehouse built from nothing but messages and catalogue responses.
+
+    It runs the whole system once: both streams, both feeds, silver and gold.
+    """
     raw = RawTables(spark, location)
     return refresh.messages_to_sales(
         spark,
@@ -159,7 +203,11 @@ def messages_to_sales(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_dimensions(spark: SparkSession, location: str) -> DataFrame:
-    """The quarantined product, seller and customer rows, with the columns that failed."""
+    """The quarantined product, seller and customer rows, with the columns that failed.
+
+    The silver load skips them silently; the quarantine is where they can be traced back to their
+    sender. A customer's personal values are not copied there.
+    """
     details = {
         tables.BRONZE_PRODUCT: F.col("seller_id"),
         tables.BRONZE_SELLER: F.col("seller_id"),
@@ -169,7 +217,10 @@ def quarantine_dimensions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_facts(spark: SparkSession, location: str) -> DataFrame:
-    """The quarantined order lines and clicks, with the columns that failed."""
+    """The quarantined order lines and clicks, with the columns that failed.
+
+    Valid rows that merely lose to a newer copy are not among them.
+    """
     details = {
         tables.BRONZE_ORDERS: F.col("order_timestamp").alias("raw_timestamp"),
         tables.BRONZE_CLICKSTREAM: F.col("event_timestamp").alias("raw_timestamp"),
@@ -178,7 +229,11 @@ def quarantine_facts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upsert_order_status(spark: SparkSession, location: str) -> DataFrame:
-    """The stored order lines after merging the order messages, and what the merge did to each."""
+    """The stored order lines after merging the order messages, and what the merge did to each.
+
+    Silver never updates an order, so this table is where shipments, cancellations and returns show.
+    Only a strictly later delivery replaces a line.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     order_status.upsert_order_status(warehouse, raw.history(tables.BRONZE_ORDERS))

@@ -17,7 +17,11 @@ from stallhouse.sources.marketplace import open_marketplace
 def product_category_model(
     spark: SparkSession, location: str, model_path: str | None = None
 ) -> DataFrame:
-    """A category predicted from the name, for known products and for those that lack one."""
+    """A category predicted from the name, for known products and for those that lack one.
+
+    Products without a valid category never reach silver; a suggestion helps their sellers fix them.
+    The 'test' rows were not learned from, and show how far to trust it.
+    """
     market = open_marketplace(spark, location)
     return categories.suggest_categories(
         market.products(),
@@ -29,14 +33,21 @@ def product_category_model(
 def customer_lapse_model(
     spark: SparkSession, location: str, as_of: datetime = YEAR_START, model_path: str | None = None
 ) -> DataFrame:
-    """Each customer's probability of never ordering after ``as_of``, beside what happened."""
+    """Each customer's probability of never ordering after ``as_of``, beside what happened.
+
+    It finds the customers worth winning back. The model sees only events before ``as_of``, and the
+    'test' rows were not learned from.
+    """
     market = open_marketplace(spark, location)
     model_path = model_path or scratch_path(spark, "lapse-model")
     return lapse.predict_lapses(market.valid_orders(), market.valid_clicks(), as_of, model_path)
 
 
 def customer_segments(spark: SparkSession, location: str, as_of: datetime = TAKEOVER) -> DataFrame:
-    """Each buying customer's segment, one of five, by recency, frequency and spending."""
+    """Each buying customer's segment, one of five, by recency, frequency and spending.
+
+    Segments are groups to address alike. Their numbers have no order.
+    """
     totals = customer_totals(open_marketplace(spark, location).lines(), as_of.date())
     return segments.customer_segments(totals)
 
@@ -44,7 +55,10 @@ def customer_segments(spark: SparkSession, location: str, as_of: datetime = TAKE
 def product_recommendations(
     spark: SparkSession, location: str, as_of: datetime = YEAR_START
 ) -> DataFrame:
-    """Ten catalogue products for each customer, learned from the purchases before ``as_of``."""
+    """Ten catalogue products for each customer, learned from the purchases before ``as_of``.
+
+    A list holds only products that the customer has not bought, best first.
+    """
     market = open_marketplace(spark, location)
     return store_recommendations(scratch_warehouse(market.raw), market.orders("line"), as_of)
 
@@ -52,13 +66,20 @@ def product_recommendations(
 def seller_demand_forecast(
     spark: SparkSession, location: str, as_of: datetime = FORECAST_QUARTER
 ) -> DataFrame:
-    """Each seller's forecast orders for the quarter from ``as_of``, beside the actual ones."""
+    """Each seller's forecast orders for the quarter from ``as_of``, beside the actual ones.
+
+    The previous quarter is shown too, as the naive forecast that this one has to beat.
+    """
     lines = open_marketplace(spark, location).orders("line")
     return demand.seller_demand_forecast(lines, as_of.date())
 
 
 def seller_feed_anomalies(spark: SparkSession, location: str) -> DataFrame:
-    """Each seller's snapshots, scored by how far they depart from that seller's usual feed."""
+    """Each seller's snapshots, scored by how far they depart from that seller's usual feed.
+
+    It catches accidents that no rule on single rows can, such as half a feed or all prices in
+    cents.
+    """
     market = open_marketplace(spark, location)
     profiles = feed_anomalies.feed_profiles(
         market.bronze(tables.BRONZE_PRODUCT), market.bronze(tables.BRONZE_SELLER)

@@ -13,13 +13,20 @@ from stallhouse.sources.raw import RawTables
 
 
 def cpu_alert(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
-    """The checks, or the one at ``as_of``, that saw the warehouse's CPU above 90 percent."""
+    """The checks, or the one at ``as_of``, that saw the warehouse's CPU above 90 percent.
+
+    The rule is checked every ten minutes and looks back five. One high sample is enough.
+    """
     metrics = RawTables(spark, location).read(alerts.METRICS)
     return alerts.metric_alert(metrics, alerts.cpu_rule(), as_of)
 
 
 def storage_alert(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
-    """The checks, or the one at ``as_of``, that saw the warehouse's storage above 95 percent."""
+    """The checks, or the one at ``as_of``, that saw the warehouse's storage above 95 percent.
+
+    The rule is checked every quarter of an hour. It is the most severe one, since a full database
+    stops all loads.
+    """
     metrics = RawTables(spark, location).read(alerts.METRICS)
     return alerts.metric_alert(metrics, alerts.storage_rule(), as_of)
 
@@ -27,36 +34,55 @@ def storage_alert(spark: SparkSession, location: str, as_of: datetime | None = N
 def failed_login_alert(
     spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """The clock hours with ten or more failed database logins."""
+    """The clock hours with ten or more failed database logins.
+
+    A burst of them points to an attack, or to a job with an outdated password.
+    """
     return alerts.failed_login_alert(RawTables(spark, location).read(alerts.AUDIT_LOG), as_of=as_of)
 
 
 def table_dropped_alert(
     spark: SparkSession, location: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """The statements that dropped a table, each with the check that reports it."""
+    """The statements that dropped a table, each with the check that reports it.
+
+    Only a completed batch that begins with the drop is found.
+    """
     return alerts.table_dropped_alert(RawTables(spark, location).read(alerts.AUDIT_LOG), as_of)
 
 
 def evaluate_alerts(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
-    """The firings of all standard rules in one list."""
+    """The firings of all standard rules in one list.
+
+    Rules are data, so the same query can try a new threshold on the whole history.
+    """
     raw = RawTables(spark, location)
     sources = {name: raw.read(name) for name in (alerts.METRICS, alerts.AUDIT_LOG)}
     return alerts.evaluate_alerts(sources, alerts.standard_rules(), as_of)
 
 
 def sustained_cpu_episodes(spark: SparkSession, location: str) -> DataFrame:
-    """The stretches of five minutes or more in which a database's CPU stayed above 90 percent."""
+    """The stretches of five minutes or more in which a database's CPU stayed above 90 percent.
+
+    The CPU alert fires on a single spike; these are the real overloads. A minute without samples
+    ends a stretch.
+    """
     return capacity.sustained_cpu_episodes(RawTables(spark, location).read(alerts.METRICS))
 
 
 def storage_forecast(spark: SparkSession, location: str, as_of: datetime = TAKEOVER) -> DataFrame:
-    """Each database's storage trend and the days left until it reaches the alert level."""
+    """Each database's storage trend and the days left until it reaches the alert level.
+
+    It gives warning long before the storage alert does. The trend is a least-squares line.
+    """
     return capacity.storage_forecast(RawTables(spark, location).read(alerts.METRICS), as_of)
 
 
 def adjust_late_events(spark: SparkSession, location: str) -> DataFrame:
-    """Order and click times, raised to at most a minute before their arrival."""
+    """Order and click times, raised to at most a minute before their arrival.
+
+    Consumers that need nearly current times get them without any event being dropped.
+    """
     raw = RawTables(spark, location)
 
     def times_of(stream_name: str, table: str) -> DataFrame:
@@ -68,6 +94,9 @@ def adjust_late_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def adjust_out_of_order(spark: SparkSession, location: str) -> DataFrame:
-    """Click times, raised to at most 50 seconds before the newest one in their partition."""
+    """Click times, raised to at most 50 seconds before the newest one in their partition.
+
+    Consumers that need nearly ordered times get them without any event being dropped.
+    """
     times = read_event_times(RawTables(spark, location).read("click_messages"))
     return event_time.adjust_out_of_order(times).drop("enqueued_at")

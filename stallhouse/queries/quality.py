@@ -21,34 +21,55 @@ def _bronze(spark: SparkSession, location: str, *wanted: Table) -> dict[Table, D
 
 
 def check_constraints(spark: SparkSession, location: str) -> DataFrame:
-    """How many bronze rows would break each constraint of the silver tables."""
+    """How many bronze rows would break each constraint of the silver tables.
+
+    It shows what validation protects silver from. Rules without violations are listed too.
+    """
     checked = _bronze(spark, location, *_FACTS, tables.BRONZE_PRODUCT, tables.BRONZE_SELLER)
     return quality.constraint_violations(checked)
 
 
 def seller_data_quality(spark: SparkSession, location: str) -> DataFrame:
-    """The defects in each seller's product rows, snapshot by snapshot."""
+    """The defects in each seller's product rows, snapshot by snapshot.
+
+    It tells whom to ask for better data, and about which column. Rows without a seller form one
+    group.
+    """
     market = open_marketplace(spark, location)
     return quality.seller_data_quality(market.bronze(tables.BRONZE_PRODUCT))
 
 
 def feed_health(spark: SparkSession, location: str) -> DataFrame:
-    """What each catalogue endpoint has delivered, and whether it is failing now."""
+    """What each catalogue endpoint has delivered, and whether it is failing now.
+
+    Products stay current when their feed dies, so a dead endpoint shows nowhere else.
+    """
     return quality.feed_health(RawTables(spark, location).read("catalog_responses"))
 
 
 def load_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """Each day's bronze order and click rows, accounted for as rejected, superseded or kept."""
+    """Each day's bronze order and click rows, accounted for as rejected, superseded or kept.
+
+    The three always add up to the day's rows, which explains why silver is smaller than bronze.
+    """
     return quality.load_reconciliation(_bronze(spark, location, *_FACTS))
 
 
 def ingestion_lag(spark: SparkSession, location: str) -> DataFrame:
-    """How long each day's orders and clicks took to reach bronze."""
+    """How long each day's orders and clicks took to reach bronze.
+
+    It measures the warehouse's freshness, by each id's first delivery. The percentiles are exact,
+    and an event is late after a minute.
+    """
     return quality.ingestion_lag(_bronze(spark, location, *_FACTS))
 
 
 def orphan_references(spark: SparkSession, location: str) -> DataFrame:
-    """The ids that orders, clicks and products use but no dimension holds, and why."""
+    """The ids that orders, clicks and products use but no dimension holds, and why.
+
+    No load checks these links, so such rows drop out of reports unnoticed. An id was either
+    'rejected' by validation or is 'unknown' to bronze as well.
+    """
     market = open_marketplace(spark, location)
     lines, products = market.lines(), market.products()
     customer_ids = (
@@ -74,11 +95,18 @@ def orphan_references(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_total_mismatches(spark: SparkSession, location: str) -> DataFrame:
-    """The order messages whose stated total disagrees with their items."""
+    """The order messages whose stated total disagrees with their items.
+
+    Bronze does not keep the total, so only the messages can show this. Messages with an invalid
+    item are not judged.
+    """
     messages = open_marketplace(spark, location).order_messages()
     return quality.order_total_mismatches(read_order_events(messages))
 
 
 def price_outliers(spark: SparkSession, location: str) -> DataFrame:
-    """Valid catalogue prices that are five times above or below the product's usual price."""
+    """Valid catalogue prices that are five times above or below the product's usual price.
+
+    A slipped decimal point passes validation. The usual price is the median of at least three rows.
+    """
     return catalog.price_outliers(open_marketplace(spark, location).bronze(tables.BRONZE_PRODUCT))

@@ -13,30 +13,48 @@ from stallhouse.sources.marketplace import open_marketplace
 
 
 def seller_monthly_sales(spark: SparkSession, location: str) -> DataFrame:
-    """Each seller's sales, cancellations and returns per month, with a running total."""
+    """Each seller's sales, cancellations and returns per month, with a running total.
+
+    Cancelled and returned sales are part of the total, and are shown beside it so that they can be
+    taken out. A month without lines has no row.
+    """
     return sales.seller_monthly_sales(open_marketplace(spark, location).orders("line"))
 
 
 def sales_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Sales by year, product category and customer country, with subtotals."""
+    """Sales by year, product category and customer country, with subtotals.
+
+    It is the internal teams' view across all sellers. Sales and units add up from level to level;
+    orders do not, since one order can span categories.
+    """
     market = open_marketplace(spark, location)
     return sales.sales_rollup(market.lines(), market.products(), market.complete_customers())
 
 
 def top_products_per_seller(spark: SparkSession, location: str) -> DataFrame:
-    """Each seller's five best-selling products."""
+    """Each seller's five best-selling products.
+
+    Their share of the seller's sales shows how much the seller depends on a few products.
+    """
     market = open_marketplace(spark, location)
     return sales.top_products_per_seller(market.lines(), market.products())
 
 
 def order_grain_loss(spark: SparkSession, location: str) -> DataFrame:
-    """The sales that each seller loses from view when only one line per order is kept."""
+    """The sales that each seller loses from view when only one line per order is kept.
+
+    It is the case for or against creating the warehouse at line grain.
+    """
     market = open_marketplace(spark, location)
     return sales.order_grain_loss(market.valid_orders(), market.products())
 
 
 def sales_at_order_time(spark: SparkSession, location: str) -> DataFrame:
-    """Sales by the product's owner, and that seller's status, at the time of the order."""
+    """Sales by the product's owner, and that seller's status, at the time of the order.
+
+    The sales view credits today's owner. This credits the seller who made the sale, and shows sales
+    made while suspended or at other than the listed price.
+    """
     market = open_marketplace(spark, location)
     return sales.sales_at_order_time(
         market.lines(), market.product_history(), market.seller_history()
@@ -44,101 +62,158 @@ def sales_at_order_time(spark: SparkSession, location: str) -> DataFrame:
 
 
 def seller_fulfilment(spark: SparkSession, location: str) -> DataFrame:
-    """Each seller's open, shipped, cancelled and returned lines, and those shipped on time."""
+    """Each seller's open, shipped, cancelled and returned lines, and those shipped on time.
+
+    It shows which sellers keep the promise to ship within three days.
+    """
     market = open_marketplace(spark, location)
     return sales.seller_fulfilment(market.valid_orders(), market.products())
 
 
 def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
-    """The pairs of products that share five orders or more."""
+    """The pairs of products that share five orders or more.
+
+    They are candidates for bundles. A lift near 1 means that they meet only by chance.
+    """
     return sales.products_bought_together(open_marketplace(spark, location).valid_orders())
 
 
 def catalog_snapshot_changes(spark: SparkSession, location: str) -> DataFrame:
-    """The products added, removed and changed between snapshot days."""
+    """The products added, removed and changed between snapshot days.
+
+    The history never shows a removal; this does. A product that comes back is added again.
+    """
     market = open_marketplace(spark, location)
     return catalog.catalog_snapshot_changes(market.bronze(tables.BRONZE_PRODUCT))
 
 
 def catalog_as_of(spark: SparkSession, location: str, as_of: datetime = PAST_CATALOG) -> DataFrame:
-    """The catalogue, with its sellers, as the warehouse knew it at a past instant."""
+    """The catalogue, with its sellers, as the warehouse knew it at a past instant.
+
+    It answers what was on offer on a given day. Later snapshots never change the result.
+    """
     market = open_marketplace(spark, location)
     return catalog.catalog_as_of(market.product_history(), market.seller_history(), as_of)
 
 
 def seller_status_spells(spark: SparkSession, location: str) -> DataFrame:
-    """Each period that a seller spent as pending, active or suspended."""
+    """Each period that a seller spent as pending, active or suspended.
+
+    It shows how long approvals and suspensions last. A change of name does not end a period.
+    """
     return catalog.seller_status_spells(open_marketplace(spark, location).seller_history())
 
 
 def stock_out_spells(spark: SparkSession, location: str) -> DataFrame:
-    """Each period in which a product was out of stock, and the orders taken meanwhile."""
+    """Each period in which a product was out of stock, and the orders taken meanwhile.
+
+    Such orders were oversold, or the seller's feed was behind.
+    """
     market = open_marketplace(spark, location)
     return catalog.stock_out_spells(market.product_history(), market.lines())
 
 
 def stock_cover(spark: SparkSession, location: str, as_of: datetime = TAKEOVER) -> DataFrame:
-    """The value of each product's stock and the days it lasts at the recent rate of sale."""
+    """The value of each product's stock and the days it lasts at the recent rate of sale.
+
+    It finds both idle stock and stock that is about to run out. The rate is that of the last 90
+    days.
+    """
     market = open_marketplace(spark, location)
     return catalog.stock_cover(market.products(), market.lines(), as_of)
 
 
 def customer_value(spark: SparkSession, location: str, as_of: datetime = TAKEOVER) -> DataFrame:
-    """Each buying customer's recency, frequency and spending, scored from 1 to 5."""
+    """Each buying customer's recency, frequency and spending, scored from 1 to 5.
+
+    A score says how many fifths of all customers are strictly worse, so equal values score equally.
+    """
     return customers.customer_value(open_marketplace(spark, location).lines(), as_of.date())
 
 
 def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
-    """How many customers of each first-order month order again in later months."""
+    """How many customers of each first-order month order again in later months.
+
+    It shows whether the marketplace keeps the customers that it wins.
+    """
     return customers.customer_cohorts(open_marketplace(spark, location).lines())
 
 
 def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
-    """The accounts that probably belong to one person."""
+    """The accounts that probably belong to one person.
+
+    An erasure request names one account, and the person may have others. Accounts are linked by a
+    shared e-mail address, or name and address, through chains of any length.
+    """
     market = open_marketplace(spark, location)
     return customers.customer_identity_groups(market.complete_customers())
 
 
 def click_sessions(spark: SparkSession, location: str) -> DataFrame:
-    """A summary of each browsing session."""
+    """A summary of each browsing session.
+
+    It tells who browsed when, where they came in and left, and what they did in between.
+    """
     return traffic.click_sessions(open_marketplace(spark, location).clicks())
 
 
 def daily_funnel(spark: SparkSession, location: str) -> DataFrame:
-    """Each day's sessions that get from a page view to the cart and to the checkout."""
+    """Each day's sessions that get from a page view to the cart and to the checkout.
+
+    It shows at which step shoppers are lost. The steps must come in this order.
+    """
     return traffic.daily_funnel(open_marketplace(spark, location).clicks())
 
 
 def product_view_conversion(spark: SparkSession, location: str) -> DataFrame:
-    """Each product's views, and the viewers who order it within a day."""
+    """Each product's views, and the viewers who order it within a day.
+
+    It tells sellers which pages are seen but do not sell. Anonymous views have no viewer.
+    """
     market = open_marketplace(spark, location)
     return traffic.product_view_conversion(market.clicks(), market.lines(), market.products())
 
 
 def product_view_rank(spark: SparkSession, location: str) -> DataFrame:
-    """How central each product is in shoppers' paths from one product page to the next."""
+    """How central each product is in shoppers' paths from one product page to the next.
+
+    The score is the PageRank in the graph of those moves, and sums to 1 over all products.
+    """
     market = open_marketplace(spark, location)
     return traffic.product_view_rank(market.clicks(), market.products())
 
 
 def approx_seller_customers(spark: SparkSession, location: str) -> DataFrame:
-    """Each seller's distinct customers per year and overall, estimated from stored sketches."""
+    """Each seller's distinct customers per year and overall, estimated from stored sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so any set of years is answered
+    without reading the orders again.
+    """
     market = open_marketplace(spark, location)
     sketches = store_customer_sketches(scratch_warehouse(market.raw), market.orders("line"))
     return estimates.customers_by_period(sketches)
 
 
 def approx_active_users(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated distinct users per day and per trailing 30 days."""
+    """Estimated distinct users per day and per trailing 30 days.
+
+    An exact trailing count would read every click thirty times.
+    """
     return estimates.active_users(open_marketplace(spark, location).clicks())
 
 
 def approx_line_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated percentiles of order line value per product category."""
+    """Estimated percentiles of order line value per product category.
+
+    A few very large lines distort a mean; percentiles show the usual line and the tail.
+    """
     market = open_marketplace(spark, location)
     return estimates.line_value_quantiles(market.lines(), market.products())
 
 
 def approx_frequent_urls(spark: SparkSession, location: str) -> DataFrame:
-    """The pages that draw a thousandth of all clicks or more, with estimated counts."""
+    """The pages that draw a thousandth of all clicks or more, with estimated counts.
+
+    A page is a URL without its query and fragment. The long tail of rare pages is never counted.
+    """
     return estimates.frequent_pages(open_marketplace(spark, location).clicks())

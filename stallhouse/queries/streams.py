@@ -25,7 +25,11 @@ from stallhouse.streaming import (
 
 
 def stream_orders_to_bronze(spark: SparkSession, location: str) -> DataFrame:
-    """The raw order lines that the order stream appends to bronze."""
+    """The raw order lines that the order stream appends to bronze.
+
+    Each item of a message becomes one line of unvalidated text. Repeated and late deliveries are
+    kept, so that silver can choose among them.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     bronze.stream_orders_to_bronze(warehouse, raw.stream("order_messages"))
@@ -33,7 +37,11 @@ def stream_orders_to_bronze(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_customers_to_bronze(spark: SparkSession, location: str) -> DataFrame:
-    """The bronze customers after the order stream has added those it had not seen."""
+    """The bronze customers after the order stream has added those it had not seen.
+
+    Orders are the only source of customers. The first message that names an id wins and stored rows
+    never change, which is also why an erased customer cannot come back.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw, tables.BRONZE_CUSTOMER)
     bronze.stream_orders_to_bronze(warehouse, raw.stream("order_messages"))
@@ -41,7 +49,10 @@ def stream_customers_to_bronze(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_clicks_to_bronze(spark: SparkSession, location: str) -> DataFrame:
-    """The raw clicks that the click stream appends to bronze."""
+    """The raw clicks that the click stream appends to bronze.
+
+    The browser and the network address are personal data that nothing needs, and are never stored.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     bronze.stream_clicks_to_bronze(warehouse, raw.stream("click_messages"))
@@ -49,7 +60,10 @@ def stream_clicks_to_bronze(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_dead_letters(spark: SparkSession, location: str) -> DataFrame:
-    """Every message and row that the two bronze streams could not store, and why."""
+    """Every message and row that the two bronze streams could not store, and why.
+
+    A bad message must not stop a stream, but it should not vanish without trace either.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     both_streams = [
@@ -61,7 +75,10 @@ def stream_dead_letters(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_silver_clicks(spark: SparkSession, location: str) -> DataFrame:
-    """The events that the click stream adds to a silver table that holds the click history."""
+    """The events that the click stream adds to a silver table that holds the click history.
+
+    It makes clicks usable before the daily load. The first valid arrival of an event wins.
+    """
     market = Marketplace(spark, location)
     warehouse = scratch_warehouse(market.raw)
     known = latest_click_rows(market.valid_clicks())
@@ -72,7 +89,11 @@ def stream_silver_clicks(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_adjust_event_times(spark: SparkSession, location: str) -> DataFrame:
-    """Each live click's time after the late-arrival and the out-of-order policy."""
+    """Each live click's time after the late-arrival and the out-of-order policy.
+
+    Each broker partition's newest time is remembered across batches and restarts, so the outcome
+    does not depend on where a batch ends.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     event_time.stream_adjust_event_times(warehouse, raw.stream("click_messages"))
@@ -80,7 +101,11 @@ def stream_adjust_event_times(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_sales_by_seller(spark: SparkSession, location: str) -> DataFrame:
-    """Each seller's live totals from the order stream and the current catalogue."""
+    """Each seller's live totals from the order stream and the current catalogue.
+
+    It shows today's sales before the daily refresh does. An order comes again with every status, so
+    each of its products counts only at its first valid arrival.
+    """
     market = Marketplace(spark, location)
     warehouse = scratch_warehouse(market.raw)
     warehouse.replace(tables.GOLD_PRODUCT, market.products())
@@ -89,7 +114,10 @@ def stream_sales_by_seller(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_traffic_windows(spark: SparkSession, location: str) -> DataFrame:
-    """Live clicks per type in one-hour windows that start every quarter of an hour."""
+    """Live clicks per type in one-hour windows that start every quarter of an hour.
+
+    It feeds a traffic dashboard. A late event still counts in its own four windows.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     traffic.stream_traffic_windows(warehouse, raw.stream("click_messages"))
@@ -97,7 +125,10 @@ def stream_traffic_windows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_user_visits(spark: SparkSession, location: str) -> DataFrame:
-    """Each known user's live clicks, grouped into visits by half an hour of silence."""
+    """Each known user's live clicks, grouped into visits by half an hour of silence.
+
+    Unlike session ids, visits follow a user across devices. A late click can join two visits.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     visits.stream_user_visits(warehouse, raw.stream("click_messages"))
@@ -105,7 +136,11 @@ def stream_user_visits(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_checkout_to_order(spark: SparkSession, location: str) -> DataFrame:
-    """Each started checkout with the order that followed within half an hour, if any."""
+    """Each started checkout with the order that followed within half an hour, if any.
+
+    Those without an order were abandoned. Either event may arrive first, so a checkout that looks
+    abandoned can still be matched later.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     checkouts.stream_checkout_to_order(
@@ -115,7 +150,11 @@ def stream_checkout_to_order(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_stock_levels(spark: SparkSession, location: str) -> DataFrame:
-    """Each product's newest price, stock and availability, from bronze and the live feeds."""
+    """Each product's newest price, stock and availability, from bronze and the live feeds.
+
+    It keeps availability current between daily refreshes. An older response never overwrites a
+    newer one, and a product that is missing from a feed keeps its row.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     stock.update_stock_levels(warehouse, raw.history(tables.BRONZE_PRODUCT))
@@ -124,7 +163,11 @@ def stream_stock_levels(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, location: str) -> DataFrame:
-    """The firings of the standard alert rules on the live metric and audit streams."""
+    """The firings of the standard alert rules on the live metric and audit streams.
+
+    They equal those of ``evaluate_alerts``: a late row still counts for the check that it belongs
+    to.
+    """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     alerts.stream_alerts(warehouse, raw.stream("metric_samples"), raw.stream("audit_events"))

@@ -68,10 +68,7 @@ def seller_data_quality(bronze_products: DataFrame) -> DataFrame:
 
 
 def feed_health(responses: DataFrame) -> DataFrame:
-    """Each endpoint's fetches and rows, and whether its latest fetch could be read.
-
-    A product that is missing from the feeds stays current, so a dead endpoint shows nowhere else.
-    """
+    """Each endpoint's fetches and rows, and whether its latest fetch could be read."""
     endpoint = ["feed", "source_url"]
     fetches = responses.filter(F.col("feed").isin(list(FEED_TABLES)))
     outcomes = [fetches.select(*endpoint, "fetched_at", F.lit("fetched").alias("outcome"))]

@@ -1,7 +1,9 @@
 """The command line, driven the way a scheduler would drive it."""
 
 import json
+import re
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +66,15 @@ def test_a_query_takes_only_the_options_that_it_knows(run, sample):
         run("query", "clean_sellers", sample, "--as-of", "now")
 
 
+def test_every_query_is_listed_and_documented(capsys):
+    main(["queries"])
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    overview = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", overview, re.MULTILINE) == listed
+    main(["queries", "sales_by_seller"])
+    assert "A seller without orders" in " ".join(capsys.readouterr().out.split())
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit):
