@@ -8,8 +8,8 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse.operators import alerts
+from stallhouse.sources.deliveries import json_lines_messages, kafka_messages
 from stallhouse.sources.feeds import FEED_TABLES, fetch_responses
-from stallhouse.sources.messages import kafka_messages
 from stallhouse.sources.raw import RAW_SCHEMAS, file_stream
 from stallhouse.vocabulary import ADMINISTRATORS
 
@@ -60,7 +60,7 @@ FEEDS = (
 
 def stream_inputs(*names: str) -> list[Option]:
     """The options of a command that reads these inputs as streams."""
-    described = "Parquet folder; for orders and clicks also kafka://servers/topic"
+    described = "Parquet folder; for orders and clicks also jsonl:FOLDER or kafka://servers/topic"
     sources = [option(f"--{name}", required=True, help=described) for name in names]
     return [*sources, option("--files-per-batch", type=int, help="most files in one batch")]
 
@@ -76,6 +76,8 @@ def input_stream(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
     if address.startswith("kafka://"):
         _, servers, topic, settings, _ = urlsplit(address)
         return kafka_messages(spark, servers, topic.strip("/"), **dict(parse_qsl(settings)))
+    if address.startswith("jsonl:"):
+        return json_lines_messages(spark, address.removeprefix("jsonl:"), args.files_per_batch)
     return file_stream(spark, address, RAW_SCHEMAS[INPUTS[name]], args.files_per_batch)
 
 

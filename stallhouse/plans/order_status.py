@@ -29,11 +29,10 @@ def upsert_order_status(warehouse: Warehouse, raw_lines: DataFrame) -> DataFrame
     """
     key = list(ORDER_LINES.key)
     previous = F.struct("status", "order_timestamp", "load_datetime").alias("previous")
-    valid = clean_orders(raw_lines.select(*ORDER_LINES.columns))
     warehouse.recover(ORDER_LINES)
-    with cached(latest_order_rows(valid, "line")) as batch:
-        known = warehouse.read_matching(ORDER_LINES, batch)
-        compared = batch.join(known.select(*key, previous), key, "left")
+    with cached(clean_orders(raw_lines.select(*ORDER_LINES.columns))) as valid:
+        known = warehouse.read_matching(ORDER_LINES, valid).select(*key, previous)
+        compared = latest_order_rows(valid, "line").join(known, key, "left")
         changes = materialize(
             compared.filter("previous IS NULL OR load_datetime > previous.load_datetime")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stallhouse.operators.cleaning import rejected_rows
 from stallhouse.plans.incremental import process_new_rows
-from stallhouse.session import cached, in_parallel
+from stallhouse.session import in_parallel
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import BRONZE, QUARANTINE, VALIDATION, Table
 
@@ -18,8 +18,7 @@ def quarantine_rows(warehouse: Warehouse, bronze: Table, rows: DataFrame, load_i
     rejected = rejected_rows(rows, VALIDATION[bronze]).select(*target.columns)
     if target.key:
         # An erasure rewrites customer files, so the same customers can come by again.
-        with cached(rejected):
-            warehouse.insert_unseen(target, rejected)
+        warehouse.insert_unseen(target, rejected, keys=rows)
     else:
         warehouse.append(target, rejected, load_id)
 

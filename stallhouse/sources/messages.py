@@ -7,13 +7,13 @@ Everything here works on tables and on streams alike.
 from collections.abc import Mapping
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse import tables
 from stallhouse.functions import json
 from stallhouse.functions.logic import any_of
-from stallhouse.functions.times import EPOCH, bronze_time_text, instant, parse_epoch
+from stallhouse.functions.times import bronze_time_text, parse_epoch
 from stallhouse.operators.cleaning import clean_clicks, clean_orders
 from stallhouse.operators.constraints import drop_unwritable_rows
 from stallhouse.operators.rows import evaluate_once
@@ -37,31 +37,6 @@ _CLICK_FIELDS = {
     "timestamp": "number",
 }
 
-# Kafka offsets count per partition; a message id leaves room for this many partitions.
-_MAX_KAFKA_PARTITIONS = 1 << 16
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages."""
-    since_epoch = F.lit(EPOCH.resolution) * F.unix_micros("timestamp")
-    return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("message_id"),
-        F.col("partition").cast("bigint").alias("partition_id"),
-        (instant(EPOCH) + since_epoch).alias("enqueued_at"),
-        F.col("value").cast("string").alias("body"),
-    )
-
-
-def kafka_messages(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """A Kafka topic as a stream of messages. Needs Spark's Kafka connector on the class path.
-
-    A topic has few partitions, of uneven sizes, so they are cut up to give every core its share.
-    """
-    defaults = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
-    source = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-    reader = spark.readStream.format("kafka").options(**{**defaults, **options, **source})
-    return from_kafka_records(reader.load())
-
 
 @cache
 def _decoding_steps(

@@ -187,9 +187,9 @@ class Warehouse:
         self._write(table, rows.withColumn("load_id", F.lit(load_id)))
         return load_id
 
-    def insert_unseen(self, table: Table, rows: DataFrame) -> None:
-        """Append those of the stored or cached ``rows``, one per key, whose key is new."""
-        self.append(table, self.unseen(table, rows, keys=rows))
+    def insert_unseen(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Append those of the ``rows``, one per key, whose key is new. See ``unseen``."""
+        self.append(table, self.unseen(table, rows, rows if keys is None else keys))
 
     def replace(
         self,

@@ -57,8 +57,7 @@ def first_offers(offers: DataFrame) -> DataFrame:
 
 def insert_new_customers(warehouse: Warehouse, offers: DataFrame) -> None:
     """Store the first of the cached ``offers`` for each id that bronze lacks, even as erased."""
-    new_customers = warehouse.unseen(BRONZE_CUSTOMER, first_offers(offers), keys=offers)
-    warehouse.append(BRONZE_CUSTOMER, new_customers)
+    warehouse.insert_unseen(BRONZE_CUSTOMER, first_offers(offers), keys=offers)
 
 
 def stream_orders_to_bronze(

@@ -7,7 +7,6 @@ from stallhouse.operators.rows import first_row
 from stallhouse.session import cached
 from stallhouse.sources.messages import valid_clicks
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import CLICK_ARRIVAL
 from stallhouse.streaming.runner import run_stream
 from stallhouse.tables import SILVER_CLICKSTREAM
 
@@ -22,8 +21,10 @@ def stream_silver_clicks(
     """
 
     def write(batch: DataFrame, _load_id: str) -> None:
-        earliest = first_row(valid_clicks(batch), SILVER_CLICKSTREAM.key, CLICK_ARRIVAL)
-        with cached(earliest.withColumnRenamed("load_datetime", "silver_load_datetime")) as clicks:
-            warehouse.insert_unseen(SILVER_CLICKSTREAM, clicks)
+        valid = valid_clicks(batch).withColumnRenamed("load_datetime", "silver_load_datetime")
+        with cached(valid):
+            arrival = ["silver_load_datetime", "message_id"]
+            earliest = first_row(valid, SILVER_CLICKSTREAM.key, arrival)
+            warehouse.insert_unseen(SILVER_CLICKSTREAM, earliest, keys=valid)
 
     return run_stream(warehouse, "silver_clicks", messages, write, every)

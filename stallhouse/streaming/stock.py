@@ -26,8 +26,9 @@ def update_stock_levels(warehouse: Warehouse, raw_products: DataFrame) -> None:
 
     The outcome does not depend on the order in which rows are merged, or on how often.
     """
+    offered = raw_products.select(*BRONZE_PRODUCT.columns)
     newest = (
-        latest_states(raw_products.select(*BRONZE_PRODUCT.columns), PRODUCTS)
+        latest_states(offered, PRODUCTS)
         .withColumnRenamed("load_datetime", "updated_at")
         .withColumn("available", F.col("stock") > 0)
     )
@@ -36,7 +37,7 @@ def update_stock_levels(warehouse: Warehouse, raw_products: DataFrame) -> None:
         both = stored.unionByName(newest)
         return latest_row(both, STOCK_LEVELS.key, "updated_at", PRODUCTS.tracked)
 
-    with cached(newest):
+    with cached(offered):
         warehouse.merge(STOCK_LEVELS, newest, newer_of_both)
 
 

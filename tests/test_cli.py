@@ -1,6 +1,7 @@
 """The command line, driven the way a scheduler would drive it."""
 
 import json
+import os
 import re
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,16 @@ import pytest
 
 from stallhouse.cli import main
 from stallhouse.cli.commands import COMMANDS
-from tests.building import click_body, message_rows, order_body, product, seller, write_raw_tables
+from tests.building import (
+    START_EPOCH,
+    click_body,
+    customer,
+    message_rows,
+    order_body,
+    product,
+    seller,
+    write_raw_tables,
+)
 from tests.comparing import assert_matches_definition
 
 
@@ -54,6 +64,26 @@ def test_from_raw_inputs_to_a_sellers_report_and_an_erasure(run, tmp_path):
     assert {name for name, count in sizes.items() if count} == {"audit_purge"}
 
 
+def test_json_lines_arrive_in_order_and_landed_ones_are_scrubbed_from_the_log(run, tmp_path):
+    # The second line is cut off on purpose.
+    lines = [order_body("o1"), '{"order_id', "", order_body("o2", customer={"id": "c1"})]
+    file, warehouse = tmp_path / "orders" / "first.json", tmp_path / "warehouse"
+    file.parent.mkdir()
+    file.write_text("\r\n".join(lines) + "\n")
+    os.utime(file, (START_EPOCH, START_EPOCH))
+
+    run("create", warehouse, "--buckets", 1)
+    for command in ("stream-orders", "stream-landing"):
+        run(command, warehouse, f"--orders=jsonl:{file.parent}")
+    assert run("query", "clean_customers", warehouse) == [customer("c1")]
+    assert pq.read_table(warehouse / "dead_letters")["reason"].to_pylist() == ["unreadable"]
+
+    run("purge-on-request", warehouse, "--customer", "c1")
+    assert [row["message_count"] for row in run("query", "erasure_leftovers", warehouse)] == [1]
+    run("scrub", warehouse)
+    assert run("query", "erasure_leftovers", warehouse) == []
+
+
 def test_alerts_are_written_to_the_output(spark, sample, tmp_path):
     metrics, audit = f"{sample}/metric_samples.parquet", f"{sample}/audit_events.parquet"
     main([f"--output={tmp_path}/firings", "alerts", "--metrics", metrics, "--audit", audit], spark)

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from stallhouse.sources import messages as decoding
+from stallhouse.sources.deliveries import from_kafka_records
 from tests.building import START, START_EPOCH, click_body, item, messages, order_body
 from tests.comparing import assert_rows
 
@@ -79,7 +80,7 @@ def test_kafka_records_become_messages_in_offset_order(spark):
         F.lit(datetime(2025, 7, 1, tzinfo=timezone.utc)).alias("timestamp"),
         F.lit("é".encode()).alias("value"),
     )
-    rows = decoding.from_kafka_records(records).collect()
+    rows = from_kafka_records(records).collect()
     ids = [row.message_id for row in rows]
     assert ids == sorted(set(ids))
     assert [row[1:] for row in rows] == [(0, START, "é"), (1, START, "é")] * 2
