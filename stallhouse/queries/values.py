@@ -12,7 +12,6 @@ from stallhouse.operators.privacy import RETENTION_MONTHS
 from stallhouse.queries.calendar import ERASURE_RUN
 from stallhouse.sources.marketplace import open_marketplace
 from stallhouse.sources.messages import read_order_events
-from stallhouse.sources.raw import RawTables
 from stallhouse.vocabulary import PERSONAL_COLUMNS
 
 
@@ -72,7 +71,8 @@ def scalar_predicates(spark: SparkSession, location: str) -> DataFrame:
 
 def scalar_nested(spark: SparkSession, location: str) -> DataFrame:
     """How often each nested field of the order messages is filled in, and how often it is not."""
-    events = read_order_events(RawTables(spark, location).read("order_messages")).filter("readable")
+    messages = open_marketplace(spark, location).order_messages()
+    events = read_order_events(messages).filter("readable")
     items = events.select(F.posexplode_outer("items")).filter("pos IS NOT NULL").select("col.*")
 
     def fill_rates(parent: str, rows: DataFrame, fields: list[str]) -> DataFrame:

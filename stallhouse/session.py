@@ -20,11 +20,15 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split hot keys and coalesce small partitions, in cached plans too.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Let the many stages and streams of a job share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A long-running stream would otherwise leave a checkpoint behind for every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -26,6 +26,10 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._at(""))
 
+    def is_file(self) -> bool:
+        """Whether the location turns out to be a single file."""
+        return self._files.isFile(self._at(""))
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._files.exists(self._at(name))

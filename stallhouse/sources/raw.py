@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse import tables
+from stallhouse.sources.folders import Folder
 
 MESSAGE_SCHEMA = tables.ddl(tables.MESSAGE_COLUMNS)
 
@@ -32,8 +33,10 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not Folder(spark, path).is_file():
+        return reader.parquet(str(path))
     # The file source accepts a single file only when it is given as a pattern.
-    parent, separator, name = str(path).rstrip("/").rpartition("/")
+    parent, separator, name = str(path).rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 

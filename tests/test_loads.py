@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stallhouse import tables
 from stallhouse.operators.constraints import ConstraintError
@@ -18,7 +19,7 @@ from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from tests.building import click, customer, day, frame, order_line, product, seller
 from tests.comparing import assert_matches_definition, assert_rows, defined_rows
-from tests.stopping import run_with_stops
+from tests.stopping import StoppedOnPurpose, StoppingWarehouse, run_with_stops
 
 
 def deliver(warehouse, table, *rows):
@@ -51,6 +52,13 @@ def test_a_refresh_that_is_stopped_after_every_write_ends_like_an_unbroken_one(s
     assert ingested.count() == len(defined_rows(sample, "ingest_products"))
 
 
+def test_gold_is_left_alone_if_silver_fails(warehouse):
+    deliver(warehouse, tables.BRONZE_SELLER, seller())
+    with pytest.raises(StreamingQueryException, match=StoppedOnPurpose.__name__):
+        refresh.refresh_warehouse(StoppingWarehouse(warehouse), day(1))
+    assert warehouse.is_empty(tables.GOLD_SELLER)
+
+
 def test_a_loaded_order_keeps_its_first_status(warehouse):
     deliver(warehouse, tables.BRONZE_ORDERS, order_line("o1"))
     silver.load_silver(warehouse, day(1))
@@ -65,6 +73,14 @@ def test_a_loaded_order_keeps_its_first_status(warehouse):
     )
 
 
+def test_after_a_reset_silver_starts_from_nothing(warehouse):
+    for status in ("PLACED", "SHIPPED"):
+        warehouse.reset()
+        deliver(warehouse, tables.BRONZE_ORDERS, order_line(status=status))
+        silver.load_silver(warehouse, day(1))
+        assert_rows(warehouse.read(tables.SILVER_ORDERS), "status", [status])
+
+
 def test_a_snapshot_that_is_delivered_late_does_not_displace_a_newer_one(warehouse):
     deliver(warehouse, tables.BRONZE_SELLER, seller(name="New"))
     silver.load_silver(warehouse, day(1))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from stallhouse import tables
 from stallhouse.plans.setup import HISTORY_LOAD
@@ -220,6 +221,11 @@ def test_state_has_its_own_partitions_and_batches_keep_the_sessions_settings(spa
     assert spark.conf.getAll == before
 
 
+def test_a_mistyped_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        RawTables(spark, tmp_path).stream(ORDERS)
+
+
 def test_a_running_stream_picks_up_new_messages_and_the_first_customer_wins(spark, tmp_path):
     landing = Landing(spark, tmp_path)
     landing.send(ORDERS, order_body("o1", customer={"id": "c1", "name": "First"}))
