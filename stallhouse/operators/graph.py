@@ -8,7 +8,7 @@ from stallhouse.operators.joins import lookup
 from stallhouse.session import materialize
 
 # How many PageRank steps share one plan before its lineage is cut.
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 4
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:

@@ -163,15 +163,12 @@ def join_as_of(
     is therefore cut into ``slices`` that each open about as many versions, and both sides are also
     matched on the slice. ``history`` is read twice, so it should be stored or checkpointed.
     """
-
-    def day_number(column: str) -> Column:
-        return F.unix_date(date_of(column))
-
     shares = [number / slices for number in range(1, slices)]
-    cuts = set(history.agg(F.percentile_approx(day_number("valid_from"), shares)).first()[0] or [])
+    opening_days = F.percentile_approx(F.unix_date(date_of("valid_from")), shares)
+    cuts = sorted(set(history.agg(opening_days).first()[0] or []))
 
     def slice_of(column: str) -> Column:
-        return sum(((day_number(column) >= cut).cast("int") for cut in sorted(cuts)), F.lit(0))
+        return F.expr(" + ".join(f"int(unix_date(date({column})) >= {cut})" for cut in cuts) or "0")
 
     covered = F.sequence(slice_of("valid_from"), F.coalesce(slice_of("valid_to"), F.lit(len(cuts))))
     sliced = history.withColumnRenamed(key, "_key").withColumn("_slice", F.explode(covered))

@@ -93,7 +93,7 @@ def scrub_order_messages(warehouse: Warehouse, requests: DataFrame) -> None:
     """
 
     def classified(landed: DataFrame) -> DataFrame:
-        events = decode(landed, {"customer": "struct<id: string>"})
+        events = decode(landed, customer="struct<id: string>")
         named = events.withColumn("customer_id", F.col("customer.id"))
         return privacy.flag_customers(named, requests, "requested")
 

@@ -69,29 +69,27 @@ def load_clicks(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -> Non
     _append_unseen(warehouse, tables.SILVER_CLICKSTREAM, bronze, latest, as_of)
 
 
-def _load_table(warehouse: Warehouse, bronze: Table, as_of: datetime) -> None:
-    silver = tables.SILVER_OF[bronze]
+def load_silver(warehouse: Warehouse, as_of: datetime) -> None:
+    """Bring the five silver tables up to date with bronze. ``as_of`` must grow from run to run.
 
-    def load(new_rows: DataFrame, _load_id: str) -> None:
-        if silver is tables.SILVER_ORDERS:
+    Only the bronze files that are new since the last run are read; the outcome is the same as if
+    all of bronze had been.
+    """
+
+    def load(bronze: Table, new_rows: DataFrame, _load_id: str) -> None:
+        if bronze is tables.BRONZE_ORDERS:
             load_orders(warehouse, new_rows, as_of, warehouse.settings.order_grain)
-        elif silver is tables.SILVER_CLICKSTREAM:
+        elif bronze is tables.BRONZE_CLICKSTREAM:
             load_clicks(warehouse, new_rows, as_of)
         elif oldest := new_rows.agg(F.min("load_datetime")).first()[0]:
             # A snapshot that is delivered late must not displace a newer one from an earlier run.
-            load_dimension(warehouse, silver, warehouse.read_since(bronze, oldest), as_of)
-
-    process_new_rows(warehouse, bronze, silver, load)
+            since_then = warehouse.read_since(bronze, oldest)
+            load_dimension(warehouse, tables.SILVER_OF[bronze], since_then, as_of)
 
+    def follow(bronze: Table) -> None:
+        process_new_rows(warehouse, bronze, tables.SILVER_OF[bronze], partial(load, bronze))
 
-def load_silver(warehouse: Warehouse, as_of: datetime) -> None:
-    """Bring the five silver tables up to date with bronze. ``as_of`` must grow from run to run.
-
-    Only the bronze files that are new since the last run are read; the outcome is the same as if
-    all of bronze had been.
-    """
-    jobs = [partial(_load_table, warehouse, bronze, as_of) for bronze in tables.BRONZE]
-    in_parallel(warehouse.spark, jobs)
+    in_parallel(warehouse.spark, [partial(follow, bronze) for bronze in tables.BRONZE])
 
 
 def load_report(warehouse: Warehouse, runs: Sequence[datetime]) -> DataFrame:

@@ -163,8 +163,8 @@ def scrub_order_messages(spark: SparkSession, location: str) -> DataFrame:
     warehouse = scratch_warehouse(raw)
     land_order_messages(warehouse, raw.read("order_messages"), setup.HISTORY_LOAD)
     erasure.scrub_order_messages(warehouse, raw.read("erasure_requests"))
-    shown = {"order_id": "string", "customer": "struct<id: string, email: string>"}
-    return decode(warehouse.read(tables.LANDED_ORDERS), shown).select(
+    landed = warehouse.read(tables.LANDED_ORDERS)
+    return decode(landed, texts=["order_id"], customer="struct<id: string, email: string>").select(
         *("message_id", "partition_id", "enqueued_at", "outcome", "order_id"),
         F.col("customer.id").alias("customer_id"),
         "customer.email",

@@ -4,8 +4,7 @@ A message is an envelope (``message_id``, ``partition_id``, ``enqueued_at``) and
 Everything here works on tables and on streams alike.
 """
 
-from collections.abc import Mapping
-from functools import cache
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,82 +20,71 @@ from stallhouse.vocabulary import PERSONAL_COLUMNS
 
 ENVELOPE = ("message_id", "partition_id", "enqueued_at")
 
-# The fields that are read from a body; all others, such as a click's user agent and network
-# address, never leave the parser. A "number" is kept as text, and only if it is a JSON number.
-_ORDER_FIELDS = {
-    "order_id": "string",
-    "customer": f"struct<{tables.ddl(tables.text('id', *PERSONAL_COLUMNS))}>",
-    "items": "array<string>",
-    "total_amount": "number",
-    "status": "string",
-    "timestamp": "number",
-}
-_ITEM_SCHEMA = "product_id string, quantity string, unit_price string"
-_CLICK_FIELDS = {
-    **tables.text("event_id", "session_id", "user_id", "url", "event_type"),
-    "timestamp": "number",
-}
-
-
-@cache
-def _decoding_steps(
-    fields: tuple[tuple[str, str], ...],
-) -> tuple[Column, dict[str, Column], list[Column]]:
-    """The first parse, the second one if any, and the columns taken from the two.
-
-    Most flat messages, and so nearly all clicks, are completely read by the first.
-    """
-    body, readable = F.col("body"), F.isnotnull("_outline")
-    numbers = [name for name, kind in fields if kind == "number"]
-    texts = [name for name, kind in fields if kind == "string"]
-    others = {name: kind for name, kind in fields if kind != "number"}
-
-    read_again = readable
-    if len(texts) == len(others):
-        read_again = any_of(json.may_be_respelled(F.col(f"_outline.{name}")) for name in texts)
-    second = F.when(read_again, json.text_fields(body, tables.ddl(others)))
+# The fields that are read from a body. All others, such as a click's user agent and network
+# address, never leave the parser.
+_CLICK_TEXTS = ("event_id", "session_id", "user_id", "url", "event_type")
+_CUSTOMER_TYPE = f"struct<{tables.ddl(tables.text('id', *PERSONAL_COLUMNS))}>"
+_ITEM_TYPE = "struct<product_id: string, quantity: string, unit_price: string>"
 
-    def value(name: str) -> Column:
-        if name in numbers:
-            return json.number_text(F.col(f"_outline.{name}"))
-        if name in texts:
-            return F.coalesce(f"_written.{name}", f"_outline.{name}")
-        return F.col(f"_written.{name}")
 
-    values = [readable.alias("readable"), *(value(name).alias(name) for name, _ in fields)]
-    return json.object_outline(body, texts, numbers), {"_written": second} if others else {}, values
+def _as_written(texts: Sequence[str], nested: Mapping[str, str]) -> Column:
+    """A second parse, for nested values and the spelling of numbers. Few flat messages need it."""
+    if nested:
+        needed = F.isnotnull("_outline")
+    else:
+        needed = any_of(json.may_be_respelled(F.col(f"_outline.{name}")) for name in texts)
+    schema = tables.ddl({**tables.text(*texts), **nested})
+    return F.when(needed, json.text_fields(F.col("body"), schema))
 
 
-def decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``readable`` and one column per declared field.
+def decode(
+    messages: DataFrame, texts: Sequence[str] = (), numbers: Sequence[str] = (), **nested: str
+) -> DataFrame:
+    """Add ``readable``, and a column for each named field of the body.
 
-    A body is readable if it is one well-formed JSON object. All fields of other bodies are null.
+    A body is readable if it is one well-formed JSON object; all fields of other bodies are null.
+    ``numbers`` are given as text, and only if they are JSON numbers. Each ``nested`` field comes
+    with its type, whose leaves are strings.
     """
-    outline, as_written, values = _decoding_steps(tuple(fields.items()))
-    parsed = evaluate_once(evaluate_once(messages, _outline=outline), **as_written)
-    return parsed.select(*messages.columns, *values)
+    parsed = evaluate_once(messages, _outline=json.object_outline(F.col("body"), texts, numbers))
+    if texts or nested:
+        parsed = evaluate_once(parsed, _written=_as_written(texts, nested))
+    return parsed.select(
+        *messages.columns,
+        F.isnotnull("_outline").alias("readable"),
+        *(F.coalesce(f"_written.{name}", f"_outline.{name}").alias(name) for name in texts),
+        *(json.number_text(F.col(f"_outline.{name}")).alias(name) for name in numbers),
+        *(f"_written.{name}" for name in nested),
+    )
 
 
-def _decode_events(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    events = decode(messages, fields).drop("body")
-    return evaluate_once(events, event_time=parse_epoch(F.col("timestamp"))).drop("timestamp")
+def _with_event_time(decoded: DataFrame) -> DataFrame:
+    timed = evaluate_once(decoded.drop("body"), event_time=parse_epoch(F.col("timestamp")))
+    return timed.drop("timestamp")
 
 
 def read_order_events(messages: DataFrame) -> DataFrame:
     """One row per order message, with its nested ``customer``, ``items`` and its ``event_time``."""
+    orders = decode(
+        messages,
+        texts=["order_id", "status"],
+        numbers=["total_amount", "timestamp"],
+        customer=_CUSTOMER_TYPE,
+        items="array<string>",
+    )
     # Items are read one by one, so that an element that is no object does not hide the others.
-    items = F.transform("items", lambda item: F.from_json(item, _ITEM_SCHEMA))
-    return _decode_events(messages, _ORDER_FIELDS).withColumn("items", items)
+    items = F.transform("items", lambda item: F.from_json(item, _ITEM_TYPE))
+    return _with_event_time(orders).withColumn("items", items)
 
 
 def read_click_events(messages: DataFrame) -> DataFrame:
     """One row per click message, with its fields and its ``event_time``."""
-    return _decode_events(messages, _CLICK_FIELDS)
+    return _with_event_time(decode(messages, texts=_CLICK_TEXTS, numbers=["timestamp"]))
 
 
 def read_event_times(messages: DataFrame) -> DataFrame:
     """The envelope and ``event_time`` of the order or click messages that have a usable time."""
-    events = _decode_events(messages, {"timestamp": "number"})
+    events = _with_event_time(decode(messages, numbers=["timestamp"]))
     return events.filter(F.isnotnull("event_time")).select(*ENVELOPE, "event_time")
 
 

@@ -306,13 +306,12 @@ class Warehouse:
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        outermost = next(iter(table.partition_columns))
-        if outermost != "load_id":
-            rows = rows.withColumn(outermost, self.settings.partition_of(table))
+        computed = [name for name in table.partition_columns if name != "load_id"]
+        rows = rows.withColumns({name: self.settings.partition_of(table) for name in computed})
         rows = rows.select(*table.stored_columns)
         if not (clustered or self.settings.has_few_partitions(table)):
             # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *({outermost} - {"load_id"}))
+            rows = rows.hint("rebalance", *computed)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*table.partition_columns, table.sorted_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from stallhouse.sources.warehouse import Warehouse
 
@@ -25,6 +26,14 @@ class StoppingWarehouse(Warehouse):
             raise StoppedOnPurpose(table.name)
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all cached blocks and shuffle outputs, as if the executors had been replaced."""
+    environment = spark._jsc.sc().env()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def run_with_stops(warehouse: Warehouse, job: Callable[[Warehouse], object]) -> set[str]:
     """Start the job again and again until it ends; returns the tables after which it stopped."""
     stopping = StoppingWarehouse(warehouse)

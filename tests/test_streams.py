@@ -32,7 +32,7 @@ from stallhouse.streaming.arrivals import first_clicks
 from stallhouse.streaming.runner import run_stateful_stream
 from tests.building import START_EPOCH, arrow_table, click_body, message_rows, order_body, second
 from tests.comparing import assert_matches_definition, assert_rows
-from tests.stopping import run_with_stops
+from tests.stopping import lose_executor_data, run_with_stops
 
 ORDERS, CLICKS = "order_messages", "click_messages"
 
@@ -221,6 +221,19 @@ def test_state_has_its_own_partitions_and_batches_keep_the_sessions_settings(spa
     assert spark.conf.getAll == before
 
 
+def test_a_batch_that_is_computed_again_after_a_loss_has_the_same_new_events(spark, tmp_path):
+    landing, emitted = Landing(spark, tmp_path), []
+
+    def write(batch, _load_id):
+        lose_executor_data(spark)
+        emitted.append([row.event_id for row in batch.collect()])
+
+    for event_ids in (["e1"], ["e1", "e2"]):
+        landing.send(CLICKS, *map(click_body, event_ids))
+        run_stateful_stream(landing.warehouse, "probe", first_clicks(landing.stream(CLICKS)), write)
+    assert emitted == [["e1"], ["e2"]]
+
+
 def test_a_mistyped_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         RawTables(spark, tmp_path).stream(ORDERS)
