@@ -41,7 +41,12 @@ def merge_history(warehouse: Warehouse, table: Table, sightings: DataFrame) -> N
 
 
 def load_dimension(warehouse: Warehouse, table: Table, bronze: DataFrame, as_of: datetime) -> None:
-    """Merge each key's latest valid bronze row. Versions open and close at ``as_of``."""
+    """Merge each key's latest valid bronze row. Versions open and close at ``as_of``.
+
+    A time before an earlier run's is refused, since the merge would take its rows for old news.
+    """
+    if not warehouse.read(table).filter(F.col("valid_from") > instant(as_of)).isEmpty():
+        raise ValueError(f"{table.name} already has versions later than {as_of}")
     latest = history.latest_states(bronze, DIMENSIONS[table])
     merge_history(warehouse, table, latest.withColumn("valid_from", instant(as_of)))
 
@@ -72,19 +77,22 @@ def load_clicks(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -> Non
 def load_silver(warehouse: Warehouse, as_of: datetime) -> None:
     """Bring the five silver tables up to date with bronze. ``as_of`` must grow from run to run.
 
-    Only the bronze files that are new since the last run are read; the outcome is the same as if
-    all of bronze had been.
+    Bronze is read from the oldest load time in the files that are new since the last run. The new
+    files alone would not do: a snapshot that is delivered late, or a batch that is resumed, must
+    not win over newer rows in other files. The outcome is the same as if all of bronze were read.
     """
 
     def load(bronze: Table, new_rows: DataFrame, _load_id: str) -> None:
+        oldest = new_rows.agg(F.min("load_datetime")).first()[0]
+        if oldest is None:
+            return
+        rows = warehouse.read_since(bronze, oldest)
         if bronze is tables.BRONZE_ORDERS:
-            load_orders(warehouse, new_rows, as_of, warehouse.settings.order_grain)
+            load_orders(warehouse, rows, as_of, warehouse.settings.order_grain)
         elif bronze is tables.BRONZE_CLICKSTREAM:
-            load_clicks(warehouse, new_rows, as_of)
-        elif oldest := new_rows.agg(F.min("load_datetime")).first()[0]:
-            # A snapshot that is delivered late must not displace a newer one from an earlier run.
-            since_then = warehouse.read_since(bronze, oldest)
-            load_dimension(warehouse, tables.SILVER_OF[bronze], since_then, as_of)
+            load_clicks(warehouse, rows, as_of)
+        else:
+            load_dimension(warehouse, tables.SILVER_OF[bronze], rows, as_of)
 
     def follow(bronze: Table) -> None:
         process_new_rows(warehouse, bronze, tables.SILVER_OF[bronze], partial(load, bronze))

@@ -1,5 +1,7 @@
 """Live sales totals per seller."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,8 @@ from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import GOLD_PRODUCT, Table, text
 from stallhouse.vocabulary import ORDER_KEYS
 
+log = logging.getLogger(__name__)
+
 # What each batch adds to a seller: one row of totals, and one for each order and customer in it.
 SALES_CONTRIBUTIONS = Table(
     "live.sales_contributions",
@@ -66,6 +70,8 @@ def stream_sales_by_seller(
     seller that gold names at that moment. The second adds the contributions up. They are separate
     because one query cannot chain two aggregations without a watermark, which would drop late rows.
     """
+    if warehouse.is_empty(GOLD_PRODUCT):
+        log.warning("gold has no products yet; lines that arrive until then count for no seller")
 
     def record(lines: DataFrame, load_id: str) -> None:
         sold = order_fact(lines, warehouse.read(GOLD_PRODUCT)).filter(F.isnotnull("seller_id"))

@@ -26,6 +26,13 @@ class StoppingWarehouse(Warehouse):
             raise StoppedOnPurpose(table.name)
 
 
+class UnwritableWarehouse(StoppingWarehouse):
+    """Stops its job before anything is written."""
+
+    def _write(self, table, rows, clustered=False):
+        raise StoppedOnPurpose(table.name)
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Forget all cached blocks and shuffle outputs, as if the executors had been replaced."""
     environment = spark._jsc.sc().env()

@@ -19,7 +19,7 @@ from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from tests.building import click, customer, day, frame, order_line, product, seller
 from tests.comparing import assert_matches_definition, assert_rows, defined_rows
-from tests.stopping import StoppedOnPurpose, StoppingWarehouse, run_with_stops
+from tests.stopping import StoppedOnPurpose, StoppingWarehouse, UnwritableWarehouse, run_with_stops
 
 
 def deliver(warehouse, table, *rows):
@@ -91,6 +91,29 @@ def test_a_snapshot_that_is_delivered_late_does_not_displace_a_newer_one(warehou
     assert_rows(versions, "seller_id name is_current", [("s1", "New", True), ("s2", "Old", True)])
 
 
+def test_a_backdated_load_is_refused_and_its_rows_wait_for_the_next_one(warehouse):
+    deliver(warehouse, tables.BRONZE_SELLER, seller(name="Old"))
+    silver.load_silver(warehouse, day(5))
+    deliver(warehouse, tables.BRONZE_SELLER, seller(name="New", load_datetime=day(1)))
+    with pytest.raises(StreamingQueryException, match="already has versions later than"):
+        silver.load_silver(warehouse, day(2))
+    silver.load_silver(warehouse, day(6))
+    versions = warehouse.read(tables.SILVER_SELLER)
+    assert_rows(versions, "name valid_from", [("Old", day(5)), ("New", day(6))])
+
+
+def test_a_load_that_resumes_after_new_deliveries_ends_with_the_newest_snapshot(warehouse):
+    deliver(warehouse, tables.BRONZE_SELLER, seller(name="Monday"))
+    deliver(warehouse, tables.BRONZE_ORDERS, order_line(status="PLACED"))
+    with pytest.raises(StreamingQueryException, match=StoppedOnPurpose.__name__):
+        silver.load_silver(UnwritableWarehouse(warehouse), day(1))
+    deliver(warehouse, tables.BRONZE_SELLER, seller(name="Tuesday", load_datetime=day(1)))
+    deliver(warehouse, tables.BRONZE_ORDERS, order_line(status="SHIPPED", load_datetime=day(1)))
+    silver.load_silver(warehouse, day(2))
+    assert_rows(warehouse.read(tables.SILVER_SELLER), "name valid_from", [("Tuesday", day(2))])
+    assert_rows(warehouse.read(tables.SILVER_ORDERS), "status", ["SHIPPED"])
+
+
 def test_at_line_grain_all_lines_count_and_follow_their_product_to_a_new_seller(spark, tmp_path):
     warehouse = Warehouse.create(spark, str(tmp_path), Settings(order_grain="line", buckets=2))
     deliver(warehouse, tables.BRONZE_SELLER, seller("s1"), seller("s2"))
