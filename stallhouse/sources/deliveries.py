@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.functions.times import EPOCH, instant
+from stallhouse.sources.raw import new_files
 
 # Kafka offsets count per partition; a message id leaves room for this many partitions.
 _MAX_KAFKA_PARTITIONS = 1 << 16
@@ -42,10 +43,8 @@ def json_lines_messages(
     Messages arrive when their file was written, in the order of its lines. Numbering the lines
     takes a whole file at a time, so files should stay below a hundred megabytes or so.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(folder, wholetext=True).select(
+    files = new_files(spark, files_per_batch).text(folder, wholetext=True)
+    lines = files.select(
         F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("first_id"),
         _in_utc("_metadata.file_modification_time").alias("enqueued_at"),
         F.posexplode(F.split("value", r"\r?\n")).alias("line", "body"),

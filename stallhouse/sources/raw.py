@@ -1,6 +1,7 @@
 """A folder of raw input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from stallhouse import tables
 from stallhouse.sources.folders import Folder
@@ -22,6 +23,12 @@ RAW_SCHEMAS = {
 }
 
 
+def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once. By default Spark would skip those dated a week back."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def file_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -30,9 +37,7 @@ def file_stream(
     Files are taken oldest first. Jobs in which the first arrival wins need files that were landed
     in arrival order if ``files_per_batch`` spreads them over several batches.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = new_files(spark, files_per_batch).schema(schema)
     if not Folder(spark, path).is_file():
         return reader.parquet(str(path))
     # The file source accepts a single file only when it is given as a pattern.

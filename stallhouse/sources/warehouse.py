@@ -23,6 +23,7 @@ from stallhouse.functions.times import instant
 from stallhouse.operators.joins import narrow_to, unseen_rows
 from stallhouse.session import in_parallel
 from stallhouse.sources.folders import Folder
+from stallhouse.sources.raw import new_files
 from stallhouse.sources.settings import Settings
 from stallhouse.tables import Table
 
@@ -151,7 +152,7 @@ class Warehouse:
     def stream(self, table: Table) -> DataFrame:
         """The rows of an appended table as a stream."""
         self._folder(table).create()
-        reader = self.spark.readStream.schema(tables.ddl(table.stored_columns))
+        reader = new_files(self.spark).schema(tables.ddl(table.stored_columns))
         return reader.parquet(self.path(table)).select(*table.columns)
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list:
@@ -181,6 +182,7 @@ class Warehouse:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
             raise ValueError(f"{load_id!r} cannot name a folder")
         if written := self._loads(table, load_id):
+            log.info("%s already has load %s, whose stored rows are kept", table.name, load_id)
             if table.period_of is None:
                 return load_id
             rows = rows.filter(~self.settings.partition_of(table).isin(_periods(written)))

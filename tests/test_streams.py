@@ -30,7 +30,16 @@ from stallhouse.streaming import (
 )
 from stallhouse.streaming.arrivals import first_clicks
 from stallhouse.streaming.runner import run_stateful_stream
-from tests.building import START_EPOCH, arrow_table, click_body, message_rows, order_body, second
+from tests.building import (
+    START_EPOCH,
+    arrow_table,
+    click_body,
+    frame,
+    item,
+    message_rows,
+    order_body,
+    second,
+)
 from tests.comparing import assert_matches_definition, assert_rows
 from tests.stopping import lose_executor_data, run_with_stops
 
@@ -44,15 +53,15 @@ class Landing(RawTables):
         super().__init__(spark, folder)
         settings = Settings(period=period, buckets=2, state_partitions=2)
         self.warehouse = Warehouse.create(spark, str(folder / "warehouse"), settings)
-        self._clock = time.time() - 1000
+        self.clock = time.time() - 1000
 
     def land(self, name: str, rows: pa.Table) -> None:
-        self._clock += 1
-        path = Path(self.folder, f"{name}.parquet", f"{self._clock}.parquet")
+        self.clock += 1
+        path = Path(self.folder, f"{name}.parquet", f"{self.clock}.parquet")
         path.parent.mkdir(exist_ok=True)
         draft = path.with_name(".draft")
         pq.write_table(rows, draft)
-        os.utime(draft, (self._clock, self._clock))
+        os.utime(draft, (self.clock, self.clock))
         draft.rename(path)
 
     def send(self, name: str, *bodies: str) -> None:
@@ -234,6 +243,16 @@ def test_a_batch_that_is_computed_again_after_a_loss_has_the_same_new_events(spa
     assert emitted == [["e1"], ["e2"]]
 
 
+def test_a_file_that_lands_with_a_very_old_date_is_still_read(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    for event_id in ("recent", "from an archive"):
+        landing.send(CLICKS, click_body(event_id))
+        bronze.stream_clicks_to_bronze(landing.warehouse, landing.stream(CLICKS))
+        landing.clock -= 365 * 24 * 3600
+    stored = landing.warehouse.read(tables.BRONZE_CLICKSTREAM)
+    assert_rows(stored, "event_id", ["recent", "from an archive"])
+
+
 def test_a_mistyped_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         RawTables(spark, tmp_path).stream(ORDERS)
@@ -251,3 +270,21 @@ def test_a_running_stream_picks_up_new_messages_and_the_first_customer_wins(spar
         query.stop()
     assert_rows(landing.warehouse.read(tables.BRONZE_ORDERS), "order_id", ["o1", "o2"])
     assert_rows(landing.warehouse.read(tables.BRONZE_CUSTOMER), "name", ["First"])
+
+
+def test_running_sales_count_a_line_an_order_and_a_customer_once(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    catalogue = [{"product_id": product_id, "seller_id": "s1"} for product_id in "ab"]
+    landing.warehouse.replace(tables.GOLD_PRODUCT, frame(spark, tables.GOLD_PRODUCT, catalogue))
+    landing.send(ORDERS)
+    queries = sales.stream_sales_by_seller(landing.warehouse, landing.stream(ORDERS), "1 second")
+    try:
+        for items in ([item("a")], [item("a", quantity=9), item("b")]):
+            landing.send(ORDERS, order_body(items=items))
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    totals = landing.warehouse.read(sales.SALES_TOTALS).collect()
+    assert [tuple(row) for row in totals] == [("s1", 20, 2, 1, 1)]
