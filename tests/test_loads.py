@@ -34,7 +34,7 @@ def data_files(warehouse, table):
     return set(Path(warehouse.path(table)).rglob("*.parquet"))
 
 
-def test_a_refresh_that_is_stopped_after_every_write_ends_like_an_unbroken_one(spark, sample):
+def test_a_refresh_that_is_stopped_after_every_table_ends_like_an_unbroken_one(spark, sample):
     raw = RawTables(spark, sample)
     warehouse = scratch_warehouse(raw, *tables.BRONZE)
     without_feeds = partial(refresh.refresh_warehouse, as_of=TAKEOVER)
