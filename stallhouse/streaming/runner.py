@@ -6,13 +6,12 @@ Without it, everything that has arrived is processed before the query is returne
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stallhouse.session import cached
+from stallhouse.session import cached, session_settings
 from stallhouse.sources.warehouse import Warehouse
 
 Write = Callable[[DataFrame, str], object]
@@ -32,21 +31,6 @@ _STATE_ON_DISK = {
 _starting = threading.RLock()
 
 
-@contextmanager
-def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_checkpointed(
     stream: DataFrame,
     checkpoint: str,
@@ -65,12 +49,12 @@ def run_checkpointed(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with _with_settings(batch.sparkSession, for_batches):
+        with session_settings(batch.sparkSession, for_batches):
             write(batch, f"stream-{query_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, _with_settings(spark, settings or {}):
+    with _starting, session_settings(spark, settings or {}):
         query = writer.option("checkpointLocation", checkpoint).start()
     if not every:
         query.awaitTermination()
