@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.llm import warc
+from stallhouse.llm.frames import write_table
 from stallhouse.operators.joins import lookup
 from stallhouse.session import materialize
 
@@ -117,7 +118,7 @@ class Archive:
             raise ValueError(f"{self.path}: different payloads have the same SHA-256")
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{table}", compression="zstd")
+        write_table(rows, f"{self.path}/{table}")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")

@@ -1,22 +1,38 @@
 """Named queries: each applies one operator, with its production settings, to a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallhouse.functions.numbers import or_zero
 from stallhouse.llm import recipe, warc
 from stallhouse.llm.archive import Archive
+from stallhouse.llm.backoff import score_documents
 from stallhouse.llm.corpus import read_table
+from stallhouse.llm.decontamination import find_leaks
 from stallhouse.llm.frames import document_key, id_of, stored, whole_text
+from stallhouse.llm.language import fit_languages, identify_languages
 from stallhouse.llm.mixing import repeat_documents, source_rates
 from stallhouse.llm.quality import judge_quality
-from stallhouse.llm.sharding import write_shards
+from stallhouse.llm.sharding import assign_shards, save_shards
 from stallhouse.llm.simhash import near_duplicate_groups
+from stallhouse.llm.toxicity import fit_toxicity, score_toxicity
 from stallhouse.llm.url_rules import judge_urls
 from stallhouse.llm.words import word_count
 from stallhouse.operators.joins import lookup
 from stallhouse.session import scratch_path
 
+# What the queries of the same names return, in DuckDB's SQL, for checking them.
+_SQL = Path(__file__).with_name("sql")
+URL_VERDICTS_SQL = (_SQL / "url_verdicts.sql").read_text(encoding="utf-8")
+QUALITY_VERDICTS_SQL = (_SQL / "quality_verdicts.sql").read_text(encoding="utf-8")
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to a held-out fold. One without an id does, and is never learned."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return F.coalesce(remainder == fold, F.lit(True)).alias("held_out")
+
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
@@ -25,6 +41,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), rules)
 
 
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How fluent each document is under a trigram model of all the other documents."""
+    return score_documents(read_table(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, rebuild their WARC records, and list what each record holds."""
     archive = Archive(spark, scratch_path(spark, "archive"))
@@ -43,7 +64,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Shuffle all documents into shards of equal row counts, and list what was written where."""
     docs = read_table(spark, folder, "documents")
-    shards = write_shards(docs, scratch_path(spark, "shards"), recipe.SHARDS, recipe.SHUFFLE_SEED)
+    placed = assign_shards(docs, recipe.SHARDS, recipe.SHUFFLE_SEED)
+    shards = save_shards(placed, scratch_path(spark, "shards"))
     text = whole_text().cast("binary")
     return shards.select(
         "doc_id",
@@ -85,6 +107,26 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of the labels are held out of training."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(5, 0)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether it and its source pass the rules."""
     return judge_quality(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes or rewords a benchmark item, and which ones."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, told from its text. A quarter are held out of training."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(4, 2)
+    model = fit_languages(docs.filter(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score")

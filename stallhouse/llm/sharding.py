@@ -113,15 +113,12 @@ def assign_shards(
     return buckets.applyInArrow(shuffle_bucket, schema).toDF(*rows.columns, *_PLACE_COLUMNS)
 
 
-def write_shards(
-    rows: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
-    """Write :func:`assign_shards` to the new folder ``path``, and return what was written.
+def save_shards(placed: DataFrame, path: str) -> DataFrame:
+    """Write the result of :func:`assign_shards` to the new folder ``path``, and read it back.
 
     Each shard is a Parquet folder ``shard=N`` of several files, so that it is written by many
     tasks. The rows of a file are in the order of their slots.
     """
-    placed = assign_shards(rows, shards, seed, bucket_bytes)
     ordered = placed.sortWithinPartitions(*_PLACE_COLUMNS)
     ordered.write.partitionBy("shard").parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(placed.schema).parquet(path).to(placed.schema.toNullable())
+    return placed.sparkSession.read.schema(placed.schema).parquet(path)
