@@ -47,6 +47,17 @@ def test_failed_logins_are_counted_per_clock_hour(spark):
     assert_rows(earlier, "hour_start failures", [(minute(0), 9)])
 
 
+def test_a_single_check_does_not_add_up_the_failed_logins_of_two_clock_hours(spark):
+    def fired(*counted):
+        events = [(at, None) for at, count in counted for _ in range(count)]
+        sources = {alerts.AUDIT_LOG: audit_log(spark, "DATABASE AUTHENTICATION FAILED", events)}
+        return alerts.evaluate_alerts(sources, [alerts.failed_login_rule()], as_of=minute(90))
+
+    assert fired((50, 9), (70, 9)).collect() == []
+    both_hours = fired((29.9, 1), (30, 10), (90, 11), (90.1, 1))
+    assert_rows(both_hours, "window_end alert_value", [(minute(60), 10.0), (minute(120), 11.0)])
+
+
 def test_only_a_statement_that_begins_with_the_drop_is_reported(spark):
     statements = ["drop table t", " DROP TABLE t", "SELECT 1; DROP TABLE t", None]
     log = audit_log(spark, "BATCH COMPLETED", [(15, statement) for statement in statements])
