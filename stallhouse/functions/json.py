@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A field name that no sender can know. Reaching it proves that the whole body was parsed.
+# A field name that no sender can know. A body is wrapped in a field of this name and followed by
+# another, and reaching that proves that the whole body was parsed.
 _END = f"end_{uuid.uuid4().hex}"
 
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+
+# Everything up to the next string that is no field name, and that string.
+_NEXT_TEXT = rf'\G((?:[^"]+|{_STRING}(?=\s*:))*+){_STRING}'
+
 # Everything up to the next number outside a string, and that number.
-_NEXT_NUMBER = r'\G((?:[^"0-9-]+|"[^"\\]*(?:\\.[^"\\]*)*+")*+)([-+.0-9eE]+)'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]+|{_STRING})*+)([-+.0-9eE]+)'
 
 # What Spark may make of a number in a string field. Integers keep their spelling, except -0.
 _RESPELLED = r'\A(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z'
@@ -28,25 +34,24 @@ def _whole_value(
     body: Column, schema: str, end_value: str, end_of: Callable[[Column], Column]
 ) -> Column:
     """The body as ``schema``, or null unless it is exactly one well-formed value of that shape."""
-    document = F.concat(F.lit('{"values":['), body, F.lit(f",{end_value}]}}"))
+    document = F.concat(F.lit(f'{{"{_END}":['), body, F.lit(f",{end_value}]}}"))
     parsed = F.from_json(
         document,
-        f"values array<{schema}>, damaged string",
+        f"{_END} array<{schema}>, damaged string",
         {**_STANDARD_SYNTAX, "columnNameOfCorruptRecord": "damaged"},
     )
 
     def value_if_whole(result: Column) -> Column:
-        reached_end = end_of(F.get(result["values"], 1)).isNotNull()
-        return F.when(result["damaged"].isNull() & reached_end, F.get(result["values"], 0))
+        reached_end = end_of(F.get(result[_END], 1)).isNotNull()
+        return F.when(result["damaged"].isNull() & reached_end, F.get(result[_END], 0))
 
     # A one-element array binds the parse to a name, so that it runs once.
     return F.transform(F.array(parsed), value_if_whole)[0]
 
 
-def object_outline(body: Column, texts: Sequence[str] = (), variants: Sequence[str] = ()) -> Column:
+def object_outline(body: Column, texts: Sequence[str] = ()) -> Column:
     """A struct of the named top-level fields, or null unless the body is one JSON object."""
     fields = [f"`{name}`: string" for name in (_END, *texts)]
-    fields += [f"`{name}`: variant" for name in variants]
     schema = f"struct<{', '.join(fields)}>"
     return _whole_value(body, schema, f'{{"{_END}":1}}', lambda end: end[_END])
 
@@ -59,10 +64,9 @@ def is_array_of_objects(body: Column) -> Column:
     return F.coalesce(F.forall(outline, lambda element: element.isNotNull()), F.lit(False))
 
 
-def number_text(variant: Column) -> Column:
-    """A variant field as text if it is a JSON number; null for anything else, like "12"."""
-    is_number = F.schema_of_variant(variant).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, variant.cast("string"))
+def number_fields(body: Column, names: Sequence[str]) -> Column:
+    """A struct of a well-formed body's fields as doubles; null for all but numbers, even "12"."""
+    return F.from_json(body, ", ".join(f"`{name}` double" for name in names), _STANDARD_SYNTAX)
 
 
 def may_be_respelled(text: Column) -> Column:
@@ -73,3 +77,15 @@ def may_be_respelled(text: Column) -> Column:
 def text_fields(body: Column, schema: str) -> Column:
     """Read a well-formed body with a schema whose leaves are strings; numbers stay as written."""
     return F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), schema)
+
+
+def shape_of(body: Column) -> Column:
+    """A well-formed body without leading white space, and with "s" for each string value."""
+    return F.regexp_replace(F.regexp_replace(body, r"\A\s+", ""), _NEXT_TEXT, '$1"s"')
+
+
+def type_of(value: Column) -> Column:
+    """The JSON type of a value that was read as a string from a ``shape_of``."""
+    initials = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+    typed = [F.when(value.startswith(initial), kind) for initial, kind in initials.items()]
+    return F.coalesce(F.when(value.isNull(), "null"), *typed, F.lit("number"))

@@ -27,13 +27,15 @@ _CUSTOMER_TYPE = f"struct<{tables.ddl(tables.text('id', *PERSONAL_COLUMNS))}>"
 _ITEM_TYPE = "struct<product_id: string, quantity: string, unit_price: string>"
 
 
-def _as_written(texts: Sequence[str], nested: Mapping[str, str]) -> Column:
-    """A second parse, for nested values and the spelling of numbers. Few flat messages need it."""
-    if nested:
-        needed = F.isnotnull("_outline")
-    else:
-        needed = any_of(json.may_be_respelled(F.col(f"_outline.{name}")) for name in texts)
-    schema = tables.ddl({**tables.text(*texts), **nested})
+def _as_written(texts: Sequence[str], numbers: Sequence[str], nested: Mapping[str, str]) -> Column:
+    """A further parse, for nested values and the spelling of numbers. Few flat messages need it."""
+
+    def respelled(name: str) -> Column:
+        return json.may_be_respelled(F.col(f"_outline.{name}"))
+
+    rounded_to_whole = (respelled(name) & (F.col(f"_numbers.{name}") % 1 == 0) for name in numbers)
+    needed = F.isnotnull("_outline") if nested else any_of([*map(respelled, texts), *rounded_to_whole])
+    schema = tables.ddl({**tables.text(*texts, *numbers), **nested})
     return F.when(needed, json.text_fields(F.col("body"), schema))
 
 
@@ -43,17 +45,25 @@ def decode(
     """Add ``readable``, and a column for each named field of the body.
 
     A body is readable if it is one well-formed JSON object; all fields of other bodies are null.
-    ``numbers`` are given as text, and only if they are JSON numbers. Each ``nested`` field comes
-    with its type, whose leaves are strings.
+    ``numbers`` are given as text, and only if they are JSON numbers. They keep their spelling if any
+    field is ``nested``, and otherwise at least their exact whole part. Each nested field comes with
+    its type, whose leaves are strings.
     """
-    parsed = evaluate_once(messages, _outline=json.object_outline(F.col("body"), texts, numbers))
-    if texts or nested:
-        parsed = evaluate_once(parsed, _written=_as_written(texts, nested))
+    body = F.col("body")
+    parsed = evaluate_once(messages, _outline=json.object_outline(body, [*texts, *numbers]))
+    if numbers:
+        parsed = evaluate_once(parsed, _numbers=json.number_fields(body, numbers))
+    if texts or numbers or nested:
+        parsed = evaluate_once(parsed, _written=_as_written(texts, numbers, nested))
+
+    def text(name: str) -> Column:
+        return F.coalesce(f"_written.{name}", f"_outline.{name}")
+
     return parsed.select(
         *messages.columns,
         F.isnotnull("_outline").alias("readable"),
-        *(F.coalesce(f"_written.{name}", f"_outline.{name}").alias(name) for name in texts),
-        *(json.number_text(F.col(f"_outline.{name}")).alias(name) for name in numbers),
+        *(text(name).alias(name) for name in texts),
+        *(F.when(F.isnotnull(f"_numbers.{name}"), text(name)).alias(name) for name in numbers),
         *(f"_written.{name}" for name in nested),
     )
 

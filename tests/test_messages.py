@@ -20,6 +20,7 @@ def test_only_one_well_formed_object_is_readable(spark):
         *(None, "", " ", "null", "1", '"a"', "[]", "[{}]", "{}{}", "{},{}", "{} x", "{}]}"),
         *('{"a": 1', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": 01}', '{"a": NaN}', '{"a": "\n"}'),
         *('{"order_id": tru}', '{"timestamp": 1.}', '{"items": [{"quantity": 1}'),
+        '{}],"values":[{"event_id":"x","url":"/"}',
     ]
     events = decoding.read_order_events(messages(spark, *readable, *unreadable))
     flags = [True] * len(readable) + [False] * len(unreadable)
@@ -62,6 +63,14 @@ def test_a_time_is_taken_only_from_a_json_number_in_range(spark):
     assert_rows(clicks, "event_timestamp", expected)
 
 
+def test_a_time_is_read_from_the_text_of_its_number(spark):
+    # Made-up bodies: repeated names inside the field, and more nines than any number type holds.
+    bodies = ['{"timestamp":{"a":1,"a":2}}', f'{{"timestamp":{START_EPOCH}.{"9" * 35}}}']
+    for read in (decoding.read_click_events, decoding.read_order_events):
+        events = read(messages(spark, *bodies))
+        assert_rows(events, "readable event_time", [(True, None), (True, START)])
+
+
 def test_browser_and_network_details_never_leave_the_parser(spark):
     body = click_body(user_agent="made-up browser", ip_address="192.0.2.1")
     decoded = str(decoding.read_click_events(messages(spark, body)).collect())
