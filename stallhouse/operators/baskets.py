@@ -6,9 +6,10 @@ sits out its ``s - 1`` largest baskets (prefix filtering, as in set similarity j
 baskets are never paired up; they are only looked up for the pairs that were found elsewhere.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallhouse.functions.numbers import or_zero
 from stallhouse.operators.joins import lookup, unseen_rows
 from stallhouse.session import materialize
 
@@ -37,27 +38,49 @@ def _count_pairs(items: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _count_in_skipped(
+def _with_skipped(
     pairs: DataFrame, skipped: DataFrame, large: DataFrame, min_support: int
 ) -> DataFrame:
-    """One row for each basket that holds both items of a pair and that one of them sat out."""
-    sat_out = skipped.groupBy("item").agg(F.collect_list("basket"))
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sat_out.toDF(side, f"skipped_{side}"), side, "inner")
-    at_most = F.col("together") + F.least(F.size("skipped_a"), F.size("skipped_b"))
-    shared = pairs.filter(at_most >= min_support).select(
-        "a", "b", F.explode(F.array_union("skipped_a", "skipped_b")).alias("basket")
+    """Rows whose ``together`` adds up to the full count, for the pairs that could be frequent.
+
+    A basket that one item sat out holds the other only if that sat it out too, or had already sat
+    out its share of larger ones. Only in the second case does it have to be looked up.
+    """
+    rank = F.struct((-F.col("size")).alias("negated_size"), "basket")
+    sat_out = skipped.groupBy("item").agg(F.sort_array(F.collect_list(rank)))
+    for side in "ab":
+        pairs = lookup(pairs, sat_out.toDF(side, f"skipped_{side}"), side)
+
+    def in_doubt(side: str, other: str) -> Column:
+        cut = F.try_element_at(f"skipped_{other}", F.lit(max(min_support - 1, 1)))
+        return F.transform(
+            F.filter(f"skipped_{side}", lambda basket: basket > cut),
+            lambda basket: F.struct(basket["basket"].alias("basket"), F.col(other).alias("item")),
+        )
+
+    both_sat_out = or_zero(F.array_size(F.array_intersect("skipped_a", "skipped_b")))
+    bounded = pairs.select(
+        "a",
+        "b",
+        (F.col("together") + both_sat_out).alias("certain"),
+        F.concat(in_doubt("a", "b"), in_doubt("b", "a")).alias("doubtful"),
+    )
+    probes = (
+        bounded.filter(F.col("certain") + or_zero(F.array_size("doubtful")) >= min_support)
+        .select("a", "b", "certain", F.posexplode_outer("doubtful").alias("number", "probe"))
+        .select("a", "b", "certain", "number", "probe.*")
     )
-    for side in ("a", "b"):
-        shared = shared.join(large.withColumnRenamed("item", side), ["basket", side], "semi")
-    return shared.select("a", "b", F.lit(1).alias("together"))
+    members = large.select("basket", "item", F.lit(1).alias("found"))
+    once = F.when(or_zero("number") == 0, F.col("certain")).otherwise(0)
+    checked = lookup(probes, members, ["basket", "item"])
+    return checked.select("a", "b", (once + or_zero("found")).alias("together"))
 
 
 def frequent_pairs(items: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The items ``a`` < ``b`` that are ``together`` in at least ``min_support`` baskets.
 
     ``items`` holds distinct rows of ``basket`` and ``item``. It is read several times, so it should
-    be stored or checkpointed.
+    be stored or checkpointed. Candidate pairs are never stored.
     """
     frequent = items.groupBy("item").count().filter(F.col("count") >= min_support)
     kept = lookup(items, frequent, "item", "semi")
@@ -72,9 +95,8 @@ def frequent_pairs(items: DataFrame, min_support: int, block_size: int = BLOCK_S
         unseen_rows(large, skipped, ["basket", "item"])
     )
 
-    pairs = materialize(_count_pairs(paired, block_size))
     return (
-        pairs.union(_count_in_skipped(pairs, skipped, large, min_support))
+        _with_skipped(_count_pairs(paired, block_size), skipped, large, min_support)
         .groupBy("a", "b")
         .agg(F.sum("together").alias("together"))
         .filter(F.col("together") >= min_support)

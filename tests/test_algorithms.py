@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from stallhouse.operators import event_time, graph, ordered
 from stallhouse.operators.baskets import frequent_pairs
-from stallhouse.operators.joins import narrow_to
 from stallhouse.queries.reports import product_view_rank
 from tests.building import click, frame, product, second, write_raw_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -85,14 +84,21 @@ def test_event_times_are_raised_and_partitions_do_not_affect_each_other(spread):
         assert_rows(policy(events), "message_id adjusted_time was_adjusted", adjusted)
 
 
-@pytest.mark.parametrize("max_blocks, most_kept", [(1000, 1500), (10, 10_000), (1, 20_000)])
-def test_the_key_filter_never_loses_a_match_however_small_it_must_be(spark, max_blocks, most_kept):
-    def keys(step):
-        return spark.range(0, 20_000, step).select(F.col("id").cast("string").alias("key"))
+def test_candidate_pairs_of_large_baskets_are_not_checkpointed(spark, monkeypatch):
+    checkpointed = []
 
-    kept = {row.key for row in narrow_to(keys(1), keys(20), ["key"], max_blocks).collect()}
-    assert kept >= set(map(str, range(0, 20_000, 20)))
-    assert len(kept) <= most_kept
+    def count_and_keep(rows):
+        checkpointed.append(rows.count())
+        return rows
+
+    monkeypatch.setattr("stallhouse.operators.baskets.materialize", count_and_keep)
+    draws = random.Random(1)
+    baskets = [sorted(draws.sample(range(1500), 120)) for _ in range(60)]
+    items = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    found = frequent_pairs(frame(spark, "basket int, item int", items), 4).collect()
+    assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count >= 4])
+    assert sum(checkpointed) <= len(items)
 
 
 @pytest.mark.parametrize("min_support", [1, 3])
