@@ -5,6 +5,7 @@ import json
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass, fields
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,13 @@ from stallhouse.cli.options import ADMINS, AS_OF, FEEDS, MODEL, OPTIONAL_AS_OF,
 from stallhouse.models import categories, lapse
 from stallhouse.operators import alerts, privacy
 from stallhouse.plans import erasure, extracts, gold, ingest, refresh, setup, silver, sql_access
-from stallhouse.plans.order_status import follow_order_status
+from stallhouse.plans.compaction import TARGET_BYTES, compact_warehouse
+from stallhouse.plans.customer_changes import follow_customer_changes, merge_customer_changes
+from stallhouse.plans.customer_export import export_customer_data
+from stallhouse.plans.order_status import ORDER_LINES, follow_order_status
 from stallhouse.plans.quarantine import quarantine
+from stallhouse.plans.retention import RETENTION, enforce_retention
+from stallhouse.plans.rollback import rollback_warehouse
 from stallhouse.plans.summaries import store_customer_sketches, store_recommendations
 from stallhouse.queries.directory import named_queries
 from stallhouse.queries.erasure import erasure_request_review
@@ -25,16 +31,15 @@ from stallhouse.sources.marketplace import open_marketplace
 from stallhouse.sources.raw import RawTables
 from stallhouse.sources.settings import PERIOD_LENGTHS, Settings
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.alerts import stream_alerts
-from stallhouse.streaming.bronze import stream_clicks_to_bronze, stream_orders_to_bronze
-from stallhouse.streaming.checkouts import stream_checkout_to_order
-from stallhouse.streaming.event_time import stream_adjust_event_times
-from stallhouse.streaming.landing import stream_orders_to_landing
-from stallhouse.streaming.sales import stream_sales_by_seller
+from stallhouse.streaming import bronze, event_time
+from stallhouse.streaming.alerts import FIRINGS, stream_alerts
+from stallhouse.streaming.checkouts import CHECKOUTS, ORDER_TIMES, stream_checkout_to_order
+from stallhouse.streaming.landing import stream_to_landing
+from stallhouse.streaming.sales import SALES_TOTALS, stream_sales_by_seller
 from stallhouse.streaming.silver import stream_silver_clicks
-from stallhouse.streaming.stock import stream_stock_levels, update_stock_levels
-from stallhouse.streaming.traffic import stream_traffic_windows
-from stallhouse.streaming.visits import stream_user_visits
+from stallhouse.streaming.stock import STOCK_LEVELS, stream_stock_levels, update_stock_levels
+from stallhouse.streaming.traffic import TRAFFIC_WINDOWS, stream_traffic_windows
+from stallhouse.streaming.visits import VISITS, stream_user_visits
 from stallhouse.vocabulary import ORDER_KEYS
 
 
@@ -53,6 +58,17 @@ _WAREHOUSE = option("warehouse", help="location of the warehouse")
 _LOCATION = option("location", help="a warehouse or a folder of raw tables")
 _REQUESTS = option("--requests", required=True, help="Parquet table of erasure requests")
 
+# The contributions to the live sales are missing on purpose: a stream reads them file by file.
+_COMPACTABLE = {
+    table.name: table
+    for table in (
+        *(*tables.LAYERS, tables.ERASURE_LOG, *tables.LANDED.values(), *tables.QUARANTINE.values()),
+        *(bronze.DEAD_LETTERS, ingest.FEED_REFUSALS, ORDER_LINES, FIRINGS, CHECKOUTS, ORDER_TIMES),
+        *(event_time.ADJUSTED_EVENTS, event_time.PARTITION_PROGRESS, SALES_TOTALS, STOCK_LEVELS),
+        *(TRAFFIC_WINDOWS, VISITS),
+    )
+}
+
 
 def _command(name: str, *taken: options.Option) -> Callable:
     """Register a function of the session and the parsed arguments."""
@@ -85,9 +101,20 @@ def _stream(name: str, start: Callable, *inputs: str) -> None:
     @_job(name, *options.stream_inputs(*inputs), every, summary=start.__doc__.splitlines()[0])
     def run(warehouse: Warehouse, args: Namespace) -> None:
         streams = [options.input_stream(warehouse.spark, args, source) for source in inputs]
-        start(warehouse, *streams, args.every)
-        if args.every:
-            warehouse.spark.streams.awaitAnyTermination()
+        started = start(warehouse, *streams, args.every)
+        queries = started if isinstance(started, list) else [started]
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+
+
+def _landing(name: str, source: str) -> None:
+    """Register the stream that keeps one raw input in the warehouse."""
+
+    def start(warehouse: Warehouse, rows: DataFrame, every: str | None):
+        return stream_to_landing(warehouse, options.INPUTS[source], rows, every)
+
+    start.__doc__ = f"Keep the raw {options.INPUTS[source].replace('_', ' ')} in the warehouse."
+    _stream(name, start, source)
 
 
 # Loads
@@ -100,6 +127,8 @@ def _stream(name: str, start: Callable, *inputs: str) -> None:
     option("--history", help="folder of raw tables to take over"),
     option("--order-grain", choices=ORDER_KEYS, help="one fact row per order, or per line"),
     option("--period", choices=PERIOD_LENGTHS, help="how facts are partitioned"),
+    option("--first-year", type=int, help="earlier times share one partition"),
+    option("--last-year", type=int, help="and so do later ones"),
     option("--buckets", type=int, help="partitions of each dimension"),
     option("--state-partitions", type=int, help="tasks that share a stream's state"),
     option("--erasure-log", help="a location of its own for the erasure log"),
@@ -129,6 +158,7 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
         orders=options.input_stream(spark, args, "orders"),
         clicks=options.input_stream(spark, args, "clicks"),
         responses=options.feed_responses(spark, args),
+        allow_partial_feeds=args.allow_partial_feeds,
     )
 
 
@@ -136,7 +166,7 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """The daily job: ingest the feeds, load silver and rebuild gold."""
     responses = options.feed_responses(warehouse.spark, args)
-    return refresh.refresh_warehouse(warehouse, args.as_of, responses)
+    return refresh.refresh_warehouse(warehouse, args.as_of, responses, args.allow_partial_feeds)
 
 
 @_job("ingest", *FEEDS, AS_OF)
@@ -145,7 +175,7 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     responses = options.feed_responses(warehouse.spark, args)
     if responses is None:
         raise SystemExit("give --products, --sellers or --responses")
-    ingest.ingest_catalog(warehouse, responses, refresh.feed_load_id(args.as_of))
+    ingest.ingest_catalog(warehouse, responses, allow_partial=args.allow_partial_feeds)
 
 
 @_job("silver", AS_OF)
@@ -179,13 +209,57 @@ def _stock_levels(warehouse: Warehouse, _args: Namespace) -> None:
     update_stock_levels(warehouse, warehouse.read(tables.BRONZE_PRODUCT))
 
 
+@_job("merge-customers", option("--orders", help="by default, the newly landed messages"), AS_OF)
+def _merge_customers(warehouse: Warehouse, args: Namespace) -> None:
+    """Bring customers' changed details from order messages into all layers."""
+    if args.orders is None:
+        follow_customer_changes(warehouse, args.as_of)
+    else:
+        messages = options.input_table(warehouse.spark, args, "orders")
+        merge_customer_changes(warehouse, messages, args.as_of)
+
+
+# Maintenance
+
+
+@_job(
+    "compact",
+    option("--tables", nargs="+", choices=_COMPACTABLE, metavar="TABLE", help="by default all"),
+    option("--target-mb", type=int, default=TARGET_BYTES >> 20, help="the size of a merged file"),
+)
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files that loads and streams have left."""
+    chosen = [_COMPACTABLE[name] for name in dict.fromkeys(args.tables or _COMPACTABLE)]
+    compact_warehouse(warehouse, chosen, args.target_mb << 20)
+
+
+@_job(
+    "expire",
+    *(option(f"--{n.replace('_', '-')}-days", type=float, default=p.days) for n, p in RETENTION.items()),
+    AS_OF,
+)
+def _expire(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Remove the landed messages and telemetry that are past their retention period."""
+    periods = {name: timedelta(days=getattr(args, f"{name}_days")) for name in RETENTION}
+    return enforce_retention(warehouse, args.as_of, periods)
+
+
+@_job("rollback", option("--to", type=options.utc_time, required=True, help="an earlier --as-of"))
+def _rollback(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Take all three layers back to an earlier refresh. This cannot be undone."""
+    return rollback_warehouse(warehouse, args.to)
+
+
 # Streams
 
-_stream("stream-orders", stream_orders_to_bronze, "orders")
-_stream("stream-clicks", stream_clicks_to_bronze, "clicks")
-_stream("stream-landing", stream_orders_to_landing, "orders")
+_stream("stream-orders", bronze.stream_orders_to_bronze, "orders")
+_stream("stream-clicks", bronze.stream_clicks_to_bronze, "clicks")
+_landing("stream-landing", "orders")
+_landing("stream-landing-clicks", "clicks")
+_landing("stream-landing-metrics", "metrics")
+_landing("stream-landing-audit", "audit")
 _stream("stream-silver-clicks", stream_silver_clicks, "clicks")
-_stream("stream-event-times", stream_adjust_event_times, "clicks")
+_stream("stream-event-times", event_time.stream_adjust_event_times, "clicks")
 _stream("stream-sales", stream_sales_by_seller, "orders")
 _stream("stream-traffic", stream_traffic_windows, "clicks")
 _stream("stream-visits", stream_user_visits, "clicks")
@@ -251,6 +325,13 @@ def _export(warehouse: Warehouse, _args: Namespace) -> DataFrame:
     return extracts.export_seller_extracts(warehouse, gold.seller_tables(warehouse))
 
 
+@_job("export-customers", option("destination", help="a folder outside the warehouse"), _REQUESTS)
+def _export_customers(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Write one document per requesting customer, with all raw rows that are held about them."""
+    requests = options.input_table(warehouse.spark, args, "requests")
+    return export_customer_data(warehouse, requests, args.destination)
+
+
 @_job("register", option("--prefix", default="", help="goes before every schema name"), ADMINS)
 def _register(warehouse: Warehouse, args: Namespace) -> None:
     """Declare the tables and the sellers' views in the metastore."""
@@ -259,9 +340,8 @@ def _register(warehouse: Warehouse, args: Namespace) -> None:
 
 @_job("sql", option("statement"), option("--principal", required=True), ADMINS)
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run a statement over the views that a principal may see."""
-    session = sql_access.sql_session(warehouse, args.principal, args.administrators)
-    return session.sql(args.statement)
+    """Run a query over the views that a principal may see."""
+    return sql_access.query_as(warehouse, args.principal, args.statement, args.administrators)
 
 
 # Alerts, reports and models
@@ -292,11 +372,13 @@ def _alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     _LOCATION,
     OPTIONAL_AS_OF,
     option("--model-path", help="a new folder in which a learned model is saved"),
+    option("--inputs", help="folder of raw tables that wait to be loaded into a warehouse"),
 )
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query."""
     query = named_queries()[args.name]
-    given = {name: value for name in ("as_of", "model_path") if (value := getattr(args, name))}
+    optional = ("as_of", "model_path", "inputs")
+    given = {name: value for name in optional if (value := getattr(args, name))}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} does not take {' or '.join(sorted(unknown))}")
     return query(spark, args.location, **given)

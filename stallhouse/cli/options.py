@@ -55,6 +55,7 @@ MODEL = option("--model-path", required=True, help="where the model was saved")
 FEEDS = (
     *(option(f"--{f}", nargs="+", default=[], help="URLs, files or folders") for f in FEED_TABLES),
     option("--responses", help="Parquet table of responses fetched earlier"),
+    option("--allow-partial-feeds", action="store_true", help="go on if a download fails"),
 )
 
 

@@ -29,3 +29,9 @@ def visible_length(text: Column | str) -> Column:
 def page_of(url: Column | str) -> Column:
     """A URL up to its query string or fragment."""
     return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+
+
+def folder_name(owner: Column) -> Column:
+    """An id itself where every file system keeps it apart from all others, else its hash."""
+    is_plain = owner.rlike(r"\A[a-z0-9-]{1,100}\z")
+    return F.when(is_plain, owner).otherwise(F.concat(F.lit("sha_"), F.sha2(owner, 256)))

@@ -1,7 +1,7 @@
 """Row-level access: each seller sees their own rows, administrators see all.
 
 Scoping filters what a query returns. It does not stop anyone who can read the warehouse's files;
-give sellers their extracts, or a session that you control, and not the warehouse location.
+give sellers their extracts, or run their queries for them, and never reveal the warehouse location.
 """
 
 from collections.abc import Collection

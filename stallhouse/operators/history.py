@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallhouse.functions.logic import all_of
+from stallhouse.functions.numbers import or_zero
 from stallhouse.functions.text import fold
 from stallhouse.functions.times import date_of, end_of_day
 from stallhouse.operators import cleaning
@@ -115,25 +116,35 @@ def versions(sightings: DataFrame, dimension: Dimension) -> DataFrame:
 def advance(history: DataFrame, sightings: DataFrame, dimension: Dimension) -> DataFrame:
     """The history's current versions, closed where needed, and the new ones (``is_new``).
 
-    Sightings that are not later than a key's current version are ignored, so merging twice changes
-    nothing. So are all sightings of an erased key, whose data must not come back. Keys that are
-    not sighted stay current.
+    Sightings before a key's current version are ignored, so merging twice changes nothing. One at
+    the very time at which that version opened takes its place if it differs, as when a stopped run
+    is repeated after a new delivery. All sightings of an erased key are ignored, since its data must
+    not come back. Keys that are not sighted stay current.
     """
-    columns = [*dimension.rules, "valid_from"]
+    columns, values = [*dimension.rules, "valid_from"], dimension.compared_values
+    is_new, time, same_key = F.col("is_new"), F.col("valid_from"), Window.partitionBy(dimension.key)
     current = history.filter("is_current").select(*columns, F.lit(False).alias("is_new"))
-    stored_state = F.when(
-        ~F.col("is_new"), F.struct("valid_from", dimension.is_erased.alias("erased"))
-    )
-    supersedes = (F.col("valid_from") > F.col("_stored.valid_from")) & ~F.col("_stored.erased")
+    state = F.struct("valid_from", dimension.is_erased.alias("erased"), values.alias("values"))
+    stored = F.col("_stored")
+    corrects = (time == stored["valid_from"]) & (values != stored["values"])
+    supersedes = ((time > stored["valid_from"]) | corrects) & ~stored["erased"]
     timeline = (
         current.unionByName(sightings.select(*columns, F.lit(True).alias("is_new")))
-        .withColumn("_stored", F.max(stored_state).over(Window.partitionBy(dimension.key)))
-        .filter(~F.col("is_new") | F.isnull("_stored") | supersedes)
-        .drop("_stored")
+        .withColumn("_stored", F.max(F.when(~is_new, state)).over(same_key))
+        .filter(~is_new | stored.isNull() | supersedes)
+        .withColumn("_next", F.lead(time).over(same_key.orderBy(time, is_new)))
+        .filter(~time.eqNullSafe(F.col("_next")))
+        .drop("_stored", "_next")
     )
     return versions(timeline, dimension)
 
 
+def current_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each key's current version among the stored rows of a history. Closed ones are not shuffled."""
+    opened = changes.filter("is_current")
+    return latest_row(opened, [dimension.key], "valid_from", [-or_zero("load_number")])
+
+
 def holds_at(time: Column) -> Column:
     """Whether a version holds at the given time."""
     return (F.col("valid_from") <= time) & (F.isnull("valid_to") | (time < F.col("valid_to")))

@@ -2,21 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from stallhouse.functions.logic import all_of
 from stallhouse.operators.rows import forget_layout
 
-# A block of the Bloom filter is eight 64-bit words, and a key sets one bit in each. Forty keys per
-# block let 0.4% of other keys through; at 160, half get through and the filter is not worth having.
-_WORDS_PER_BLOCK = 8
-_KEYS_PER_BLOCK = 40
-_MOST_KEYS_PER_BLOCK = 160
-
-# The largest filter that is ever broadcast: 128 MiB of bits, for up to 335 million keys.
-MAX_FILTER_BLOCKS = 1 << 21
-
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left"
@@ -32,29 +21,13 @@ def lookup(
     return forget_layout(joined, key).select(*joined.columns)
 
 
-def narrow_to(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], max_blocks: int = MAX_FILTER_BLOCKS
-) -> DataFrame:
-    """A subset of ``stored`` that still holds every row whose key is in ``batch``.
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match a row of ``keys`` in all its columns.
 
-    The batch's keys are summed up in a split-block Bloom filter of bounded size, which is applied
-    while ``stored`` is scanned. An exact join must follow. A batch that is too large for the filter
-    leaves ``stored`` as it is. The batch is read twice, so it should be stored or cached.
+    Fill a cache with the keys first. Spark then knows their size, and if they are small enough to
+    broadcast, thins the table out while scanning it instead of shuffling it.
     """
-    batch_size = batch.count()
-    if batch_size > max_blocks * _MOST_KEYS_PER_BLOCK:
-        return stored
-    block = F.pmod(F.hash(*key), F.lit(min(1 + batch_size // _KEYS_PER_BLOCK, max_blocks)))
-
-    def bit_in(word: int) -> Column:
-        position = F.shiftright(F.xxhash64(*key), 6 * word).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-    bits = {f"_word{word}": bit_in(word) for word in range(_WORDS_PER_BLOCK)}
-    words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
-    blocks = batch.groupBy(block.alias("_block")).agg(*words)
-    all_bits_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
-    return stored.join(F.broadcast(blocks), (block == F.col("_block")) & all_bits_set, "left_semi")
+    return stored.join(keys, keys.columns, "left_semi").select(*stored.columns)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,10 +1,11 @@
 """Choosing one row per key, and computing costly columns only once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallhouse.functions.numbers import or_zero
 from stallhouse.functions.times import latest_first
 
 
@@ -49,3 +50,8 @@ def latest_row(
 ) -> DataFrame:
     """Each key's row with the latest ``time``; among equals, the lowest by ``ties``."""
     return first_row(rows, key, [latest_first(time), *ties])
+
+
+def last_loaded(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold for a table of changes, in which each key's row from the latest load stands."""
+    return lambda rows: first_row(rows, key, [-or_zero("load_number")])

@@ -1,10 +1,10 @@
 """Erasing personal data from the stored warehouse.
 
-The log is written before any table is changed. If a run stops halfway, ``replay_purges`` with a
-date before that run finishes it.
+The log is written before any table is changed. If a run stops halfway, running it again finishes
+it, and so does ``replay_purges`` with a date before that run.
 """
 
-import logging
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 
 from stallhouse import tables
 from stallhouse.operators import privacy
+from stallhouse.plans.sql_access import update_published
 from stallhouse.session import in_parallel
 from stallhouse.sources.messages import decode
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import ERASURE_LOG, LANDED_ORDERS, Table
 from stallhouse.vocabulary import ERASED_AS_INACTIVE, ERASED_ON_REQUEST
 
-log = logging.getLogger(__name__)
-
 CUSTOMER_TABLES = (tables.BRONZE_CUSTOMER, tables.SILVER_CUSTOMER, tables.GOLD_CUSTOMER)
 
 
-def _warn_of_abandoned_copies(warehouse: Warehouse, table: Table) -> None:
-    for path in warehouse.abandoned_writes(table):
-        log.warning("%s was left by a killed job and may hold personal data; remove it", path)
+class AbandonedCopiesError(Exception):
+    """The tables are done, but files that a killed job left beside them may still hold the data."""
+
+
+def refuse_abandoned_copies(warehouse: Warehouse, cleaned: Iterable[Table]) -> None:
+    """Raise ``AbandonedCopiesError`` if there are such files. Only an operator may remove them."""
+    if paths := [path for table in cleaned for path in warehouse.abandoned_writes(table)]:
+        raise AbandonedCopiesError(f"remove what killed jobs left, and run again: {', '.join(paths)}")
 
 
 def erase_customers(warehouse: Warehouse, ids: DataFrame) -> None:
@@ -41,13 +45,15 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> None:
             return privacy.flag_customers(with_data, ids, "listed").filter("listed")
 
         warehouse.update(table, not_yet_erased, partial(privacy.anonymise_customers, ids=ids))
-        _warn_of_abandoned_copies(warehouse, table)
 
     in_parallel(warehouse.spark, [partial(erase_in, table) for table in CUSTOMER_TABLES])
+    update_published(warehouse)
+    refuse_abandoned_copies(warehouse, CUSTOMER_TABLES)
 
 
-def _log_and_erase(warehouse: Warehouse, entries: DataFrame, run: str | None = None) -> DataFrame:
-    logged = warehouse.read_load(ERASURE_LOG, warehouse.append(ERASURE_LOG, entries, run))
+def _log_and_erase(warehouse: Warehouse, entries: DataFrame, run: str) -> DataFrame:
+    warehouse.append(ERASURE_LOG, entries, run)
+    logged = warehouse.read_load(ERASURE_LOG, run)
     erase_customers(warehouse, logged)
     return logged
 
@@ -60,7 +66,7 @@ def purge_inactive(
     Started again with the same arguments, it logs nothing twice and erases whom it had logged.
     """
     inactive = privacy.inactive_customers(
-        warehouse.read_for_update(tables.BRONZE_CUSTOMER),
+        warehouse.read(tables.BRONZE_CUSTOMER),
         warehouse.read(tables.BRONZE_ORDERS),
         warehouse.read(tables.BRONZE_CLICKSTREAM),
         as_of,
@@ -73,11 +79,14 @@ def purge_inactive(
 def purge_on_request(warehouse: Warehouse, requests: DataFrame | str, as_of: datetime) -> DataFrame:
     """Erase one customer id, or those in a table of requests; returns the new log rows.
 
-    Every request is logged, even if its id is repeated, unknown or null.
+    Every request is logged, even if its id is repeated, unknown or null. Started again with the
+    same requests and time, it logs none of them twice.
     """
     if isinstance(requests, str):
         requests = warehouse.spark.range(1).select(F.lit(requests).alias("customer_id"))
-    return _log_and_erase(warehouse, privacy.purge_audit(requests, ERASED_ON_REQUEST, as_of))
+    digest = requests.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    entries = privacy.purge_audit(requests, ERASED_ON_REQUEST, as_of)
+    return _log_and_erase(warehouse, entries, f"requests-{digest}-{as_of:%Y%m%dT%H%M%S.%f}")
 
 
 def replay_purges(warehouse: Warehouse, restore_date: datetime) -> None:
@@ -112,4 +121,4 @@ def scrub_order_messages(warehouse: Warehouse, requests: DataFrame) -> None:
         )
 
     warehouse.update(LANDED_ORDERS, affected, scrubbed)
-    _warn_of_abandoned_copies(warehouse, LANDED_ORDERS)
+    refuse_abandoned_copies(warehouse, [LANDED_ORDERS])

@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.functions.numbers import MONEY_SUM
+from stallhouse.functions.text import folder_name
 from stallhouse.operators.access import SellerTables
 from stallhouse.operators.joins import lookup
 from stallhouse.session import materialize
@@ -25,14 +26,16 @@ MANIFEST = Table(
 )
 
 
-def _extracts_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/extracts/sellers"
+def _free_and_used_path(warehouse: Warehouse) -> list[str]:
+    """Exports alternate between two folders; the manifest tells which one is in use."""
+    paths = [f"{warehouse.root}/extracts/{name}" for name in ("sellers", "sellers-next")]
+    listed = warehouse.read(MANIFEST).first()
+    return paths[::-1] if listed and listed.location.split("/")[-2] == "sellers" else paths
 
 
-def _folder_name(seller_id: Column) -> Column:
-    """The id itself where every file system keeps it apart from all others, else its hash."""
-    is_plain = seller_id.rlike(r"\A[a-z0-9-]{1,100}\z")
-    return F.when(is_plain, seller_id).otherwise(F.concat(F.lit("sha_"), F.sha2(seller_id, 256)))
+def _write_extracts(rows: DataFrame, path: str) -> None:
+    writer = rows.drop("seller_id", "row_id").write.option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").partitionBy("extract").parquet(path)
 
 
 def _extract_rows(gold: SellerTables) -> DataFrame:
@@ -47,7 +50,7 @@ def _extract_rows(gold: SellerTables) -> DataFrame:
     ]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped)
     known = lookup(rows, gold.seller.select("seller_id"), "seller_id", "semi")
-    return known.withColumn("extract", _folder_name(F.col("seller_id")))
+    return known.withColumn("extract", folder_name(F.col("seller_id")))
 
 
 def _manifest(rows: DataFrame, path: str) -> DataFrame:
@@ -67,18 +70,18 @@ def _manifest(rows: DataFrame, path: str) -> DataFrame:
 
 
 def export_seller_extracts(warehouse: Warehouse, gold: SellerTables) -> DataFrame:
-    """Replace all extracts and their manifest, which is written last and returned.
+    """Replace all extracts and their manifest, which is returned.
 
+    The earlier extracts stay readable until the new ones are complete and the manifest names them.
     The three tables share one set of files per seller, since most sellers are small. Range
     partitioning keeps a small seller in one file and spreads a large one over many tasks.
     """
-    path = _extracts_path(warehouse)
+    path, superseded = _free_and_used_path(warehouse)
     tasks = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
     rows = materialize(_extract_rows(gold))
-    spread = rows.repartitionByRange(tasks, "extract", "row_id").drop("seller_id", "row_id")
-    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("extract").parquet(path)
+    _write_extracts(rows.repartitionByRange(tasks, "extract", "row_id"), path)
     warehouse.replace(MANIFEST, _manifest(rows, path))
+    _write_extracts(rows.limit(0), superseded)
     return warehouse.read(MANIFEST)
 
 

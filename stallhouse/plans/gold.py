@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse import tables
-from stallhouse.operators.access import SellerTables
-from stallhouse.operators.constraints import enforce
-from stallhouse.operators.joins import lookup
+from stallhouse.operators.constraints import enforce, guarded
+from stallhouse.operators.history import current_versions
+from stallhouse.operators.joins import lookup, rows_with_keys
 from stallhouse.operators.star import click_fact, order_fact
-from stallhouse.session import in_parallel
+from stallhouse.plans.incremental import process_new_rows
+from stallhouse.plans.silver import DIMENSIONS
+from stallhouse.plans.sql_access import seller_tables, update_published
+from stallhouse.session import cached, in_parallel
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import Table
 
@@ -19,9 +22,9 @@ SALES_VIEW = "gold_sales_by_seller"
 
 def publish_dimension(warehouse: Warehouse, table: Table) -> None:
     """Replace a gold dimension with the current versions of its silver history."""
-    current = warehouse.read(tables.SILVER_OF[table]).filter("is_current")
-    enforce(current, table.constraints, table.name)
-    warehouse.replace(table, current, clustered=True)
+    silver = tables.SILVER_OF[table]
+    current = current_versions(warehouse.stored_rows(silver), DIMENSIONS[silver])
+    warehouse.replace(table, guarded(current, table.constraints, table.name))
 
 
 def _publish_products_and_orders(warehouse: Warehouse) -> None:
@@ -36,20 +39,33 @@ def _publish_products_and_orders(warehouse: Warehouse) -> None:
 
 
 def _publish_clicks(warehouse: Warehouse) -> None:
-    """Clicks are the largest table and depend on no dimension, so only new ones are built."""
+    """Clicks are the largest table and depend on no dimension, so only new ones are built.
+
+    All are built the first time, and if the two tables turn out to differ, as after a restore.
+    """
     silver, table = tables.SILVER_CLICKSTREAM, tables.GOLD_CLICKSTREAM
+    published, last = warehouse.progress(silver, table), warehouse.last_load(silver)
+    clicks = warehouse.read(silver)
 
-    def checked_fact(clicks: DataFrame) -> DataFrame:
-        enforce(warehouse.read_matching(silver, clicks), table.constraints, table.name)
-        return click_fact(clicks)
+    def extend(new_clicks: DataFrame, load_id: str) -> None:
+        with cached(new_clicks.select(*table.key), at_once=True) as keys:
+            enforce(rows_with_keys(clicks, keys), table.constraints, table.name)
+        warehouse.append(table, click_fact(new_clicks), load_id)
 
-    warehouse.replace_by_load(table, silver, checked_fact)
+    if published.get():
+        process_new_rows(warehouse, silver, table, extend)
+        if warehouse.read(table).count() == clicks.count():
+            return
+    enforce(clicks, table.constraints, table.name)
+    warehouse.replace(table, click_fact(clicks))
+    published.set(last)
 
 
 def publish_gold(warehouse: Warehouse) -> DataFrame:
     """Replace the five gold tables from silver and return the sales view, ``SALES_VIEW`` in SQL.
 
     A table keeps its earlier rows until the new ones are complete, or if they break its key.
+    Whatever has been published to a metastore is brought up to date too.
     """
     jobs = [
         partial(publish_dimension, warehouse, tables.GOLD_CUSTOMER),
@@ -58,21 +74,12 @@ def publish_gold(warehouse: Warehouse) -> DataFrame:
         partial(_publish_clicks, warehouse),
     ]
     in_parallel(warehouse.spark, jobs)
+    update_published(warehouse)
     sales = seller_tables(warehouse).sales()
     sales.createOrReplaceTempView(SALES_VIEW)
     return sales
 
 
-def seller_tables(warehouse: Warehouse) -> SellerTables:
-    """The stored gold sellers, products and orders, not yet scoped to anyone."""
-    return SellerTables(
-        warehouse.read(tables.GOLD_SELLER),
-        warehouse.read(tables.GOLD_PRODUCT),
-        warehouse.read(tables.GOLD_ORDERS),
-        warehouse.settings.order_grain,
-    )
-
-
 def orders_with_dimensions(warehouse: Warehouse) -> DataFrame:
     """Each stored order with its product's and seller's name and its customer's country."""
     described = warehouse.read(tables.GOLD_ORDERS)

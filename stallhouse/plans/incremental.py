@@ -1,15 +1,23 @@
 """Reading only what a table has gained since a job last finished."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.runner import Write, run_checkpointed
 from stallhouse.tables import Table
 
 
-def process_new_rows(warehouse: Warehouse, source: Table, target: Table, write: Write) -> None:
+def process_new_rows(
+    warehouse: Warehouse, source: Table, target: Table, write: Callable[[DataFrame, str], object]
+) -> None:
     """Call ``write(rows, load_id)`` with the rows of ``source`` that ``target`` has not seen.
 
-    Spark's file source keeps the record of processed files. The record lies inside the target's
-    folder, so that a reset or a restore of the target takes it along.
+    After a stop it gets the same ``load_id`` again, with those rows and any that came since. Rows
+    keep their load when compaction or an erasure rewrites their files, so none comes by twice.
     """
-    if not warehouse.is_empty(source):
-        run_checkpointed(warehouse.stream(source), f"{warehouse.path(target)}/_progress", write)
+    done = warehouse.progress(source, target)
+    seen, last = done.get(), warehouse.last_load(source)
+    if last > seen:
+        write(warehouse.read_unprocessed(source, target, last), f"after-{seen}")
+        done.set(last)

@@ -1,46 +1,72 @@
-"""Appending catalogue snapshots to bronze."""
+"""Appending catalogue snapshots to bronze. Each response is stored once, however often it is given."""
 
 import logging
-from functools import partial
+from collections.abc import Collection
+from contextlib import ExitStack
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallhouse.operators.joins import lookup
 from stallhouse.session import cached, in_parallel
-from stallhouse.sources.feeds import FEED_TABLES, read_feed
+from stallhouse.sources.feeds import FEED_TABLES, UNREACHABLE, read_feed
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import TIME, Table, text
 
 log = logging.getLogger(__name__)
 
-# ``item_number`` counts from 1 within a response, and is 0 for a whole unreadable response.
+# ``item_number`` counts from 1 within a response, and is 0 where the whole response is refused.
+# ``cause`` says why an endpoint was unreachable.
 FEED_REFUSALS = Table(
     "dead_letters.feeds",
-    {**text("feed", "source_url", "refusal"), "load_datetime": TIME, "item_number": "int"},
+    {**text("feed", "source_url", "refusal", "cause"), "load_datetime": TIME, "item_number": "int"},
+    period_of="load_datetime",
     appended=True,
 )
 
 
-def ingest_feed(warehouse: Warehouse, responses: DataFrame, feed: str, load_id: str) -> None:
-    """Append one feed's elements to bronze, at most once per ``load_id``.
+class FeedError(Exception):
+    """Some endpoints could not be reached. What the others sent has been stored."""
 
-    Unreadable responses and elements that bronze refuses are recorded in ``FEED_REFUSALS``.
-    """
-
-    def store(elements: DataFrame) -> None:
-        warehouse.append(FEED_TABLES[feed], elements.filter(F.isnull("refusal")), load_id)
 
-    def report(elements: DataFrame) -> None:
-        refused = elements.filter(F.isnotnull("refusal")).withColumn("feed", F.lit(feed))
-        if count := refused.count():
-            warehouse.append(FEED_REFUSALS, refused, f"{load_id}-{feed}")
-            log.warning("%s feed: %d refusals, listed in %s", feed, count, FEED_REFUSALS.name)
+def _append_new_responses(
+    warehouse: Warehouse, table: Table, rows: DataFrame, oldest: datetime
+) -> None:
+    """A response is a load of its own. Its rows share a folder, so they are all stored or none."""
+    stored = warehouse.stored_since(table, oldest).select("load_id").distinct()
+    warehouse.append(table, lookup(rows, stored, "load_id", "anti"))
 
-    with cached(read_feed(responses, feed), at_once=True) as elements:
-        in_parallel(warehouse.spark, [partial(store, elements), partial(report, elements)])
 
+def ingest_catalog(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    feeds: Collection[str] = tuple(FEED_TABLES),
+    allow_partial: bool = False,
+) -> None:
+    """Append the elements of the feeds' responses to bronze.
 
-def ingest_catalog(warehouse: Warehouse, responses: DataFrame, load_id: str) -> None:
-    """Append both the product and the seller snapshots among the responses."""
-    jobs = [partial(ingest_feed, warehouse, responses, feed, load_id) for feed in FEED_TABLES]
-    in_parallel(warehouse.spark, jobs)
+    Unreadable responses, elements that bronze refuses and failed downloads are recorded in
+    ``FEED_REFUSALS``. Failed downloads then raise ``FeedError``, unless ``allow_partial``.
+    """
+    with ExitStack() as caches:
+        read = {feed: caches.enter_context(cached(read_feed(responses, feed))) for feed in feeds}
+        outcomes = reduce(
+            DataFrame.union,
+            (rows.select(*FEED_REFUSALS.columns, "load_id") for rows in read.values()),
+        )
+        oldest, refused, failed, example = outcomes.agg(
+            F.min("load_datetime"),
+            F.count("refusal"),
+            F.count_if(F.col("refusal") == UNREACHABLE),
+            F.min(F.concat("source_url", F.lit(": "), "cause")),
+        ).first()
+        wanted = {FEED_TABLES[feed]: rows.filter("refusal IS NULL") for feed, rows in read.items()}
+        if refused:
+            log.warning("the feeds had %d refusals, listed in %s", refused, FEED_REFUSALS.name)
+            wanted[FEED_REFUSALS] = outcomes.filter("refusal IS NOT NULL")
+        append = partial(_append_new_responses, warehouse, oldest=oldest or datetime.min)
+        in_parallel(warehouse.spark, [partial(append, *write) for write in wanted.items()])
+    if failed and not allow_partial:
+        raise FeedError(f"{failed} of the downloads failed, such as {example}")

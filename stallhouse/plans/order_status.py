@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.operators.cleaning import clean_orders
-from stallhouse.operators.joins import unseen_rows
+from stallhouse.operators.joins import rows_with_keys
+from stallhouse.operators.rows import last_loaded
 from stallhouse.operators.star import latest_order_rows
 from stallhouse.plans.incremental import process_new_rows
 from stallhouse.session import cached, materialize
@@ -17,6 +18,8 @@ ORDER_LINES = Table(
     {**ORDER_COLUMNS, "load_datetime": TIME},
     key=ORDER_KEYS["line"],
     period_of="order_timestamp",
+    appended=True,
+    fold=last_loaded(*ORDER_KEYS["line"]),
 )
 
 
@@ -24,25 +27,19 @@ def upsert_order_status(warehouse: Warehouse, raw_lines: DataFrame) -> DataFrame
     """Validate rows shaped like bronze orders and merge them into the stored lines.
 
     An unknown line is inserted, and a known one is replaced if the new row was loaded strictly
-    later. Only the periods of those orders are rewritten. Returns the key of each changed line,
-    with its ``merge_action`` and ``previous_status``.
+    later. Only those lines are written. Returns the key of each, with its ``merge_action`` and
+    ``previous_status``.
     """
     key = list(ORDER_LINES.key)
-    previous = F.struct("status", "order_timestamp", "load_datetime").alias("previous")
-    warehouse.recover(ORDER_LINES)
-    with cached(clean_orders(raw_lines.select(*ORDER_LINES.columns))) as valid:
-        known = warehouse.read_matching(ORDER_LINES, valid).select(*key, previous)
+    previous = F.struct("status", "load_datetime").alias("previous")
+    with cached(clean_orders(raw_lines.select(*ORDER_LINES.columns)), at_once=True) as valid:
+        stored = rows_with_keys(warehouse.stored_rows(ORDER_LINES), valid.select(*key))
+        known = ORDER_LINES.fold(stored).select(*key, previous)
         compared = latest_order_rows(valid, "line").join(known, key, "left")
         changes = materialize(
             compared.filter("previous IS NULL OR load_datetime > previous.load_datetime")
         )
-
-    # A corrected order time can move a line, so the period that it leaves is rewritten too.
-    times = F.explode(F.array_compact(F.array("order_timestamp", "previous.order_timestamp")))
-    periods = warehouse.partitions_of(ORDER_LINES, changes.select(times.alias("order_timestamp")))
-    untouched = unseen_rows(warehouse.read(ORDER_LINES, periods), changes, key)
-    warehouse.replace(ORDER_LINES, untouched.unionByName(changes.drop("previous")), periods)
-
+    warehouse.append(ORDER_LINES, changes)
     return changes.select(
         *key,
         F.when(F.isnull("previous"), "inserted").otherwise("replaced").alias("merge_action"),

@@ -14,13 +14,7 @@ from stallhouse.tables import BRONZE, QUARANTINE, VALIDATION, Table
 
 def quarantine_rows(warehouse: Warehouse, bronze: Table, rows: DataFrame, load_id: str) -> None:
     """Store the rejected ones among ``rows`` of a bronze table, at most once per ``load_id``."""
-    target = QUARANTINE[bronze]
-    rejected = rejected_rows(rows, VALIDATION[bronze]).select(*target.columns)
-    if target.key:
-        # An erasure rewrites customer files, so the same customers can come by again.
-        warehouse.insert_unseen(target, rejected, keys=rows)
-    else:
-        warehouse.append(target, rejected, load_id)
+    warehouse.append(QUARANTINE[bronze], rejected_rows(rows, VALIDATION[bronze]), load_id)
 
 
 def quarantine(warehouse: Warehouse, bronze_tables: Sequence[Table] = BRONZE) -> None:

@@ -14,20 +14,20 @@ from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.bronze import stream_clicks_to_bronze, stream_orders_to_bronze
 
 
-def feed_load_id(as_of: datetime) -> str:
-    """The load under which the feeds of one run are stored, so that a rerun adds nothing."""
-    return f"feeds-{as_of:%Y%m%dT%H%M%S.%f}"
-
-
 def refresh_warehouse(
-    warehouse: Warehouse, as_of: datetime, responses: DataFrame | None = None
+    warehouse: Warehouse,
+    as_of: datetime,
+    responses: DataFrame | None = None,
+    allow_partial_feeds: bool = False,
 ) -> DataFrame:
     """The daily job: ingest the catalogue, load silver, rebuild gold; returns the sales view.
 
-    After a stop, run it again with the same ``as_of``.
+    If a download failed, the other responses are kept in bronze and ``FeedError`` is raised before
+    silver, unless ``allow_partial_feeds``. After that or any other stop, run it again with the same
+    ``as_of``.
     """
     if responses is not None:
-        ingest_catalog(warehouse, responses, feed_load_id(as_of))
+        ingest_catalog(warehouse, responses, allow_partial=allow_partial_feeds)
     load_silver(warehouse, as_of)
     return publish_gold(warehouse)
 
@@ -41,6 +41,7 @@ def messages_to_sales(
     clicks: DataFrame,
     responses: DataFrame | None,
     settings: Settings | None = None,
+    allow_partial_feeds: bool = False,
 ) -> DataFrame:
     """Create the warehouse if needed, drain both message streams into it, and refresh it."""
     warehouse = Warehouse.create(spark, root, settings)
@@ -49,4 +50,4 @@ def messages_to_sales(
         partial(stream_clicks_to_bronze, warehouse, clicks),
     ]
     in_parallel(spark, streams)
-    return refresh_warehouse(warehouse, as_of, responses)
+    return refresh_warehouse(warehouse, as_of, responses, allow_partial_feeds)

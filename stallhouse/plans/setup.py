@@ -1,9 +1,9 @@
 """Creating a warehouse and taking over what an earlier system has loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.session import in_parallel
@@ -43,18 +43,23 @@ def take_over(
 
     def load(table: Table, rows: DataFrame) -> None:
         if table.key:
-            warehouse.insert_unseen(table, rows)
+            warehouse.insert_unseen(table, rows, bulk=True)
         else:
-            warehouse.append(table, rows, load_id)
+            warehouse.append(table, rows, load_id, bulk=True)
 
     in_parallel(warehouse.spark, [partial(load, table, rows) for table, rows in history.items()])
 
 
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """``table_name`` and ``row_count`` of the fifteen layer tables and the erasure log."""
+def table_sizes(warehouse: Warehouse, **counted: Callable[[Table], Column]) -> DataFrame:
+    """``table_name`` and ``row_count`` of the fifteen layer tables and the erasure log.
+
+    Each of ``counted`` adds a column, with the number of a table's rows that meet its condition.
+    """
     sizes = [
         warehouse.read(table).agg(
-            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            *(F.count_if(condition(table)).alias(name) for name, condition in counted.items()),
         )
         for table in (*LAYERS, ERASURE_LOG)
     ]

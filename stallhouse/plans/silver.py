@@ -12,9 +12,10 @@ from stallhouse.functions.times import instant
 from stallhouse.operators import history
 from stallhouse.operators.cleaning import clean_clicks, clean_orders
 from stallhouse.operators.constraints import guarded
+from stallhouse.operators.joins import rows_with_keys, unseen_rows
 from stallhouse.operators.star import latest_click_rows, latest_order_rows
 from stallhouse.plans.incremental import process_new_rows
-from stallhouse.session import in_parallel
+from stallhouse.session import cached, in_parallel
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import Table
 
@@ -25,38 +26,66 @@ DIMENSIONS = {
 }
 
 
-def merge_history(warehouse: Warehouse, table: Table, sightings: DataFrame) -> None:
+def merge_history(
+    warehouse: Warehouse, table: Table, sightings: DataFrame, keys: DataFrame | None = None
+) -> None:
     """Merge sightings of one or many days into a stored dimension history.
 
-    All versions of a key share a bucket, so a version is closed and its successor opened together.
-    Versions that were closed earlier are carried over without being sorted or compared.
+    Only the versions that this closes and opens are written, and no stored file is touched. Those
+    of one key share a folder, so they appear together. ``keys``, a cache of at least the sighted
+    keys, spares the comparing of all others.
     """
-    stored = warehouse.read_for_update(table)
+    dimension, stored = DIMENSIONS[table], warehouse.stored_rows(table)
     if warehouse.is_empty(table):
-        merged = history.versions(sightings, DIMENSIONS[table])
+        changes = history.versions(sightings, dimension)
     else:
-        merged = history.advance(stored, sightings, DIMENSIONS[table])
-    checked = guarded(merged, table.constraints, table.name).select(*table.columns)
-    warehouse.replace(table, stored.filter(~F.col("is_current")).union(checked))
+        sighted = stored if keys is None else rows_with_keys(stored, keys)
+        merged = history.advance(history.current_versions(sighted, dimension), sightings, dimension)
+        changes = merged.filter("is_new OR NOT is_current")
+    warehouse.append(table, guarded(changes, table.constraints, table.name).select(*table.columns))
 
 
-def load_dimension(warehouse: Warehouse, table: Table, bronze: DataFrame, as_of: datetime) -> None:
-    """Merge each key's latest valid bronze row. Versions open and close at ``as_of``.
+def merge_states(
+    warehouse: Warehouse, table: Table, states: DataFrame, as_of: datetime, keys: DataFrame
+) -> None:
+    """Merge one valid row per key. Versions open and close at ``as_of``.
 
     A time before an earlier run's is refused, since the merge would take its rows for old news.
     """
-    if not warehouse.read(table).filter(F.col("valid_from") > instant(as_of)).isEmpty():
+    if not warehouse.stored_rows(table).filter(F.col("valid_from") > instant(as_of)).isEmpty():
         raise ValueError(f"{table.name} already has versions later than {as_of}")
-    latest = history.latest_states(bronze, DIMENSIONS[table])
-    merge_history(warehouse, table, latest.withColumn("valid_from", instant(as_of)))
+    merge_history(warehouse, table, states.withColumn("valid_from", instant(as_of)), keys)
+
+
+def load_dimension(
+    warehouse: Warehouse, bronze: Table, new_rows: DataFrame, as_of: datetime
+) -> None:
+    """Merge the latest valid row in bronze of each key that ``new_rows`` of it name.
+
+    The new rows alone would not do, since a snapshot that is delivered late must not win over newer
+    ones. Bronze holds a customer only as first seen, which is no news once they have a version.
+    """
+    table = tables.SILVER_OF[bronze]
+    dimension = DIMENSIONS[table]
+    key = F.col(dimension.key) if bronze.key else F.trim(dimension.key).alias(dimension.key)
+    with cached(new_rows.select(key, "load_datetime")) as named:
+        keys, oldest = named.select(dimension.key), named.agg(F.min("load_datetime")).first()[0]
+        if bronze.key:
+            known = rows_with_keys(warehouse.stored_rows(table), keys)
+            rows = unseen_rows(new_rows, known, bronze.key)
+        elif oldest is not None:
+            recent = warehouse.stored_since(bronze, oldest).select(*bronze.columns)
+            rows = rows_with_keys(recent.withColumn(dimension.key, key), keys)
+        else:
+            return
+        merge_states(warehouse, table, history.latest_states(rows, dimension), as_of, keys)
 
 
 def _append_unseen(
     warehouse: Warehouse, table: Table, bronze: DataFrame, latest: DataFrame, as_of: datetime
 ) -> None:
-    new_rows = warehouse.unseen(table, latest, keys=bronze)
-    stamped = new_rows.withColumn("silver_load_datetime", instant(as_of))
-    warehouse.append(table, guarded(stamped, table.constraints, table.name))
+    stamped = latest.withColumn("silver_load_datetime", instant(as_of))
+    warehouse.insert_unseen(table, guarded(stamped, table.constraints, table.name), keys=bronze)
 
 
 def load_orders(warehouse: Warehouse, bronze: DataFrame, as_of: datetime, grain: str) -> None:
@@ -75,24 +104,19 @@ def load_clicks(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -> Non
 
 
 def load_silver(warehouse: Warehouse, as_of: datetime) -> None:
-    """Bring the five silver tables up to date with bronze. ``as_of`` must grow from run to run.
+    """Bring the five silver tables up to date with bronze. ``as_of`` must not go back in time.
 
-    Bronze is read from the oldest load time in the files that are new since the last run. The new
-    files alone would not do: a snapshot that is delivered late, or a batch that is resumed, must
-    not win over newer rows in other files. The outcome is the same as if all of bronze were read.
+    Only the rows that bronze has gained since the last run are worked on, but the outcome is the
+    same as if all of bronze were.
     """
 
     def load(bronze: Table, new_rows: DataFrame, _load_id: str) -> None:
-        oldest = new_rows.agg(F.min("load_datetime")).first()[0]
-        if oldest is None:
-            return
-        rows = warehouse.read_since(bronze, oldest)
         if bronze is tables.BRONZE_ORDERS:
-            load_orders(warehouse, rows, as_of, warehouse.settings.order_grain)
+            load_orders(warehouse, new_rows, as_of, warehouse.settings.order_grain)
         elif bronze is tables.BRONZE_CLICKSTREAM:
-            load_clicks(warehouse, rows, as_of)
+            load_clicks(warehouse, new_rows, as_of)
         else:
-            load_dimension(warehouse, tables.SILVER_OF[bronze], rows, as_of)
+            load_dimension(warehouse, bronze, new_rows, as_of)
 
     def follow(bronze: Table) -> None:
         process_new_rows(warehouse, bronze, tables.SILVER_OF[bronze], partial(load, bronze))

@@ -1,17 +1,21 @@
 """Opening the warehouse to SQL readers: for one session, or for all who share a metastore."""
 
+import re
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stallhouse import tables
-from stallhouse.plans.gold import seller_tables
+from stallhouse.operators.access import SellerTables
+from stallhouse.session import separate_session
+from stallhouse.sources.folders import Folder
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import Table
 from stallhouse.vocabulary import ADMINISTRATORS
 
 # The only schema that sellers should be granted. Its views show the current user's rows.
 SELLER_SCHEMA = "sellers"
+SCHEMAS = ("bronze", "silver", "gold", SELLER_SCHEMA)
 
 # A metastore keeps a view as text, so the sales report is stated in SQL as well.
 _SALES_VIEW = """
@@ -25,6 +29,31 @@ _SALES_VIEW = """
         coalesce(orders, 0) AS total_orders, coalesce(customers, 0) AS unique_customers
     FROM {schema}.seller LEFT JOIN totals USING (seller_id)
 """
+_HISTORY_VIEW = """
+    SELECT {columns}
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY load_number DESC) AS age
+        FROM {changes}
+    )
+    WHERE age = 1
+"""
+
+# The second setting makes a plan's text complete, so that it can be checked.
+_READER_SETTINGS = {
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.debug.maxToStringFields": str(2**31 - 1),
+}
+
+# In an analysed plan: a relation from a catalog, a script, a call into the JVM, or a file's name.
+_BEYOND_THE_VIEWS = re.compile(
+    r"SubqueryAlias .*\.|ScriptTransformation|(reflect|java_method|input_file_\w+)\(", re.I
+)
+
+
+def seller_tables(warehouse: Warehouse) -> SellerTables:
+    """The stored gold sellers, products and orders, not yet scoped to anyone."""
+    readable = map(warehouse.read, tables.SELLER_READABLE)
+    return SellerTables(*readable, warehouse.settings.order_grain)
 
 
 def sql_session(
@@ -33,9 +62,11 @@ def sql_session(
     """A new session whose temporary views show what the principal may see.
 
     Everyone gets ``gold_seller``, ``gold_product``, ``gold_orders`` and the sales view, scoped to
-    them. Administrators also get all other tables, as ``<layer>_<table>``.
+    them. Administrators also get all other tables, as ``<layer>_<table>``. SQL on files is turned
+    off, but whoever holds a session can turn it on again: run others' statements by ``query_as``.
     """
-    own = Warehouse(warehouse.spark.newSession(), warehouse.root, warehouse.settings)
+    session = separate_session(warehouse.spark, _READER_SETTINGS)
+    own = Warehouse(session, warehouse.root, warehouse.settings)
     if principal in administrators:
         for table in (*tables.LAYERS, tables.ERASURE_LOG):
             own.read(table).createOrReplaceTempView(table.flat_name)
@@ -43,24 +74,71 @@ def sql_session(
     return own.spark
 
 
+def query_as(
+    warehouse: Warehouse,
+    principal: str,
+    statement: str,
+    administrators: Collection[str] = ADMINISTRATORS,
+) -> DataFrame:
+    """Run a query over the principal's views. Commands and all other sources of data are refused."""
+    session = sql_session(warehouse, principal, administrators)
+    # Spark runs a command as soon as it is given one, but only a query can stand in parentheses.
+    result = session.sql(f"({statement.rstrip().rstrip(';')}\n)")
+    if _BEYOND_THE_VIEWS.search(result._jdf.queryExecution().analyzed().toString()):
+        raise PermissionError(f"the query reaches beyond the views of {principal}")
+    return result
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _owner(warehouse: Warehouse) -> str:
+    return f"Part of the warehouse at {Folder(warehouse.spark, warehouse.root).address()}"
+
+
 def _claim_schema(warehouse: Warehouse, schema: str) -> None:
-    owner = f"Part of the warehouse at {warehouse.root}"
+    owner = _owner(warehouse)
     warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} COMMENT {_quoted(owner)}")
     if warehouse.spark.catalog.getDatabase(schema).description != owner:
         raise ValueError(f"the schema {schema} belongs to something else; choose a prefix")
 
 
-def _register_table(warehouse: Warehouse, table: Table, name: str) -> None:
-    warehouse.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({tables.ddl(table.stored_columns)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(table.partition_columns)}) "
-        f"LOCATION {_quoted(warehouse.address(table))}"
+def _stored_name(table: Table, prefix: str) -> str:
+    return f"{prefix}{table.name}_changes" if table.fold else f"{prefix}{table.name}"
+
+
+def _sync_table(spark: SparkSession, table: Table, prefix: str) -> None:
+    name = _stored_name(table, prefix)
+    spark.sql(f"REFRESH TABLE {name}" if table.appended else f"REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+def _register_table(warehouse: Warehouse, table: Table, prefix: str) -> None:
+    """An appended table is declared as a plain folder, so that a new load needs no announcement."""
+    spark, name = warehouse.spark, _stored_name(table, prefix)
+    layout = f"PARTITIONED BY ({table.partition_column} string)"
+    if table.appended:
+        layout = "OPTIONS (recursiveFileLookup 'true')"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} "
+        f"({tables.ddl(table.stored_columns if table.fold else table.columns)}) "
+        f"USING parquet {layout} LOCATION {_quoted(warehouse.address(table))}"
     )
-    warehouse.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    _sync_table(spark, table, prefix)
+    if table.fold:
+        columns, key = ", ".join(table.columns), ", ".join(table.key)
+        versions = _HISTORY_VIEW.format(columns=columns, key=key, changes=name)
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{table.name} AS {versions}")
+
+
+def update_published(warehouse: Warehouse) -> None:
+    """Tell the session's metastore of new partitions and files, wherever the layers are registered."""
+    catalog = warehouse.spark.catalog
+    for entry in Folder(warehouse.spark, warehouse.root).find("published/*"):
+        gold = entry.removeprefix("published/")
+        if catalog.databaseExists(gold) and catalog.getDatabase(gold).description == _owner(warehouse):
+            for table in tables.LAYERS:
+                _sync_table(warehouse.spark, table, gold.removesuffix("gold"))
 
 
 def register_in_metastore(
@@ -68,14 +146,16 @@ def register_in_metastore(
 ) -> None:
     """Declare the layers as external tables like ``gold.orders``, and the views on top of them.
 
-    ``prefix`` goes before every schema name. Run this again after each refresh, so that the
-    metastore learns of the new partitions.
+    ``prefix`` goes before every schema name. The warehouse remembers it, and from then on each job
+    that changes gold keeps these names current. Registering again changes nothing.
     """
+    if not re.fullmatch(r"\w*", prefix, re.ASCII):
+        raise ValueError("a prefix may hold only letters, digits and underscores")
     spark, gold, scoped = warehouse.spark, f"{prefix}gold", f"{prefix}{SELLER_SCHEMA}"
-    for schema in (*(f"{prefix}{layer}" for layer in ("bronze", "silver", "gold")), scoped):
-        _claim_schema(warehouse, schema)
+    for schema in SCHEMAS:
+        _claim_schema(warehouse, f"{prefix}{schema}")
     for table in tables.LAYERS:
-        _register_table(warehouse, table, f"{prefix}{table.name}")
+        _register_table(warehouse, table, prefix)
 
     readers = ", ".join(["seller_id", *map(_quoted, administrators)])
     for table in tables.SELLER_READABLE:
@@ -86,3 +166,4 @@ def register_in_metastore(
     for schema in (gold, scoped):
         report = _SALES_VIEW.format(schema=schema)
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.sales_by_seller AS {report}")
+    Folder(spark, warehouse.root).create(f"published/{gold}")

@@ -1,6 +1,8 @@
 """Named queries: functions of ``(spark, location)`` that return one DataFrame.
 
-``location`` is a folder of raw tables. Read-only queries also accept a warehouse. Queries that
-show the outcome of a job run that job in a new warehouse under the shared scratch folder, so they
-never change anything at ``location``.
+``location`` is a folder of raw tables. Read-only queries also accept a warehouse, and then read
+the messages and telemetry that are landed in it; previews take a folder of ``inputs`` as well.
+
+Queries that show the outcome of a job run that job in a new warehouse under the shared scratch
+folder, so they never change anything at ``location``.
 """

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse import tables
-from stallhouse.operators.access import SellerTables
+from stallhouse.functions.logic import any_of
+from stallhouse.operators.access import SellerTables, seller_predicate
 from stallhouse.plans import extracts
 from stallhouse.queries.scratch import scratch_warehouse
 from stallhouse.session import in_parallel, materialize
@@ -30,16 +31,26 @@ def _scoped_views(
     location: str,
     principals: Sequence[str] | None,
     administrators: Collection[str],
-) -> dict[str, str]:
-    """Create each principal's views over one computation of gold; returns their name prefixes."""
+) -> dict[str, dict[str, DataFrame]]:
+    """What an SQL reader gets from each principal's views, which are not left behind.
+
+    Rows that none of them may see are filtered out at the scan. Several principals share one
+    computation of the rest.
+    """
     gold = open_marketplace(spark, location).seller_tables()
-    computed = in_parallel(spark, [partial(materialize, rows) for rows in gold.by_name().values()])
-    gold = SellerTables(*computed, gold.order_grain)
-    prefixes = {}
-    for principal in principals or _audited_principals(gold.product, administrators):
-        prefixes[principal] = f"scoped_{uuid.uuid4().hex}_"
-        gold.scoped_to(principal, administrators).create_views(prefixes[principal])
-    return prefixes
+    principals = principals or _audited_principals(gold.product, administrators)
+    visible = any_of(seller_predicate(principal, administrators) for principal in principals)
+    needed = [rows.filter(visible) for rows in gold.by_name().values()]
+    if len(principals) > 1:
+        needed = in_parallel(spark, [partial(materialize, rows) for rows in needed])
+    gold, prefix = SellerTables(*needed, gold.order_grain), f"scoped_{uuid.uuid4().hex}_"
+    names, views = (*gold.by_name(), "sales_by_seller"), {}
+    for principal in principals:
+        gold.scoped_to(principal, administrators).create_views(prefix)
+        views[principal] = {name: spark.table(f"{prefix}{name}") for name in names}
+    for name in names:
+        spark.catalog.dropTempView(f"{prefix}{name}")
+    return views
 
 
 def seller_scoped_tables(
@@ -54,13 +65,13 @@ def seller_scoped_tables(
     and as the two largest sellers, who must see only their own rows.
     """
     visible = [
-        spark.table(f"{prefix}{table.entity}").select(
+        views[table.entity].select(
             F.lit(principal).alias("principal"),
             F.lit(table.entity).alias("table_name"),
             F.col(table.key[0]).alias("row_id"),
             "seller_id",
         )
-        for principal, prefix in _scoped_views(spark, location, principals, administrators).items()
+        for principal, views in _scoped_views(spark, location, principals, administrators).items()
         for table in tables.SELLER_READABLE
     ]
     return reduce(DataFrame.union, visible)
@@ -77,8 +88,8 @@ def seller_scoped_sales(
     A seller gets their own row alone, with the same figures that an administrator sees for it.
     """
     reports = [
-        spark.table(f"{prefix}sales_by_seller").select(F.lit(principal).alias("principal"), "*")
-        for principal, prefix in _scoped_views(spark, location, principals, administrators).items()
+        views["sales_by_seller"].select(F.lit(principal).alias("principal"), "*")
+        for principal, views in _scoped_views(spark, location, principals, administrators).items()
     ]
     return reduce(DataFrame.union, reports)
 

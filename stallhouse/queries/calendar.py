@@ -8,10 +8,14 @@ YEAR_START = datetime(2025, 1, 1)
 # The load that completes the history taken over from the earlier system.
 TAKEOVER = datetime(2025, 7, 1)
 
-# The first refresh after the takeover, and the first run of the erasure jobs.
+# After the takeover: the first merge of customer changes, refresh, and run of the erasure jobs.
+FIRST_MERGE = datetime(2025, 7, 2)
 FIRST_REFRESH = datetime(2025, 7, 4)
 ERASURE_RUN = datetime(2025, 7, 6)
 
+# Two runs of the job that expires raw data.
+RETENTION_RUNS = (datetime(2025, 7, 3, 12), datetime(2025, 7, 27, 12))
+
 # The backup that the warehouse was last restored from.
 RESTORE_POINT = datetime(2025, 6, 1)
 

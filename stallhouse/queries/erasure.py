@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from stallhouse import tables
 from stallhouse.functions.times import instant
 from stallhouse.operators import history, privacy
-from stallhouse.plans import erasure, gold, setup, silver
-from stallhouse.queries.calendar import ERASURE_RUN, RESTORE_POINT, TAKEOVER
+from stallhouse.plans import customer_changes, customer_export, erasure, gold, setup, silver
+from stallhouse.queries.calendar import (
+    ERASURE_RUN,
+    FIRST_MERGE,
+    FIRST_REFRESH,
+    RESTORE_POINT,
+    TAKEOVER,
+)
 from stallhouse.queries.scratch import scratch_warehouse
-from stallhouse.session import in_parallel
+from stallhouse.session import in_parallel, scratch_path
 from stallhouse.sources.marketplace import Marketplace, open_marketplace
 from stallhouse.sources.messages import (
     customer_offers,
@@ -23,7 +29,7 @@ from stallhouse.sources.messages import (
 from stallhouse.sources.raw import RawTables
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.bronze import stream_orders_to_bronze
-from stallhouse.streaming.landing import land_order_messages
+from stallhouse.streaming.landing import land
 from stallhouse.tables import Table
 from stallhouse.vocabulary import PERSONAL_COLUMNS
 
@@ -120,11 +126,45 @@ def erasure_survives_refresh(spark: SparkSession, location: str) -> DataFrame:
     erasure.purge_on_request(warehouse, market.raw.read("erasure_requests"), ERASURE_RUN)
     stream_orders_to_bronze(warehouse, market.raw.stream("order_messages"))
     bronze = warehouse.read(tables.BRONZE_CUSTOMER)
-    silver.load_dimension(warehouse, tables.SILVER_CUSTOMER, bronze, ERASURE_RUN)
+    silver.load_dimension(warehouse, tables.BRONZE_CUSTOMER, bronze, ERASURE_RUN)
     gold.publish_dimension(warehouse, tables.GOLD_CUSTOMER)
     return warehouse.read(tables.GOLD_CUSTOMER)
 
 
+def merge_customer_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The customer history after two merges of order messages, with the requests erased between.
+
+    Changed details open versions, an erased customer gains none, and the silver load that follows
+    does not bring back the older details that bronze holds.
+    """
+    market = Marketplace(spark, location)
+    warehouse = _with_customers(market, _as_taken_over(market))
+    messages, early = market.order_messages(), F.col("enqueued_at") < instant(FIRST_MERGE)
+    customer_changes.merge_customer_changes(warehouse, messages.filter(early), FIRST_MERGE)
+    erasure.purge_on_request(warehouse, market.raw.read("erasure_requests"), ERASURE_RUN)
+    customer_changes.merge_customer_changes(warehouse, messages.filter(~early), FIRST_REFRESH)
+    silver.load_silver(warehouse, ERASURE_RUN)
+    return warehouse.read(tables.SILVER_CUSTOMER)
+
+
+def export_customer_data(spark: SparkSession, location: str) -> DataFrame:
+    """The manifest of an export of all raw rows about the customers with an open request.
+
+    People may ask what is held about them before it is erased. Invalid and repeated rows count, and
+    an id that nothing is held about gets a document that says so.
+    """
+    raw = RawTables(spark, location)
+    held = (tables.BRONZE_CUSTOMER, tables.BRONZE_ORDERS, tables.BRONZE_CLICKSTREAM)
+    manifest = customer_export.export_customer_data(
+        scratch_warehouse(raw, *held, tables.ERASURE_LOG),
+        raw.read("erasure_requests"),
+        scratch_path(spark, "export"),
+        raw.read("order_messages"),
+        raw.read("click_messages"),
+    )
+    return manifest.drop("document")
+
+
 def erasure_leftovers(spark: SparkSession, location: str) -> DataFrame:
     """Customers logged as erased whose personal data is still in bronze or in order messages.
 
@@ -161,7 +201,7 @@ def scrub_order_messages(spark: SparkSession, location: str) -> DataFrame:
     """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
-    land_order_messages(warehouse, raw.read("order_messages"), setup.HISTORY_LOAD)
+    land(warehouse, "order_messages", raw.read("order_messages"), setup.HISTORY_LOAD)
     erasure.scrub_order_messages(warehouse, raw.read("erasure_requests"))
     landed = warehouse.read(tables.LANDED_ORDERS)
     return decode(landed, texts=["order_id"], customer="struct<id: string, email: string>").select(

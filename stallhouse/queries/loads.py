@@ -1,5 +1,7 @@
 """The batch loads, each run on the raw tables in a scratch warehouse and read back from it."""
 
+import uuid
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial, reduce
 
@@ -9,15 +11,34 @@ from pyspark.sql import functions as F
 from stallhouse import tables
 from stallhouse.functions.times import instant
 from stallhouse.operators.constraints import drop_unwritable_rows
-from stallhouse.plans import gold, ingest, order_status, quarantine, refresh, setup, silver
-from stallhouse.queries.calendar import FIRST_REFRESH, TAKEOVER, YEAR_START
+from stallhouse.plans import (
+    erasure,
+    gold,
+    ingest,
+    order_status,
+    quarantine,
+    refresh,
+    retention,
+    rollback,
+    setup,
+    silver,
+    sql_access,
+)
+from stallhouse.queries.calendar import (
+    ERASURE_RUN,
+    FIRST_REFRESH,
+    RETENTION_RUNS,
+    TAKEOVER,
+    YEAR_START,
+)
 from stallhouse.queries.scratch import scratch_warehouse
-from stallhouse.session import in_parallel
+from stallhouse.session import in_parallel, scratch_path, separate_session
 from stallhouse.sources.feeds import FEED_TABLES
 from stallhouse.sources.marketplace import Marketplace
 from stallhouse.sources.messages import flatten_order_items, read_order_events
 from stallhouse.sources.raw import RawTables
 from stallhouse.sources.warehouse import Warehouse
+from stallhouse.streaming.landing import land
 from stallhouse.tables import Table
 
 
@@ -27,6 +48,15 @@ def _two_runs(rows: DataFrame, time: str = "load_datetime") -> dict[datetime, Da
     return {YEAR_START: rows.filter(earlier), TAKEOVER: rows.filter(~earlier)}
 
 
+def _as_bronze_grows(warehouse: Warehouse, raw: RawTables) -> Iterator[datetime]:
+    """Give bronze the rows of each of the two runs in turn, and yield that run's time."""
+    arrivals = {table: _two_runs(raw.history(table)) for table in tables.BRONZE}
+    for as_of in (YEAR_START, TAKEOVER):
+        new_rows = {table: runs[as_of] for table, runs in arrivals.items()}
+        setup.take_over(warehouse, new_rows, f"history-{as_of:%Y%m%d}")
+        yield as_of
+
+
 def _fill_silver(warehouse: Warehouse, market: Marketplace, table: Table) -> None:
     """Load one silver table in two runs. A dimension gets a version for each day that changed."""
     if table is tables.SILVER_ORDERS:
@@ -50,8 +80,7 @@ def _filled_silver(spark: SparkSession, location: str, table: Table) -> DataFram
 def _ingested(spark: SparkSession, location: str, feed: str) -> DataFrame:
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
-    load_id = refresh.feed_load_id(FIRST_REFRESH)
-    ingest.ingest_feed(warehouse, raw.read("catalog_responses"), feed, load_id)
+    ingest.ingest_catalog(warehouse, raw.read("catalog_responses"), [feed])
     return warehouse.read(FEED_TABLES[feed])
 
 
@@ -153,10 +182,7 @@ def bronze_to_silver(spark: SparkSession, location: str) -> DataFrame:
     """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
-    arrivals = {table: _two_runs(raw.history(table)) for table in tables.BRONZE}
-    for as_of in (YEAR_START, TAKEOVER):
-        new_rows = {table: runs[as_of] for table, runs in arrivals.items()}
-        setup.take_over(warehouse, new_rows, f"history-{as_of:%Y%m%d}")
+    for as_of in _as_bronze_grows(warehouse, raw):
         silver.load_silver(warehouse, as_of)
     return silver.load_report(warehouse, [YEAR_START, TAKEOVER])
 
@@ -202,6 +228,54 @@ def messages_to_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def serve_sales_view(spark: SparkSession, location: str) -> DataFrame:
+    """What an SQL reader finds in the published sales view after each of two refreshes.
+
+    The warehouse is registered in the metastore once, beforehand. Each reading is made by name from
+    a new session that knows no location, and is stored, since the next refresh replaces gold.
+    """
+    raw, prefix = RawTables(spark, location), f"trial_{uuid.uuid4().hex}_"
+    warehouse, readings = scratch_warehouse(raw), scratch_path(spark, "readings")
+    sql_access.register_in_metastore(warehouse, prefix)
+    try:
+        for as_of in _as_bronze_grows(warehouse, raw):
+            refresh.refresh_warehouse(warehouse, as_of)
+            view = separate_session(spark, {}).table(f"{prefix}gold.sales_by_seller")
+            view.select(instant(as_of).alias("as_of"), "*").write.mode("append").parquet(readings)
+    finally:
+        for schema in sql_access.SCHEMAS:
+            spark.sql(f"DROP SCHEMA {prefix}{schema} CASCADE")
+    return spark.read.parquet(readings)
+
+
+def rollback_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """What going back to the first of two refreshes does to each table, after an erasure.
+
+    It is the way out of a bad load. Closed versions become current again, and nothing that was
+    erased in the meantime returns.
+    """
+    raw = RawTables(spark, location)
+    warehouse = scratch_warehouse(raw, tables.ERASURE_LOG)
+    for as_of in _as_bronze_grows(warehouse, raw):
+        silver.load_silver(warehouse, as_of)
+    gold.publish_gold(warehouse)
+    erasure.purge_on_request(warehouse, raw.read("erasure_requests"), ERASURE_RUN)
+    return rollback.rollback_warehouse(warehouse, YEAR_START)
+
+
+def enforce_retention(spark: SparkSession, location: str) -> DataFrame:
+    """What two runs of the retention job remove from the landed messages and telemetry.
+
+    Messages hold personal data and are kept for a day; metrics and audit events for thirty.
+    """
+    raw = RawTables(spark, location)
+    warehouse = scratch_warehouse(raw)
+    inputs = {name: raw.read(name) for name in tables.LANDED}
+    in_parallel(spark, [partial(land, warehouse, *rows, setup.HISTORY_LOAD) for rows in inputs.items()])
+    reports = [retention.enforce_retention(warehouse, as_of) for as_of in RETENTION_RUNS]
+    return reduce(DataFrame.union, reports)
+
+
 def quarantine_dimensions(spark: SparkSession, location: str) -> DataFrame:
     """The quarantined product, seller and customer rows, with the columns that failed.
 

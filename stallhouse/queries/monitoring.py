@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stallhouse.operators import alerts, event_time
 from stallhouse.queries.calendar import TAKEOVER
 from stallhouse.reports import capacity
+from stallhouse.sources.marketplace import open_marketplace
 from stallhouse.sources.messages import read_event_times
-from stallhouse.sources.raw import RawTables
 
 
 def cpu_alert(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def cpu_alert(spark: SparkSession, location: str, as_of: datetime | None = None)
 
     The rule is checked every ten minutes and looks back five. One high sample is enough.
     """
-    metrics = RawTables(spark, location).read(alerts.METRICS)
+    metrics = open_marketplace(spark, location).input(alerts.METRICS)
     return alerts.metric_alert(metrics, alerts.cpu_rule(), as_of)
 
 
@@ -27,7 +27,7 @@ def storage_alert(spark: SparkSession, location: str, as_of: datetime | None = N
     The rule is checked every quarter of an hour. It is the most severe one, since a full database
     stops all loads.
     """
-    metrics = RawTables(spark, location).read(alerts.METRICS)
+    metrics = open_marketplace(spark, location).input(alerts.METRICS)
     return alerts.metric_alert(metrics, alerts.storage_rule(), as_of)
 
 
@@ -38,7 +38,7 @@ def failed_login_alert(
 
     A burst of them points to an attack, or to a job with an outdated password.
     """
-    return alerts.failed_login_alert(RawTables(spark, location).read(alerts.AUDIT_LOG), as_of=as_of)
+    return alerts.failed_login_alert(open_marketplace(spark, location).input(alerts.AUDIT_LOG), as_of=as_of)
 
 
 def table_dropped_alert(
@@ -48,7 +48,7 @@ def table_dropped_alert(
 
     Only a completed batch that begins with the drop is found.
     """
-    return alerts.table_dropped_alert(RawTables(spark, location).read(alerts.AUDIT_LOG), as_of)
+    return alerts.table_dropped_alert(open_marketplace(spark, location).input(alerts.AUDIT_LOG), as_of)
 
 
 def evaluate_alerts(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
@@ -56,8 +56,8 @@ def evaluate_alerts(spark: SparkSession, location: str, as_of: datetime | None =
 
     Rules are data, so the same query can try a new threshold on the whole history.
     """
-    raw = RawTables(spark, location)
-    sources = {name: raw.read(name) for name in (alerts.METRICS, alerts.AUDIT_LOG)}
+    market = open_marketplace(spark, location)
+    sources = {name: market.input(name) for name in (alerts.METRICS, alerts.AUDIT_LOG)}
     return alerts.evaluate_alerts(sources, alerts.standard_rules(), as_of)
 
 
@@ -67,7 +67,7 @@ def sustained_cpu_episodes(spark: SparkSession, location: str) -> DataFrame:
     The CPU alert fires on a single spike; these are the real overloads. A minute without samples
     ends a stretch.
     """
-    return capacity.sustained_cpu_episodes(RawTables(spark, location).read(alerts.METRICS))
+    return capacity.sustained_cpu_episodes(open_marketplace(spark, location).input(alerts.METRICS))
 
 
 def storage_forecast(spark: SparkSession, location: str, as_of: datetime = TAKEOVER) -> DataFrame:
@@ -75,7 +75,7 @@ def storage_forecast(spark: SparkSession, location: str, as_of: datetime = TAKEO
 
     It gives warning long before the storage alert does. The trend is a least-squares line.
     """
-    return capacity.storage_forecast(RawTables(spark, location).read(alerts.METRICS), as_of)
+    return capacity.storage_forecast(open_marketplace(spark, location).input(alerts.METRICS), as_of)
 
 
 def adjust_late_events(spark: SparkSession, location: str) -> DataFrame:
@@ -83,10 +83,10 @@ def adjust_late_events(spark: SparkSession, location: str) -> DataFrame:
 
     Consumers that need nearly current times get them without any event being dropped.
     """
-    raw = RawTables(spark, location)
+    market = open_marketplace(spark, location)
 
     def times_of(stream_name: str, table: str) -> DataFrame:
-        times = read_event_times(raw.read(table)).drop("partition_id")
+        times = read_event_times(market.input(table)).drop("partition_id")
         return times.select(F.lit(stream_name).alias("stream_name"), "*")
 
     both = times_of("orders", "order_messages").union(times_of("clickstream", "click_messages"))
@@ -98,5 +98,5 @@ def adjust_out_of_order(spark: SparkSession, location: str) -> DataFrame:
 
     Consumers that need nearly ordered times get them without any event being dropped.
     """
-    times = read_event_times(RawTables(spark, location).read("click_messages"))
+    times = read_event_times(open_marketplace(spark, location).input("click_messages"))
     return event_time.adjust_out_of_order(times).drop("enqueued_at")

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from stallhouse import tables
 from stallhouse.functions.text import is_present
-from stallhouse.reports import catalog, quality
+from stallhouse.reports import catalog, drift, quality
 from stallhouse.reports.quality import Link
 from stallhouse.sources.marketplace import open_marketplace
 from stallhouse.sources.messages import read_order_events
-from stallhouse.sources.raw import RawTables
 from stallhouse.tables import Table
 
 _FACTS = (tables.BRONZE_ORDERS, tables.BRONZE_CLICKSTREAM)
@@ -39,12 +38,23 @@ def seller_data_quality(spark: SparkSession, location: str) -> DataFrame:
     return quality.seller_data_quality(market.bronze(tables.BRONZE_PRODUCT))
 
 
-def feed_health(spark: SparkSession, location: str) -> DataFrame:
+def feed_health(spark: SparkSession, location: str, inputs: str | None = None) -> DataFrame:
     """What each catalogue endpoint has delivered, and whether it is failing now.
 
-    Products stay current when their feed dies, so a dead endpoint shows nowhere else.
+    Products stay current when their feed dies, so a dead endpoint shows nowhere else. A warehouse
+    keeps no responses, so for one they are taken from the folder ``inputs``.
     """
-    return quality.feed_health(RawTables(spark, location).read("catalog_responses"))
+    return quality.feed_health(open_marketplace(spark, location, inputs).input("catalog_responses"))
+
+
+def source_schema_drift(spark: SparkSession, location: str, inputs: str | None = None) -> DataFrame:
+    """Which fields each JSON source sent on each day, with which types, and since when.
+
+    The loads ignore fields that they do not know, so a sender's new or retyped field shows only here.
+    """
+    market = open_marketplace(spark, location, inputs)
+    sources = ("order_messages", "click_messages", "catalog_responses")
+    return drift.source_schema_drift(*map(market.input, sources))
 
 
 def load_reconciliation(spark: SparkSession, location: str) -> DataFrame:

@@ -1,19 +1,31 @@
 """Throwaway warehouses in which the named queries run their jobs."""
 
+import json
+
+from pyspark.sql import SparkSession
+
 from stallhouse.plans.setup import create_warehouse
 from stallhouse.session import scratch_path
-from stallhouse.sources.folders import Folder
 from stallhouse.sources.raw import RawTables
 from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import Table
 
+# The session setting that holds their ``Settings`` as a JSON object. It affects only speed.
+LAYOUT_SETTING = "spark.stallhouse.scratchLayout"
+TRIAL_LAYOUT = '{"period": "year", "buckets": 2, "state_partitions": 4}'
+
+
+def scratch_settings(spark: SparkSession) -> Settings:
+    """The layout that the session asks for."""
+    return Settings(**json.loads(spark.conf.get(LAYOUT_SETTING, TRIAL_LAYOUT)))
+
 
 def scratch_warehouse(raw: RawTables, *taken_over: Table) -> Warehouse:
-    """A new warehouse, partitioned to suit the raw tables, with the history of ``taken_over``."""
+    """A new warehouse with the raw tables' history of ``taken_over``."""
     return create_warehouse(
         raw.spark,
         scratch_path(raw.spark, "warehouse"),
         history={table: raw.history(table) for table in taken_over},
-        settings=Settings.for_volume(Folder(raw.spark, raw.folder).size()),
+        settings=scratch_settings(raw.spark),
     )

@@ -1,12 +1,7 @@
--- uses: valid_feed_products, scd2_products
+-- uses: valid_feed_products, newest_products, scd2_products
 SELECT * EXCLUDE (load_datetime), TIMESTAMP '2025-07-04' AS valid_from
-FROM (
-    SELECT *
-    FROM valid_feed_products
-    QUALIFY row_number() OVER (
-        PARTITION BY product_id
-        ORDER BY load_datetime DESC, name, category, unit_price, stock, seller_id) = 1
-) fetched
+FROM newest_products fetched
+SEMI JOIN valid_feed_products USING (product_id)
 ANTI JOIN scd2_products stored
     ON stored.is_current
     AND (stored.product_id, stored.seller_id, lower(stored.name),

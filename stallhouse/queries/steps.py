@@ -1,4 +1,8 @@
-"""Single steps of the jobs, without their writes: dry runs, and help in tracing a row."""
+"""Single steps of the jobs, without their writes: dry runs, and help in tracing a row.
+
+A dry run on a warehouse starts from what is stored there, and takes the waiting messages, responses
+or requests from the folder of raw tables ``inputs``.
+"""
 
 from datetime import datetime
 from functools import reduce
@@ -9,24 +13,27 @@ from pyspark.sql import functions as F
 from stallhouse import tables
 from stallhouse.functions.times import instant
 from stallhouse.operators import history, joins, privacy, star
+from stallhouse.operators.cleaning import clean_orders
 from stallhouse.operators.constraints import breaks_any
 from stallhouse.queries.calendar import ERASURE_RUN, FIRST_REFRESH
 from stallhouse.sources import messages
 from stallhouse.sources.feeds import read_feed
 from stallhouse.sources.marketplace import Marketplace, open_marketplace
-from stallhouse.sources.raw import RawTables
 from stallhouse.streaming.bronze import first_offers
-from stallhouse.vocabulary import ERASED_ON_REQUEST
+from stallhouse.vocabulary import ERASED_ON_REQUEST, ORDER_KEYS
 
 
 def _order_events(spark: SparkSession, location: str) -> DataFrame:
     return messages.read_order_events(open_marketplace(spark, location).order_messages())
 
 
-def _products_after_feeds(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:
-    market = Marketplace(spark, location)
-    fetched = read_feed(market.raw.read("catalog_responses"), "products").filter("refusal IS NULL")
-    latest = history.latest_states(fetched.select(*tables.BRONZE_PRODUCT.columns), history.PRODUCTS)
+def _products_after_feeds(market: Marketplace, as_of: datetime) -> DataFrame:
+    table = tables.BRONZE_PRODUCT
+    fetched = read_feed(market.input("catalog_responses"), "products").filter("refusal IS NULL")
+    fetched = fetched.select(*table.columns)
+    named = fetched.union(market.unloaded(table)).select(F.trim("product_id").alias("product_id"))
+    states = history.latest_states(market.bronze(table).union(fetched), history.PRODUCTS)
+    latest = joins.rows_with_keys(states, named.distinct())
     sightings = latest.withColumn("valid_from", instant(as_of))
     return history.advance(market.product_history(), sightings, history.PRODUCTS)
 
@@ -42,7 +49,7 @@ def read_order_events(spark: SparkSession, location: str) -> DataFrame:
 
 def read_click_events(spark: SparkSession, location: str) -> DataFrame:
     """Each click message as it is decoded, unreadable ones included."""
-    return messages.read_click_events(RawTables(spark, location).read("click_messages"))
+    return messages.read_click_events(open_marketplace(spark, location).input("click_messages"))
 
 
 def flatten_order_items(spark: SparkSession, location: str) -> DataFrame:
@@ -60,12 +67,17 @@ def project_clicks(spark: SparkSession, location: str) -> DataFrame:
     return messages.project_clicks(read_click_events(spark, location))
 
 
-def drop_unwritable_rows(spark: SparkSession, location: str) -> DataFrame:
+def drop_unwritable_rows(
+    spark: SparkSession, location: str, inputs: str | None = None
+) -> DataFrame:
     """How many of the rows in the waiting messages each bronze table would keep and refuse."""
+    market = open_marketplace(spark, location, inputs)
+    orders = messages.read_order_events(market.order_messages())
+    clicks = messages.read_click_events(market.input("click_messages"))
     offered = {
-        tables.BRONZE_ORDERS: flatten_order_items(spark, location),
-        tables.BRONZE_CUSTOMER: extract_customers(spark, location),
-        tables.BRONZE_CLICKSTREAM: project_clicks(spark, location),
+        tables.BRONZE_ORDERS: messages.flatten_order_items(orders),
+        tables.BRONZE_CUSTOMER: messages.extract_customers(orders),
+        tables.BRONZE_CLICKSTREAM: messages.project_clicks(clicks),
     }
     counts = [
         rows.withColumn("refused", breaks_any(table.constraints)).agg(
@@ -78,11 +90,13 @@ def drop_unwritable_rows(spark: SparkSession, location: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def insert_new_customers(spark: SparkSession, location: str) -> DataFrame:
+def insert_new_customers(
+    spark: SparkSession, location: str, inputs: str | None = None
+) -> DataFrame:
     """The customers that the waiting order messages would add to bronze."""
-    table = tables.BRONZE_CUSTOMER
-    offers = first_offers(extract_customers(spark, location)).select(*table.columns)
-    return joins.unseen_rows(offers, RawTables(spark, location).history(table), table.key)
+    market, table = open_marketplace(spark, location, inputs), tables.BRONZE_CUSTOMER
+    offers = first_offers(messages.customer_offers(market.order_messages())).select(*table.columns)
+    return joins.unseen_rows(offers, market.bronze(table), table.key)
 
 
 def latest_order_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -100,27 +114,30 @@ def order_measures(spark: SparkSession, location: str) -> DataFrame:
     return open_marketplace(spark, location).lines()
 
 
-def unseen_rows(spark: SparkSession, location: str) -> DataFrame:
-    """The orders in the waiting messages that the next silver load would add."""
-    market = Marketplace(spark, location)
-    known = market.valid_orders()
-    waiting = messages.valid_order_lines(market.raw.read("order_messages")).select(*known.columns)
-    known_ids = known.select("order_id").distinct()
-    return joins.unseen_rows(star.latest_order_rows(waiting), known_ids, ["order_id"])
+def unseen_rows(spark: SparkSession, location: str, inputs: str | None = None) -> DataFrame:
+    """The orders that the next silver load would add, once the waiting messages are in bronze."""
+    market = open_marketplace(spark, location, inputs)
+    unloaded = clean_orders(market.unloaded(tables.BRONZE_ORDERS))
+    waiting = messages.valid_order_lines(market.order_messages()).select(*unloaded.columns)
+    latest = star.latest_order_rows(unloaded.union(waiting), market.order_grain)
+    return joins.unseen_rows(latest, market.loaded_orders(), ORDER_KEYS[market.order_grain])
 
 
-def changed_rows(spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH) -> DataFrame:
+def changed_rows(
+    spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH, inputs: str | None = None
+) -> DataFrame:
     """The product versions that merging the waiting feeds would close."""
-    closed = _products_after_feeds(spark, location, as_of).filter(~F.col("is_current"))
+    merged = _products_after_feeds(open_marketplace(spark, location, inputs), as_of)
+    closed = merged.filter(~F.col("is_current"))
     return closed.select(*tables.PRODUCT_COLUMNS, "valid_from", "valid_to")
 
 
 def new_or_changed_rows(
-    spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH
+    spark: SparkSession, location: str, as_of: datetime = FIRST_REFRESH, inputs: str | None = None
 ) -> DataFrame:
     """The product versions that merging the waiting feeds would open."""
-    opened = _products_after_feeds(spark, location, as_of).filter("is_new")
-    return opened.select(*tables.PRODUCT_COLUMNS, "valid_from")
+    merged = _products_after_feeds(open_marketplace(spark, location, inputs), as_of)
+    return merged.filter("is_new").select(*tables.PRODUCT_COLUMNS, "valid_from")
 
 
 def inactive_customers(
@@ -132,15 +149,17 @@ def inactive_customers(
     return privacy.inactive_customers(*map(market.bronze, read), as_of)
 
 
-def anonymise_customers(spark: SparkSession, location: str) -> DataFrame:
+def anonymise_customers(spark: SparkSession, location: str, inputs: str | None = None) -> DataFrame:
     """The bronze customers as they would be once the open erasure requests are handled."""
-    raw = RawTables(spark, location)
-    customers = raw.history(tables.BRONZE_CUSTOMER)
-    return privacy.anonymise_customers(customers, raw.read("erasure_requests"))
+    market = open_marketplace(spark, location, inputs)
+    customers = market.bronze(tables.BRONZE_CUSTOMER)
+    return privacy.anonymise_customers(customers, market.input("erasure_requests"))
 
 
-def purge_audit(spark: SparkSession, location: str, as_of: datetime = ERASURE_RUN) -> DataFrame:
+def purge_audit(
+    spark: SparkSession, location: str, as_of: datetime = ERASURE_RUN, inputs: str | None = None
+) -> DataFrame:
     """The erasure log as it would be once the open erasure requests are handled."""
-    raw = RawTables(spark, location)
-    added = privacy.purge_audit(raw.read("erasure_requests"), ERASED_ON_REQUEST, as_of)
-    return raw.history(tables.ERASURE_LOG).union(added)
+    market = open_marketplace(spark, location, inputs)
+    added = privacy.purge_audit(market.input("erasure_requests"), ERASED_ON_REQUEST, as_of)
+    return market.erasure_log().union(added)

@@ -121,7 +121,7 @@ def stream_traffic_windows(spark: SparkSession, location: str) -> DataFrame:
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
     traffic.stream_traffic_windows(warehouse, raw.stream("click_messages"))
-    return warehouse.read(traffic.TRAFFIC_WINDOWS).drop("last_load")
+    return warehouse.read(traffic.TRAFFIC_WINDOWS)
 
 
 def stream_user_visits(spark: SparkSession, location: str) -> DataFrame:

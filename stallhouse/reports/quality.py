@@ -30,6 +30,11 @@ _DEFECTS = {
     "stock": "bad_stock",
 }
 
+_EVENT_TIMES = {
+    tables.BRONZE_ORDERS: "order_timestamp",
+    tables.BRONZE_CLICKSTREAM: "event_timestamp",
+}
+
 
 def _per_table(reports: Mapping[Table, DataFrame]) -> DataFrame:
     named = [rows.select(F.lit(t.entity).alias("table_name"), "*") for t, rows in reports.items()]
@@ -129,7 +134,7 @@ def ingestion_lag(bronze_facts: Mapping[Table, DataFrame]) -> DataFrame:
 
     def lags(table: Table, rows: DataFrame) -> DataFrame:
         silver = tables.SILVER_OF[table]
-        loaded, happened = F.min("load_datetime"), F.min(silver.period_of)
+        loaded, happened = F.min("load_datetime"), F.min(_EVENT_TIMES[table])
         lag = millis_between(happened, loaded).alias("lag")
         events = valid_rows(rows, tables.VALIDATION[table]).groupBy(*silver.key)
         return events.agg(loaded.cast("date").alias("load_date"), lag).drop(*silver.key)

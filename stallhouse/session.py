@@ -43,6 +43,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of this one, overridden by ``settings``, and no views."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for a ``with`` block. Other threads see the change too."""

@@ -1,10 +1,14 @@
 """Where messages come from. Each source is given the envelope that the jobs order arrivals by."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse.functions.times import EPOCH, instant
-from stallhouse.sources.raw import new_files
+from stallhouse.sources.raw import MESSAGE_SCHEMA, new_files
 
 # Kafka offsets count per partition; a message id leaves room for this many partitions.
 _MAX_KAFKA_PARTITIONS = 1 << 16
@@ -40,18 +44,27 @@ def json_lines_messages(
 ) -> DataFrame:
     """The lines of the text files that land in a folder, as a stream of messages.
 
-    Messages arrive when their file was written, in the order of its lines. Numbering the lines
-    takes a whole file at a time, so files should stay below a hundred megabytes or so.
+    Messages arrive when their file was written, in the order of its lines. A large file is split
+    over many tasks. Each numbers its lines from the byte at which its split begins, which keeps the
+    numbers distinct and in order, since a split has fewer lines than bytes.
     """
-    files = new_files(spark, files_per_batch).text(folder, wholetext=True)
-    lines = files.select(
-        F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("first_id"),
-        _in_utc("_metadata.file_modification_time").alias("enqueued_at"),
-        F.posexplode(F.split("value", r"\r?\n")).alias("line", "body"),
-    )
-    return lines.filter(F.col("body") != "").select(
-        (F.col("first_id") + F.col("line")).alias("message_id"),
+    file_id = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
+    lines = new_files(spark, files_per_batch).text(folder).filter(F.col("value") != "")
+    unnumbered = lines.select(
+        (file_id + F.col("_metadata.file_block_start")).alias("message_id"),
         F.lit(0).cast("bigint").alias("partition_id"),
-        "enqueued_at",
-        "body",
+        _in_utc("_metadata.file_modification_time").alias("enqueued_at"),
+        F.col("value").alias("body"),
     )
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_ids: dict[int, int] = {}
+        for batch in batches:
+            splits = batch["message_id"].to_numpy()
+            ids = splits.copy()
+            for split, count in zip(*np.unique(splits, return_counts=True)):
+                first = next_ids.get(split, split)
+                ids[splits == split], next_ids[split] = first + np.arange(count), first + count
+            yield batch.set_column(0, "message_id", pa.array(ids))
+
+    return unnumbered.mapInArrow(number, MESSAGE_SCHEMA)

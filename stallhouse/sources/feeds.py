@@ -2,11 +2,13 @@
 
 import http.client
 import urllib.request
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,36 +22,55 @@ from stallhouse.session import materialize
 
 FEED_TABLES = {"products": tables.BRONZE_PRODUCT, "sellers": tables.BRONZE_SELLER}
 
+UNREACHABLE = "unreachable"
+
 TIMEOUT_SECONDS = 100
 
+# A task has this many requests open, and holds this many bodies, at a time.
+_REQUESTS_AT_ONCE = 8
+
+_ANSWER = "source_url string, body string, error string"
+
 
 def download(spark: SparkSession, urls: Sequence[str], timeout: int = TIMEOUT_SECONDS) -> DataFrame:
-    """Request the URLs from the executors: ``source_url`` and ``body``, null after a failure.
+    """Request the URLs from the executors: ``source_url``, and its ``body`` or else the ``error``.
 
-    A second request could be answered differently, so the answers are checkpointed.
+    An answer that is not UTF-8 was delivered all the same, and has neither. A second request could
+    be answered differently, so the answers are checkpointed.
     """
+    schema = pa.schema(dict.fromkeys(("source_url", "body", "error"), pa.string()))
 
-    def request(url: str) -> str | None:
+    def request(url: str) -> dict:
         try:
             with urllib.request.urlopen(url, timeout=timeout) as response:
-                return response.read().decode("utf-8-sig")
-        except (OSError, http.client.HTTPException, UnicodeDecodeError):
-            return None
+                return {"source_url": url, "body": response.read().decode("utf-8-sig")}
+        except UnicodeDecodeError:
+            return {"source_url": url}
+        except (OSError, http.client.HTTPException, ValueError) as error:
+            return {"source_url": url, "error": f"{type(error).__name__}: {error}"}
 
-    @F.pandas_udf("string")
-    def request_all(addresses: pd.Series) -> pd.Series:
-        return addresses.map(request)
+    def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [url for batch in batches for url in batch["url"].to_pylist()]
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            for start in range(0, len(own), _REQUESTS_AT_ONCE):
+                for answer in pool.map(request, own[start : start + _REQUESTS_AT_ONCE]):
+                    yield pa.RecordBatch.from_pylist([answer], schema)
 
-    addresses = spark.createDataFrame([(url,) for url in urls], "source_url string")
-    return materialize(addresses.withColumn("body", request_all("source_url")))
+    addresses = spark.createDataFrame([(url,) for url in urls], "url string")
+    return materialize(addresses.mapInArrow(request_all, _ANSWER))
 
 
 def read_landed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file under the paths: ``source_url`` and ``body``."""
-    files = spark.read.text(list(paths), wholetext=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("source_url"), F.col("value").alias("body")
-    )
+    """Like ``download``, with one row per file under the paths and one per path that is missing."""
+    try:
+        files = spark.read.text(list(paths), wholetext=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        if middle := len(paths) // 2:
+            return read_landed(spark, paths[:middle]).union(read_landed(spark, paths[middle:]))
+        return spark.createDataFrame([(paths[0], None, "the path does not exist")], _ANSWER)
+    return files.selectExpr("_metadata.file_path source_url", "value body", "string(NULL) error")
 
 
 def fetch_responses(
@@ -78,27 +99,43 @@ def read_feed(responses: DataFrame, feed: str) -> DataFrame:
 
     Each row also has its ``source_url``, its ``item_number`` in the array, and a ``refusal``, which
     is null if bronze can store it. A response that is not one well-formed array of objects gives a
-    single 'unreadable' row, and not even its readable beginning.
+    single 'unreadable' row, and not even its readable beginning. One with an ``error`` gives an
+    'unreachable' row with that ``cause``. ``load_id`` is a digest of the whole response.
     """
     table = FEED_TABLES[feed]
     fields = {name: kind for name, kind in table.columns.items() if name != "load_datetime"}
     schema = f"array<struct<{tables.ddl(tables.text(*fields))}>>"
     body = F.col("body")
+    given = responses.columns
+    cause = F.col("error") if "error" in given else F.lit(None).cast("string")
+    number = F.col("response_id") if "response_id" in given else F.lit(None)
+    parts = (number, F.col("source_url"), F.col("fetched_at"), F.sha2(body, 256), cause)
+    identity = F.to_json(F.array(F.lit(feed), *(part.cast("string") for part in parts)))
     checked = evaluate_once(
-        responses.filter(F.col("feed") == feed), readable=is_array_of_objects(body)
+        responses.filter(F.col("feed") == feed),
+        readable=is_array_of_objects(body) & cause.isNull(),
+        load_id=F.substring(F.sha2(identity, 256), 1, 32),
+        cause=cause,
     )
     elements = F.posexplode_outer(F.when(F.col("readable"), text_fields(body, schema)))
     rows = (
-        checked.select("source_url", "fetched_at", "readable", elements.alias("index", "element"))
+        checked.select("*", elements.alias("index", "element"))
         .filter(F.isnotnull("index") | ~F.col("readable"))
         .select("*", "element.*")
     )
     integers = {name: _bare_int(F.col(name)) for name, kind in fields.items() if kind == "int"}
-    refusal = F.when(~F.col("readable"), "unreadable").when(breaks_any(table.checks), "too_long")
+    refusal = (
+        F.when(F.isnotnull("cause"), UNREACHABLE)
+        .when(~F.col("readable"), "unreadable")
+        .when(breaks_any(table.checks), "too_long")
+    )
     return rows.withColumns(integers).select(
         *fields,
         F.col("fetched_at").alias("load_datetime"),
+        "feed",
         "source_url",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("item_number"),
         refusal.alias("refusal"),
+        "cause",
+        "load_id",
     )

@@ -1,5 +1,8 @@
 """Folders on any file system that Spark can reach. Nothing here deletes anything."""
 
+import re
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +25,9 @@ class Folder:
         """The location as a full URI, which means the same from any working directory."""
         return self._files.makeQualified(self._at("")).toString()
 
-    def create(self) -> None:
-        """Create the folder unless it exists."""
-        self._files.mkdirs(self._at(""))
+    def create(self, name: str = "") -> None:
+        """Create the folder, or one inside it, unless it exists."""
+        self._files.mkdirs(self._at(name))
 
     def is_file(self) -> bool:
         """Whether the location turns out to be a single file."""
@@ -34,20 +37,31 @@ class Folder:
         """Whether a file or folder of this name is inside."""
         return self._files.exists(self._at(name))
 
+    def claim(self, marker: str, content: str) -> None:
+        """Take an empty folder into use by giving it a marker file, unless it has one already."""
+        if not self.holds(marker):
+            if any(not name.startswith(".") for name in self.find("*")):
+                raise FileExistsError(f"{self.path} is not empty and has no {marker}")
+            self.write_text(marker, content)
+
     def find(self, pattern: str) -> set[str]:
         """The paths inside that match a glob pattern, relative to the folder."""
+        return set(self.modified(pattern))
+
+    def modified(self, pattern: str) -> dict[str, int]:
+        """Like ``find``, with the millisecond in which each path was last changed."""
         matches = self._files.globStatus(self._at(pattern))
         if not matches:
-            return set()
-        # Joined in the JVM, so that a long listing takes one call and not several per entry.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+            return {}
+        # Joined in the JVM, so that a listing takes one call and not several per entry.
+        listing = self._java("scala.Predef").genericWrapArray(matches).mkString("\n")
         depth = pattern.count("/") + 1
-        return {"/".join(path.split("/")[-depth:]) for path in listing.split("\n")}
+        entries = re.findall(r"path=(.*); isDirectory=.*?modification_time=(\d+)", listing)
+        return {"/".join(path.split("/")[-depth:]): int(time) for path, time in entries}
 
-    def size(self) -> int:
-        """The bytes stored below the folder."""
-        return self._files.getContentSummary(self._at("")).getLength()
+    def has_files(self) -> bool:
+        """Whether there is any file below the folder."""
+        return self._files.getContentSummary(self._at("")).getFileCount() > 0
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -65,10 +79,35 @@ class Folder:
             stream.write(content.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        if not self.try_move(draft, name):
+            raise OSError(f"cannot create {name} in {self.path}")
+
+    def try_move(self, source: str, target: str) -> bool:
+        """Rename a path inside the folder, unless it is gone or the new name is taken."""
+        if self.holds(target) or not self.holds(source):
+            return False
+        try:
+            return self._files.rename(self._at(source), self._at(target))
+        except Py4JJavaError:
+            if self.holds(source):
+                raise
+            return False
+
+
+class Counter:
+    """A number, kept as the name of an empty folder so that changing it is one atomic rename."""
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder = folder
+        self._name = name
+
+    def get(self) -> int:
+        """The number; 0 if it was never set."""
+        entries = self._folder.find(f"{self._name}/*")
+        return max((int(entry.rpartition("/")[2]) for entry in entries), default=0)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a path inside the folder to a name that is still free."""
-        self._files.mkdirs(self._at(target).getParent())
-        if self.holds(target) or not self._files.rename(self._at(source), self._at(target)):
-            raise OSError(f"cannot move {source} to {target} in {self.path}")
+    def set(self, number: int) -> None:
+        """Change the number."""
+        current, wanted = f"{self._name}/{self.get()}", f"{self._name}/{number}"
+        if current != wanted and not self._folder.try_move(current, wanted):
+            self._folder.create(wanted)

@@ -7,7 +7,7 @@ from stallhouse.operators import history, star
 from stallhouse.operators.access import SellerTables
 from stallhouse.operators.cleaning import clean_clicks, clean_customers, clean_orders
 from stallhouse.sources.messages import customer_offers
-from stallhouse.sources.raw import RawTables
+from stallhouse.sources.raw import RAW_SCHEMAS, RawTables
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.tables import Table
 
@@ -21,8 +21,21 @@ class Marketplace:
 
     order_grain = "order"
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, inputs: str | None = None):
         self.raw = RawTables(spark, location)
+        self._inputs = inputs
+
+    def input(self, name: str) -> DataFrame:
+        """A raw input that lies outside the layers, such as messages, responses or requests."""
+        return RawTables(self.raw.spark, self._inputs or self.raw.folder).read(name)
+
+    def unloaded(self, table: Table) -> DataFrame:
+        """The rows of a bronze table that the next silver load will take."""
+        return self.bronze(table).limit(0)
+
+    def loaded_orders(self) -> DataFrame:
+        """Rows with the keys of the orders that silver holds."""
+        return self.valid_orders().select("order_id").distinct()
 
     def bronze(self, table: Table) -> DataFrame:
         """A bronze table."""
@@ -34,7 +47,7 @@ class Marketplace:
 
     def order_messages(self) -> DataFrame:
         """The raw order messages that are kept."""
-        return self.raw.read("order_messages")
+        return self.input("order_messages")
 
     def valid_orders(self) -> DataFrame:
         """Every valid delivery of an order line."""
@@ -100,10 +113,13 @@ class Marketplace:
 
 
 class StoredMarketplace(Marketplace):
-    """The same relations, read from a warehouse wherever it stores them."""
+    """The same relations, read from a warehouse wherever it stores them.
+
+    Without a folder of ``inputs``, the raw inputs are those that have been landed in the warehouse.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
+    def __init__(self, spark: SparkSession, location: str, inputs: str | None = None):
+        super().__init__(spark, location, inputs)
         self.warehouse = Warehouse.open(spark, location)
         self.order_grain = self.warehouse.settings.order_grain
 
@@ -113,8 +129,18 @@ class StoredMarketplace(Marketplace):
     def erasure_log(self) -> DataFrame:
         return self.warehouse.read(tables.ERASURE_LOG)
 
-    def order_messages(self) -> DataFrame:
-        return self.warehouse.read(tables.LANDED_ORDERS).select(*tables.MESSAGE_COLUMNS)
+    def input(self, name: str) -> DataFrame:
+        if self._inputs:
+            return super().input(name)
+        if name in tables.LANDED:
+            return self.warehouse.read(tables.LANDED[name]).drop("outcome")
+        return self.raw.spark.createDataFrame([], RAW_SCHEMAS[name])
+
+    def unloaded(self, table: Table) -> DataFrame:
+        return self.warehouse.read_unprocessed(table, tables.SILVER_OF[table])
+
+    def loaded_orders(self) -> DataFrame:
+        return self.warehouse.read(tables.SILVER_ORDERS)
 
     def product_history(self) -> DataFrame:
         return self.warehouse.read(tables.SILVER_PRODUCT)
@@ -143,7 +169,10 @@ class StoredMarketplace(Marketplace):
         return self.warehouse.read(tables.GOLD_CLICKSTREAM)
 
 
-def open_marketplace(spark: SparkSession, location: str) -> Marketplace:
-    """The marketplace at a location that holds either a warehouse or raw tables."""
+def open_marketplace(spark: SparkSession, location: str, inputs: str | None = None) -> Marketplace:
+    """The marketplace at a location that holds either a warehouse or raw tables.
+
+    ``inputs`` is another folder of raw tables, from which to take what has not been loaded yet.
+    """
     kind = StoredMarketplace if Warehouse.exists(spark, location) else Marketplace
-    return kind(spark, location)
+    return kind(spark, location, inputs)

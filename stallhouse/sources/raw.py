@@ -15,10 +15,8 @@ RAW_SCHEMAS = {
         "response_id bigint, feed string, source_url string, fetched_at timestamp_ntz, body string"
     ),
     "erasure_requests": "request_id bigint, customer_id string, requested_at timestamp_ntz",
-    "metric_samples": (
-        "time_generated timestamp_ntz, resource string, metric_name string, average double"
-    ),
-    "audit_events": "time_generated timestamp_ntz, action_name string, statement string",
+    "metric_samples": tables.ddl(tables.METRIC_COLUMNS),
+    "audit_events": tables.ddl(tables.AUDIT_COLUMNS),
     **{table.flat_name: table.schema for table in (*tables.BRONZE, tables.ERASURE_LOG)},
 }
 

@@ -12,13 +12,17 @@ from stallhouse.vocabulary import ORDER_KEYS
 # A period is named by this many leading characters of an ISO date.
 PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
 
-_GIB = 1 << 30
+# The one period of all rows without a plausible time. It sorts after every other.
+UNDATED = "undated"
 
 
 @dataclass(frozen=True)
 class Settings:
     """The grain of the order fact, the partitioning of all tables, and where the log is kept.
 
+    No result depends on the partitioning. Senders can date a row with any year, so times before
+    ``first_year`` or after ``last_year`` share one period, which bounds the number of folders.
+
     ``state_partitions`` is the number of tasks that share a stream's state. It cannot follow the
     session's shuffle partitions, which may be set very high because small ones are coalesced.
 
@@ -28,6 +32,8 @@ class Settings:
 
     order_grain: str = "order"
     period: str = "month"
+    first_year: int = 2010
+    last_year: int = 2039
     buckets: int = 64
     state_partitions: int = 64
     erasure_log: str | None = None
@@ -40,30 +46,18 @@ class Settings:
         if min(self.buckets, self.state_partitions) < 1:
             raise ValueError("buckets and state_partitions must be at least 1")
 
-    @classmethod
-    def for_volume(cls, size: int) -> "Settings":
-        """Partitioning that avoids both tiny files and huge rewrites for ``size`` input bytes."""
-        period = "year" if size < 4 * _GIB else "month" if size < 1024 * _GIB else "day"
-        buckets = min(1 + size // (4 * _GIB), 4096)
-        state_partitions = max(buckets, 4 if size < _GIB // 8 else 8)
-        return cls(period=period, buckets=buckets, state_partitions=state_partitions)
-
-    def has_few_partitions(self, table: Table) -> bool:
-        """Whether every task may write a file to each partition without making many tiny ones."""
-        if table.period_of:
-            return self.period == "year"
-        return table.bucket_by is not None and self.buckets == 1
-
     def period_at(self, moment: datetime) -> str:
-        """The name of the period that a moment falls into."""
+        """The lowest name that the period of a row can have if its time is ``moment`` or later."""
         return moment.isoformat()[: PERIOD_LENGTHS[self.period]]
 
     def period_of(self, time: Column) -> Column:
-        """The same for a column of times."""
-        return F.substring(time.cast("date").cast("string"), 1, PERIOD_LENGTHS[self.period])
+        """The name of the period that a time falls into."""
+        day = time.cast("date")
+        name = F.substring(day.cast("string"), 1, PERIOD_LENGTHS[self.period])
+        return F.when(F.year(day).between(self.first_year, self.last_year), name).otherwise(UNDATED)
 
     def partition_of(self, table: Table) -> Column:
         """The period or bucket that a row of the table belongs to."""
-        if table.period_of:
-            return F.coalesce(self.period_of(F.col(table.period_of)), F.lit("undated"))
-        return F.pmod(F.xxhash64(table.bucket_by), F.lit(self.buckets)).cast("int")
+        if table.bucket_by:
+            return F.pmod(F.xxhash64(table.bucket_by), F.lit(self.buckets)).cast("string")
+        return self.period_of(F.col(table.period_of)) if table.period_of else F.lit(UNDATED)

@@ -1,8 +1,8 @@
 """The stored warehouse: plain partitioned Parquet folders under one root.
 
-Every write is a dynamic partition overwrite. Spark stages the new files and moves each partition
-into place only after the whole job has succeeded, so a job may read the table that it rewrites, and
-a failed job leaves the table as it was. Each table has one writer at a time.
+Loads and streams only append, so their cost follows their batch. Each appended row is stamped with
+its load, which is how a repeated load knows what it has already stored, and how a later job finds
+the rows that are new to it. Each table has one writer at a time.
 """
 
 import json
@@ -10,33 +10,29 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict
 from datetime import datetime
 from functools import cache, partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse import tables
 from stallhouse.functions.times import instant
-from stallhouse.operators.joins import narrow_to, unseen_rows
-from stallhouse.session import in_parallel
-from stallhouse.sources.folders import Folder
+from stallhouse.operators.joins import rows_with_keys, unseen_rows
+from stallhouse.session import cached, in_parallel
+from stallhouse.sources.folders import Counter, Folder
 from stallhouse.sources.raw import new_files
 from stallhouse.sources.settings import Settings
-from stallhouse.tables import Table
+from stallhouse.tables import Table, Transform
 
 log = logging.getLogger(__name__)
 
 SETTINGS_FILE = "warehouse.json"
-
-# Joining a batch to a smaller table than this costs less than building a filter for it first.
-FILTER_FROM_BYTES = 256 << 20
-
-_STAGING = ".spark-staging-*"
-
-Transform = Callable[[DataFrame], DataFrame]
+_FORMAT = 2
+_REWRITE_PLAN = "_folders.json"
 
 
 class Warehouse:
@@ -59,7 +55,10 @@ class Warehouse:
         folder = Folder(spark, root)
         if not folder.holds(SETTINGS_FILE):
             raise FileNotFoundError(f"there is no warehouse at {root}")
-        return cls(spark, root, Settings(**json.loads(folder.read_text(SETTINGS_FILE))))
+        settings = json.loads(folder.read_text(SETTINGS_FILE))
+        if settings.pop("format", None) != _FORMAT:
+            raise ValueError(f"{root} has another layout; take its bronze over into a new warehouse")
+        return cls(spark, root, Settings(**settings))
 
     @classmethod
     def create(
@@ -70,11 +69,8 @@ class Warehouse:
         A folder that already holds anything else is refused, so that later writes can only ever
         replace the warehouse's own files.
         """
-        folder = Folder(spark, root)
-        if not folder.holds(SETTINGS_FILE):
-            if any(not name.startswith(".") for name in folder.find("*")):
-                raise FileExistsError(f"{root} is not empty and is not a warehouse")
-            folder.write_text(SETTINGS_FILE, json.dumps(asdict(settings or Settings()), indent=2))
+        described = {"format": _FORMAT, **asdict(settings or Settings())}
+        Folder(spark, root).claim(SETTINGS_FILE, json.dumps(described, indent=2))
         warehouse = cls.open(spark, root)
         if settings is not None and settings != warehouse.settings:
             raise ValueError(f"the warehouse at {root} was created with {warehouse.settings}")
@@ -84,9 +80,14 @@ class Warehouse:
 
     def reset(self) -> None:
         """Truncate the three layers and their quarantine. The erasure log keeps its rows."""
+
+        def clear(table: Table) -> None:
+            self.recover(table)
+            if self._folder(table).find("*"):
+                self._truncate(table, self.path(table))
+
         cleared = (*tables.LAYERS, *tables.QUARANTINE.values())
-        used = [table for table in cleared if not self.is_empty(table)]
-        in_parallel(self.spark, [partial(self._truncate, table) for table in used])
+        in_parallel(self.spark, [partial(clear, table) for table in cleared])
 
     def path(self, table: Table) -> str:
         """The table's folder."""
@@ -100,239 +101,266 @@ class Warehouse:
 
     def is_empty(self, table: Table) -> bool:
         """Whether nothing has been written to the table since it was created or reset."""
-        return not self._find(table, _pattern(table))
+        return not self._partitions(table)
+
+    def counter(self, table: Table, name: str) -> Counter:
+        """A number that is kept inside the table, so that a reset or restore takes it along."""
+        return Counter(self._folder(table), f"_counters/{name}")
+
+    def last_load(self, table: Table) -> int:
+        """The ``load_number`` of the table's last complete append; 0 before the first."""
+        return self.counter(table, "loads").get()
+
+    def progress(self, source: Table, target: Table) -> Counter:
+        """The ``load_number`` of the last load of ``source`` that was worked into ``target``."""
+        return self.counter(target, f"read-{source.name}")
 
     def abandoned_writes(self, table: Table) -> list[str]:
-        """The staging folders that killed applications left in the table."""
-        return [f"{self.path(table)}/{name}" for name in self._find(table, _STAGING)]
+        """The hidden folders in which killed applications left files of the table."""
+        paths = (f"{self.path(table)}/{name}" for name in self._folder(table).find(".*staging*"))
+        return sorted(path for path in paths if self._folder_at(path).has_files())
 
     # Reading
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """The table's rows, or those in the given periods or buckets.
-
-        A partition that was being replaced when its writer was killed is read where it is staged.
-        """
-        pattern = _pattern(table, partitions)
-        rows = self._read(table, self._find(table, pattern))
-        if not table.appended and (staged := self._stranded(table, pattern)):
-            paths = [f"{self.path(table)}/{folder}" for folder in staged]
-            rows = rows.union(self.spark.read.schema(table.schema).parquet(*paths))
-        return rows
-
-    def read_for_update(self, table: Table, partitions: Collection | None = None) -> DataFrame:
-        """Like ``read``, for the table's writer: first completes a commit that was cut off."""
-        self.recover(table)
-        return self.read(table, partitions)
-
-    def read_since(self, table: Table, moment: datetime) -> DataFrame:
-        """The rows whose partitioning time is ``moment`` or later; older periods are not read."""
+        """The table's rows, or those in the given periods or buckets."""
+        rows = self.stored_rows(table, partitions)
+        return (table.fold(rows) if table.fold else rows).select(*table.columns)
+
+    def stored_rows(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        """Like ``read``, but as the rows were written: with their loads, and not folded."""
+        folders = self._partitions(table)
+        if partitions is not None:
+            folders &= {f"{table.partition_column}={value}" for value in partitions}
+        return self.scan(table, folders)
+
+    def stored_since(self, table: Table, moment: datetime) -> DataFrame:
+        """The stored rows whose partitioning time is ``moment`` or later."""
         first = f"period={self.settings.period_at(moment)}"
-        periods = {folder for folder in self._find(table, "period=*") if folder >= first}
-        return self._read(table, periods).filter(F.col(table.period_of) >= instant(moment))
+        periods = {folder for folder in self._partitions(table) if folder >= first}
+        return self.scan(table, periods).filter(F.col(table.period_of) >= instant(moment))
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
-        """The rows that one append added."""
-        return self._read(table, self._loads(table, load_id))
+        """The rows that one load added."""
+        return self._read_where(table, F.col("load_id") == load_id)
 
     def read_other_loads(self, table: Table, load_id: str) -> DataFrame:
-        """The rows that all appends but one added."""
-        return self._read(table, self._loads(table) - self._loads(table, load_id))
+        """The rows that all loads but one added."""
+        return self._read_where(table, ~F.col("load_id").eqNullSafe(load_id))
 
-    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """At least the rows whose key is in ``keys``, which should be stored or cached.
+    def read_unprocessed(self, source: Table, target: Table, last: int | None = None) -> DataFrame:
+        """The rows beyond a target's ``progress``, up to the ``last`` load or all complete ones.
 
-        A large table is thinned out while it is scanned, so that joining a batch to the result
-        does not shuffle the table's whole history.
+        The statistics in each file's footer spare the reading of all others.
         """
-        if self.is_empty(table) or self._folder(table).size() < FILTER_FROM_BYTES:
-            return self.read(table)
-        return narrow_to(self.read(table), keys, table.key)
+        first = self.progress(source, target).get() + 1
+        numbers = F.col("load_number").between(first, last or self.last_load(source))
+        return self._read_where(source, numbers)
+
+    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The stored rows below these folders of the table. No other files are listed.
+
+        A folder that was being swapped when its rewrite was killed is read from the copy.
+        """
+        own, copy = self._folder(table), self._copy(table)
+        vacant = {folder for folder in self._pending_rewrite(table) if not own.holds(folder)}
+        paths = [f"{own.path}/{folder}" for folder in sorted(set(folders) - vacant)]
+        for folder in vacant:
+            if folder.partition("/")[0] in folders and copy.holds(folder):
+                paths.append(f"{copy.path}/{folder}")
+        if not paths:
+            return self._no_rows(table)
+        reader = self.spark.read.schema(tables.ddl(table.stored_columns))
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def stream(self, table: Table) -> DataFrame:
-        """The rows of an appended table as a stream."""
+        """The rows of an appended table as a stream. Rewritten files would come by again."""
         self._folder(table).create()
-        reader = new_files(self.spark).schema(tables.ddl(table.stored_columns))
-        return reader.parquet(self.path(table)).select(*table.columns)
+        reader = new_files(self.spark).schema(table.schema)
+        return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list:
-        """The periods or buckets of the table that these rows belong to."""
+        """The periods or buckets that these rows belong to. The settings bound their number."""
         partitions = rows.select(self.settings.partition_of(table)).distinct()
         return [row[0] for row in partitions.collect()]
 
-    def unseen(self, table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows whose key is not stored yet.
-
-        ``keys`` is something cheap to read that holds at least the keys of ``rows``.
-        """
-        self.recover(table)
-        if self.is_empty(table):
-            return rows
-        return unseen_rows(rows, self.read_matching(table, keys), table.key)
-
-    # Writing
+    # Appending
 
-    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> str:
-        """Add the rows as one load and return its id.
+    def append(
+        self, table: Table, rows: DataFrame, load_id: str | None = None, bulk: bool = False
+    ) -> None:
+        """Add the rows. Under a ``load_id`` that was used before, add only those that it lacks.
 
-        Appending under the same ``load_id`` again only completes the folders that an interrupted
-        attempt did not reach.
+        An id like ``name@7`` is a numbered batch of a stream: once it or a later one is complete,
+        it is not looked at again. Without an id, rows may bring their own in a ``load_id`` column.
+        A ``bulk`` load is kept apart from the small files that compaction will merge.
         """
-        load_id = load_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
-            raise ValueError(f"{load_id!r} cannot name a folder")
-        if written := self._loads(table, load_id):
-            log.info("%s already has load %s, whose stored rows are kept", table.name, load_id)
-            if table.period_of is None:
-                return load_id
-            rows = rows.filter(~self.settings.partition_of(table).isin(_periods(written)))
-        self._write(table, rows.withColumn("load_id", F.lit(load_id)))
-        return load_id
-
-    def insert_unseen(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Append those of the ``rows``, one per key, whose key is new. See ``unseen``."""
-        self.append(table, self.unseen(table, rows, rows if keys is None else keys))
-
-    def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        partitions: Collection | None = None,
-        clustered: bool = False,
+        self.recover(table)
+        loads = self.counter(table, "loads")
+        # Starting from the clock keeps the numbers rising even after a restore of the table.
+        number = max(loads.get() + 1, time.time_ns() // 1000)
+        stamps = {
+            "load_number": F.lit(number),
+            "segment": F.lit("bulk" if bulk else str(self.counter(table, "segment").get())),
+            "load": F.lit(uuid.uuid4().hex),
+        }
+        if load_id is None:
+            self._write(table, rows.withColumns(stamps))
+        else:
+            if not (named := re.fullmatch(r"([A-Za-z0-9_.-]+)(?:@(\d+))?", load_id)):
+                raise ValueError(f"{load_id!r} cannot name a load")
+            progress, begun = self.counter(table, f"load-{named[1]}"), 2 * int(named[2] or 0) + 1
+            if (reached := progress.get()) <= begun:
+                if reached == begun:
+                    rows = self._missing_from(table, load_id, rows)
+                progress.set(begun)
+                self._write(table, rows.withColumns({**stamps, "load_id": F.lit(load_id)}))
+                if named[2]:
+                    progress.set(begun + 1)
+        loads.set(number)
+
+    def insert_unseen(
+        self, table: Table, rows: DataFrame, keys: DataFrame | None = None, bulk: bool = False
     ) -> None:
-        """Make ``rows`` the whole content of the table, or of the given periods or buckets.
+        """Append those of the ``rows``, one per key, whose key is not stored yet.
 
-        Spark leaves a partition alone if it gets no rows, so such partitions are truncated after.
-        ``clustered`` says that each task's rows fall into few partitions, which saves a shuffle.
+        ``keys`` is something cheap to read that holds at least the keys of ``rows``.
         """
-        if table.appended:
-            raise ValueError(f"{table.name} is only ever appended to")
-        self.recover(table)
-        data_files = f"{_pattern(table, partitions)}/*.parquet"
-        earlier = self._find(table, data_files)
-        self._write(table, rows, clustered)
-        for folder in {file.partition("/")[0] for file in earlier & self._find(table, data_files)}:
-            self._truncate(table, folder)
+        if self.is_empty(table):
+            self.append(table, rows, bulk=bulk)
+            return
+        with cached((rows if keys is None else keys).select(*table.key), at_once=True) as wanted:
+            known = rows_with_keys(self.stored_rows(table), wanted)
+            self.append(table, unseen_rows(rows, known, table.key), bulk=bulk)
 
-    def replace_by_load(self, table: Table, source: Table, derive: Transform) -> None:
-        """Make the table ``derive(source)``, where both are appended and ``derive`` is row by row.
+    # Replacing
 
-        A load never changes once it is stored, so only the loads that the table lacks are written.
-        If ``source`` has lost a load, as after a restore, the table is written anew.
-        """
-        wanted, present = self._loads(source), self._loads(table)
-        outdated = present - wanted
-        if wanted != present:
-            rows = derive(self._scan(source, wanted if outdated else wanted - present))
-            if outdated:
-                self._truncate(table)
-            self._write(table, rows, clustered=True)
-
-    def merge(self, table: Table, rows: DataFrame, combine: Transform) -> None:
-        """Rewrite the partitions that ``rows`` belong to as ``combine(their stored rows)``.
-
-        An empty table simply receives ``rows``. They are read twice, so they should be cached.
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
+        """Make ``rows`` the whole content of a derived table, or of some periods or buckets.
+
+        The earlier rows stay until the new ones are complete. A kill while Spark swaps them can
+        leave a partition missing, so this is for tables that a rerun builds anew from others.
         """
         self.recover(table)
-        if self.is_empty(table):
-            self._write(table, rows)
-        elif touched := self.partitions_of(table, rows):
-            self._write(table, combine(self.read(table, touched)))
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace rows by key. A key must always fall into the same partition."""
-        rows = rows.select(*table.columns)
-        self.merge(table, rows, lambda stored: unseen_rows(stored, rows, table.key).union(rows))
+        folders = [f"{table.partition_column}={value}" for value in partitions or ()]
+        self._overwrite(table, self._partitions(table) if partitions is None else folders, rows)
 
     def update(self, table: Table, affected: Transform, change: Transform) -> None:
         """Rewrite, through ``change``, the partitions that hold any of the ``affected`` rows.
 
-        ``change`` keeps every row and column that it is given. The earlier files do not remain.
+        Both get the stored rows. ``change`` keeps all columns, and may drop rows but not move them
+        to another partition. The earlier files do not remain.
         """
         self.recover(table)
-        folders = self._find(table, _pattern(table))
-        if len(folders) > 1:
-            touched = self.partitions_of(table, affected(self._read(table, folders)))
-            folders = self._find(table, _pattern(table, touched))
-        if folders:
-            self._write(table, change(self._scan(table, folders)))
+        if self.is_empty(table):
+            return
+        if touched := self.partitions_of(table, affected(self.stored_rows(table))):
+            folders = dict.fromkeys(f"{table.partition_column}={value}" for value in touched)
+            self.rewrite(table, folders, change(self.scan(table, folders)))
 
-    def recover(self, table: Table) -> None:
-        """Put the partitions that a killed application left stranded into their places.
+    def rewrite(
+        self,
+        table: Table,
+        files: Mapping[str, int | None],
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace folders whose rows exist nowhere else, each by so many ``files`` if that is given.
 
-        What else it had staged goes out of date with the next write, so it is marked as dealt with.
+        The rows are first stored as a copy, which ``verify`` may refuse by raising. If the job is
+        killed after that, the table's next writer starts again from the copy.
         """
-        folder = self._folder(table)
-        for staged in self._stranded(table, "/".join(f"{c}=*" for c in table.partition_columns)):
-            folder.move(staged, staged.partition("/")[2])
-        for marker in folder.find(f"{_STAGING}/_SUCCESS"):
-            folder.move(marker, marker.replace("_SUCCESS", "_RECOVERED"))
-
-    def _stranded(self, table: Table, pattern: str) -> list[str]:
-        """The completely staged partitions whose place in the table is vacant.
+        copy, placed = self._copy(table), self._placed(table, rows)
+        _writer(table, placed, "static").parquet(copy.path)
+        if verify:
+            verify(self.spark.read.schema(placed.schema).parquet(copy.path))
+        copy.write_text(_REWRITE_PLAN, json.dumps(files))
+        self.recover(table)
 
-        Spark commits a partition by removing the old folder and then renaming the staged one. In
-        between, the staged folder is the only copy.
-        """
-        folder = self._folder(table)
-        return [
-            staged
-            for marker in folder.find(f"{_STAGING}/_SUCCESS")
-            for staged in folder.find(marker.replace("_SUCCESS", pattern))
-            if not folder.holds(staged.partition("/")[2])
-        ]
+    def recover(self, table: Table) -> None:
+        """Finish a rewrite whose copy is complete, and empty the copy in any case."""
+        copy = self._copy(table)
+        if files := self._pending_rewrite(table):
+            levels = re.findall(r"(\w+)=", next(iter(files)))
+            schema = tables.ddl({**table.stored_columns, **tables.text(*levels)})
+            rows, sized = self.spark.read.schema(schema).parquet(copy.path), all(files.values())
+            self._overwrite(table, files, _in_files(rows, levels, files) if sized else rows, sized)
+        if copy.find("*") - {"_SUCCESS"}:
+            self._truncate(table, copy.path)
 
     def _folder(self, table: Table) -> Folder:
         return self._folder_at(self.path(table))
 
-    def _find(self, table: Table, pattern: str) -> set[str]:
-        return self._folder(table).find(pattern)
+    def _copy(self, table: Table) -> Folder:
+        return self._folder_at(f"{self.root}/rewrites/{table.flat_name}")
 
-    def _loads(self, table: Table, load_id: str = "*") -> set[str]:
-        """The folders of one load of an appended table, or of all its loads."""
-        return self._find(table, f"{'period=*/' if table.period_of else ''}load_id={load_id}")
+    def _pending_rewrite(self, table: Table) -> dict[str, int | None]:
+        copy = self._copy(table)
+        return json.loads(copy.read_text(_REWRITE_PLAN)) if copy.holds(_REWRITE_PLAN) else {}
 
-    def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
-        return self._scan(table, folders).drop(*table.partition_columns)
+    def _partitions(self, table: Table) -> set[str]:
+        pending = {folder.partition("/")[0] for folder in self._pending_rewrite(table)}
+        return self._folder(table).find(f"{table.partition_column}=*") | pending
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
-        """The rows in these folders, with their partition columns. No other files are listed."""
-        if not folders:
-            return self._no_rows(table)
-        root = self.path(table)
-        reader = self.spark.read.schema(tables.ddl(table.stored_columns)).option("basePath", root)
-        return reader.parquet(*(f"{root}/{folder}" for folder in sorted(folders)))
+    def _read_where(self, table: Table, condition: Column) -> DataFrame:
+        return self.stored_rows(table).filter(condition).select(*table.columns)
+
+    def _missing_from(self, table: Table, load_id: str, rows: DataFrame) -> DataFrame:
+        stored = self.read_load(table, load_id)
+        if table.key:
+            return unseen_rows(rows, stored, table.key)
+        return rows.select(*table.columns).exceptAll(stored)
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_columns.items()]
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
+    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored columns, followed by those that name each row's folder."""
+        given = rows.columns
+        columns = [
+            name if name in given or name in table.columns else F.lit(None).cast(kind).alias(name)
+            for name, kind in table.stored_columns.items()
+        ]
+        partition = self.settings.partition_of(table).alias(table.partition_column)
+        return rows.select(*columns, partition, *(n for n in ("segment", "load") if n in given))
+
     def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        computed = [name for name in table.partition_columns if name != "load_id"]
-        rows = rows.withColumns({name: self.settings.partition_of(table) for name in computed})
-        rows = rows.select(*table.stored_columns)
-        if not (clustered or self.settings.has_few_partitions(table)):
+        """Fill the folders that the rows fall into. Each appears whole, once all are written."""
+        rows = self._placed(table, rows)
+        if not clustered:
             # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *computed)
+            rows = rows.hint("rebalance", table.partition_column)
         if table.sorted_by:
-            rows = rows.sortWithinPartitions(*table.partition_columns, table.sorted_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows = rows.sortWithinPartitions(table.partition_column, table.sorted_by)
         started = time.monotonic()
-        writer.partitionBy(*table.partition_columns).parquet(self.path(table))
+        _writer(table, rows, "dynamic").parquet(self.path(table))
         log.info("wrote %s in %.1f s", table.name, time.monotonic() - started)
 
-    def _truncate(self, table: Table, partition: str = "") -> None:
-        writer = self._no_rows(table).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(*table.partition_columns).parquet(f"{self.path(table)}/{partition}")
+    def _overwrite(
+        self, table: Table, folders: Collection[str], rows: DataFrame, clustered: bool = False
+    ) -> None:
+        """Spark leaves a partition alone if it gets no rows, so such ones are truncated after."""
+        own, pattern = self._folder(table), f"{table.partition_column}=*"
+        before = own.modified(pattern)
+        self._write(table, rows, clustered)
+        for folder, _ in before.items() & own.modified(pattern).items():
+            if folder in folders:
+                self._truncate(table, f"{own.path}/{folder}")
+
+    def _truncate(self, table: Table, path: str) -> None:
+        _writer(table, self._placed(table, self._no_rows(table)), "static").parquet(path)
 
 
-def _pattern(table: Table, partitions: Collection | None = None) -> str:
-    """A glob for the table's outermost folders, or for those of the given periods or buckets."""
-    values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
-    return f"{next(iter(table.partition_columns))}={values}"
+def _writer(table: Table, placed: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    return writer.partitionBy(*placed.columns[len(table.stored_columns) :])
 
 
-def _periods(folders: Collection[str]) -> list[str]:
-    """The periods that folders like ``period=2025-07/load_id=history`` lie in."""
-    return [folder.partition("/")[0].partition("=")[2] for folder in folders]
+def _in_files(rows: DataFrame, levels: list[str], files: Mapping[str, int]) -> DataFrame:
+    """The rows in one partition for each file that their folder is to have."""
+    folder = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
+    spans = dict(zip(files, zip(accumulate(files.values(), initial=0), files.values())))
+    span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[folder]
+    file_number = span[0] + F.pmod(F.hash(*rows.columns), span[1])
+    return rows.repartitionById(sum(files.values()), file_number)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.operators import alerts
+from stallhouse.operators.rows import last_loaded
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import TIME, Table
@@ -15,6 +16,8 @@ FIRINGS = Table(
     {"rule_name": "string", "window_end": TIME, "alert_value": "double", "severity": "int"},
     key=("rule_name", "window_end"),
     period_of="window_end",
+    appended=True,
+    fold=last_loaded("rule_name", "window_end"),
 )
 
 
@@ -31,8 +34,8 @@ def stream_alerts(
     add a firing or raise its value, but never withdraws one.
     """
 
-    def write(firings: DataFrame, _load_id: str) -> None:
-        warehouse.upsert(FIRINGS, firings)
+    def write(firings: DataFrame, load_id: str) -> None:
+        warehouse.append(FIRINGS, firings, load_id)
 
     sources = {alerts.METRICS: metrics, alerts.AUDIT_LOG: audit_log}
     firings = alerts.evaluate_alerts(sources, rules or alerts.standard_rules())

@@ -1,34 +1,51 @@
-"""Keeping only the first arrival of each key in a stream, however late its copies come."""
+"""Keeping only the first arrival of each key in a stream, however late its copies come.
+
+No watermark is used, since it would drop late rows. The state therefore remembers every key, but
+nothing else: which copy came first is decided within the batch that brings the key.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.operators.rows import first_row, forget_layout
+from stallhouse.operators.rows import first_row
 from stallhouse.sources.messages import valid_clicks
+from stallhouse.vocabulary import ORDER_KEYS
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """What makes rows copies of each other, and the columns that put copies in arrival order."""
+
+    key: Sequence[str]
+    order: Sequence[str]
+
+    def marked(self, stream: DataFrame) -> DataFrame:
+        """A stateful stream of the same rows, plus a marker for each key that is new in its batch.
 
-# The arrival order of decoded clicks and order lines.
-CLICK_ARRIVAL = ("load_datetime", "message_id")
-LINE_ARRIVAL = (*CLICK_ARRIVAL, "item_number")
+        Streaming ``dropDuplicates`` would send all copies of a key to one task, whereas an
+        aggregation merges them before the shuffle. Update mode emits the keys of the current batch,
+        and a key is new if no other batch had it.
+        """
+        stamped = stream.withColumn("_batch", F.current_timestamp())
+        keys = stamped.groupBy(*self.key).agg((F.min("_batch") == F.max("_batch")).alias("_marker"))
+        rows = stream.withColumn("_marker", F.lit(False))
+        return rows.unionByName(keys.filter("_marker"), allowMissingColumns=True)
 
+    def first(self, batch: DataFrame) -> DataFrame:
+        """The earliest row of each new key in a batch of the ``marked`` stream."""
+        is_new = F.bool_or("_marker").alias("_new")
+        earliest = first_row(batch, self.key, ["_marker", *self.order], is_new)
+        return earliest.filter("_new").drop("_marker", "_new")
 
-def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """A stateful stream that emits each key once: its earliest row, in the batch that brings it.
 
-    Streaming ``dropDuplicates`` keeps an arbitrary copy when several share a batch, and sends all
-    copies of a key to one task. This is an aggregation, so copies are merged before the shuffle.
-    Update mode emits the keys of the current batch, and a key is new if no other batch had it.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    one_batch_only = (F.min("_batch") == F.max("_batch")).alias("_new")
-    arrivals = first_row(stamped, key, order, one_batch_only).filter("_new")
-    # Spark fails to cache a micro-batch that is sorted by a column which the optimizer renamed.
-    return forget_layout(arrivals, key).select(*stream.columns)
+CLICKS = Arrivals(["event_id"], ["load_datetime", "message_id"])
+ORDER_LINES = Arrivals(ORDER_KEYS["line"], [*CLICKS.order, "item_number"])
 
 
-def first_clicks(messages: DataFrame) -> DataFrame:
-    """The user, type and time of each click event at its first valid arrival, as a stream."""
+def marked_clicks(messages: DataFrame) -> DataFrame:
+    """The user, type and time of each valid click, as a stream for ``CLICKS.first``."""
     kept = ("event_id", "user_id", "event_type", "event_timestamp")
-    clicks = valid_clicks(messages).select(*kept, *CLICK_ARRIVAL)
-    return first_arrivals(clicks, ["event_id"], CLICK_ARRIVAL).select(*kept)
+    return CLICKS.marked(valid_clicks(messages).select(*kept, *CLICKS.order))

@@ -1,5 +1,7 @@
 """Order and click messages into bronze. What bronze refuses is recorded, and the stream goes on."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,45 +62,49 @@ def insert_new_customers(warehouse: Warehouse, offers: DataFrame) -> None:
     warehouse.insert_unseen(BRONZE_CUSTOMER, first_offers(offers), keys=offers)
 
 
+def store_orders(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
+    """Store the lines, the new customers and the dead letters of a batch of order messages."""
+    with cached(decoding.read_order_events(messages), at_once=True) as events:
+        lines = decoding.flatten_order_items(events)
+        offers = decoding.extract_customers(events)
+        letters = (
+            _unreadable(events, "orders")
+            .union(_refused(lines, "orders", BRONZE_ORDERS))
+            .union(_refused(offers, "orders", BRONZE_CUSTOMER))
+        )
+        writes = [
+            lambda: _append_writable(warehouse, BRONZE_ORDERS, lines, load_id),
+            lambda: insert_new_customers(warehouse, offers),
+            lambda: warehouse.append(DEAD_LETTERS, letters, load_id),
+        ]
+        in_parallel(warehouse.spark, writes)
+
+
+def store_clicks(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
+    """Store the clicks and the dead letters of a batch of click messages."""
+    with cached(decoding.read_click_events(messages), at_once=True) as events:
+        clicks = decoding.project_clicks(events)
+        letters = _unreadable(events, "clickstream").union(
+            _refused(clicks, "clickstream", BRONZE_CLICKSTREAM)
+        )
+        writes = [
+            lambda: _append_writable(warehouse, BRONZE_CLICKSTREAM, clicks, load_id),
+            lambda: warehouse.append(DEAD_LETTERS, letters, load_id),
+        ]
+        in_parallel(warehouse.spark, writes)
+
+
 def stream_orders_to_bronze(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Decode each order message once and feed bronze orders, bronze customers and dead letters."""
-
-    def write(batch: DataFrame, load_id: str) -> None:
-        with cached(decoding.read_order_events(batch), at_once=True) as events:
-            lines = decoding.flatten_order_items(events)
-            offers = decoding.extract_customers(events)
-            letters = (
-                _unreadable(events, "orders")
-                .union(_refused(lines, "orders", BRONZE_ORDERS))
-                .union(_refused(offers, "orders", BRONZE_CUSTOMER))
-            )
-            writes = [
-                lambda: _append_writable(warehouse, BRONZE_ORDERS, lines, load_id),
-                lambda: insert_new_customers(warehouse, offers),
-                lambda: warehouse.append(DEAD_LETTERS, letters, load_id),
-            ]
-            in_parallel(warehouse.spark, writes)
-
-    return run_stream(warehouse, "orders_to_bronze", messages, write, every)
+    store = partial(store_orders, warehouse)
+    return run_stream(warehouse, "orders_to_bronze", messages, store, every)
 
 
 def stream_clicks_to_bronze(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Decode each click message once and feed the bronze clickstream and dead letters."""
-
-    def write(batch: DataFrame, load_id: str) -> None:
-        with cached(decoding.read_click_events(batch), at_once=True) as events:
-            clicks = decoding.project_clicks(events)
-            letters = _unreadable(events, "clickstream").union(
-                _refused(clicks, "clickstream", BRONZE_CLICKSTREAM)
-            )
-            writes = [
-                lambda: _append_writable(warehouse, BRONZE_CLICKSTREAM, clicks, load_id),
-                lambda: warehouse.append(DEAD_LETTERS, letters, load_id),
-            ]
-            in_parallel(warehouse.spark, writes)
-
-    return run_stream(warehouse, "clicks_to_bronze", messages, write, every)
+    store = partial(store_clicks, warehouse)
+    return run_stream(warehouse, "clicks_to_bronze", messages, store, every)

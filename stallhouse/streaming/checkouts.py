@@ -2,7 +2,8 @@
 
 An outer stream-stream join needs watermarks, which drop late rows, and pairs every checkout of a
 busy customer with every one of their orders. Both sides are kept in tables partitioned by time
-instead, and each batch revisits only the periods that it can affect.
+instead. A batch reads only its own users in the periods that it can affect, and appends the
+checkouts whose match it changes.
 """
 
 from datetime import timedelta
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.functions.text import fold, is_present
-from stallhouse.operators.joins import lookup
+from stallhouse.operators.joins import rows_with_keys
 from stallhouse.operators.ordered import with_preceding
+from stallhouse.operators.rows import last_loaded
 from stallhouse.session import cached
 from stallhouse.sources.messages import valid_order_lines
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import first_clicks
+from stallhouse.streaming.arrivals import CLICKS, marked_clicks
 from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import TIME, Table, text
 
@@ -33,6 +35,8 @@ CHECKOUTS = Table(
     },
     key=("event_id",),
     period_of="checkout_time",
+    appended=True,
+    fold=last_loaded("event_id"),
 )
 ORDER_TIMES = Table(
     "live.order_times",
@@ -58,18 +62,11 @@ def match_checkouts(checkouts: DataFrame, orders: DataFrame) -> DataFrame:
     return matched.select(*_CHECKOUT_COLUMNS, "next.order_id", "next.order_time")
 
 
-def _periods_around(warehouse: Warehouse, rows: DataFrame, start: Column) -> list[str]:
-    """The periods that overlap a match window beginning at ``start`` in any of the rows."""
+def _within_reach(warehouse: Warehouse, table: Table, rows: DataFrame, start: Column) -> DataFrame:
+    """The stored rows of the cached rows' users, in the periods that their match windows touch."""
     ends = F.array(*map(warehouse.settings.period_of, (start, start + F.lit(MATCH_WINDOW))))
-    return [row[0] for row in rows.select(F.explode(ends)).distinct().collect()]
-
-
-def _reopened_by(warehouse: Warehouse, new_orders: DataFrame) -> DataFrame:
-    """The stored checkouts that the new orders could match: same user, and a period nearby."""
-    before = _periods_around(warehouse, new_orders, F.col("order_time") - F.lit(MATCH_WINDOW))
-    stored = warehouse.read_for_update(CHECKOUTS, before)
-    buyers = new_orders.select("user_id").distinct()
-    return lookup(stored, buyers, "user_id", "semi").select(*_CHECKOUT_COLUMNS)
+    periods = [row[0] for row in rows.select(F.explode(ends)).distinct().collect()]
+    return rows_with_keys(warehouse.stored_rows(table, periods), rows.select("user_id"))
 
 
 def stream_checkout_to_order(
@@ -78,25 +75,27 @@ def stream_checkout_to_order(
     """Keep the table of matched and abandoned checkouts up to date, whichever side comes first."""
 
     def write(batch: DataFrame, load_id: str) -> None:
-        placed = batch.filter(F.isnotnull("order_id")).groupBy("user_id", "order_time")
-        warehouse.append(ORDER_TIMES, placed.agg(F.min("order_id").alias("order_id")), load_id)
-
-        started = batch.filter(F.isnull("order_id")).select(*_CHECKOUT_COLUMNS)
-        reopened = _reopened_by(warehouse, warehouse.read_load(ORDER_TIMES, load_id))
-        with cached(started.union(reopened).distinct()) as checkouts:
-            if after := _periods_around(warehouse, checkouts, F.col("checkout_time")):
-                candidates = warehouse.read(ORDER_TIMES, after)
-                warehouse.upsert(CHECKOUTS, match_checkouts(checkouts, candidates))
-
-    checkout_rows = (
-        first_clicks(clicks)
-        .filter((fold("event_type") == "checkout_start") & is_present("user_id"))
-        .select("event_id", "user_id", F.col("event_timestamp").alias("checkout_time"))
-    )
+        placed = batch.filter(F.isnotnull("order_id"))
+        earliest = placed.groupBy("user_id", "order_time").agg(F.min("order_id").alias("order_id"))
+        warehouse.append(ORDER_TIMES, earliest, load_id)
+
+        started = (
+            CLICKS.first(batch.filter(F.isnull("order_id")))
+            .filter((fold("event_type") == "checkout_start") & is_present("user_id"))
+            .select("event_id", "user_id", F.col("event_timestamp").alias("checkout_time"))
+        )
+        window_start = F.col("order_time") - F.lit(MATCH_WINDOW)
+        reopened = CHECKOUTS.fold(_within_reach(warehouse, CHECKOUTS, placed, window_start))
+        with cached(started.union(reopened.select(*_CHECKOUT_COLUMNS)).distinct()) as checkouts:
+            candidates = _within_reach(warehouse, ORDER_TIMES, checkouts, F.col("checkout_time"))
+            matched = match_checkouts(checkouts, candidates)
+            changed = matched.subtract(reopened.select(*CHECKOUTS.columns))
+            warehouse.append(CHECKOUTS, changed, load_id)
+
     order_rows = valid_order_lines(orders).select(
         F.col("customer_id").alias("user_id"),
         "order_id",
         F.col("order_timestamp").alias("order_time"),
     )
-    both = checkout_rows.unionByName(order_rows, allowMissingColumns=True)
+    both = marked_clicks(clicks).unionByName(order_rows, allowMissingColumns=True)
     return run_stateful_stream(warehouse, "checkouts", both, write, every)

@@ -11,6 +11,11 @@ from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.runner import run_stream
 from stallhouse.tables import TIME, Table
 
+
+def _newest(times: DataFrame) -> DataFrame:
+    return times.groupBy("partition_id").agg(F.max("newest_time").alias("newest_time"))
+
+
 ADJUSTED_EVENTS = Table(
     "live.adjusted_events",
     {
@@ -20,6 +25,7 @@ ADJUSTED_EVENTS = Table(
         "late_time": TIME,
         "adjusted_time": TIME,
     },
+    key=("message_id",),
     period_of="late_time",
     appended=True,
 )
@@ -27,14 +33,11 @@ PARTITION_PROGRESS = Table(
     "live.partition_progress",
     {"partition_id": "bigint", "newest_time": TIME},
     key=("partition_id",),
-    bucket_by="partition_id",
+    appended=True,
+    fold=_newest,
 )
 
 
-def _newest(times: DataFrame) -> DataFrame:
-    return times.groupBy("partition_id").agg(F.max("newest_time").alias("newest_time"))
-
-
 def stream_adjust_event_times(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -50,15 +53,13 @@ def stream_adjust_event_times(
         ordered = adjust_out_of_order(
             late.withColumnRenamed("adjusted_time", "late_time"), "late_time"
         )
-        progress = warehouse.read_for_update(PARTITION_PROGRESS)
+        progress = warehouse.read(PARTITION_PROGRESS)
         adjusted = lookup(ordered, progress, "partition_id").withColumn(
             "adjusted_time",
             F.greatest("adjusted_time", F.col("newest_time") - F.lit(ORDER_TOLERANCE)),
         )
         warehouse.append(ADJUSTED_EVENTS, adjusted, load_id)
-
-        stored = warehouse.read_load(ADJUSTED_EVENTS, load_id)
-        reached = _newest(stored.withColumnRenamed("late_time", "newest_time"))
-        warehouse.merge(PARTITION_PROGRESS, reached, lambda known: _newest(known.union(reached)))
+        reached = _newest(ordered.withColumnRenamed("late_time", "newest_time"))
+        warehouse.append(PARTITION_PROGRESS, reached, load_id)
 
     return run_stream(warehouse, "adjust_event_times", messages, write, every)

@@ -1,4 +1,4 @@
-"""Keeping raw order messages beyond the broker's retention."""
+"""Keeping raw messages and telemetry beyond their source's own retention."""
 
 from functools import partial
 
@@ -8,17 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.runner import run_stream
-from stallhouse.tables import LANDED_ORDERS
+from stallhouse.tables import LANDED
 
 
-def land_order_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
-    """Keep raw order messages in the warehouse, so that they can be replayed."""
-    warehouse.append(LANDED_ORDERS, messages.withColumn("outcome", F.lit("kept")), load_id)
+def land(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str) -> None:
+    """Keep the rows of a raw input in the warehouse, so that they can be replayed."""
+    warehouse.append(LANDED[name], rows.withColumn("outcome", F.lit("kept")), load_id)
 
 
-def stream_orders_to_landing(
-    warehouse: Warehouse, messages: DataFrame, every: str | None = None
+def stream_to_landing(
+    warehouse: Warehouse, name: str, rows: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Land order messages unchanged. They hold personal data, so erasures must scrub them too."""
-    land = partial(land_order_messages, warehouse)
-    return run_stream(warehouse, "orders_to_landing", messages, land, every)
+    """Land a raw input unchanged. Messages hold personal data, so they must be made to expire."""
+    return run_stream(warehouse, f"land_{name}", rows, partial(land, warehouse, name), every)

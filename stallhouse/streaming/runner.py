@@ -5,13 +5,13 @@ A job is a stream and a function ``write(batch, load_id)``. A retried batch gets
 Without it, everything that has arrived is processed before the query is returned.
 """
 
-import threading
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stallhouse.session import cached, session_settings
+from stallhouse.session import cached, separate_session, session_settings
 from stallhouse.sources.warehouse import Warehouse
 
 Write = Callable[[DataFrame, str], object]
@@ -27,49 +27,40 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A query copies the session's settings as it starts, so queries start one at a time.
-_starting = threading.RLock()
 
-
-def run_checkpointed(
-    stream: DataFrame,
-    checkpoint: str,
-    write: Write,
-    every: str | None = None,
-    settings: Mapping[str, str] | None = None,
+def run_stream(
+    warehouse: Warehouse, job: str, stream: DataFrame, write: Write, every: str | None = None
 ) -> StreamingQuery:
-    """Run a stream that remembers its progress at ``checkpoint``, with settings of its own.
+    """Run a job of the warehouse, which remembers its progress under its name.
 
     Spark fixes a stream's number of partitions and may turn adaptive execution off for it. The
     joins and writes inside a batch get both back, since they need them to split hot keys.
     """
-    spark = stream.sparkSession
-    with _starting:
-        for_batches = {name: spark.conf.get(name) for name in (_PARTITIONS, _ADAPTIVE)}
+    spark = warehouse.spark
+    for_batches = {name: spark.conf.get(name) for name in (_PARTITIONS, _ADAPTIVE)}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with session_settings(batch.sparkSession, for_batches):
-            write(batch, f"stream-{query_id}-{batch_id}")
+            write(batch, f"stream-{query_id}@{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _starting, session_settings(spark, settings or {}):
-        query = writer.option("checkpointLocation", checkpoint).start()
+    query = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}").start()
     if not every:
         query.awaitTermination()
     return query
 
 
-def _checkpoint_of(warehouse: Warehouse, job: str) -> str:
-    return f"{warehouse.root}/checkpoints/{job}"
-
-
-def run_stream(
-    warehouse: Warehouse, job: str, stream: DataFrame, write: Write, every: str | None = None
-) -> StreamingQuery:
-    """Run a job of the warehouse whose stream has no state."""
-    return run_checkpointed(stream, _checkpoint_of(warehouse, job), write, every)
+def _with_own_settings(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The stream in a session of its own, so that no other query sees these settings."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        shared_views = spark.conf.get("spark.sql.globalTempDatabase")
+        return separate_session(spark, settings).readStream.table(f"{shared_views}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def run_stateful_stream(
@@ -87,4 +78,4 @@ def run_stateful_stream(
         with cached(batch, at_once=True):
             write(batch, load_id)
 
-    return run_checkpointed(stream, _checkpoint_of(warehouse, job), write_changes, every, for_state)
+    return run_stream(warehouse, job, _with_own_settings(stream, for_state), write_changes, every)

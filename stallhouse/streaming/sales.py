@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.functions.numbers import MONEY_SUM
+from stallhouse.operators.rows import last_loaded
 from stallhouse.operators.star import order_fact
 from stallhouse.sources.messages import valid_order_lines
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import LINE_ARRIVAL, first_arrivals
+from stallhouse.streaming.arrivals import ORDER_LINES
 from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import GOLD_PRODUCT, Table, text
-from stallhouse.vocabulary import ORDER_KEYS
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ SALES_TOTALS = Table(
         "unique_customers": "bigint",
     },
     key=("seller_id",),
-    bucket_by="seller_id",
+    appended=True,
+    fold=last_loaded("seller_id"),
 )
 
 
@@ -73,14 +74,15 @@ def stream_sales_by_seller(
     if warehouse.is_empty(GOLD_PRODUCT):
         log.warning("gold has no products yet; lines that arrive until then count for no seller")
 
-    def record(lines: DataFrame, load_id: str) -> None:
+    def record(batch: DataFrame, load_id: str) -> None:
+        lines = ORDER_LINES.first(batch)
         sold = order_fact(lines, warehouse.read(GOLD_PRODUCT)).filter(F.isnotnull("seller_id"))
         warehouse.append(SALES_CONTRIBUTIONS, _contributions(sold), load_id)
 
-    def publish(totals: DataFrame, _load_id: str) -> None:
-        warehouse.upsert(SALES_TOTALS, totals)
+    def publish(totals: DataFrame, load_id: str) -> None:
+        warehouse.append(SALES_TOTALS, totals, load_id)
 
-    new_lines = first_arrivals(valid_order_lines(messages), ORDER_KEYS["line"], LINE_ARRIVAL)
+    new_lines = ORDER_LINES.marked(valid_order_lines(messages))
     totals = _running_totals(warehouse.stream(SALES_CONTRIBUTIONS))
     return [
         run_stateful_stream(warehouse, "sales_contributions", new_lines, record, every),

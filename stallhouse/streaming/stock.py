@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.operators.history import PRODUCTS, latest_states
 from stallhouse.operators.rows import latest_row
-from stallhouse.session import cached
 from stallhouse.sources.feeds import read_feed
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.runner import run_stream
@@ -17,14 +16,18 @@ STOCK_LEVELS = Table(
     "live.stock_levels",
     {**PRODUCT_COLUMNS, "available": "boolean", "updated_at": TIME},
     key=("product_id",),
-    bucket_by="product_id",
+    appended=True,
+    fold=lambda rows: latest_row(rows, ["product_id"], "updated_at", PRODUCTS.tracked),
 )
 
 
-def update_stock_levels(warehouse: Warehouse, raw_products: DataFrame) -> None:
+def update_stock_levels(
+    warehouse: Warehouse, raw_products: DataFrame, load_id: str | None = None
+) -> None:
     """Merge rows shaped like bronze products; each product keeps its newest valid one.
 
-    The outcome does not depend on the order in which rows are merged, or on how often.
+    No stored row is read or rewritten: the table's fold picks the newest. So the outcome does not
+    depend on the order in which rows are merged, or on how often.
     """
     offered = raw_products.select(*BRONZE_PRODUCT.columns)
     newest = (
@@ -32,13 +35,7 @@ def update_stock_levels(warehouse: Warehouse, raw_products: DataFrame) -> None:
         .withColumnRenamed("load_datetime", "updated_at")
         .withColumn("available", F.col("stock") > 0)
     )
-
-    def newer_of_both(stored: DataFrame) -> DataFrame:
-        both = stored.unionByName(newest)
-        return latest_row(both, STOCK_LEVELS.key, "updated_at", PRODUCTS.tracked)
-
-    with cached(offered):
-        warehouse.merge(STOCK_LEVELS, newest, newer_of_both)
+    warehouse.append(STOCK_LEVELS, newest, load_id)
 
 
 def stream_stock_levels(
@@ -46,7 +43,8 @@ def stream_stock_levels(
 ) -> StreamingQuery:
     """Update the stock levels as catalogue responses arrive, skipping unreadable ones."""
 
-    def write(batch: DataFrame, _load_id: str) -> None:
-        update_stock_levels(warehouse, read_feed(batch, "products").filter(F.isnull("refusal")))
+    def write(batch: DataFrame, load_id: str) -> None:
+        offered = read_feed(batch, "products").filter(F.isnull("refusal"))
+        update_stock_levels(warehouse, offered, load_id)
 
     return run_stream(warehouse, "stock_levels", responses, write, every)

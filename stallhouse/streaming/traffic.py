@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.functions.text import fold, is_present
-from stallhouse.operators.joins import unseen_rows
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import first_clicks
+from stallhouse.streaming.arrivals import CLICKS, marked_clicks
 from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import TIME, Table
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_SLIDE = "15 minutes"
 
-# ``last_load`` names the batch that was added last, so that a retry does not add it again.
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("events", "anonymous_events")]
+    return counts.groupBy("window_start", "event_type").agg(*totals)
+
+
 TRAFFIC_WINDOWS = Table(
     "live.traffic_windows",
     {
@@ -22,10 +26,11 @@ TRAFFIC_WINDOWS = Table(
         "event_type": "string",
         "events": "bigint",
         "anonymous_events": "bigint",
-        "last_load": "string",
     },
     key=("window_start", "event_type"),
     period_of="window_start",
+    appended=True,
+    fold=_added_up,
 )
 
 
@@ -45,27 +50,12 @@ def window_counts(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _add_once(stored: DataFrame, counts: DataFrame, load_id: str) -> DataFrame:
-    this_load = F.col("last_load") == load_id
-    pending = unseen_rows(counts, stored.filter(this_load), TRAFFIC_WINDOWS.key)
-    return (
-        stored.unionByName(pending)
-        .groupBy(*TRAFFIC_WINDOWS.key)
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("anonymous_events").alias("anonymous_events"),
-            F.max_by("last_load", this_load).alias("last_load"),
-        )
-    )
-
-
 def stream_traffic_windows(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Count each event once, at its first valid arrival, in its own windows however late it is."""
 
-    def write(clicks: DataFrame, load_id: str) -> None:
-        counts = window_counts(clicks).withColumn("last_load", F.lit(load_id))
-        warehouse.merge(TRAFFIC_WINDOWS, counts, lambda stored: _add_once(stored, counts, load_id))
+    def write(batch: DataFrame, load_id: str) -> None:
+        warehouse.append(TRAFFIC_WINDOWS, window_counts(CLICKS.first(batch)), load_id)
 
-    return run_stateful_stream(warehouse, "traffic_windows", first_clicks(messages), write, every)
+    return run_stateful_stream(warehouse, "traffic_windows", marked_clicks(messages), write, every)

@@ -1,7 +1,8 @@
 """Live visits: a known user's clicks with at most half an hour between them.
 
 Spark's session windows need a watermark to emit anything, and then drop late clicks. Visits are
-intervals that can be merged, so each batch is merged into the stored ones instead.
+intervals that can be merged, so each batch appends its own, and the table's fold joins those that
+touch. A batch reads no stored visit, however late its clicks are.
 """
 
 from datetime import timedelta
@@ -12,15 +13,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallhouse.functions.text import fold, is_present
 from stallhouse.functions.times import floor_time
-from stallhouse.operators.joins import lookup, unseen_rows
 from stallhouse.operators.ordered import merge_intervals
 from stallhouse.sources.warehouse import Warehouse
-from stallhouse.streaming.arrivals import first_clicks
+from stallhouse.streaming.arrivals import CLICKS, marked_clicks
 from stallhouse.streaming.runner import run_stateful_stream
 from stallhouse.tables import TIME, Table
 
 VISIT_GAP = timedelta(minutes=30)
 
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Pieces that start in the same half hour always share a visit, and are merged before sorting."""
+    totals = [F.sum(name).alias(name) for name in ("events", "checkouts")]
+    slots = pieces.groupBy("user_id", floor_time(F.col("visit_start"), VISIT_GAP).alias("slot")).agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), *totals
+    )
+    return merge_intervals(slots, ["user_id"], "visit_start", "visit_end", VISIT_GAP, *totals)
+
+
 VISITS = Table(
     "live.user_visits",
     {
@@ -31,75 +41,21 @@ VISITS = Table(
         "checkouts": "bigint",
     },
     key=("user_id", "visit_start"),
-    period_of="visit_end",
+    period_of="visit_start",
+    appended=True,
+    fold=_joined,
 )
-# The visits that each batch replaced and those that it put in their place.
-VISIT_CHANGES = Table(
-    "live.user_visit_changes", {**VISITS.columns, "replaced": "boolean"}, appended=True
-)
-
-
-def _pieces(clicks: DataFrame) -> DataFrame:
-    """One interval per user and half-hour slot. Clicks within a slot always share a visit."""
-    time = F.col("event_timestamp")
-    return (
-        clicks.groupBy("user_id", floor_time(time, VISIT_GAP))
-        .agg(
-            F.min(time).alias("visit_start"),
-            F.max(time).alias("visit_end"),
-            F.count("*").alias("events"),
-            F.count_if(fold("event_type") == "checkout_start").alias("checkouts"),
-        )
-        .select(*VISITS.columns)
-    )
-
-
-def _changes(recent_visits: DataFrame, pieces: DataFrame) -> DataFrame:
-    reach = pieces.groupBy("user_id").agg(
-        (F.min("visit_start") - F.lit(VISIT_GAP)).alias("reach_start"),
-        (F.max("visit_end") + F.lit(VISIT_GAP)).alias("reach_end"),
-    )
-    nearby = (
-        lookup(recent_visits, reach, "user_id", "inner")
-        .filter("visit_end >= reach_start AND visit_start <= reach_end")
-        .select(*VISITS.columns)
-    )
-    totals = [F.sum(name).alias(name) for name in ("events", "checkouts")]
-    merged = merge_intervals(
-        nearby.union(pieces), ["user_id"], "visit_start", "visit_end", VISIT_GAP, *totals
-    )
-    before_and_after = nearby.withColumn("replaced", F.lit(True)).unionByName(
-        merged.withColumn("replaced", F.lit(False))
-    )
-    # A visit on both sides has not changed, and its period need not be rewritten.
-    return (
-        before_and_after.groupBy(*VISITS.columns)
-        .agg(F.when(F.count("*") == 1, F.bool_or("replaced")).alias("replaced"))
-        .filter(F.isnotnull("replaced"))
-    )
-
-
-def _apply(warehouse: Warehouse, changes: DataFrame) -> None:
-    periods = warehouse.partitions_of(VISITS, changes)
-    untouched = unseen_rows(warehouse.read_for_update(VISITS, periods), changes, VISITS.key)
-    current = changes.filter(~F.col("replaced")).drop("replaced")
-    warehouse.replace(VISITS, untouched.unionByName(current), periods)
 
 
 def stream_user_visits(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table of visits up to date. A late click may extend a visit or join two.
-
-    A batch's changes are stored before they are applied. A retry applies the stored ones, so it
-    cannot merge the same clicks into visits that already hold them.
-    """
+    """Keep the table of visits up to date. A late click may extend a visit or join two."""
 
-    def write(clicks: DataFrame, load_id: str) -> None:
-        if earliest := clicks.agg(F.min("event_timestamp")).first()[0]:
-            recent_visits = warehouse.read_since(VISITS, earliest - VISIT_GAP)
-            warehouse.append(VISIT_CHANGES, _changes(recent_visits, _pieces(clicks)), load_id)
-            _apply(warehouse, warehouse.read_load(VISIT_CHANGES, load_id))
+    def write(batch: DataFrame, load_id: str) -> None:
+        clicks = CLICKS.first(batch).filter(is_present("user_id"))
+        is_checkout = (fold("event_type") == "checkout_start").cast("bigint")
+        pieces = clicks.select("user_id", *["event_timestamp"] * 2, F.lit(1), is_checkout)
+        warehouse.append(VISITS, _joined(pieces.toDF(*VISITS.columns)), load_id)
 
-    signed_in = first_clicks(messages).filter(is_present("user_id"))
-    return run_stateful_stream(warehouse, "user_visits", signed_in, write, every)
+    return run_stateful_stream(warehouse, "user_visits", marked_clicks(messages), write, every)

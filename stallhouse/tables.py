@@ -1,8 +1,10 @@
 """The declared tables: their columns, keys, constraints and partitioning."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
+
 from stallhouse import vocabulary
 from stallhouse.functions.numbers import MONEY
 from stallhouse.operators import cleaning
@@ -15,18 +17,24 @@ from stallhouse.operators.constraints import (
     unique,
     widths,
 )
+from stallhouse.operators.rows import last_loaded
 
 TIME = "timestamp_ntz"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet table of the warehouse, stored in the folder that its dotted name spells.
 
     It is partitioned by the calendar period of ``period_of`` or by a hash of ``bucket_by``, so
-    that a change rewrites only the partitions that it touches. A table that is ``appended`` to
-    also has one folder per load, which makes appends safe to repeat. Within a file, rows are in
-    the order of ``sorted_by``, so that a filter on that column skips most of the file.
+    that an erasure rewrites only the partitions that it touches. Within a file, rows are in the
+    order of ``sorted_by``, so that a filter on that column skips most of the file.
+
+    A table that is ``appended`` to also stores the load of each row. If its rows change, the changes
+    are appended too, and its ``fold`` makes the table's rows of them when it is read. Folding some
+    of the rows beforehand, as compaction does, must not alter that outcome.
     """
 
     name: str
@@ -37,6 +45,7 @@ class Table:
     bucket_by: str | None = None
     appended: bool = False
     sorted_by: str | None = None
+    fold: Transform | None = None
 
     @property
     def layer(self) -> str:
@@ -59,19 +68,15 @@ class Table:
         return ddl(self.columns)
 
     @property
-    def partition_columns(self) -> dict[str, str]:
-        """The columns that name the table's folders, outermost first."""
-        levels = [
-            ("period", "string", self.period_of),
-            ("bucket", "int", self.bucket_by),
-            ("load_id", "string", self.appended),
-        ]
-        return {name: data_type for name, data_type, used in levels if used}
+    def partition_column(self) -> str:
+        """The column that names the table's outermost folders."""
+        return "bucket" if self.bucket_by else "period"
 
     @property
     def stored_columns(self) -> dict[str, str]:
-        """The declared columns followed by the partition columns."""
-        return {**self.columns, **self.partition_columns}
+        """The columns in the table's files."""
+        loads = {"load_id": "string", "load_number": "bigint"} if self.appended else {}
+        return {**self.columns, **loads}
 
     @property
     def constraints(self) -> tuple[Constraint, ...]:
@@ -100,6 +105,8 @@ MESSAGE_COLUMNS = {
     "enqueued_at": TIME,
     "body": "string",
 }
+METRIC_COLUMNS = {"time_generated": TIME, **text("resource", "metric_name"), "average": "double"}
+AUDIT_COLUMNS = {"time_generated": TIME, **text("action_name", "statement")}
 CUSTOMER_COLUMNS = text("customer_id", *vocabulary.PERSONAL_COLUMNS)
 SELLER_COLUMNS = text("seller_id", "name", "category", "status")
 PRODUCT_COLUMNS = {
@@ -153,36 +160,34 @@ BRONZE_CLICKSTREAM = _bronze(
     widths(event_id=50, session_id=50, user_id=50, event_type=100),
 )
 
+
+def _history(entity: str, columns: Mapping[str, str], checks: tuple) -> Table:
+    """A version is closed by appending it again, in the same folder as its successor."""
+    key = (f"{entity}_id", "valid_from")
+    layout = {"bucket_by": key[0], "appended": True, "fold": last_loaded(*key)}
+    return Table(f"silver.{entity}", {**columns, **_VALIDITY}, key, checks, **layout)
+
+
 # Silver declares a length only where it is narrower than bronze.
-SILVER_CUSTOMER = Table(
-    "silver.customer",
-    {**CUSTOMER_COLUMNS, **_VALIDITY},
-    key=("customer_id", "valid_from"),
-    checks=not_null("customer_id", "valid_from"),
-    bucket_by="customer_id",
-)
-SILVER_PRODUCT = Table(
-    "silver.product",
-    {"tech_id": "string", **PRODUCT_COLUMNS, **_VALIDITY},
-    key=("product_id", "valid_from"),
+SILVER_CUSTOMER = _history("customer", CUSTOMER_COLUMNS, not_null("customer_id", "valid_from"))
+SILVER_PRODUCT = _history(
+    "product",
+    {"tech_id": "string", **PRODUCT_COLUMNS},
     checks=(
         *not_null("tech_id", "seller_id", "name", "category", "unit_price", "stock", "valid_from"),
         in_range("unit_price", *cleaning.CATALOG_PRICE_RANGE),
         in_range("stock", 0, 10000),
         max_length("category", 50),
     ),
-    bucket_by="product_id",
 )
-SILVER_SELLER = Table(
-    "silver.seller",
-    {"tech_id": "string", **SELLER_COLUMNS, **_VALIDITY},
-    key=("seller_id", "valid_from"),
+SILVER_SELLER = _history(
+    "seller",
+    {"tech_id": "string", **SELLER_COLUMNS},
     checks=(
         *not_null("tech_id", *SELLER_COLUMNS, "valid_from"),
         max_length("category", 50),
         max_length("status", 20),
     ),
-    bucket_by="seller_id",
 )
 SILVER_ORDERS = Table(
     "silver.orders",
@@ -194,7 +199,7 @@ SILVER_ORDERS = Table(
         in_range("unit_price", *cleaning.ORDER_PRICE_RANGE),
         allowed("status", vocabulary.ORDER_STATUSES),
     ),
-    period_of="order_timestamp",
+    period_of="silver_load_datetime",
     appended=True,
 )
 SILVER_CLICKSTREAM = Table(
@@ -207,7 +212,7 @@ SILVER_CLICKSTREAM = Table(
         max_length("url", cleaning.MAX_URL_LENGTH),
         max_length("event_type", 20),
     ),
-    period_of="event_timestamp",
+    period_of="silver_load_datetime",
     appended=True,
 )
 
@@ -260,14 +265,27 @@ ERASURE_LOG = Table(
     appended=True,
 )
 
+
+def _landed(name: str, columns: Mapping[str, str], time: str, key: tuple = ()) -> Table:
+    return Table(f"landing.{name}", columns, key, period_of=time, appended=True)
+
+
 # ``outcome`` is 'kept' until a scrub finds the message 'unreadable' or has 'scrubbed' it.
-LANDED_ORDERS = Table(
-    "landing.order_messages",
-    {**MESSAGE_COLUMNS, "outcome": "string"},
-    period_of="enqueued_at",
-    appended=True,
+LANDED_ORDERS = _landed(
+    "order_messages", {**MESSAGE_COLUMNS, "outcome": "string"}, "enqueued_at", ("message_id",)
 )
 
+# The raw inputs that can be kept in the warehouse, by their names.
+LANDED = {
+    table.entity: table
+    for table in (
+        LANDED_ORDERS,
+        _landed("click_messages", MESSAGE_COLUMNS, "enqueued_at", ("message_id",)),
+        _landed("metric_samples", METRIC_COLUMNS, "time_generated"),
+        _landed("audit_events", AUDIT_COLUMNS, "time_generated"),
+    )
+}
+
 # The rules that a row of each bronze table must pass to reach silver.
 VALIDATION = {
     BRONZE_CUSTOMER: cleaning.CUSTOMER_RULES,

@@ -73,7 +73,11 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def assert_scalable(rows: DataFrame) -> None:
-    """The plan pairs no rows without a key, runs no row-wise Python and has no global window."""
+    """The plan pairs no rows without a key, runs no row-wise Python and has no global window.
+
+    The window over ``_range`` is exempt, since it has one row per shuffle partition.
+    """
     plan = physical_plan(rows)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n(?:.*Sort .*\n)?.*Exchange SinglePartition", plan)
+    window = r"Window (?!.*windowspecdefinition\(_range#).*"
+    assert not re.search(window + r"\n(?:.*Sort .*\n)?.*Exchange SinglePartition", plan)

@@ -1,11 +1,14 @@
-"""Stopping a job in the middle, to show that running it again does no harm."""
+"""Watching a job, or stopping it in the middle to show that running it again does no harm."""
 
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from stallhouse.sources.warehouse import Warehouse
+from stallhouse.tables import Table
+from tests.comparing import physical_plan
 
 
 class StoppedOnPurpose(Exception):
@@ -33,6 +36,28 @@ class UnwritableWarehouse(StoppingWarehouse):
         raise StoppedOnPurpose(table.name)
 
 
+class WatchedWarehouse(Warehouse):
+    """Remembers the plan of its job's last write to each table, and the files that it opened."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root, warehouse.settings)
+        self.plans, self.opened = {}, set()
+
+    def scan(self, table, folders):
+        rows = super().scan(table, folders)
+        self.opened.update(rows.inputFiles())
+        return rows
+
+    def _write(self, table, rows, clustered=False):
+        self.plans[table.name] = physical_plan(rows)
+        super()._write(table, rows, clustered)
+
+
+def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
+    """The table's Parquet files, hidden ones included."""
+    return set(Path(warehouse.path(table)).rglob("*.parquet"))
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Forget all cached blocks and shuffle outputs, as if the executors had been replaced."""
     environment = spark._jsc.sc().env()

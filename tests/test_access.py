@@ -8,10 +8,13 @@ from pyspark.errors import AnalysisException
 
 from stallhouse import tables
 from stallhouse.plans import extracts, gold, sql_access
+from stallhouse.plans.refresh import refresh_warehouse
+from stallhouse.queries.access import seller_scoped_sales
 from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
-from tests.building import START, frame, seller
-from tests.comparing import assert_rows, assert_same_rows
+from tests.building import START, day, frame, order_line, product, seller
+from tests.comparing import assert_rows, assert_same_rows, physical_plan
+from tests.stopping import StoppedOnPurpose, UnwritableWarehouse
 
 AWKWARD_ID = "../S1 o'clock"
 TEN = Decimal("10.00")
@@ -55,6 +58,56 @@ def test_a_sellers_session_has_no_view_of_customers_or_clicks(published):
     assert sql_access.sql_session(published, "sqladmin").table("gold_customer").collect() == []
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT email FROM parquet.`{root}/gold/customer`",
+        "SELECT * FROM parquet.`{root}/gold/orders`",
+        "SELECT input_file_name() FROM gold_orders",
+        "SET spark.sql.runSQLOnFiles = true",
+        "CREATE TEMPORARY VIEW mine USING parquet OPTIONS (path '{root}/gold/orders')",
+        "SELECT (SELECT max(order_id) FROM IDENTIFIER('global' || '_temp.everything'))",
+        "SELECT java_method('java.lang.System', 'getProperty', 'user.dir')",
+    ],
+)
+def test_a_seller_cannot_query_beyond_their_views(published, statement):
+    published.read(tables.GOLD_ORDERS).createOrReplaceGlobalTempView("everything")
+    with pytest.raises((AnalysisException, PermissionError)):
+        sql_access.query_as(published, "s1", statement.format(root=published.root))
+
+
+def test_a_seller_can_query_their_views(published):
+    statement = "WITH own AS (SELECT * FROM gold_orders) SELECT o.order_id FROM own o ORDER BY 1;"
+    assert_rows(sql_access.query_as(published, "s1", statement), "order_id", ["o0"])
+
+
+def test_one_sellers_report_filters_in_the_scan_and_leaves_no_views(spark, published):
+    views = spark.catalog.listTables()
+    report = seller_scoped_sales(spark, published.root, ["s1"])
+    assert_rows(report, "seller_id total_sales", [("s1", TEN)])
+    scans = [line for line in physical_plan(report).splitlines() if "FileScan" in line]
+    assert scans and all("EqualNullSafe(seller_id,s1)" in scan for scan in scans)
+    assert spark.catalog.listTables() == views
+
+
+def test_a_refresh_keeps_the_registered_names_current(spark, warehouse):
+    sql_access.register_in_metastore(warehouse, "kept_")
+    for number, name in enumerate(["Old", "New"]):
+        delivered = {
+            tables.BRONZE_SELLER: seller(name=name, load_datetime=day(number)),
+            tables.BRONZE_PRODUCT: product(),
+            tables.BRONZE_ORDERS: order_line(name, order_timestamp=f"2025-0{number + 1}-01"),
+        }
+        for table, row in delivered.items():
+            warehouse.append(table, frame(spark, table, [row]))
+        refresh_warehouse(warehouse, day(number + 1))
+        view = spark.table("kept_gold.sales_by_seller")
+        assert_rows(view, "seller_name total_orders", [(name, number + 1)])
+        for table in (tables.BRONZE_ORDERS, tables.SILVER_SELLER):
+            registered = spark.table(f"kept_{table.name}")
+            assert_same_rows(registered.collect(), warehouse.read(table).collect())
+
+
 def test_the_metastore_views_follow_the_current_user(spark, published, me, warehouse):
     report = gold.seller_tables(published).sales()
     sql_access.register_in_metastore(published, "shop_", [AWKWARD_ID])
@@ -80,8 +133,12 @@ def test_each_extract_holds_one_seller_and_a_new_export_replaces_all(published):
     for name, rows in everything.scoped_to(AWKWARD_ID).by_name().items():
         assert_same_rows(extract[name].collect(), rows.collect())
 
+    with pytest.raises(StoppedOnPurpose):
+        extracts.export_seller_extracts(UnwritableWarehouse(published), everything.scoped_to("idle"))
+    assert_rows(extracts.read_extract(published, "s1").orders, "order_id", ["o0"])
+
     manifest = extracts.export_seller_extracts(published, everything.scoped_to("idle"))
     assert_rows(manifest, "table_name row_count", [("seller", 1), ("product", 0), ("orders", 0)])
-    assert [id for id, path in locations.items() if path.exists()] == ["idle"]
+    assert [path.name for path in folder.parent.glob("*/extract=*")] == ["extract=idle"]
     with pytest.raises(LookupError):
         extracts.read_extract(published, "s1")

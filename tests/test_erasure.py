@@ -1,8 +1,8 @@
 """Erasing personal data: from every layer, from every file, and for good."""
 
 import json
-import logging
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +11,13 @@ import pytest
 from stallhouse import tables
 from stallhouse.operators import privacy
 from stallhouse.plans import erasure, gold, refresh, silver
+from stallhouse.plans.customer_changes import follow_customer_changes
+from stallhouse.plans.customer_export import export_customer_data
 from stallhouse.queries import erasure as erasure_queries
 from stallhouse.sources.messages import customer_offers, flatten_order_items, read_order_events
 from stallhouse.sources.raw import RawTables
 from stallhouse.streaming.bronze import insert_new_customers
-from stallhouse.streaming.landing import land_order_messages
+from stallhouse.streaming.landing import land
 from stallhouse.vocabulary import ERASED_AS_INACTIVE, ERASED_ON_REQUEST, PERSONAL_COLUMNS
 from tests.building import click, customer, day, frame, messages, order_body, order_line
 from tests.comparing import assert_rows, assert_same_rows
@@ -102,7 +104,7 @@ def test_the_retention_job_logs_each_customer_once_however_often_it_stops(spark,
 
 
 def test_erased_data_does_not_return_with_a_new_order_or_a_resumed_load(spark, stocked):
-    with pytest.raises(Exception, match=StoppedOnPurpose.__name__):
+    with pytest.raises(StoppedOnPurpose):
         silver.load_silver(StoppingWarehouse(stocked), day(1))
     erasure.purge_on_request(stocked, "c1", day(1))
     new_orders = messages(spark, order_body(customer_id="c1"), order_body(customer_id="c4"))
@@ -114,11 +116,60 @@ def test_erased_data_does_not_return_with_a_new_order_or_a_resumed_load(spark, s
     assert_rows(stocked.read(tables.GOLD_CUSTOMER), "customer_id name", names)
 
 
-def test_files_left_by_a_killed_job_are_reported(stocked, caplog):
-    Path(stocked.path(tables.GOLD_CUSTOMER), ".spark-staging-killed").mkdir()
-    with caplog.at_level(logging.WARNING):
-        erasure.purge_on_request(stocked, "unknown", day(1))
-    assert ".spark-staging-killed" in caplog.text
+def test_a_request_is_logged_once_however_often_its_run_stops(stocked):
+    for id in ("c1", "c2"):
+        assert run_with_stops(stocked, partial(erasure.purge_on_request, requests=id, as_of=day(1)))
+    assert still_on_disk(stocked) == {"c3"}
+    assert_rows(stocked.read(tables.ERASURE_LOG), "customer_id", ["c1", "c2"])
+
+
+def test_no_erasure_succeeds_while_a_killed_job_has_left_files_behind(stocked):
+    staged = Path(stocked.path(tables.GOLD_CUSTOMER), ".spark-staging-killed", "bucket=0")
+    stocked.read(tables.GOLD_CUSTOMER).write.parquet(str(staged))
+    for job in (
+        partial(erasure.purge_on_request, stocked, "c1", day(1)),
+        partial(erasure.purge_inactive, stocked, day(1)),
+        partial(erasure.replay_purges, stocked, day(0)),
+    ):
+        with pytest.raises(erasure.AbandonedCopiesError, match=".spark-staging-killed"):
+            job()
+    assert_rows(stocked.read(tables.GOLD_CUSTOMER), "email", [None] * 3)
+
+
+def test_changed_details_last_and_do_not_refill_an_erased_customer(spark, stocked):
+    def moved(id, city):
+        return order_body(customer=customer(id, id=id, city=city, load_datetime=None))
+
+    erasure.purge_on_request(stocked, "c1", day(1))
+    bodies = [moved("c1", "Back"), moved("c2", "Moved"), moved("c4", "First"), moved("c4", "Last")]
+    land(stocked, "order_messages", messages(spark, *bodies, moved("c2", " ")), "first")
+    assert run_with_stops(stocked, partial(follow_customer_changes, as_of=day(2)))
+    cities = [("c1", None), ("c2", "Moved"), ("c3", "Town"), ("c4", "Last")]
+    assert_rows(stocked.read(tables.GOLD_CUSTOMER), "customer_id city", cities)
+
+    refresh.refresh_warehouse(stocked, day(3))
+    assert_rows(stocked.read(tables.GOLD_CUSTOMER), "customer_id city", cities)
+    assert_rows(stocked.read(tables.SILVER_CUSTOMER), "customer_id", [*IDS, *IDS, "c2", "c4"])
+
+
+def test_an_export_has_one_document_per_customer_and_replaces_only_itself(spark, stocked, tmp_path):
+    def export(destination, *ids):
+        export_customer_data(stocked, frame(spark, "customer_id string", zip(ids)), str(destination))
+        files = destination.glob("documents/*/part-*")
+        return {file.parent.name: list(map(json.loads, file.open())) for file in files}
+
+    land(stocked, "order_messages", messages(spark, order_body(), order_body()[:-1]), "first")
+    documents = export(tmp_path / "export", "c1", "c1", "unknown", " ", None)
+    heading, bronze, message = documents.pop("document=c1")
+    assert documents == {"document=unknown": [{"customer_id": "unknown"}]}
+    assert heading == {"customer_id": "c1"} and message["row"]["body"] == order_body()
+    assert bronze["row"] == customer(load_datetime="2025-07-01T00:00:00.000000")
+
+    assert export(tmp_path / "export", "c2").keys() == {"document=c2"}
+    with pytest.raises(FileExistsError):
+        export(tmp_path, "c1")
+    with pytest.raises(ValueError, match="outside the warehouse"):
+        export(Path(stocked.root, "export"), "c1")
 
 
 def test_scrubbing_changes_nothing_but_the_personal_values(spark, warehouse):
@@ -128,7 +179,7 @@ def test_scrubbing_changes_nothing_but_the_personal_values(spark, warehouse):
         "items": [{{"name": "Atlas", "unit_price": 12.50}}]}}"""
     requested = template.format(r'"A \"B\" }"', '"c1@example.org"', '{"lines": ["1 Road"]}')
     other, cut_off = order_body(customer_id="c2"), order_body(customer_id="c3")[:-5]
-    land_order_messages(warehouse, messages(spark, requested, other, cut_off), "first")
+    land(warehouse, "order_messages", messages(spark, requested, other, cut_off), "first")
 
     for _ in range(2):
         erasure.scrub_order_messages(warehouse, frame(spark, "customer_id string", [("c1",)]))

@@ -2,15 +2,21 @@
 
 import json
 
+import pytest
+
 from stallhouse import tables
-from stallhouse.plans.ingest import FEED_REFUSALS, ingest_catalog
+from stallhouse.plans.ingest import FEED_REFUSALS, FeedError, ingest_catalog
+from stallhouse.plans.refresh import refresh_warehouse
 from stallhouse.sources.feeds import download, fetch_responses, read_feed
+from stallhouse.sources.settings import Settings
+from stallhouse.sources.warehouse import Warehouse
 from tests.building import START, day, product, responses, seller
 from tests.comparing import assert_rows
 
 
 def test_a_damaged_response_gives_no_rows_at_all(spark):
     damaged = [None, "", "<html>", "{}", '[{"name": "a"}, {"na', "[{}, 1]", "[{}, null]", "[] []"]
+    damaged.append('[{"seller_id":"a"}]],"values":[[]')
     rows = read_feed(responses(spark, "sellers", *damaged, "[]", " [ {} ]\n"), "sellers")
     assert_rows(rows, "refusal", ["unreadable"] * len(damaged) + [None])
 
@@ -22,11 +28,42 @@ def test_stock_must_be_a_bare_integer_and_prices_stay_as_written(spark):
     assert_rows(rows, "stock unit_price", [(5, "1.50"), (-5, "1.50"), *[(None, "1.50")] * 5])
 
 
-def test_a_failed_download_gives_a_null_body(spark, tmp_path):
+def test_a_failed_download_gives_a_null_body_and_its_cause(spark, tmp_path):
     served, missing = tmp_path / "products.json", tmp_path / "missing.json"
     served.write_text("\N{BYTE ORDER MARK}[]", encoding="utf-8")
     answers = download(spark, [served.as_uri(), missing.as_uri()])
     assert_rows(answers, "source_url body", [(served.as_uri(), "[]"), (missing.as_uri(), None)])
+    assert_rows(answers.filter("error LIKE '%No such file%'"), "source_url", [missing.as_uri()])
+
+
+@pytest.mark.parametrize("period", ["year", "month", "day"])
+def test_a_dead_endpoint_stops_the_refresh_and_the_rerun_stores_it_once(spark, tmp_path, period):
+    warehouse = Warehouse.create(spark, f"{tmp_path}/warehouse", Settings(period=period, buckets=1))
+    first, second = tmp_path / "first.json", tmp_path / "second.json"
+
+    def refresh():
+        fetched = fetch_responses(spark, {"sellers": [first.as_uri(), second.as_uri()]}, START)
+        return refresh_warehouse(warehouse, START, fetched)
+
+    first.write_text(json.dumps([seller("s1")], default=str))
+    with pytest.raises(FeedError, match="second.json: the path does not exist"):
+        refresh()
+    assert_rows(warehouse.read(tables.BRONZE_SELLER), "seller_id", ["s1"])
+    assert warehouse.is_empty(tables.SILVER_SELLER) and warehouse.is_empty(tables.GOLD_SELLER)
+
+    second.write_text(json.dumps([seller("s1"), seller("s2")], default=str))
+    for _ in range(2):
+        assert_rows(refresh(), "seller_id", ["s1", "s2"])
+        assert_rows(warehouse.read(tables.BRONZE_SELLER), "seller_id", ["s1", "s1", "s2"])
+    refusals = warehouse.read(FEED_REFUSALS)
+    assert_rows(refusals, "source_url refusal", [(second.as_uri(), "unreachable")])
+
+
+def test_partial_feeds_can_be_allowed(spark, warehouse, tmp_path):
+    dead = fetch_responses(spark, {"products": [f"{tmp_path}/missing"]}, START)
+    fetched = responses(spark, "sellers", [seller()]).unionByName(dead, allowMissingColumns=True)
+    sales = refresh_warehouse(warehouse, START, fetched, allow_partial_feeds=True)
+    assert_rows(sales, "seller_id", ["s1"])
 
 
 def test_each_landed_file_is_one_response(spark, tmp_path):
@@ -41,8 +78,8 @@ def test_ingestion_keeps_earlier_snapshots_and_reports_refusals_once(spark, ware
     first = responses(spark, "products", [product("p1"), product("p2", name="x" * 256)], "<html>")
     first = first.union(responses(spark, "sellers", [seller()]))
     later = responses(spark, "products", [product("p1")], fetched_at=day(1))
-    for fetched, load_id in ((first, "monday"), (first, "monday"), (later, "tuesday")):
-        ingest_catalog(warehouse, fetched, load_id)
+    for fetched in (first, first, later.union(first)):
+        ingest_catalog(warehouse, fetched)
 
     products = warehouse.read(tables.BRONZE_PRODUCT)
     assert_rows(products, "product_id load_datetime", [("p1", START), ("p1", day(1))])

@@ -2,10 +2,9 @@
 
 from decimal import Decimal
 from functools import partial
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from stallhouse import tables
 from stallhouse.operators.constraints import ConstraintError
@@ -19,7 +18,13 @@ from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from tests.building import click, customer, day, frame, order_line, product, seller
 from tests.comparing import assert_matches_definition, assert_rows, defined_rows
-from tests.stopping import StoppedOnPurpose, StoppingWarehouse, UnwritableWarehouse, run_with_stops
+from tests.stopping import (
+    StoppedOnPurpose,
+    StoppingWarehouse,
+    UnwritableWarehouse,
+    data_files,
+    run_with_stops,
+)
 
 
 def deliver(warehouse, table, *rows):
@@ -30,10 +35,6 @@ def load_clicks(warehouse, *rows):
     silver.load_clicks(warehouse, frame(warehouse.spark, tables.BRONZE_CLICKSTREAM, rows), day(1))
 
 
-def data_files(warehouse, table):
-    return set(Path(warehouse.path(table)).rglob("*.parquet"))
-
-
 def test_a_refresh_that_is_stopped_after_every_table_ends_like_an_unbroken_one(spark, sample):
     raw = RawTables(spark, sample)
     warehouse = scratch_warehouse(raw, *tables.BRONZE)
@@ -54,7 +55,7 @@ def test_a_refresh_that_is_stopped_after_every_table_ends_like_an_unbroken_one(s
 
 def test_gold_is_left_alone_if_silver_fails(warehouse):
     deliver(warehouse, tables.BRONZE_SELLER, seller())
-    with pytest.raises(StreamingQueryException, match=StoppedOnPurpose.__name__):
+    with pytest.raises(StoppedOnPurpose):
         refresh.refresh_warehouse(StoppingWarehouse(warehouse), day(1))
     assert warehouse.is_empty(tables.GOLD_SELLER)
 
@@ -95,7 +96,7 @@ def test_a_backdated_load_is_refused_and_its_rows_wait_for_the_next_one(warehous
     deliver(warehouse, tables.BRONZE_SELLER, seller(name="Old"))
     silver.load_silver(warehouse, day(5))
     deliver(warehouse, tables.BRONZE_SELLER, seller(name="New", load_datetime=day(1)))
-    with pytest.raises(StreamingQueryException, match="already has versions later than"):
+    with pytest.raises(ValueError, match="already has versions later than"):
         silver.load_silver(warehouse, day(2))
     silver.load_silver(warehouse, day(6))
     versions = warehouse.read(tables.SILVER_SELLER)
@@ -105,7 +106,7 @@ def test_a_backdated_load_is_refused_and_its_rows_wait_for_the_next_one(warehous
 def test_a_load_that_resumes_after_new_deliveries_ends_with_the_newest_snapshot(warehouse):
     deliver(warehouse, tables.BRONZE_SELLER, seller(name="Monday"))
     deliver(warehouse, tables.BRONZE_ORDERS, order_line(status="PLACED"))
-    with pytest.raises(StreamingQueryException, match=StoppedOnPurpose.__name__):
+    with pytest.raises(StoppedOnPurpose):
         silver.load_silver(UnwritableWarehouse(warehouse), day(1))
     deliver(warehouse, tables.BRONZE_SELLER, seller(name="Tuesday", load_datetime=day(1)))
     deliver(warehouse, tables.BRONZE_ORDERS, order_line(status="SHIPPED", load_datetime=day(1)))
@@ -114,6 +115,42 @@ def test_a_load_that_resumes_after_new_deliveries_ends_with_the_newest_snapshot(
     assert_rows(warehouse.read(tables.SILVER_ORDERS), "status", ["SHIPPED"])
 
 
+def test_a_change_that_is_delivered_before_a_rerun_at_the_same_time_is_not_lost(warehouse):
+    deliver(warehouse, tables.BRONZE_SELLER, seller(name="Old"))
+    with pytest.raises(StoppedOnPurpose, match="silver.seller"):
+        refresh.refresh_warehouse(StoppingWarehouse(warehouse), day(1))
+    deliver(warehouse, tables.BRONZE_SELLER, seller(name="New", load_datetime=day(0.5)))
+    for as_of in (day(1), day(2)):
+        assert_rows(refresh.refresh_warehouse(warehouse, as_of), "seller_name", ["New"])
+        versions = warehouse.read(tables.SILVER_SELLER)
+        assert_rows(versions, "name valid_from is_current", [("New", day(1), True)])
+
+
+def test_a_merge_writes_only_the_versions_that_it_closes_and_opens(warehouse):
+    def snapshot(number, **stocks):
+        rows = (product(id, stock=stock, load_datetime=day(number)) for id, stock in stocks.items())
+        deliver(warehouse, tables.BRONZE_PRODUCT, *rows)
+        silver.load_silver(warehouse, day(number + 1))
+        return data_files(warehouse, tables.SILVER_PRODUCT)
+
+    snapshot(0, a=1, b=1, c=1)
+    before, after = snapshot(1, a=2, b=2, c=2), snapshot(2, a=2, b=3, c=2)
+    (added,) = after - before
+    assert after > before
+    written = pq.ParquetFile(added).read(["product_id", "stock", "is_current"]).to_pylist()
+    assert sorted(tuple(row.values()) for row in written) == [("b", 2, False), ("b", 3, True)]
+
+
+def test_a_backdated_order_does_not_bring_later_bronze_rows_along(warehouse, monkeypatch):
+    deliver(warehouse, tables.BRONZE_ORDERS, order_line("o1"), order_line("o2"))
+    silver.load_silver(warehouse, day(1))
+    deliver(warehouse, tables.BRONZE_ORDERS, order_line("backdated", load_datetime=day(-900)))
+    batches = []
+    monkeypatch.setattr(silver, "load_orders", lambda _, rows, *__: batches.append(rows))
+    silver.load_silver(warehouse, day(2))
+    assert_rows(*batches, "order_id", ["backdated"])
+
+
 def test_at_line_grain_all_lines_count_and_follow_their_product_to_a_new_seller(spark, tmp_path):
     warehouse = Warehouse.create(spark, str(tmp_path), Settings(order_grain="line", buckets=2))
     deliver(warehouse, tables.BRONZE_SELLER, seller("s1"), seller("s2"))

@@ -39,7 +39,7 @@ def test_the_sales_report_scans_each_table_once(spark, sample):
 
 
 def test_filters_do_not_multiply_the_parsing_of_a_message(spark, sample):
-    assert physical_plan(steps.insert_new_customers(spark, sample)).count('{"values":[') == 1
+    assert physical_plan(steps.insert_new_customers(spark, sample)).count('concat({"end_') == 1
 
 
 def test_the_retention_job_reads_two_columns_of_each_fact(spark, sample):
@@ -71,6 +71,6 @@ def test_a_sellers_scope_and_a_time_bound_reach_the_stored_files(spark, warehous
 
     lines = [order_line(load_datetime=day(number)) for number in (-1, 2, 3, 40)]
     warehouse.append(tables.BRONZE_ORDERS, frame(spark, tables.BRONZE_ORDERS, lines))
-    recent = warehouse.read_since(tables.BRONZE_ORDERS, day(3))
+    recent = warehouse.stored_since(tables.BRONZE_ORDERS, day(3))
     assert_rows(recent, "load_datetime", [day(3), day(40)])
     assert not any("period=2025-06" in file for file in recent.inputFiles())

@@ -10,15 +10,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from stallhouse import tables
+from stallhouse.plans.compaction import compact_table
 from stallhouse.plans.setup import HISTORY_LOAD
+from stallhouse.session import separate_session
+from stallhouse.sources.deliveries import json_lines_messages
 from stallhouse.sources.marketplace import Marketplace
-from stallhouse.sources.raw import MESSAGE_SCHEMA, RawTables
+from stallhouse.sources.raw import MESSAGE_SCHEMA, RAW_SCHEMAS, RawTables
 from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming import (
     alerts,
+    arrivals,
     bronze,
     checkouts,
     event_time,
@@ -28,8 +33,7 @@ from stallhouse.streaming import (
     traffic,
     visits,
 )
-from stallhouse.streaming.arrivals import first_clicks
-from stallhouse.streaming.runner import run_stateful_stream
+from stallhouse.streaming.runner import run_stateful_stream, run_stream
 from tests.building import (
     START_EPOCH,
     arrow_table,
@@ -38,10 +42,12 @@ from tests.building import (
     item,
     message_rows,
     order_body,
+    product,
+    response_rows,
     second,
 )
 from tests.comparing import assert_matches_definition, assert_rows
-from tests.stopping import lose_executor_data, run_with_stops
+from tests.stopping import WatchedWarehouse, data_files, lose_executor_data, run_with_stops
 
 ORDERS, CLICKS = "order_messages", "click_messages"
 
@@ -111,7 +117,7 @@ JOBS = {
     ),
     "stream_user_visits": Job(visits.stream_user_visits, [CLICKS], visits.VISITS),
     "stream_traffic_windows": Job(
-        traffic.stream_traffic_windows, [CLICKS], traffic.TRAFFIC_WINDOWS, ("last_load",)
+        traffic.stream_traffic_windows, [CLICKS], traffic.TRAFFIC_WINDOWS
     ),
     "stream_dead_letters": Job(both_bronze_streams, [ORDERS, CLICKS], bronze.DEAD_LETTERS),
     "stream_orders_to_bronze": Job(bronze.stream_orders_to_bronze, [ORDERS], tables.BRONZE_ORDERS),
@@ -149,7 +155,7 @@ def in_four_parts(sample: str, name: str) -> list[pa.Table]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_stops_do_not_change_the_result(
+def test_batches_stops_and_compactions_do_not_change_the_result(
     spark, sample, tmp_path_factory, side_by_side, name
 ):
     @side_by_side
@@ -165,11 +171,15 @@ def test_batches_and_stops_do_not_change_the_result(
         def drain(target):
             job.start(target, *(landing.stream(source, files_per_batch=1) for source in job.inputs))
 
+        def compact_and_drain(target):
+            compact_table(warehouse, job.table)
+            drain(target)
+
         job.prepare(warehouse, Marketplace(spark, sample))
         land(0)
         drain(warehouse)
         land(1, 2, 3)
-        assert job.table.name in run_with_stops(warehouse, drain)
+        assert job.table.name in run_with_stops(warehouse, compact_and_drain)
 
         stored = warehouse.read(job.table)
         if job.prepare is known_clicks:
@@ -181,6 +191,54 @@ def minutes(number: int) -> int:
     return START_EPOCH + 60 * number
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_sales_by_seller",
+        "stream_checkout_to_order",
+        "stream_user_visits",
+        "stream_traffic_windows",
+        "stream_stock_levels",
+    ],
+)
+def test_a_small_and_very_late_batch_neither_reads_nor_rewrites_the_table(
+    spark, sample, tmp_path_factory, side_by_side, name
+):
+    @side_by_side
+    def check(name):
+        job, landing = JOBS[name], Landing(spark, tmp_path_factory.mktemp(name))
+        market, watched = Marketplace(spark, sample), WatchedWarehouse(landing.warehouse)
+        job.prepare(landing.warehouse, market)
+        for source in job.inputs:
+            landing.land(source, in_four_parts(sample, source)[0])
+        job.start(landing.warehouse, *map(landing.stream, job.inputs))
+        before = data_files(watched, job.table)
+
+        long_ago, sold = minutes(-5_000_000), item(market.products().first().product_id)
+        landing.send(CLICKS, click_body(event_type="checkout_start", timestamp=long_ago))
+        landing.send(ORDERS, order_body(items=[sold], timestamp=long_ago))
+        fetched = response_rows("products", [[product()]])
+        landing.land("catalog_responses", arrow_table(RAW_SCHEMAS["catalog_responses"], fetched))
+        job.start(watched, *map(landing.stream, job.inputs))
+        after = data_files(watched, job.table)
+        assert after > before and len(after - before) == 1
+        assert not any(watched.path(job.table) in file for file in watched.opened)
+
+
+def test_a_large_file_of_json_lines_is_split_and_keeps_its_order(spark, tmp_path, warehouse):
+    (folder := tmp_path / "lines").mkdir()
+    (folder / "all.jsonl").write_text("".join(f"{number}\r\n\n" for number in range(3000)))
+    session, batches = separate_session(spark, {"spark.sql.files.maxPartitionBytes": "2000"}), []
+
+    def write(batch, _load_id):
+        batches.append(batch.select("message_id", "body", F.spark_partition_id()).collect())
+
+    run_stream(warehouse, "probe", json_lines_messages(session, str(folder)), write)
+    ids, bodies, tasks = zip(*sorted(*batches))
+    assert bodies == tuple(map(str, range(3000)))
+    assert len(set(ids)) == 3000 and len(set(tasks)) > 5
+
+
 def test_a_late_click_joins_two_visits_across_midnight(spark, tmp_path):
     landing = Landing(spark, tmp_path)
 
@@ -221,12 +279,16 @@ def test_state_has_its_own_partitions_and_batches_keep_the_sessions_settings(spa
     before = spark.conf.getAll
 
     def write(batch, _load_id):
-        seen.append((batch.rdd.getNumPartitions(), *map(batch.sparkSession.conf.get, names)))
+        seen.append((spark.conf.getAll == before, *map(batch.sparkSession.conf.get, names)))
 
     for event_id in ("e1", "e2"):
         landing.send(CLICKS, click_body(event_id))
-        run_stateful_stream(landing.warehouse, "probe", first_clicks(landing.stream(CLICKS)), write)
-    assert seen == [(2, "8", "true")] * 2
+        clicks = arrivals.marked_clicks(landing.stream(CLICKS))
+        query = run_stateful_stream(landing.warehouse, "probe", clicks, write)
+    assert seen == [(True, "8", "true")] * 2
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    state = spark.read.format("statestore").load(f"{landing.warehouse.root}/checkpoints/probe")
+    assert {field.dataType.typeName() for field in state.schema["value"].dataType} == {"timestamp"}
     assert spark.conf.getAll == before
 
 
@@ -235,11 +297,12 @@ def test_a_batch_that_is_computed_again_after_a_loss_has_the_same_new_events(spa
 
     def write(batch, _load_id):
         lose_executor_data(spark)
-        emitted.append([row.event_id for row in batch.collect()])
+        emitted.append([row.event_id for row in arrivals.CLICKS.first(batch).collect()])
 
     for event_ids in (["e1"], ["e1", "e2"]):
         landing.send(CLICKS, *map(click_body, event_ids))
-        run_stateful_stream(landing.warehouse, "probe", first_clicks(landing.stream(CLICKS)), write)
+        clicks = arrivals.marked_clicks(landing.stream(CLICKS))
+        run_stateful_stream(landing.warehouse, "probe", clicks, write)
     assert emitted == [["e1"], ["e2"]]
 
 

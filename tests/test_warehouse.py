@@ -1,5 +1,6 @@
 """Creating, resetting and writing the stored tables."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from stallhouse import tables
 from stallhouse.plans.setup import create_warehouse
-from stallhouse.sources import warehouse as storage
 from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from tests.building import START, customer, day, frame, order_line
 from tests.comparing import assert_rows
+from tests.stopping import StoppedOnPurpose, UnwritableWarehouse, WatchedWarehouse
 
 NOTES = tables.Table(
     "test.notes", {"id": "string", "time": tables.TIME}, key=("id",), period_of="time"
@@ -58,7 +59,9 @@ def test_a_reset_empties_the_layers_and_keeps_the_erasure_log(spark, tmp_path):
         assert dict(warehouse.read(table).dtypes) == table.columns
 
 
-def test_a_repeated_append_only_completes_what_is_missing(spark, warehouse):
+@pytest.mark.parametrize("period", ["year", "month", "day"])
+def test_a_repeated_append_only_completes_what_is_missing(spark, tmp_path, period):
+    warehouse = Warehouse.create(spark, str(tmp_path), Settings(period=period))
     warehouse.append(JOURNAL, notes(spark, a=JUNE), "first")
     warehouse.append(JOURNAL, notes(spark, a=JUNE, b=JULY), "first")
     warehouse.append(JOURNAL, notes(spark, a=JUNE), "second")
@@ -68,12 +71,28 @@ def test_a_repeated_append_only_completes_what_is_missing(spark, warehouse):
         warehouse.append(JOURNAL, notes(spark, a=JUNE), "../elsewhere")
 
 
-@pytest.mark.parametrize("filter_from", [0, 1 << 40])
-def test_only_unseen_keys_are_inserted(spark, warehouse, monkeypatch, filter_from):
-    monkeypatch.setattr(storage, "FILTER_FROM_BYTES", filter_from)
-    warehouse.insert_unseen(JOURNAL, notes(spark, a=JUNE, b=JUNE))
-    warehouse.insert_unseen(JOURNAL, notes(spark, b=JULY, c=JULY))
+def test_a_repeated_append_counts_the_copies_of_a_row_without_a_key(spark, warehouse):
+    table = tables.BRONZE_ORDERS
+    for copies in (1, 3, 2):
+        warehouse.append(table, frame(spark, table, [order_line()] * copies), "only")
+    assert warehouse.read(table).count() == 3
+
+
+def test_only_unseen_keys_are_inserted_and_the_stored_ones_are_not_shuffled(spark, warehouse):
+    watched = WatchedWarehouse(warehouse)
+    watched.insert_unseen(JOURNAL, notes(spark, a=JUNE, b=JUNE))
+    watched.insert_unseen(JOURNAL, notes(spark, b=JULY, c=JULY))
     assert_rows(warehouse.read(JOURNAL), "id time", [("a", JUNE), ("b", JUNE), ("c", JULY)])
+    thinned = watched.plans[JOURNAL.name].partition("LeftSemi, BuildRight")[2]
+    assert "FileScan" in thinned and "Exchange" not in thinned.partition("FileScan")[0]
+
+
+def test_implausible_times_share_one_folder(spark, warehouse):
+    times = {"a": datetime(1970, 1, 1), "b": datetime(9999, 1, 1), "c": None, "d": JULY}
+    warehouse.append(JOURNAL, notes(spark, **times))
+    folders = {path.name for path in Path(warehouse.path(JOURNAL)).glob("period=*")}
+    assert folders == {"period=undated", "period=2025-07"}
+    assert_rows(warehouse.stored_since(JOURNAL, JUNE), "id", "bd")
 
 
 def test_replacing_leaves_nothing_of_what_it_covers(spark, warehouse):
@@ -99,18 +118,17 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(NOTES, notes(spark, a=JUNE, b=JULY))
     failing = F.when(F.col("id") == "a", "changed").otherwise(F.raise_error("lost a task"))
     with pytest.raises(Exception, match="lost a task"):
-        warehouse.replace(NOTES, warehouse.read(NOTES).withColumn("id", failing), clustered=True)
+        warehouse.replace(NOTES, warehouse.read(NOTES).withColumn("id", failing))
     assert_rows(warehouse.read(NOTES), "id", "ab")
 
 
 def test_a_killed_commit_loses_no_partition_for_readers_or_for_the_next_writer(spark, warehouse):
-    warehouse.replace(NOTES, notes(spark, a=JUNE))
-    staging = Path(warehouse.path(NOTES), ".spark-staging-killed")
-    staged = notes(spark, b=JULY).withColumn("period", F.lit("2025-07"))
-    staged.write.partitionBy("period").parquet(str(staging))
-    assert_rows(warehouse.read(NOTES), "id", "ab")
-
-    warehouse.upsert(NOTES, notes(spark, c=JULY))
-    assert_rows(warehouse.read(NOTES), "id", "abc")
-    assert warehouse.abandoned_writes(NOTES) == [str(staging)]
-    assert not (staging / "_SUCCESS").exists()
+    warehouse.append(JOURNAL, notes(spark, a=JUNE))
+    # As after a kill in the middle of the swap: the copy is complete, and July's place is vacant.
+    with pytest.raises(StoppedOnPurpose):
+        UnwritableWarehouse(warehouse).rewrite(JOURNAL, {"period=2025-07": None}, notes(spark, b=JULY))
+    assert_rows(warehouse.read(JOURNAL), "id", "ab")
+
+    warehouse.append(JOURNAL, notes(spark, c=JULY))
+    assert_rows(warehouse.read(JOURNAL), "id", "abc")
+    assert not list(Path(warehouse.root, "rewrites").rglob("*.parquet"))
