@@ -235,7 +235,10 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
 
 @_job(
     "expire",
-    *(option(f"--{n.replace('_', '-')}-days", type=float, default=p.days) for n, p in RETENTION.items()),
+    *(
+        option(f"--{name.replace('_', '-')}-days", type=float, default=period.days)
+        for name, period in RETENTION.items()
+    ),
     AS_OF,
 )
 def _expire(warehouse: Warehouse, args: Namespace) -> DataFrame:

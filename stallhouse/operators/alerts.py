@@ -31,8 +31,8 @@ class AlertRule:
     A check takes the rows of ``source`` that meet ``condition`` and lie within ``lookback`` before
     it. Its value is their highest ``peak_of``, or their number if that is None. It fires above
     ``threshold``, and also at it if ``fires_at_threshold``. The period that a check sees includes
-    its end and not its start, or the reverse if ``includes_start``. Such a rule counts by the clock,
-    so a check in between counts what it sees separately for each period of the clock.
+    its end and not its start, or the reverse if ``includes_start``. Such a rule counts by the
+    clock, so a check in between counts what it sees separately for each period of the clock.
     """
 
     name: str

@@ -118,8 +118,8 @@ def advance(history: DataFrame, sightings: DataFrame, dimension: Dimension) -> D
 
     Sightings before a key's current version are ignored, so merging twice changes nothing. One at
     the very time at which that version opened takes its place if it differs, as when a stopped run
-    is repeated after a new delivery. All sightings of an erased key are ignored, since its data must
-    not come back. Keys that are not sighted stay current.
+    is repeated after a new delivery. All sightings of an erased key are ignored, since its data
+    must not come back. Keys that are not sighted stay current.
     """
     columns, values = [*dimension.rules, "valid_from"], dimension.compared_values
     is_new, time, same_key = F.col("is_new"), F.col("valid_from"), Window.partitionBy(dimension.key)
@@ -140,7 +140,7 @@ def advance(history: DataFrame, sightings: DataFrame, dimension: Dimension) -> D
 
 
 def current_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each key's current version among the stored rows of a history. Closed ones are not shuffled."""
+    """Each key's current version among a history's stored rows. Closed ones are not shuffled."""
     opened = changes.filter("is_current")
     return latest_row(opened, [dimension.key], "valid_from", [-or_zero("load_number")])
 

@@ -19,9 +19,7 @@ _WHOLE_ROWS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'
 
 
 def _records(rows: DataFrame, owner: str, time: str, columns: Mapping[str, str]) -> DataFrame:
-    return rows.select(
-        F.col(owner).alias("customer_id"), F.col(time).alias("time"), F.struct(*columns).alias("row")
-    )
+    return rows.select(owner, time, F.struct(*columns)).toDF("customer_id", "time", "row")
 
 
 def _sources(warehouse: Warehouse, orders: DataFrame, clicks: DataFrame) -> dict[str, DataFrame]:
@@ -87,7 +85,8 @@ def export_customer_data(
     wanted = requests.filter(is_present("customer_id")).select("customer_id").distinct()
     with cached(wanted, at_once=True) as customers, cached(_lines(sources, customers)) as lines:
         filed = lines.withColumn("document", folder_name(F.col("customer_id")))
-        ordered = filed.hint("rebalance", "document").sortWithinPartitions("document", "source", "time")
+        gathered = filed.hint("rebalance", "document")
+        ordered = gathered.sortWithinPartitions("document", "source", "time")
         writer = ordered.select("line", "document").write.option("partitionOverwriteMode", "static")
         writer.mode("overwrite").partitionBy("document").text(f"{folder.path}/documents")
         summaries = F.array(*map(_summary, sources)).alias("summaries")

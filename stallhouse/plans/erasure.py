@@ -30,7 +30,7 @@ class AbandonedCopiesError(Exception):
 def refuse_abandoned_copies(warehouse: Warehouse, cleaned: Iterable[Table]) -> None:
     """Raise ``AbandonedCopiesError`` if there are such files. Only an operator may remove them."""
     if paths := [path for table in cleaned for path in warehouse.abandoned_writes(table)]:
-        raise AbandonedCopiesError(f"remove what killed jobs left, and run again: {', '.join(paths)}")
+        raise AbandonedCopiesError(f"remove what killed jobs left, and run again: {paths}")
 
 
 def erase_customers(warehouse: Warehouse, ids: DataFrame) -> None:

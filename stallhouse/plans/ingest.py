@@ -1,4 +1,4 @@
-"""Appending catalogue snapshots to bronze. Each response is stored once, however often it is given."""
+"""Appending catalogue snapshots to bronze. A response that is given again is stored once."""
 
 import logging
 from collections.abc import Collection

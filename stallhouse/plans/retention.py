@@ -39,7 +39,9 @@ def enforce_retention(
         table = LANDED[name]
         expired = F.coalesce(F.col(table.period_of) < instant(as_of - period), F.lit(False))
         removed = warehouse.read(table).filter(expired).count()
-        warehouse.update(table, lambda rows: rows.filter(expired), lambda rows: rows.filter(~expired))
+        warehouse.update(
+            table, lambda rows: rows.filter(expired), lambda rows: rows.filter(~expired)
+        )
         kept = warehouse.read(table).agg(F.count("*"), F.min(table.period_of)).first()
         return name, as_of, removed, *kept
 

@@ -55,7 +55,7 @@ def rollback_warehouse(warehouse: Warehouse, restore_point: datetime) -> DataFra
 
     The report has the rows before and after, the versions made current again, and the customer rows
     that are left without personal data. After a stop, run it again before any other job. The next
-    refresh looks at all remaining bronze rows once more, since late ones may have lost their effect.
+    refresh looks at all remaining bronze rows again, since late ones may have lost their effect.
     """
 
     def reopened(table: Table) -> Column:

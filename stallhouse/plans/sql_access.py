@@ -80,7 +80,7 @@ def query_as(
     statement: str,
     administrators: Collection[str] = ADMINISTRATORS,
 ) -> DataFrame:
-    """Run a query over the principal's views. Commands and all other sources of data are refused."""
+    """Run a query over the principal's views. Commands and other sources of data are refused."""
     session = sql_session(warehouse, principal, administrators)
     # Spark runs a command as soon as it is given one, but only a query can stand in parentheses.
     result = session.sql(f"({statement.rstrip().rstrip(';')}\n)")
@@ -98,8 +98,12 @@ def _owner(warehouse: Warehouse) -> str:
 
 
 def _claim_schema(warehouse: Warehouse, schema: str) -> None:
+    """The schema's own folder lies in the warehouse, which is how jobs know of it."""
     owner = _owner(warehouse)
-    warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} COMMENT {_quoted(owner)}")
+    home = Folder(warehouse.spark, f"{warehouse.root}/published/{schema}").address()
+    warehouse.spark.sql(
+        f"CREATE SCHEMA IF NOT EXISTS {schema} COMMENT {_quoted(owner)} LOCATION {_quoted(home)}"
+    )
     if warehouse.spark.catalog.getDatabase(schema).description != owner:
         raise ValueError(f"the schema {schema} belongs to something else; choose a prefix")
 
@@ -132,11 +136,12 @@ def _register_table(warehouse: Warehouse, table: Table, prefix: str) -> None:
 
 
 def update_published(warehouse: Warehouse) -> None:
-    """Tell the session's metastore of new partitions and files, wherever the layers are registered."""
-    catalog = warehouse.spark.catalog
-    for entry in Folder(warehouse.spark, warehouse.root).find("published/*"):
+    """Tell the session's metastore of new partitions and files, if the layers are registered."""
+    catalog, owner = warehouse.spark.catalog, _owner(warehouse)
+    for entry in Folder(warehouse.spark, warehouse.root).find("published/*gold"):
         gold = entry.removeprefix("published/")
-        if catalog.databaseExists(gold) and catalog.getDatabase(gold).description == _owner(warehouse):
+        registered = catalog.databaseExists(gold) and catalog.tableExists(f"{gold}.sales_by_seller")
+        if registered and catalog.getDatabase(gold).description == owner:
             for table in tables.LAYERS:
                 _sync_table(warehouse.spark, table, gold.removesuffix("gold"))
 
@@ -166,4 +171,3 @@ def register_in_metastore(
     for schema in (gold, scoped):
         report = _SALES_VIEW.format(schema=schema)
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.sales_by_seller AS {report}")
-    Folder(spark, warehouse.root).create(f"published/{gold}")

@@ -270,8 +270,8 @@ def enforce_retention(spark: SparkSession, location: str) -> DataFrame:
     """
     raw = RawTables(spark, location)
     warehouse = scratch_warehouse(raw)
-    inputs = {name: raw.read(name) for name in tables.LANDED}
-    in_parallel(spark, [partial(land, warehouse, *rows, setup.HISTORY_LOAD) for rows in inputs.items()])
+    keep = partial(land, warehouse, load_id=setup.HISTORY_LOAD)
+    in_parallel(spark, [partial(keep, name, raw.read(name)) for name in tables.LANDED])
     reports = [retention.enforce_retention(warehouse, as_of) for as_of in RETENTION_RUNS]
     return reduce(DataFrame.union, reports)
 

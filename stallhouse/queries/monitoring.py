@@ -38,7 +38,8 @@ def failed_login_alert(
 
     A burst of them points to an attack, or to a job with an outdated password.
     """
-    return alerts.failed_login_alert(open_marketplace(spark, location).input(alerts.AUDIT_LOG), as_of=as_of)
+    log = open_marketplace(spark, location).input(alerts.AUDIT_LOG)
+    return alerts.failed_login_alert(log, as_of=as_of)
 
 
 def table_dropped_alert(
@@ -48,7 +49,8 @@ def table_dropped_alert(
 
     Only a completed batch that begins with the drop is found.
     """
-    return alerts.table_dropped_alert(open_marketplace(spark, location).input(alerts.AUDIT_LOG), as_of)
+    log = open_marketplace(spark, location).input(alerts.AUDIT_LOG)
+    return alerts.table_dropped_alert(log, as_of)
 
 
 def evaluate_alerts(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def feed_health(spark: SparkSession, location: str, inputs: str | None = None) -
 def source_schema_drift(spark: SparkSession, location: str, inputs: str | None = None) -> DataFrame:
     """Which fields each JSON source sent on each day, with which types, and since when.
 
-    The loads ignore fields that they do not know, so a sender's new or retyped field shows only here.
+    The loads ignore fields that they do not know, so a new or retyped field shows only here.
     """
     market = open_marketplace(spark, location, inputs)
     sources = ("order_messages", "click_messages", "catalog_responses")

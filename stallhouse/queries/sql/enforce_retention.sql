@@ -14,7 +14,8 @@ WITH landed AS (
         (VALUES (TIMESTAMP '2025-07-03 12:00'), (TIMESTAMP '2025-07-27 12:00')) times (as_of)
 )
 SELECT table_name, as_of,
-    count(*) FILTER (landed_at < cutoff AND (landed_at < earlier_cutoff) IS NOT TRUE) AS rows_removed,
+    count(*) FILTER (landed_at < cutoff AND (landed_at < earlier_cutoff) IS NOT TRUE)
+        AS rows_removed,
     count(*) FILTER (landed_at >= cutoff) AS rows_kept,
     min(landed_at) FILTER (landed_at >= cutoff) AS oldest_kept
 FROM runs LEFT JOIN landed USING (table_name)

@@ -29,7 +29,8 @@ WITH requested AS (
         SELECT customer_id, [name, email, address, city, country], TIMESTAMP '2025-07-01'
         FROM clean_customers
     )
-    QUALIFY compared IS DISTINCT FROM lag(compared) OVER (PARTITION BY customer_id ORDER BY valid_from)
+    QUALIFY compared
+        IS DISTINCT FROM lag(compared) OVER (PARTITION BY customer_id ORDER BY valid_from)
 ), kept AS (
     SELECT customer_id, if(erased, NULL, details) AS details, valid_from
     FROM opened

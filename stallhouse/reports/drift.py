@@ -61,10 +61,10 @@ def source_schema_drift(orders: DataFrame, clicks: DataFrame, responses: DataFra
         .groupBy(*day, "field_name", kind.alias("json_type"))
         .agg(F.count("*").alias("object_count"))
     )
-    totals = counts.filter("field_name IS NULL").select(*day, F.col("object_count").alias("objects"))
-    first_seen = F.min("arrival_date").over(Window.partitionBy("source_name", "field_name", "json_type"))
+    totals = counts.filter("field_name IS NULL").selectExpr(*day, "object_count AS objects")
+    same_field = Window.partitionBy("source_name", "field_name", "json_type")
     return lookup(counts.filter("field_name IS NOT NULL"), totals, day).select(
         *counts.columns,
         ratio("object_count", "objects").alias("object_share"),
-        first_seen.alias("first_seen"),
+        F.min("arrival_date").over(same_field).alias("first_seen"),
     )

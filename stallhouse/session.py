@@ -53,20 +53,16 @@ def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
     return session
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for a ``with`` block. Other threads see the change too."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def with_own_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """A table or stream in a session of its own, so that no other query sees these settings."""
+    spark, view = rows.sparkSession, f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        session = separate_session(spark, settings)
+        reader = session.readStream if rows.isStreaming else session.read
+        return reader.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shared_folder(spark: SparkSession) -> str:

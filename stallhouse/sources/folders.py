@@ -1,7 +1,5 @@
 """Folders on any file system that Spark can reach. Nothing here deletes anything."""
 
-import re
-
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -46,18 +44,22 @@ class Folder:
 
     def find(self, pattern: str) -> set[str]:
         """The paths inside that match a glob pattern, relative to the folder."""
-        return set(self.modified(pattern))
+        return set(self._relative(self._files.globStatus(self._at(pattern)), pattern))
 
     def modified(self, pattern: str) -> dict[str, int]:
         """Like ``find``, with the millisecond in which each path was last changed."""
         matches = self._files.globStatus(self._at(pattern))
+        paths = enumerate(self._relative(matches, pattern))
+        return {path: matches[number].getModificationTime() for number, path in paths}
+
+    def _relative(self, matches, pattern: str) -> list[str]:
         if not matches:
-            return {}
+            return []
         # Joined in the JVM, so that a listing takes one call and not several per entry.
-        listing = self._java("scala.Predef").genericWrapArray(matches).mkString("\n")
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        entries = re.findall(r"path=(.*); isDirectory=.*?modification_time=(\d+)", listing)
-        return {"/".join(path.split("/")[-depth:]): int(time) for path, time in entries}
+        return ["/".join(path.split("/")[-depth:]) for path in listing.split("\n")]
 
     def has_files(self) -> bool:
         """Whether there is any file below the folder."""

@@ -34,7 +34,8 @@ def _as_written(texts: Sequence[str], numbers: Sequence[str], nested: Mapping[st
         return json.may_be_respelled(F.col(f"_outline.{name}"))
 
     rounded_to_whole = (respelled(name) & (F.col(f"_numbers.{name}") % 1 == 0) for name in numbers)
-    needed = F.isnotnull("_outline") if nested else any_of([*map(respelled, texts), *rounded_to_whole])
+    in_doubt = any_of([*map(respelled, texts), *rounded_to_whole])
+    needed = F.isnotnull("_outline") if nested else in_doubt
     schema = tables.ddl({**tables.text(*texts, *numbers), **nested})
     return F.when(needed, json.text_fields(F.col("body"), schema))
 
@@ -45,9 +46,9 @@ def decode(
     """Add ``readable``, and a column for each named field of the body.
 
     A body is readable if it is one well-formed JSON object; all fields of other bodies are null.
-    ``numbers`` are given as text, and only if they are JSON numbers. They keep their spelling if any
-    field is ``nested``, and otherwise at least their exact whole part. Each nested field comes with
-    its type, whose leaves are strings.
+    ``numbers`` are given as text, and only if they are JSON numbers. They keep their spelling if
+    any field is ``nested``, and otherwise at least their exact whole part. Each nested field comes
+    with its type, whose leaves are strings.
     """
     body = F.col("body")
     parsed = evaluate_once(messages, _outline=json.object_outline(body, [*texts, *numbers]))

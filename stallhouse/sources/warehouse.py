@@ -57,7 +57,7 @@ class Warehouse:
             raise FileNotFoundError(f"there is no warehouse at {root}")
         settings = json.loads(folder.read_text(SETTINGS_FILE))
         if settings.pop("format", None) != _FORMAT:
-            raise ValueError(f"{root} has another layout; take its bronze over into a new warehouse")
+            raise ValueError(f"{root} has an older layout; take its bronze over into a new one")
         return cls(spark, root, Settings(**settings))
 
     @classmethod
@@ -265,7 +265,7 @@ class Warehouse:
         rows: DataFrame,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Replace folders whose rows exist nowhere else, each by so many ``files`` if that is given.
+        """Replace folders whose rows exist nowhere else, each by so many ``files`` if given.
 
         The rows are first stored as a copy, which ``verify`` may refuse by raising. If the job is
         killed after that, the table's next writer starts again from the copy.

@@ -5,13 +5,13 @@ A job is a stream and a function ``write(batch, load_id)``. A retried batch gets
 Without it, everything that has arrived is processed before the query is returned.
 """
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stallhouse.session import cached, separate_session, session_settings
+from stallhouse.session import cached, with_own_settings
 from stallhouse.sources.warehouse import Warehouse
 
 Write = Callable[[DataFrame, str], object]
@@ -28,6 +28,22 @@ _STATE_ON_DISK = {
 }
 
 
+@contextmanager
+def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a stream's private session for a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_stream(
     warehouse: Warehouse, job: str, stream: DataFrame, write: Write, every: str | None = None
 ) -> StreamingQuery:
@@ -41,7 +57,7 @@ def run_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with session_settings(batch.sparkSession, for_batches):
+        with _changed(batch.sparkSession, for_batches):
             write(batch, f"stream-{query_id}@{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -52,17 +68,6 @@ def run_stream(
     return query
 
 
-def _with_own_settings(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
-    """The stream in a session of its own, so that no other query sees these settings."""
-    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
-    stream.createGlobalTempView(view)
-    try:
-        shared_views = spark.conf.get("spark.sql.globalTempDatabase")
-        return separate_session(spark, settings).readStream.table(f"{shared_views}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 def run_stateful_stream(
     warehouse: Warehouse, job: str, stream: DataFrame, write: Write, every: str | None = None
 ) -> StreamingQuery:
@@ -78,4 +83,4 @@ def run_stateful_stream(
         with cached(batch, at_once=True):
             write(batch, load_id)
 
-    return run_stream(warehouse, job, _with_own_settings(stream, for_state), write_changes, every)
+    return run_stream(warehouse, job, with_own_settings(stream, for_state), write_changes, every)

@@ -23,9 +23,10 @@ VISIT_GAP = timedelta(minutes=30)
 
 
 def _joined(pieces: DataFrame) -> DataFrame:
-    """Pieces that start in the same half hour always share a visit, and are merged before sorting."""
+    """Pieces that start in the same half hour share a visit, and are merged before sorting."""
     totals = [F.sum(name).alias(name) for name in ("events", "checkouts")]
-    slots = pieces.groupBy("user_id", floor_time(F.col("visit_start"), VISIT_GAP).alias("slot")).agg(
+    slot = floor_time(F.col("visit_start"), VISIT_GAP).alias("slot")
+    slots = pieces.groupBy("user_id", slot).agg(
         F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), *totals
     )
     return merge_intervals(slots, ["user_id"], "visit_start", "visit_end", VISIT_GAP, *totals)

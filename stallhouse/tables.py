@@ -32,9 +32,9 @@ class Table:
     that an erasure rewrites only the partitions that it touches. Within a file, rows are in the
     order of ``sorted_by``, so that a filter on that column skips most of the file.
 
-    A table that is ``appended`` to also stores the load of each row. If its rows change, the changes
-    are appended too, and its ``fold`` makes the table's rows of them when it is read. Folding some
-    of the rows beforehand, as compaction does, must not alter that outcome.
+    A table that is ``appended`` to also stores the load of each row. If its rows change, the
+    changes are appended too, and its ``fold`` makes the table's rows of them when it is read.
+    Folding some of the rows beforehand, as compaction does, must not alter that outcome.
     """
 
     name: str

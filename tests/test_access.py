@@ -133,11 +133,12 @@ def test_each_extract_holds_one_seller_and_a_new_export_replaces_all(published):
     for name, rows in everything.scoped_to(AWKWARD_ID).by_name().items():
         assert_same_rows(extract[name].collect(), rows.collect())
 
+    idle = everything.scoped_to("idle")
     with pytest.raises(StoppedOnPurpose):
-        extracts.export_seller_extracts(UnwritableWarehouse(published), everything.scoped_to("idle"))
+        extracts.export_seller_extracts(UnwritableWarehouse(published), idle)
     assert_rows(extracts.read_extract(published, "s1").orders, "order_id", ["o0"])
 
-    manifest = extracts.export_seller_extracts(published, everything.scoped_to("idle"))
+    manifest = extracts.export_seller_extracts(published, idle)
     assert_rows(manifest, "table_name row_count", [("seller", 1), ("product", 0), ("orders", 0)])
     assert [path.name for path in folder.parent.glob("*/extract=*")] == ["extract=idle"]
     with pytest.raises(LookupError):

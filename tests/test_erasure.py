@@ -154,7 +154,8 @@ def test_changed_details_last_and_do_not_refill_an_erased_customer(spark, stocke
 
 def test_an_export_has_one_document_per_customer_and_replaces_only_itself(spark, stocked, tmp_path):
     def export(destination, *ids):
-        export_customer_data(stocked, frame(spark, "customer_id string", zip(ids)), str(destination))
+        requests = frame(spark, "customer_id string", zip(ids))
+        export_customer_data(stocked, requests, str(destination))
         files = destination.glob("documents/*/part-*")
         return {file.parent.name: list(map(json.loads, file.open())) for file in files}
 

@@ -22,7 +22,7 @@ def test_previews_equal_what_the_jobs_then_do(spark, sample):
         warehouse.append(table, frame(spark, table, [row]))
 
     def preview(*names):
-        return {name: queries[name](spark, warehouse.root, inputs=sample).collect() for name in names}
+        return {n: queries[n](spark, warehouse.root, inputs=sample).collect() for n in names}
 
     def stamped(table, column):
         return warehouse.read(table).filter(F.col(column) == instant(FIRST_REFRESH))

@@ -101,7 +101,8 @@ def top_products_per_seller():
 @case
 def order_grain_loss():
     products = [product("a"), product("b"), product("c", seller_id="s2")]
-    lines = [line("o1", "a", price=1), line("o1", "b", price=3), line("o1", "c"), line("o2", price=0)]
+    lines = [line("o1", "a", price=1), line("o1", "b", price=3), line("o1", "c")]
+    lines.append(line("o2", "unlisted", price=0))
     return {"bronze_orders": lines, "bronze_product": products}, [
         ("s1", 2, money(4), 1, money(1), money(3), 0.75),
         ("s2", 1, money(10), 0, money(0), money(10), 1.0),
@@ -184,7 +185,10 @@ def seller_status_spells():
 @case
 def stock_out_spells():
     states = [(0, "s1"), (0, "s2"), (1, "s2"), (0, "s2")]
-    products = [product(stock=n, seller_id=s, load_datetime=day(d)) for d, (n, s) in enumerate(states)]
+    products = [
+        product(stock=stock, seller_id=owner, load_datetime=day(number))
+        for number, (stock, owner) in enumerate(states)
+    ]
     times = [day(1) - TICK, day(1), day(3) - TICK, day(3)]
     lines = [line(f"o{n}", at=time, quantity=str(2**n)) for n, time in enumerate(times)]
     return {"bronze_product": products, "bronze_orders": lines}, [
@@ -289,10 +293,10 @@ def daily_funnel():
 @case
 def product_view_conversion():
     bought = {"before": START - TICK, "at once": START, "in time": day(1), "late": day(1) + TICK}
-    viewers = [*bought, None]
+    views = [event(f"{id}", START, url="/product/p1?a#b", user_id=id) for id in [*bought, None]]
     return {
         "bronze_product": [product(), product("p2")],
-        "bronze_clickstream": [event(f"{u}", START, url="/product/p1?a#b", user_id=u) for u in viewers],
+        "bronze_clickstream": views,
         "bronze_orders": [line(user, at=time, customer_id=user) for user, time in bought.items()],
     }, [("p1", "s1", 5, 4, 2, 0.5), ("p2", "s1", 0, 0, 0, None)]
 
@@ -358,7 +362,7 @@ def orphan_references():
         "bronze_seller": [seller(status="inactive")],
         "bronze_customer": [customer(), customer("c2", email=None)],
         "bronze_orders": [line("o1", "bad"), line("o2", "bad"), line("o3", "P1", customer_id="c2")],
-        "bronze_clickstream": [click(f"{user}.", user_id=user) for user in ("c1", "c1 ", " ", None)],
+        "bronze_clickstream": [click(f"{id}.", user_id=id) for id in ("c1", "c1 ", " ", None)],
     }, [
         ("order_product", "bad", 2, "rejected"),
         ("order_product", "P1", 1, "unknown"),
@@ -373,14 +377,14 @@ def order_total_mismatches():
     bodies = [
         order_body("half a cent", total_amount=10.005),
         order_body("less than half", total_amount=10.004),
-        order_body("rounded price", items=[item(quantity=3, unit_price=3.335)], total_amount=10.005),
+        order_body("rounded", items=[item(quantity=3, unit_price=3.335)], total_amount=10.005),
         order_body("quoted total", total_amount="11"),
         order_body("invalid item", items=[item(), item(quantity=0)], total_amount=11),
         order_body("no items", items=[]),
     ]
     return {"order_messages": message_rows(bodies)}, [
         (1, "half a cent", money("10.01"), money(10), money("0.01")),
-        (3, "rounded price", money("10.01"), money("10.02"), money("-0.01")),
+        (3, "rounded", money("10.01"), money("10.02"), money("-0.01")),
     ]
 
 

@@ -125,8 +125,9 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
 def test_a_killed_commit_loses_no_partition_for_readers_or_for_the_next_writer(spark, warehouse):
     warehouse.append(JOURNAL, notes(spark, a=JUNE))
     # As after a kill in the middle of the swap: the copy is complete, and July's place is vacant.
+    killed = UnwritableWarehouse(warehouse)
     with pytest.raises(StoppedOnPurpose):
-        UnwritableWarehouse(warehouse).rewrite(JOURNAL, {"period=2025-07": None}, notes(spark, b=JULY))
+        killed.rewrite(JOURNAL, {"period=2025-07": None}, notes(spark, b=JULY))
     assert_rows(warehouse.read(JOURNAL), "id", "ab")
 
     warehouse.append(JOURNAL, notes(spark, c=JULY))
