@@ -90,10 +90,10 @@ class Archive:
         )
 
     def records(self) -> DataFrame:
-        """The stored records, as ``head`` and ``payload``, and the ``content`` that each stands for.
+        """The stored records, as ``head`` and ``payload``, and the ``content`` behind each.
 
-        The two differ for the revisits of :meth:`store_pages`, whose own payload is empty. A payload
-        that is missing or no longer has its digest fails the job.
+        The two differ for the revisits of :meth:`store_pages`, whose own payload is empty. A
+        payload that is missing or no longer has its digest fails the job.
         """
         content, name = F.col("content"), F.lower(F.hex("digest"))
 

@@ -41,7 +41,8 @@ _ROW = pa.schema(
     }
 )
 _ROW_DDL = "block long, n int, shard long, shards long, grams binary, counts binary"
-_SCORES_DDL = "doc_id long, n_terms long, log10_score double, perplexity double, matches array<long>"
+_ANSWER_DDL = "block long, n int, shard long, totals binary"
+_SCORE_DDL = "doc_id long, n_terms long, log10_score double, perplexity double, matches array<long>"
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -199,8 +200,8 @@ def _exploded(blocks: DataFrame, model: StupidBackoff, shards: int) -> DataFrame
             homes = np.searchsorted(borders, grams, "right")
             starts = np.flatnonzero(run_starts(homes)).tolist()
             for start, stop in zip(starts, [*starts[1:], len(grams)]):
-                packed = {"grams": _pack_sorted(grams[start:stop]), "counts": _pack(counts[start:stop])}
-                rows.append({**common, "n": n, "shard": homes[start], **packed})
+                row = {**common, "n": n, "shard": homes[start], "counts": _pack(counts[start:stop])}
+                rows.append({**row, "grams": _pack_sorted(grams[start:stop])})
         return pa.Table.from_pylist(rows, _ROW)
 
     return blocks.groupBy("block").applyInArrow(explode, _ROW_DDL)
@@ -226,7 +227,8 @@ def score_documents(
 
     N-grams run across lines but not across documents, and are told apart by 64-bit hashes. A null
     text, or one without terms, scores 0 with null perplexity. Repeated rows are separate documents
-    that vouch for each other. Ids are only passed through, and other columns are ignored.
+    that vouch for each other. Copies are spread over the blocks by their ids, which have no other
+    bearing on a score. Other columns are ignored.
     """
     blocks, block_count = _blocks(docs, model)
     leave_out = counts is None
@@ -240,9 +242,9 @@ def score_documents(
         wanted = _exploded(blocks, model, shards).withColumn("copy", F.col("block") % copies)
         both = wanted.drop("counts").unionByName(table, allowMissingColumns=True)
         partitions = both.groupBy("n", "shard", "copy")
-    answers = partitions.applyInArrow(_join_partition, "block long, n int, shard long, totals binary")
+    answers = partitions.applyInArrow(_join_partition, _ANSWER_DDL)
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         return _score_block(block, found, model, leave_out)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES_DDL)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE_DDL)

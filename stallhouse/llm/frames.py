@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.session import scratch_path, session_settings
+from stallhouse.session import scratch_path, with_own_settings
 
 _MANTISSA_BITS = 53
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -13,10 +13,8 @@ def write_table(rows: DataFrame, path: str) -> None:
     """Write a new Parquet folder, and have Spark release the job's shuffle files as it ends.
 
     They can be as large as the corpus, and would otherwise stay until the next garbage collection.
-    The setting is housekeeping only, so it cannot change what another thread's query returns.
     """
-    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        rows.write.parquet(path, compression="zstd")
+    with_own_settings(rows, {_SHUFFLE_CLEANUP: "true"}).write.parquet(path, compression="zstd")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

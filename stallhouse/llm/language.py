@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stallhouse.llm.frames import texts_of, uniform, whole_text
 from stallhouse.llm.lattice import Lattice, Vocabulary
-from stallhouse.llm.words import Terms, slices
+from stallhouse.llm.words import SLICE_BYTES, Terms, slices
 from stallhouse.session import materialize
 
 UNDETERMINED = "und"
@@ -30,6 +30,13 @@ MAX_LANGUAGES = 500
 # What is added to each piece's expected count, so that no text is impossible in any language.
 _SMOOTHING = 0.01
 
+# A lattice takes one step per byte of its longest term, so longer runs are scored as several terms.
+_TERM_CHARACTERS = 256
+
+
+def _terms_of(texts: pa.Array) -> Terms:
+    return Terms.of(pc.replace_substring_regex(texts, rf"\S{{{_TERM_CHARACTERS}}}", r"\0 "))
+
 
 def _has_letter(terms: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(terms, r"\pL").to_numpy(zero_copy_only=False)
@@ -43,7 +50,7 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         for language, rows in _by_language(batch):
-            terms = Terms.of(rows["text"])
+            terms = _terms_of(rows["text"])
             counts = np.bincount(terms.ids, minlength=len(terms.vocabulary))
             counted = {"language": np.full_like(counts, language), "term": terms.vocabulary}
             wanted = pa.array(_has_letter(terms.vocabulary), pa.bool_())
@@ -63,7 +70,7 @@ class LanguageModel:
         """The likeliest language of each text, and its posterior probability."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        terms = Terms.of(texts)
+        terms = _terms_of(texts)
         owners, lettered = terms.owners(), _has_letter(terms.vocabulary)
         per_term = np.zeros((len(self.languages), len(terms.vocabulary)))
         for part, lattice in Lattice.in_parts(terms.vocabulary, self.vocabulary):
@@ -72,8 +79,8 @@ class LanguageModel:
         joint = np.transpose(evidence) + self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         known = np.bincount(owners, lettered[terms.ids], len(texts)) > 0
-        names = [*self.languages, UNDETERMINED]
-        return [names[best] for best in np.where(known, joint.argmax(axis=1), -1)], posterior * known
+        names, best = [*self.languages, UNDETERMINED], np.where(known, joint.argmax(axis=1), -1)
+        return [names[number] for number in best], posterior * known
 
 
 def _improve(term_counts: DataFrame, log_probs: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -113,11 +120,12 @@ def fit_languages(
     vocabulary = Vocabulary.from_rank_file(
         vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     )
-    labelled = docs.select("doc_id", whole_text(), F.col("lang").cast("string")).dropna(subset="lang")
+    lang = F.col("lang").cast("string")
+    labelled = docs.select("doc_id", whole_text(), lang).filter(lang.isNotNull())
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    language = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
+    language = F.array_position(F.lit(list(sizes)).cast("array<string>"), lang) - 1
     size = F.get(F.lit(list(sizes.values())).cast("array<long>"), language.cast("int"))
     sample = labelled.filter(uniform(seed, "doc_id", "text") * size < documents_per_language)
     term_counts = materialize(
@@ -139,12 +147,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its posterior probability ``score``, from each whole text.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-    language was learned. A tie goes to the language that sorts first. Every row is returned, with
-    its id as it is; no other column is read.
+    language was learned. A tie goes to the language that sorts first. A run of more than 256
+    characters without a space is scored in parts of that length. Every row is returned, with its id
+    as it is; no other column is read.
     """
+    # A slice's arrays have a column per language.
+    slice_bytes = 4 * SLICE_BYTES // max(len(model.languages), 4)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, slice_bytes):
             names, scores = model.identify(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 

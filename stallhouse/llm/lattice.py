@@ -41,7 +41,7 @@ class Vocabulary:
 
     @classmethod
     def from_rank_file(cls, path: str) -> "Vocabulary":
-        """Read a byte-level vocabulary in tiktoken's format: a base-64 piece and a rank per line."""
+        """Read a byte-level vocabulary from a rank file: a base-64 piece and a rank per line."""
         with open(path, "rb") as lines:
             return cls.of(base64.b64decode(line.split()[0]) for line in lines if line.strip())
 

@@ -42,7 +42,7 @@ class QualityRules:
     def failed(self) -> Column:
         """Whether a measured document breaks any rule."""
         cluttered = F.col("n_symbols") > self.max_symbols_per_word * F.col("n_words")
-        return any_of([self.base_failed(), cluttered])
+        return self.base_failed() | cluttered
 
 
 def _let(value: Column, body) -> Column:
@@ -101,9 +101,8 @@ def _measure(docs: DataFrame, host: Column | str, carried: Column) -> DataFrame:
         F.size("lines") - F.size(F.array_distinct("lines")),
         _repeat_words(F.col("words")),
     )
-    return split.select(
-        "carried", "host", *(value.cast("long").alias(name) for name, value in zip(MEASURES, values))
-    )
+    named = (value.cast("long").alias(name) for name, value in zip(MEASURES, values))
+    return split.select("carried", "host", *named)
 
 
 def fit_prior(hosts: DataFrame) -> tuple[float, float]:

@@ -29,7 +29,7 @@ QUALITY_VERDICTS_SQL = (_SQL / "quality_verdicts.sql").read_text(encoding="utf-8
 
 
 def _in_fold(folds: int, fold: int) -> Column:
-    """Whether a document belongs to a held-out fold. One without an id does, and is never learned."""
+    """Whether a document is held out of training. One without an id always is."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return F.coalesce(remainder == fold, F.lit(True)).alias("held_out")
 
@@ -122,7 +122,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes or rewords a benchmark item, and which ones."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs = read_table(spark, folder, "documents")
+    return find_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

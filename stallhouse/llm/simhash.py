@@ -53,8 +53,8 @@ class SimHash:
 def _fingerprints(docs: DataFrame, method: SimHash) -> DataFrame:
     def fingerprint_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [method.fingerprint(text.as_py()) for text in batch["text"]]
-            yield pa.record_batch({"key": batch["key"], "fingerprint": pa.array(prints, pa.int64())})
+            prints = np.array([method.fingerprint(text.as_py()) for text in batch["text"]], "i8")
+            yield pa.record_batch({"key": batch["key"], "fingerprint": prints})
 
     keyed = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
     schema = keyed.select("key", F.lit(0).cast("long").alias("fingerprint")).schema
@@ -82,7 +82,8 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
     like any other. A bit on which the shingles tie is 0. Repeated rows are each returned.
     """
     fingerprints = materialize(_fingerprints(docs, method))
-    return lookup(fingerprints, _group_leaders(fingerprints, method), "fingerprint", "inner").select(
+    leaders = _group_leaders(fingerprints, method)
+    return lookup(fingerprints, leaders, "fingerprint", "inner").select(
         id_of(F.col("key")).alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),
         id_of(F.col("leader")).alias("component_id"),

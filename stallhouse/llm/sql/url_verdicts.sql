@@ -1,7 +1,7 @@
 -- Each page's host and path, with the longest rule that fits them.
 WITH rules (host, path, verdict) AS (
-    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
-        ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+        ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ),
 addresses AS (
     SELECT page_id,

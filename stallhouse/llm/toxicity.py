@@ -40,7 +40,7 @@ class Training:
     It learns from a hash sample of at most ``max_examples`` labelled documents, and from the
     ``max_features`` features that say most about their labels. The product of the two bounds what
     is collected for the fit. ``counterfactual_weight`` scales the penalty on the squared change of
-    the logit when identity terms are swapped; ``l1`` and ``l2`` are weighed against the summed loss.
+    the logit when identity terms are swapped; ``l1`` and ``l2`` count against the summed loss.
     """
 
     max_examples: int = 20_000
@@ -153,7 +153,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _telling_features(examples: DataFrame, toxic_share: float, training: Training) -> dict:
-    """The features whose texts are most surprisingly toxic or clean, with a z-like score of that."""
+    """The features whose texts are most surprisingly toxic or clean, each with a z-score."""
     counted = (
         examples.mapInArrow(_count_features, "feature string, texts long, toxic long")
         .groupBy("feature")

@@ -86,7 +86,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     page = F.struct("page_id", *(part.alias(name) for name, part in _address().items()))
     under_hosts = with_prefix_stack(
         pages.select(page.alias("item")).withColumn("key", _host_key(F.col("item.host"))),
-        rules.select(F.col("host_key").alias("prefix"), F.col("host_key").alias("entry")).distinct(),
+        rules.selectExpr("host_key AS prefix", "host_key AS entry").distinct(),
     )
     per_host = materialize(
         under_hosts.select("item.*", F.posexplode_outer("stack").alias("level", "host_key")).select(

@@ -90,7 +90,8 @@ def test_the_highest_id_of_a_large_payload_is_its_response(spark, tmp_path):
 def test_a_payload_that_no_longer_has_its_digest_fails_the_read(spark, tmp_path, content, problem):
     # A made-up archive, corrupted on purpose.
     digest = [hashlib.sha256(b"original").digest()]
-    pq.write_table(pa.table({"head": [b""], "digest": digest, "embedded": [True]}), tmp_path / "heads")
+    heads = pa.table({"head": [b""], "digest": digest, "embedded": [True]})
+    pq.write_table(heads, tmp_path / "heads")
     payloads = pa.table({"digest": digest, "content": [b"other"]}).slice(0, len(content))
     pq.write_table(payloads, tmp_path / "payloads")
     with pytest.raises(Exception, match=f"{digest[0].hex()} is {problem}"):

@@ -50,11 +50,12 @@ def test_held_out_documents_of_the_sample_get_their_language(spark, data_dir):
 
 def test_odd_rows_ties_and_whole_texts(spark):
     low, high = prose(1, 400, "abcdefg"), prose(2, 400, "rstuvwx")
-    learned = [(1, low, "b"), (2, low, "a"), (None, high, "c"), (3, "12", "digits"), (4, "zz", None)]
+    learned = [(1, low, "b"), (2, low, "a"), (None, high, "c"), (3, "12", "d"), (4, "zz", None)]
     model = fit_languages(with_clashing_columns(documents(spark, *learned)))
     assert model.languages == ["a", "b", "c"]
-    names, scores = model.identify(pa.array([low, f"{low} {high} {high}"]))
-    assert names == ["a", "c"] and scores == pytest.approx([0.5, 1])
+    unbroken = (low * 100 + high * 400).replace(" ", "")
+    names, scores = model.identify(pa.array([low, f"{low} {high} {high}", unbroken]))
+    assert names == ["a", "c", "c"] and scores == pytest.approx([0.5, 1, 1])
 
     found = identify_languages(with_clashing_columns(documents(spark, *ODD_DOCUMENTS)), model)
     assert found.filter("score BETWEEN 0 AND 1").count() == len(ODD_DOCUMENTS)

@@ -42,7 +42,8 @@ def test_links_connect_exactly_what_all_close_pairs_do(spark, distance, segments
         value = draws.getrandbits(64)
         for _ in range(5):
             prints.add(value - 2**63)
-            value ^= sum(1 << bit for bit in draws.sample(range(64), distance + draws.randint(0, 1)))
+            flipped = draws.sample(range(64), distance + draws.randint(0, 1))
+            value ^= sum(1 << bit for bit in flipped)
     links = close_links(frame(spark, "fingerprint bigint", zip(prints)), distance, segments)
     assert groups_of(prints, links.collect()) == groups_of(prints, close_pairs(prints, distance))
 
