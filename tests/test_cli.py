@@ -84,6 +84,35 @@ def test_json_lines_arrive_in_order_and_landed_ones_are_scrubbed_from_the_log(ru
     assert run("query", "erasure_leftovers", warehouse) == []
 
 
+def test_landed_messages_are_merged_exported_compacted_rolled_back_and_expired(run, tmp_path):
+    raw = write_raw_tables(
+        tmp_path / "raw",
+        order_messages=message_rows([order_body()]),
+        click_messages=message_rows([click_body()]),
+        erasure_requests=[(1, "c1", None)],
+    )
+    warehouse, requests = tmp_path / "warehouse", f"--requests={raw}/erasure_requests.parquet"
+
+    def filled(rows, name, count):
+        return {row[name] for row in rows if row[count]}
+
+    run("create", warehouse, "--buckets", 1)
+    run("stream-landing", warehouse, f"--orders={raw}/order_messages.parquet")
+    run("stream-landing-clicks", warehouse, f"--clicks={raw}/click_messages.parquet")
+    run("merge-customers", warehouse, "--as-of", "2025-07-02")
+    run("compact", warehouse)
+    manifest = run("export-customers", warehouse, tmp_path / "export", requests)
+    landed = {"order_messages", "click_messages"}
+    assert filled(manifest, "source_name", "row_count") == {"bronze_customer", *landed}
+
+    undone = run("rollback", warehouse, "--to", "2025-07-01")
+    customers = {f"{layer}.customer" for layer in ("bronze", "silver", "gold")}
+    assert filled(undone, "table_name", "rows_before") == customers
+    assert filled(undone, "table_name", "rows_after") == set()
+    expired = run("expire", warehouse, "--as-of", "2025-07-03", "--click-messages-days", 2)
+    assert filled(expired, "table_name", "rows_removed") == {"order_messages"}
+
+
 def test_alerts_are_written_to_the_output(spark, sample, tmp_path):
     metrics, audit = f"{sample}/metric_samples.parquet", f"{sample}/audit_events.parquet"
     main([f"--output={tmp_path}/firings", "alerts", "--metrics", metrics, "--audit", audit], spark)

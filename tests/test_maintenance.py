@@ -15,6 +15,9 @@ from stallhouse.plans.refresh import refresh_warehouse
 from stallhouse.plans.retention import enforce_retention
 from stallhouse.plans.rollback import rollback_warehouse
 from stallhouse.plans.setup import take_over
+from stallhouse.plans.silver import load_silver
+from stallhouse.sources.settings import Settings
+from stallhouse.sources.warehouse import Warehouse
 from stallhouse.streaming.landing import land
 from tests.building import (
     click,
@@ -78,6 +81,22 @@ def test_files_of_full_size_are_not_rewritten_again(warehouse):
     assert warehouse.read(ORDERS).count() == 4002
 
 
+def test_gold_and_folded_histories_are_compacted_too(spark, tmp_path):
+    warehouse = Warehouse.create(spark, str(tmp_path), Settings(buckets=1))
+    for number, name in enumerate("xyz"):
+        deliver(warehouse, tables.BRONZE_SELLER, seller(name=name, load_datetime=day(number)))
+        load_silver(warehouse, day(number + 1))
+    scattered = frame(spark, tables.GOLD_SELLER, map(seller, "abcd")).repartition(4)
+    scattered.write.parquet(f"{warehouse.path(tables.GOLD_SELLER)}/bucket=0")
+    both = (tables.SILVER_SELLER, tables.GOLD_SELLER)
+    before = {table: warehouse.read(table).collect() for table in both}
+
+    compaction.compact_warehouse(warehouse, both)
+    for table, rows in before.items():
+        assert len(data_files(warehouse, table)) == 1
+        assert_same_rows(warehouse.stored_rows(table).select(*table.columns).collect(), rows)
+
+
 def test_a_merge_that_would_change_the_rows_is_refused(warehouse, monkeypatch):
     for order_id in "ab":
         deliver(warehouse, ORDERS, order_line(order_id))

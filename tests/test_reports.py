@@ -405,6 +405,28 @@ def erasure_request_review():
     ]
 
 
+@case
+def source_schema_drift():
+    # Made-up bodies, with an escaped and a repeated name, look-alike strings and some damage.
+    clicks = [r' {"\u0061": 1e999, "b": "{\"c\": 1}", "b": ""}', '{"a": "1"}', "{}", '{"a": 1']
+    order = '{"customer": "{}", "items": [{"n": null}, "{}", {"n": false}]}'
+    return {
+        "click_messages": [*message_rows(clicks), (9, 0, day(1), '{"a": -0.5}')],
+        "order_messages": message_rows([order]),
+        "catalog_responses": response_rows("sellers", ['[{"x": {}}]', '[{"y": 1}, 2]']),
+    }, [
+        ("click", TODAY, "a", "number", 1, 1 / 3, TODAY),
+        ("click", TODAY, "a", "string", 1, 1 / 3, TODAY),
+        ("click", TODAY, "b", "string", 1, 1 / 3, TODAY),
+        ("click", TOMORROW, "a", "number", 1, 1.0, TODAY),
+        ("order", TODAY, "customer", "string", 1, 1.0, TODAY),
+        ("order", TODAY, "items", "array", 1, 1.0, TODAY),
+        ("item", TODAY, "n", "null", 1, 0.5, TODAY),
+        ("item", TODAY, "n", "boolean", 1, 0.5, TODAY),
+        ("seller", TODAY, "x", "object", 1, 1.0, TODAY),
+    ]
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_a_case_worked_by_hand(spark, tmp_path_factory, side_by_side, name):
     @side_by_side
