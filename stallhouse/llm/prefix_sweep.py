@@ -10,6 +10,8 @@ is opened again in each range that it reaches into.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallhouse.llm.frames import uniform
+
 # Neither byte occurs in UTF-8. The first ends a key; the second sorts after all that can follow.
 _KEY_END = b"\xfe"
 _PREFIX_END = b"\xff"
@@ -20,8 +22,9 @@ _CUT_BYTES = 200
 
 def _cuts(positions: DataFrame, ranges: int) -> list[bytes]:
     """Borders of about ``ranges`` equally filled ranges. Results do not depend on them."""
-    sample = positions.orderBy(F.xxhash64("position")).limit(ranges * _SAMPLES_PER_RANGE)
-    picked = sample.select(F.substring("position", 1, _CUT_BYTES)).collect()
+    wanted = ranges * _SAMPLES_PER_RANGE
+    sample = positions.filter(uniform(0, "position") * positions.count() < wanted)
+    picked = sample.select(F.substring("position", 1, _CUT_BYTES)).take(2 * wanted)
     ordered = sorted(bytes(row[0]) for row in picked)
     return sorted(set(ordered[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
 
