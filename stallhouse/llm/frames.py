@@ -34,6 +34,15 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return bits / float(1 << _MANTISSA_BITS)
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """The rows partitioned by a column of consecutive numbers, round robin.
+
+    Hashing a few large groups would give some tasks several of them and others none.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number)
+
+
 def whole_text() -> Column:
     """The column ``text``, with nulls as empty texts."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

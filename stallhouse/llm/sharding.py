@@ -6,7 +6,6 @@ random order of all rows, which is cut into shards whose row counts are at most
 """
 
 import random
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallhouse.llm.frames import dealt_in_turn
+from stallhouse.llm.words import offsets_of
 from stallhouse.session import materialize
 
 # A task holds about three times this much while it shuffles a bucket.
@@ -38,7 +39,7 @@ def fisher_yates(count: int, seed: str) -> list[int]:
 
 def _scatter(
     rows: DataFrame, seed: int, bucket_bytes: int, least_buckets: int
-) -> tuple[DataFrame, DataFrame, list[int]]:
+) -> tuple[DataFrame, DataFrame, np.ndarray]:
     """The first and the further copies of all rows in their buckets, and where each bucket starts.
 
     Equal rows have equal hashes, and would stay side by side. They meet in the first one's bucket,
@@ -58,19 +59,15 @@ def _scatter(
         return F.pmod(F.xxhash64(F.lit(seed), "digest", copy), F.lit(buckets))
 
     copies = census.select("digest", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    filled = dict(copies.groupBy(bucket_of(F.col("copy"))).count().collect())
-    starts = [0, *accumulate(filled.get(bucket, 0) for bucket in range(buckets))]
-
-    numbered = (
-        rows.withColumn("digest", digest)
-        .withColumn("bucket", bucket_of(F.lit(1)))
-        .repartition("bucket")
-        .withColumn(
-            "copy", F.row_number().over(Window.partitionBy("bucket", "digest").orderBy("digest"))
-        )
-    )
+    filled = copies.groupBy(bucket_of(F.col("copy"))).count().toArrow()
+    counts = np.zeros(buckets, np.int64)
+    counts[filled[0].to_numpy()] = filled[1].to_numpy()
+
+    homed = rows.withColumn("digest", digest).withColumn("bucket", bucket_of(F.lit(1)))
+    copy = F.row_number().over(Window.partitionBy("bucket", "digest").orderBy("digest"))
+    numbered = dealt_in_turn(homed, "bucket").withColumn("copy", copy)
     further = numbered.filter("copy > 1").withColumn("bucket", bucket_of(F.col("copy")))
-    return numbered.filter("copy = 1"), further, starts
+    return numbered.filter("copy = 1"), dealt_in_turn(further, "bucket"), offsets_of(counts)
 
 
 def assign_shards(
