@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.llm.frames import texts_of
+from stallhouse.llm.frames import dealt_in_turn, texts_of
 from stallhouse.llm.words import Terms, places_in, run_starts
 
 BLOCK_BYTES = 8 << 20
@@ -119,7 +119,8 @@ def _join_partition(rows: pa.Table) -> pa.Table:
     _, totals, per_row = _summed(rows)
     asking = rows["block"].is_valid()
     found = [_pack(totals[own]) for own, asks in zip(per_row, asking.to_pylist()) if asks]
-    answers = rows.select(["block", "n", "shard"]).filter(asking)
+    addresses = pa.schema(map(_ROW.field, ["block", "n", "shard"]))
+    answers = rows.select(addresses.names).cast(addresses).filter(asking)
     return answers.append_column("totals", pa.array(found, pa.binary()))
 
 
@@ -186,7 +187,8 @@ def _blocks(docs: DataFrame, model: StupidBackoff) -> tuple[DataFrame, int]:
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 1
     count = -(-size // model.block_bytes)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    return dealt.mapInArrow(_compress_texts, "block long, doc_id long, text binary"), count
+    packed = dealt.mapInArrow(_compress_texts, "block long, doc_id long, text binary")
+    return dealt_in_turn(packed, "block"), count
 
 
 def _exploded(blocks: DataFrame, model: StupidBackoff, shards: int) -> DataFrame:
@@ -233,7 +235,8 @@ def score_documents(
     blocks, block_count = _blocks(docs, model)
     leave_out = counts is None
     if leave_out:
-        partitions = _exploded(blocks, model, block_count).groupBy("n", "shard")
+        counted = dealt_in_turn(_exploded(blocks, model, block_count), "shard")
+        partitions = counted.groupBy("n", "shard")
     else:
         # A table that is small for these documents is copied, each copy serving some of the blocks.
         shards = counts.agg(F.max("shards")).first()[0] or block_count
@@ -242,7 +245,7 @@ def score_documents(
         wanted = _exploded(blocks, model, shards).withColumn("copy", F.col("block") % copies)
         both = wanted.drop("counts").unionByName(table, allowMissingColumns=True)
         partitions = both.groupBy("n", "shard", "copy")
-    answers = partitions.applyInArrow(_join_partition, _ANSWER_DDL)
+    answers = dealt_in_turn(partitions.applyInArrow(_join_partition, _ANSWER_DDL), "block")
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         return _score_block(block, found, model, leave_out)
