@@ -58,6 +58,16 @@ def places_in(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def _lower_case(spellings: pa.Array) -> pa.Array:
+    """Spark lets a string hold bytes that are not UTF-8. They are replaced, and so end a term."""
+    try:
+        spellings.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = spellings.cast(pa.large_binary()).to_pylist()
+        spellings = pa.array([word.decode(errors="replace") for word in raw], spellings.type)
+    return pc.utf8_lower(spellings)
+
+
 @dataclass(frozen=True)
 class Terms:
     """The terms of several texts, one text after the other, as indices into ``vocabulary``."""
@@ -71,7 +81,7 @@ class Terms:
         """Cut texts that are not null. Only distinct words go through the regular expression."""
         split = pc.ascii_split_whitespace(texts)
         spelled = split.flatten().dictionary_encode()
-        parts = pc.split_pattern_regex(pc.utf8_lower(spelled.dictionary), _BETWEEN_TERMS)
+        parts = pc.split_pattern_regex(_lower_case(spelled.dictionary), _BETWEEN_TERMS)
         filled = pc.binary_length(parts.flatten()).to_numpy() > 0
         terms = parts.flatten().filter(pa.array(filled, pa.bool_())).dictionary_encode()
         bounds = offsets_of(filled)[parts.offsets.to_numpy()]

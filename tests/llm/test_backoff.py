@@ -52,6 +52,12 @@ def test_terms_are_lower_case_runs_of_letters_and_digits_in_any_slice():
     assert found == [terms(text) for text in texts]
 
 
+def test_bytes_that_are_not_utf8_only_end_a_term():
+    # A made-up text, corrupted on purpose.
+    cut = Terms.of(pa.array([b"Caf\xe9 au\xfflait"]).view(pa.string()))
+    assert cut.vocabulary.take(cut.ids).to_pylist() == ["caf", "au", "lait"]
+
+
 def test_a_small_case_worked_by_hand(spark):
     scores = score_documents(documents(spark, "A b, c; b z", "a b c", "a d b")).filter("doc_id = 0")
     # Six other terms: a 2/6, (a) b 1/2, (a b) c 1/1, b backs off twice, and z is unknown.
