@@ -1,7 +1,6 @@
 """Quality measures against a direct count, and host verdicts worked by hand."""
 
 import random
-import re
 from collections import Counter
 
 import pytest
