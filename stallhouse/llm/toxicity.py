@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.llm.frames import texts_of
+from stallhouse.llm.frames import texts_of, uniform
 from stallhouse.llm.identity_terms import IDENTITY_TERMS
 from stallhouse.llm.words import Terms, offsets_of, slices
 from stallhouse.session import materialize
@@ -48,7 +48,7 @@ class Training:
     counterfactual_weight: float = 1.0
     l1: float = 2.0
     l2: float = 1.0
-    steps: int = 1500
+    steps: int = 300
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     seed: int = 0
 
@@ -121,13 +121,15 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     """``text``, ``toxic`` and a ``seed`` for the sample. Only its ids are broadcast."""
     verdicts = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     drawn = F.xxhash64(F.lit(training.seed), "doc_id")
-    chosen = (
+    eligible = materialize(
         verdicts.groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(texts_of(docs).select("doc_id"), "doc_id", "left_semi")
-        .orderBy(drawn, "doc_id")
-        .limit(training.max_examples)
     )
+    # Without the filter, every partition would send its own top rows to the task that picks them.
+    rank = uniform(training.seed, "doc_id") * eligible.count()
+    likely = eligible.filter(rank < 1.2 * training.max_examples + 100)
+    chosen = likely.orderBy(rank, "doc_id").limit(training.max_examples)
     joined = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     examples = joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return materialize(examples.select("text", "toxic", drawn.alias("seed")))
@@ -207,23 +209,28 @@ def _minimise(pairs: pa.Table, scales: np.ndarray, training: Training) -> tuple[
         penalties = pull * gaps @ gaps + training.l2 * weights @ weights
         return loss + penalties, np.append(slope, errors.sum())
 
+    # Each weight's steps are divided by the spread of its feature, or the frequent ones would force
+    # tiny steps on all others.
+    uses = np.bincount(texts.columns, minlength=len(scales))
+    reach = 1 / (1 + np.append(uses * np.square(scales), len(labels)))
     shrinkage = np.append(np.full(len(scales), training.l1), 0)
     point = ahead = np.zeros(len(scales) + 1)
-    rate, streak = 1.0, 0
+    rate, streak, costs = 1.0, 0, []
     for _ in range(training.steps):
         loss, slope = smooth_part(ahead)
         while True:
-            moved = ahead - rate * slope
-            moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * shrinkage, 0)
-            step = moved - ahead
-            if smooth_part(moved)[0] <= loss + slope @ step + step @ step / (2 * rate) + 1e-9:
+            moved = ahead - rate * reach * slope
+            moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * reach * shrinkage, 0)
+            step, reached = moved - ahead, smooth_part(moved)[0]
+            if reached <= loss + slope @ step + step @ (step / reach) / (2 * rate) + 1e-9:
                 break
             rate /= 2
-        streak = 0 if step @ (moved - point) < 0 else streak + 1
+        streak = 0 if step @ ((moved - point) / reach) < 0 else streak + 1
         point, ahead = moved, moved + streak / (streak + 3) * (moved - point)
-        if np.abs(step).max() < rate * 1e-2:
+        costs.append(reached + shrinkage @ np.abs(point))
+        if len(costs) > 10 and abs(costs[-11] - costs[-1]) < 1e-3 * costs[-1]:
             break
-        rate *= 1.1
+        rate *= 1.2
     return point[:-1] * scales, float(point[-1])
 
 
