@@ -32,6 +32,9 @@ _AFFIXES = ((0, 4), (0, 5), (0, 6), (-4, None), (-5, None), (-6, None))
 LENGTH_FEATURE = "(length)"
 _TERMS_PER_LENGTH = 64
 
+# A feature must at least double or halve the odds that a text is toxic.
+_MIN_ODDS_RATIO = 2.0
+
 
 @dataclass(frozen=True)
 class Training:
@@ -168,7 +171,11 @@ def _telling_features(examples: DataFrame, toxic_share: float, training: Trainin
         return F.coalesce(seen * F.log(seen / (F.col("texts") * share)), F.lit(0.0))
 
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    best = counted.orderBy(evidence.desc(), "feature").limit(training.max_features)
+    # In a large sample even a slight lean is surprising for a frequent word, and a few long toxic
+    # texts give one to all of them. They would fill the fit and tell it nothing.
+    odds_ratio = (toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1)
+    leaning = counted.filter(~odds_ratio.between(1 / _MIN_ODDS_RATIO, _MIN_ODDS_RATIO))
+    best = leaning.orderBy(evidence.desc(), "feature").limit(training.max_features)
     return dict(best.select("feature", F.sqrt(F.greatest(evidence, F.lit(0.0)))).collect())
 
 
