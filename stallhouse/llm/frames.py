@@ -34,13 +34,18 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return bits / float(1 << _MANTISSA_BITS)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
     """The rows partitioned by a column of consecutive numbers, round robin.
 
     Hashing a few large groups would give some tasks several of them and others none.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, number)
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(shuffle_tasks(rows), number)
 
 
 def whole_text() -> Column:

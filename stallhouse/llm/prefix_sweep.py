@@ -10,7 +10,7 @@ is opened again in each range that it reaches into.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallhouse.llm.frames import uniform
+from stallhouse.llm.frames import shuffle_tasks, uniform
 
 # Neither byte occurs in UTF-8. The first ends a key; the second sorts after all that can follow.
 _KEY_END = b"\xfe"
@@ -65,7 +65,7 @@ def with_prefix_stack(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
     points = keys.select("item", position.alias("position"), F.lit(0).alias("step"))
     cuts = _cuts(
         points.select("position").union(prefixes.select(F.col("prefix").cast("binary"))),
-        int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        shuffle_tasks(keys),
     )
     ends = _interval_ends(prefixes, cuts)
 

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallhouse.llm.copies import Census, each_copy
 from stallhouse.llm.frames import dealt_in_turn
 from stallhouse.llm.words import offsets_of
-from stallhouse.session import materialize
+from stallhouse.operators.joins import unseen_rows
+from stallhouse.operators.rows import evaluate_once
 
 # A task holds about three times this much while it shuffles a bucket.
 BUCKET_BYTES = 16 << 20
@@ -43,30 +45,33 @@ def _scatter(
     """The first and the further copies of all rows in their buckets, and where each bucket starts.
 
     Equal rows have equal hashes, and would stay side by side. They meet in the first one's bucket,
-    where they are numbered, and only the further copies are scattered a second time.
+    where they are numbered, and only the further copies are scattered a second time. A crowd is
+    too large to meet anywhere, so all its copies are made anew from one of them.
     """
     content = F.to_json(F.struct(*rows.columns), _EXACT_JSON)
-    digest = F.unhex(F.sha2(content, 256))
-    census = materialize(
-        rows.select(digest.alias("digest"), F.octet_length(content).alias("bytes"))
-        .groupBy("digest")
-        .agg(F.count("*").cast("int").alias("copies"), F.sum("bytes").alias("bytes"))
-    )
-    size = census.agg(F.sum("bytes")).first()[0] or 0
-    buckets = max(least_buckets, -(-size // bucket_bytes))
+    digested = evaluate_once(rows, digest=F.unhex(F.sha2(content, 256)))
+    census = Census(digested, F.octet_length(content), bucket_bytes)
+    buckets = max(least_buckets, -(-census.total_bytes // bucket_bytes))
 
     def bucket_of(copy: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), "digest", copy), F.lit(buckets))
+        return F.pmod(F.xxhash64(F.lit(seed), "digest", copy.cast("long")), F.lit(buckets))
 
-    copies = census.select("digest", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    few = unseen_rows(census.groups, census.crowds, ["digest"])
+    copies = few.select("digest", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    copies = copies.unionByName(each_copy(census.crowds, "digest"))
     filled = copies.groupBy(bucket_of(F.col("copy"))).count().toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[filled[0].to_numpy()] = filled[1].to_numpy()
 
-    homed = rows.withColumn("digest", digest).withColumn("bucket", bucket_of(F.lit(1)))
+    homed = census.uncrowded_rows().withColumn("bucket", bucket_of(F.lit(1)))
     copy = F.row_number().over(Window.partitionBy("bucket", "digest").orderBy("digest"))
-    numbered = dealt_in_turn(homed, "bucket").withColumn("copy", copy)
-    further = numbered.filter("copy > 1").withColumn("bucket", bucket_of(F.col("copy")))
+    numbered = dealt_in_turn(homed, "bucket").withColumn("copy", copy.cast("long"))
+    further = (
+        numbered.filter("copy > 1")
+        .drop("bucket")
+        .unionByName(each_copy(census.merged_crowds(), "digest"))
+        .withColumn("bucket", bucket_of(F.col("copy")))
+    )
     return numbered.filter("copy = 1"), dealt_in_turn(further, "bucket"), offsets_of(counts)
 
 

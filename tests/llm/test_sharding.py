@@ -43,6 +43,16 @@ def test_identical_rows_are_spread_over_all_shards(spark):
     assert len(copies) == 8 and all(70 < count < 130 for count in copies.values())
 
 
+def test_a_crowd_larger_than_a_bucket_is_whole_and_spread_evenly(spark):
+    rows = spark.range(2400).select(F.greatest("id", F.lit(799)).alias("id"))
+    rows = rows.withColumn("tags", F.create_map(F.lit("k"), F.array("id")))
+    placed = assign_shards(rows, 8, bucket_bytes=4000).collect()
+    assert_gapless_and_even(placed, 8)
+    assert_same_rows([row[:2] for row in placed], rows.collect())
+    copies = Counter(row.shard for row in placed if row.id == 799)
+    assert len(copies) == 8 and all(70 < count < 130 for count in copies.values())
+
+
 def test_odd_rows_are_written_unchanged_and_in_slot_order(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, *ODD_DOCUMENTS))
     docs = docs.withColumn("tags", F.create_map(F.lit("k"), F.array("doc_id")))
