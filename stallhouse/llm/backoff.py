@@ -25,7 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallhouse.llm.frames import dealt_in_turn, texts_of
+from stallhouse.llm.copies import Census, each_copy
+from stallhouse.llm.frames import dealt_in_turn, document_key, texts_of
 from stallhouse.llm.words import Terms, places_in, run_starts
 
 BLOCK_BYTES = 8 << 20
@@ -42,7 +43,11 @@ _ROW = pa.schema(
 )
 _ROW_DDL = "block long, n int, shard long, shards long, grams binary, counts binary"
 _ANSWER_DDL = "block long, n int, shard long, totals binary"
-_SCORE_DDL = "doc_id long, n_terms long, log10_score double, perplexity double, matches array<long>"
+_BLOCK_DDL = "block long, doc_id long, copies long, text binary"
+_SCORE_DDL = (
+    "doc_id long, copies long, n_terms long, log10_score double, perplexity double, "
+    "matches array<long>"
+)
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +76,7 @@ def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         texts = pa.array([compress(text.as_buffer()) for text in batch["text"]], pa.binary())
-        yield pa.record_batch({"block": batch["block"], "doc_id": batch["doc_id"], "text": texts})
+        yield batch.select(["block", "doc_id", "copies"]).append_column("text", texts)
 
 
 def _terms_of(block: pa.Table) -> Terms:
@@ -96,6 +101,18 @@ def _ngrams(terms: Terms, order: int) -> Iterator[tuple[int, np.ndarray, np.ndar
         yield n, ends, grams[ends]
 
 
+def _counted_ngrams(block: pa.Table, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each n from 0: a block's sorted distinct n-grams, and their counts over all copies."""
+    terms, further = _terms_of(block), block["copies"].to_numpy() - 1
+    crowds = further > 0
+    crowded = np.repeat(crowds, terms.lengths)
+    extra = np.repeat(further[crowds], terms.lengths[crowds])
+    for n, ends, grams in _ngrams(terms, order):
+        distinct, counts = np.unique(grams, return_counts=True)
+        np.add.at(counts, np.searchsorted(distinct, grams[crowded[ends]]), extra[ends[crowded]])
+        yield n, distinct, counts
+
+
 def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """A partition's distinct n-grams, their total counts, and each row's positions among them."""
     listed = [np.cumsum(_unpack(grams)) for grams in rows["grams"]]
@@ -173,6 +190,7 @@ def _score_block(
     return pa.table(
         {
             "doc_id": block["doc_id"],
+            "copies": block["copies"],
             "n_terms": lengths.astype(np.int64),
             "log10_score": total,
             "perplexity": pa.array(10 ** (-total / np.maximum(lengths, 1)), mask=lengths == 0),
@@ -182,13 +200,17 @@ def _score_block(
 
 
 def _blocks(docs: DataFrame, model: StupidBackoff) -> tuple[DataFrame, int]:
-    """The documents, compressed and dealt into blocks, and the number of blocks."""
-    texts = texts_of(docs)
-    size = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 1
-    count = -(-size // model.block_bytes)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    packed = dealt.mapInArrow(_compress_texts, "block long, doc_id long, text binary")
-    return dealt_in_turn(packed, "block"), count
+    """The documents, compressed and dealt into blocks, and the number of blocks.
+
+    A crowd of rows that are equal in id and text is one document, with its number of ``copies``.
+    """
+    texts = texts_of(docs).withColumn("digest", document_key())
+    census = Census(texts, F.octet_length("text").cast("long") + 16, model.block_bytes)
+    count = max(-(-census.total_bytes // model.block_bytes), 1)
+    single = census.uncrowded_rows().withColumn("copies", F.lit(1).cast("long"))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
+    dealt = single.unionByName(census.merged_crowds()).select(block, "doc_id", "copies", "text")
+    return dealt_in_turn(dealt.mapInArrow(_compress_texts, _BLOCK_DDL), "block"), count
 
 
 def _exploded(blocks: DataFrame, model: StupidBackoff, shards: int) -> DataFrame:
@@ -197,8 +219,7 @@ def _exploded(blocks: DataFrame, model: StupidBackoff, shards: int) -> DataFrame
 
     def explode(block: pa.Table) -> pa.Table:
         rows, common = [], {"block": block["block"][0].as_py(), "shards": shards}
-        for n, _, grams in _ngrams(_terms_of(block), model.order):
-            grams, counts = np.unique(grams, return_counts=True)
+        for n, grams, counts in _counted_ngrams(block, model.order):
             homes = np.searchsorted(borders, grams, "right")
             starts = np.flatnonzero(run_starts(homes)).tolist()
             for start, stop in zip(starts, [*starts[1:], len(grams)]):
@@ -230,7 +251,8 @@ def score_documents(
     N-grams run across lines but not across documents, and are told apart by 64-bit hashes. A null
     text, or one without terms, scores 0 with null perplexity. Repeated rows are separate documents
     that vouch for each other. Copies are spread over the blocks by their ids, which have no other
-    bearing on a score. Other columns are ignored.
+    bearing on a score; a crowd that shares its id too is scored once for all its rows. Other
+    columns are ignored.
     """
     blocks, block_count = _blocks(docs, model)
     leave_out = counts is None
@@ -250,4 +272,5 @@ def score_documents(
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         return _score_block(block, found, model, leave_out)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORE_DDL)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return each_copy(answered.applyInArrow(score, _SCORE_DDL), "doc_id", "log10_score").drop("copy")

@@ -6,8 +6,9 @@ from collections import Counter
 import pyarrow as pa
 import regex
 
+from stallhouse.llm import backoff
 from stallhouse.llm.backoff import StupidBackoff, count_ngrams, score_documents
-from stallhouse.llm.frames import stored
+from stallhouse.llm.frames import dealt_in_turn, stored
 from stallhouse.llm.words import Terms, slices
 from tests.comparing import assert_rows, assert_same_rows, physical_plan
 from tests.llm.building import ODD_DOCUMENTS, documents, prose, with_clashing_columns
@@ -74,6 +75,21 @@ def test_many_blocks_and_odd_rows_agree_with_brute_force(spark):
     assert "ReusedExchange" in physical_plan(scores)
 
 
+def test_a_crowd_enters_its_block_once_but_counts_in_full(spark, monkeypatch):
+    rows = [(n, prose(n, 30, vocabulary=20)) for n in range(40)]
+    rows += [(None, prose("crowd", 30, vocabulary=20))] * 300 + [(7, None)] * 100
+    model, dealt = StupidBackoff(block_bytes=8000), []
+
+    def deal(frame, number):
+        dealt.append(frame)
+        return dealt_in_turn(frame, number)
+
+    monkeypatch.setattr(backoff, "dealt_in_turn", deal)
+    scores = score_documents(documents(spark, *rows), model)
+    assert_same_rows(scores.collect(), brute_force(rows, model))
+    assert dealt[0].count() == len(set(rows))
+
+
 def test_a_stored_count_table_scores_other_documents(spark):
     corpus = [(n, prose(n, 50, vocabulary=30)) for n in range(20)]
     rows = [(n, prose(n, 50, vocabulary=35)) for n in range(15, 100)]
