@@ -11,6 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallhouse.llm.copies import each_copy
 from stallhouse.llm.frames import with_packed_row
 from stallhouse.llm.prefix_sweep import with_prefix_stack
 from stallhouse.session import materialize
@@ -83,25 +84,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be '{ALLOW}' or '{BLOCK}'")
     rules = materialize(_canonical_rules(rules))
-    page = F.struct("page_id", *(part.alias(name) for name, part in _address().items()))
+    # Equal pages would all fall into one range of a sweep, so they go through it as one.
+    equal = pages.groupBy("page_id", *(part.alias(name) for name, part in _address().items()))
+    distinct = materialize(equal.agg(F.count("*").alias("copies")))
     under_hosts = with_prefix_stack(
-        pages.select(page.alias("item")).withColumn("key", _host_key(F.col("item.host"))),
+        distinct.select(F.struct("*").alias("item"), _host_key(F.col("host")).alias("key")),
         rules.selectExpr("host_key AS prefix", "host_key AS entry").distinct(),
     )
     per_host = materialize(
-        under_hosts.select("item.*", F.posexplode_outer("stack").alias("level", "host_key")).select(
-            F.struct("page_id", "host", "path", "level").alias("item"),
-            _path_key(_or_empty("host_key"), F.col("path")).alias("key"),
+        under_hosts.select("item", F.explode_outer("stack").alias("host_key")).select(
+            "item", _path_key(_or_empty("host_key"), F.col("item.path")).alias("key")
         )
     )
     under_paths = with_prefix_stack(
         per_host, rules.select(_path_key(F.col("host_key"), F.col("path")).alias("prefix"), "entry")
     )
-    judged = under_paths.groupBy("item.page_id", "item.host", "item.path").agg(
-        F.max(F.try_element_at("stack", F.lit(-1))).alias("winner"),
-        F.count_if(F.coalesce("item.level", F.lit(0)) == 0).alias("copies"),
+    judged = under_paths.groupBy("item.page_id", "item.host", "item.path", "item.copies").agg(
+        F.max(F.try_element_at("stack", F.lit(-1))).alias("winner")
     )
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return each_copy(judged, "page_id", "host", "path").select(
         "page_id",
         "host",
         "path",

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -74,6 +75,15 @@ def test_odd_rows_are_each_judged_and_filtered_with_their_own_columns(spark):
     assert_same_rows(allowed_pages(pages, listed).collect(), kept)
 
 
+def test_equal_pages_are_all_returned_and_by_many_tasks(spark):
+    rows = [(None, "http://b.a.org/x")] * 900 + [(None, None)] * 400 + [(1, "http://a.org/")]
+    rules = [("org", "/", "allow"), ("a.org", "/x", "block")]
+    result = judge_urls(frame(spark, SCHEMAS["pages"], rows), frame(spark, RULE_SCHEMA, rules))
+    placed = result.selectExpr("*", "spark_partition_id()").collect()
+    assert_same_rows([row[:-1] for row in placed], [brute_force(*row, rules) for row in rows])
+    assert max(Counter(row[-1] for row in placed).values()) < 400
+
+
 def test_without_rules_the_default_decides_and_an_unknown_verdict_is_refused(spark):
     assert_rows(judged(spark, ["http://a.org/"], [], default="block"), "verdict", ["block"])
     with pytest.raises(Exception, match="verdict must be"):
