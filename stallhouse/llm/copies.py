@@ -37,8 +37,12 @@ class Census:
         return unseen_rows(self.rows, self.crowds, ["digest"])
 
     def merged_crowds(self) -> DataFrame:
-        """One row of each crowd, with its ``copies``. Each task sends it to the shuffle once."""
-        return lookup(self.rows, self.crowds, "digest", "inner").dropDuplicates(["digest"])
+        """One row of each crowd, with its ``copies``. Each task sends it to the shuffle once.
+
+        They are stored, since Spark would not reuse a shuffle that has this aggregate below it.
+        """
+        members = lookup(self.rows, self.crowds, "digest", "inner")
+        return stored(members.dropDuplicates(["digest"]), "crowd-rows")
 
 
 def each_copy(rows: DataFrame, *identity: str) -> DataFrame:

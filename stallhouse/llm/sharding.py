@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stallhouse.llm.copies import Census, each_copy
 from stallhouse.llm.frames import dealt_in_turn
@@ -110,7 +109,7 @@ def assign_shards(
             .append_column("slot", pa.array(positions - shard_starts[shard], pa.int64()))
         )
 
-    schema = StructType(list(plain.schema.fields)).add("shard", "integer").add("slot", "long")
+    schema = plain.schema.toNullable().add("shard", "integer").add("slot", "long")
     buckets = first.groupBy("bucket").cogroup(further.toDF(*further.columns).groupBy("bucket"))
     return buckets.applyInArrow(shuffle_bucket, schema).toDF(*rows.columns, *_PLACE_COLUMNS)
 

@@ -1,6 +1,7 @@
 """Small corpora for tests. All texts, hosts and languages in them are made up."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.building import arrow_table, frame
+from tests.comparing import physical_plan
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string",
@@ -45,6 +47,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit(f"my {name}").alias(name) for name in [*CLASHING, "a.b"]))
 
 
+def assert_dealt_once(collected: DataFrame) -> None:
+    """The shuffle that deals whole rows to their tasks served both of its readers."""
+    assert re.search("ReusedExchange .*shufflepartitionidpassthrough", physical_plan(collected))
+
+
 def write_corpus(folder: Path, **rows: list) -> str:
     """Write all corpus tables; those that are not given are empty."""
     for name, schema in SCHEMAS.items():

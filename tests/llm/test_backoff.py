@@ -10,8 +10,14 @@ from stallhouse.llm import backoff
 from stallhouse.llm.backoff import StupidBackoff, count_ngrams, score_documents
 from stallhouse.llm.frames import dealt_in_turn, stored
 from stallhouse.llm.words import Terms, slices
-from tests.comparing import assert_rows, assert_same_rows, physical_plan
-from tests.llm.building import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from tests.comparing import assert_rows, assert_same_rows
+from tests.llm.building import (
+    ODD_DOCUMENTS,
+    assert_dealt_once,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 
 def terms(text):
@@ -72,7 +78,7 @@ def test_many_blocks_and_odd_rows_agree_with_brute_force(spark):
     model = StupidBackoff(order=4, block_bytes=50_000)
     scores = score_documents(with_clashing_columns(documents(spark, *rows)), model)
     assert_same_rows(scores.collect(), brute_force(rows, model))
-    assert "ReusedExchange" in physical_plan(scores)
+    assert_dealt_once(scores)
 
 
 def test_a_crowd_enters_its_block_once_but_counts_in_full(spark, monkeypatch):
@@ -88,6 +94,7 @@ def test_a_crowd_enters_its_block_once_but_counts_in_full(spark, monkeypatch):
     scores = score_documents(documents(spark, *rows), model)
     assert_same_rows(scores.collect(), brute_force(rows, model))
     assert dealt[0].count() == len(set(rows))
+    assert_dealt_once(scores)
 
 
 def test_a_stored_count_table_scores_other_documents(spark):

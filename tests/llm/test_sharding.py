@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stallhouse.llm.sharding import assign_shards, fisher_yates, save_shards
-from tests.comparing import assert_same_rows, physical_plan
-from tests.llm.building import ODD_DOCUMENTS, documents, with_clashing_columns
+from tests.comparing import assert_same_rows
+from tests.llm.building import ODD_DOCUMENTS, assert_dealt_once, documents, with_clashing_columns
 
 
 def assert_gapless_and_even(placed, shards):
@@ -28,7 +28,7 @@ def test_the_order_depends_on_the_seed_but_not_on_the_input_layout(spark):
     shuffled = assign_shards(rows, 7, seed=1, bucket_bytes=4000)
     placed = shuffled.collect()
     assert_gapless_and_even(placed, 7)
-    assert "ReusedExchange" in physical_plan(shuffled)
+    assert_dealt_once(shuffled)
     again = assign_shards(rows.repartition(3).orderBy(F.desc("id")), 7, seed=1, bucket_bytes=4000)
     assert_same_rows(again.collect(), placed)
     other = assign_shards(rows, 7, seed=2, bucket_bytes=4000).collect()
@@ -45,8 +45,10 @@ def test_identical_rows_are_spread_over_all_shards(spark):
 
 def test_a_crowd_larger_than_a_bucket_is_whole_and_spread_evenly(spark):
     rows = spark.range(2400).select(F.greatest("id", F.lit(799)).alias("id"))
-    rows = rows.withColumn("tags", F.create_map(F.lit("k"), F.array("id")))
-    placed = assign_shards(rows, 8, bucket_bytes=4000).collect()
+    rows = rows.withColumn("tags", F.struct("id", F.create_map(F.lit("k"), F.array("id"))))
+    shuffled = assign_shards(rows, 8, bucket_bytes=4000)
+    placed = shuffled.collect()
+    assert_dealt_once(shuffled)
     assert_gapless_and_even(placed, 8)
     assert_same_rows([row[:2] for row in placed], rows.collect())
     copies = Counter(row.shard for row in placed if row.id == 799)
