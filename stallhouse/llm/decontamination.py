@@ -6,8 +6,9 @@
 3. A close match is a leak by itself. A looser one is a leak if the item's answer is there as well,
    or if it includes a long verbatim excerpt.
 
-The benchmark is the stated set of queries. It is taken in blocks of bounded size; each block is
-sent to the tasks and costs one scan, and the documents are never shuffled.
+The documents are cut into terms once, and never shuffled. The benchmark is the stated set of
+queries. It is taken in blocks of bounded size; each block is sent to the tasks and costs one scan
+of the stored terms to search, and one to fit its space, or several if it has very many terms.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,18 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse.llm import latent
-from stallhouse.llm.frames import document_key, id_of, stored, uniform, whole_text, with_packed_row
+from stallhouse.llm.frames import document_key, id_of, stored, whole_text, with_packed_row
 from stallhouse.llm.latent import NO_TERM, STRIDE, Passages
-from stallhouse.llm.words import Terms, slices
+from stallhouse.llm.words import Terms, offsets_of, slices
 from stallhouse.operators.joins import lookup
 from stallhouse.session import materialize
 
 # An item is cut into equal passages of at most this many terms.
 _ITEM_PASSAGE = 3 * STRIDE
 
-# How many passages are compared with the benchmark at once, and how many a task of the SVD has.
+# How many passages are compared with the benchmark at once.
 _PASSAGES_AT_ONCE = 256
-_PASSAGES_PER_TASK = 4096
+
+# Each task of the fit sends a sum of the same size, so it is given many passages.
+_PASSAGES_PER_TASK = 1 << 20
 
 _KEY = "struct<unnamed: boolean, id: long, text_hash: long>"
 _EVIDENCE = pa.schema({"item_id": pa.int64(), "overlap": pa.float64(), "answer_found": pa.bool_()})
@@ -49,8 +52,8 @@ class LeakSearch:
     ``excerpt_terms`` of its terms are quoted in a row.
 
     Passages are candidates from ``min_cosine`` on, in a space of ``rank`` dimensions. The space is
-    fitted on a block of the benchmark, of about ``block_bytes``, and on a hash sample of about
-    ``sample_passages`` corpus passages. Term frequencies and the search cover the whole corpus.
+    fitted on a block of the benchmark, of about ``block_bytes``, and on every corpus passage. Term
+    frequencies and the search cover the whole corpus too.
     """
 
     copy_overlap: float = 0.65
@@ -61,7 +64,6 @@ class LeakSearch:
     excerpt_terms: int = 13
     min_cosine: float = 0.25
     rank: int = 192
-    sample_passages: int = 20_000
     block_bytes: int = 256 << 10
     seed: int = 0
 
@@ -137,11 +139,10 @@ def _item_passages(items: list[_Item]) -> tuple[np.ndarray, np.ndarray]:
     return latent.once_per_stride(np.array(rows)), np.array(owners)
 
 
-def _as_rows(matrix: np.ndarray, weight: float) -> pa.RecordBatch:
-    matrix = np.pad(matrix, ((0, 0), (0, _ITEM_PASSAGE - matrix.shape[1])), constant_values=NO_TERM)
+def _as_rows(matrix: np.ndarray) -> pa.Table:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * _ITEM_PASSAGE
     buckets = pa.ListArray.from_arrays(offsets, matrix.ravel())
-    return pa.record_batch({"buckets": buckets, "weight": np.full(len(matrix), weight)})
+    return pa.table({"buckets": buckets, "weight": np.ones(len(matrix))})
 
 
 @dataclass(frozen=True)
@@ -176,15 +177,14 @@ class _Index:
 
     def leaks(self, batch: pa.RecordBatch, search: LeakSearch) -> pa.RecordBatch:
         """The best evidence for each pair of a document in the batch and an item that it leaks."""
-        terms = Terms.of(batch["text"])
-        hashes = terms.hashes()
-        passages = Passages(hashes, terms.lengths)
+        hashes, lengths = latent.unpacked(batch["terms"])
+        passages, offsets = Passages(hashes, lengths), offsets_of(lengths)
         spans: dict[tuple[int, int], set[int]] = {}
         for text, start, item in self.candidates(passages, search.min_cosine):
             spans.setdefault((text, item), set()).update(self.items[item].span_starts(start))
         texts, rows = [], []
         for (text, number), starts in spans.items():
-            item, own = self.items[number], hashes[terms.offsets[text] : terms.offsets[text + 1]]
+            item, own = self.items[number], hashes[offsets[text] : offsets[text + 1]]
             if found := list(filter(None, (item.evidence(own, start, search) for start in starts))):
                 texts.append(text)
                 rows.append(dict(zip(_EVIDENCE.names, (item.item_id, *max(found)))))
@@ -193,7 +193,7 @@ class _Index:
 
 
 def _build_index(
-    items: list[_Item], sample: DataFrame, sampled: int, idf: np.ndarray, search: LeakSearch
+    items: list[_Item], corpus: DataFrame, passages: int, idf: np.ndarray, search: LeakSearch
 ) -> _Index:
     """Fit the space over the items' own terms, since no other term can add to a cosine with them.
 
@@ -204,10 +204,11 @@ def _build_index(
     terms = np.union1d(matrix, [NO_TERM])
     columns = np.full(NO_TERM + 1, len(terms) - 1, np.int32)
     columns[terms] = np.arange(len(terms))
-    own = sample.sparkSession.createDataFrame(pa.Table.from_batches([_as_rows(matrix, 1.0)]))
-    others = sample.withColumn("weight", F.lit(min(len(matrix) / max(sampled, 1), 1.0) ** 0.5))
-    fitted = others.union(own).coalesce(1 + (sampled + len(matrix)) // _PASSAGES_PER_TASK)
-    basis = latent.latent_basis(fitted, columns, idf, search.rank, search.seed)
+    spark = corpus.sparkSession
+    own = spark.createDataFrame(_as_rows(matrix)).coalesce(1 + len(matrix) // _PASSAGES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, passages // _PASSAGES_PER_TASK)
+    others, weight = corpus.coalesce(tasks), min(len(matrix) / max(passages, 1), 1.0) ** 0.5
+    basis = latent.latent_basis(own, columns, idf, search.rank, search.seed, others, weight)
     term_vectors = np.pad(basis, ((0, 1), (0, 0))) * idf[terms, None]
     queries = latent.summed_rows(columns[matrix], term_vectors)
     queries /= latent.tf_idf_norms(matrix, idf)[:, None]
@@ -229,28 +230,19 @@ def _blocks_of(benchmark: DataFrame, search: LeakSearch) -> Iterator[list[_Item]
             yield usable
 
 
-def _sample_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        yield _as_rows(Passages.of(batch["text"]).matrix(), 1.0)
-
-
 def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     texts = docs.select(document_key().alias("key"), whole_text())
-    idf, passages = latent.inverse_frequencies(texts)
-    drawn = texts.filter(uniform(search.seed, "key") * passages < search.sample_passages)
-    sample = materialize(
-        drawn.select("text").mapInArrow(_sample_passages, "buckets array<int>, weight double")
-    )
-    sampled = sample.count()
+    corpus = stored(latent.as_terms(texts), "terms")
+    idf, passages = latent.inverse_frequencies(corpus)
     schema = f"key {_KEY}, item_id long, overlap double, answer_found boolean"
 
     def leaks_of(items: list[_Item]) -> DataFrame:
-        index = _build_index(items, sample, sampled, idf, search)
+        index = _build_index(items, corpus, passages, idf, search)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (index.leaks(batch, search) for batch in slices(batches))
+            return (index.leaks(batch, search) for batch in slices(batches, column="terms"))
 
-        return stored(texts.mapInArrow(scan, schema), "leaks")
+        return stored(corpus.mapInArrow(scan, schema), "leaks")
 
     found = [leaks_of(items) for items in _blocks_of(benchmark, search)]
     return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], schema)])

@@ -6,13 +6,18 @@ padded with ``NO_TERM``. A term counts once in each stride of a passage, so that
 repeated again and again cannot drown those around it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallhouse.llm.words import Terms, offsets_of, places_in, slices
+from stallhouse.llm.words import Terms, offsets_of, places_in, run_starts, slices
+from stallhouse.session import materialize
 
 BUCKETS = 1 << 20
 NO_TERM = BUCKETS
@@ -24,9 +29,40 @@ STRIDE = 16
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 3
 
-# The numbers in one row of a partial sum, and the passages that are made dense at once.
+# The numbers in one row of a partial sum, and the passages that a task works on at once.
 _NUMBERS_PER_ROW = 1 << 12
-_DENSE_PASSAGES = 256
+_PASSAGES_AT_ONCE = 1 << 12
+
+# The cells of the Gram matrix that a task holds during a scan, and that a stored part has.
+_CELLS_PER_SCAN = 1 << 24
+_CELLS_PER_PART = 1 << 22
+
+_GRAM_ROWS_AT_ONCE = 256
+_GRAM_ROW = "term long, numbers binary"
+
+
+def as_terms(texts: DataFrame) -> DataFrame:
+    """The rows with ``terms``, the packed hashes of all terms, in place of a non-null ``text``.
+
+    Cutting a text costs more than a pass over its terms, so store this for several passes.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            terms = Terms.of(batch["text"])
+            packed = [part.tobytes() for part in np.split(terms.hashes(), terms.offsets[1:-1])]
+            yield batch.drop_columns("text").append_column("terms", pa.array(packed, pa.binary()))
+
+    if "text" not in texts.columns:
+        return texts
+    return texts.mapInArrow(cut, texts.drop("text").withColumn("terms", F.lit(b"")).schema)
+
+
+def unpacked(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in a column of ``terms``, one text after the other, and how many each text has."""
+    packed = terms.to_pylist()
+    hashes = np.frombuffer(b"".join(packed), np.uint64)
+    return hashes, np.fromiter(map(len, packed), np.int64) // hashes.itemsize
 
 
 def buckets_of(hashes: np.ndarray) -> np.ndarray:
@@ -80,7 +116,7 @@ class Passages:
 def tf_idf_norms(matrix: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The length of each passage's TF-IDF vector. A count squared is 1 + 3 + 5 + ..."""
     ordered, earlier = _repeats(matrix)
-    return np.sqrt((np.square(idf[ordered]) * (2 * earlier + 1)).sum(axis=1))
+    return np.sqrt((np.square(idf.take(ordered)) * (2 * earlier + 1)).sum(axis=1))
 
 
 def summed_rows(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -122,55 +158,138 @@ def _sum_over_tasks(rows: DataFrame, task, shape: tuple[int, ...], dtype) -> np.
     return total.reshape(shape)
 
 
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All passages of the batches' ``terms``, a bounded number at a time."""
+    for batch in slices(batches, column="terms"):
+        passages = Passages(*unpacked(batch["terms"]))
+        for start in range(0, len(passages.text), _PASSAGES_AT_ONCE):
+            yield passages.matrix(slice(start, start + _PASSAGES_AT_ONCE))
+
+
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """Each bucket's IDF over all passages of ``text``, and the number of those passages."""
+    """Each bucket's IDF over all passages of ``text`` or ``terms``, and the number of passages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(BUCKETS + 1, np.int64)
-        for batch in slices(batches):
-            ordered, earlier = _repeats(Passages.of(batch["text"]).matrix())
-            counts[:BUCKETS] += np.bincount(ordered[earlier == 0], minlength=BUCKETS)[:BUCKETS]
+        for matrix in _matrices(batches):
+            ordered, earlier = _repeats(matrix)
+            np.add.at(counts, ordered[(earlier == 0) & (ordered != NO_TERM)], 1)
             counts[NO_TERM] += len(ordered)
         return counts
 
     # The padding counts as being in every passage, which gives it no weight.
-    counts = _sum_over_tasks(texts.select("text"), count, (BUCKETS + 1,), np.int32)
+    counts = _sum_over_tasks(as_terms(texts).select("terms"), count, (BUCKETS + 1,), np.int32)
     idf = 1 + np.log((1 + counts[NO_TERM]) / (1 + counts))
     idf[NO_TERM] = 0
     return idf.astype(np.float32), int(counts[NO_TERM])
 
 
+def _gram_batches(rows: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    filled = ((term, row.astype(np.float32).tobytes()) for term, row in rows if row.any())
+    for _, part in groupby(filled, lambda row: row[0] // _GRAM_ROWS_AT_ONCE):
+        yield pa.record_batch([pa.array(column) for column in zip(*part)], ["term", "numbers"])
+
+
+def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for term, numbers in zip(batch["term"].to_pylist(), batch["numbers"]):
+            yield term, np.frombuffer(numbers.as_buffer(), np.float32)
+
+
+def _half_gram(
+    sources: list[tuple[DataFrame, Callable]], columns: np.ndarray, idf: np.ndarray
+) -> DataFrame:
+    """A lower triangle that, plus its transpose, is the Gram matrix of the scaled term counts.
+
+    Each source comes with a function that turns its batches into passages and their weights. The
+    triangle's size depends on the columns alone. One that is too large for a task is filled in
+    several scans, each for a stripe of its rows.
+    """
+    width = int(columns.max())
+    starts = offsets_of(np.arange(width) + 1)
+
+    def pair_sums(passages_of: Callable, stripe: range, batches: Iterator[pa.RecordBatch]):
+        firsts = starts - starts[stripe.start]
+        # The last cell takes the pairs that belong to earlier stripes.
+        sums = np.zeros(firsts[stripe.stop] + 1)
+        for matrix, weights in passages_of(batches):
+            squares = np.square(weights / tf_idf_norms(matrix, idf))
+            ordered = np.sort(columns.take(matrix), axis=1)
+            counts = (ordered < stripe.stop).sum(axis=1)
+            for count in np.unique(counts[counts > 0]):
+                alike, (high, low) = counts == count, np.tril_indices(count)
+                terms = np.ascontiguousarray(ordered[alike, :count].T)
+                cells = np.maximum(firsts.take(terms)[high] + terms[low], -1)
+                values = np.outer(np.where(high == low, 0.5, 1.0), squares[alike])
+                np.add.at(sums, cells.ravel(), values.ravel())
+        return _gram_batches((term, sums[firsts[term] : firsts[term + 1]]) for term in stripe)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = groupby(_gram_rows(batches), itemgetter(0))
+        return _gram_batches((term, sum(row for _, row in rows)) for term, rows in shares)
+
+    bounds = [*np.flatnonzero(run_starts(starts[:-1] // _CELLS_PER_SCAN)).tolist(), width]
+    scans = [
+        rows.mapInArrow(partial(pair_sums, passages_of, stripe), _GRAM_ROW)
+        for stripe in map(range, bounds, bounds[1:])
+        for rows, passages_of in sources
+    ]
+    # Every task that multiplies a part of the triangle sends a whole sketch, so the parts are few.
+    parts = 1 + int(starts[-1]) // _CELLS_PER_PART
+    gathered = reduce(DataFrame.union, scans).repartition("term").coalesce(parts)
+    return materialize(gathered.sortWithinPartitions("term").mapInArrow(add, _GRAM_ROW))
+
+
 def latent_basis(
-    passages: DataFrame, columns: np.ndarray, idf: np.ndarray, rank: int, seed: int
+    passages: DataFrame,
+    columns: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    seed: int,
+    corpus: DataFrame | None = None,
+    corpus_weight: float = 1.0,
 ) -> np.ndarray:
     """The leading right singular vectors of a distributed TF-IDF matrix, one per column.
 
     ``passages`` has lists of ``buckets``, all equally long, and a ``weight`` for each unit-length
-    row. ``columns`` gives each bucket's column in the matrix; its highest value stands for none.
+    row. Every passage of the ``terms`` in ``corpus`` is a further row, of ``corpus_weight``.
+    ``columns`` gives each bucket its own column in the matrix; its highest value stands for none.
     This is subspace iteration from a random start (Halko, Martinsson and Tropp, "Finding Structure
-    with Randomness", 2011). The matrix stays in its partitions; only the thin sketch is gathered.
+    with Randomness", 2011). It runs on the Gram matrix, so that the passages are not read again in
+    each step. Both matrices stay in their partitions; only the thin sketch is gathered.
     """
     width = int(columns.max())
+    column_idf = np.bincount(columns, idf)[:width, None]
+
+    def listed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), _PASSAGES_AT_ONCE):
+                rows = batch.slice(start, _PASSAGES_AT_ONCE)
+                matrix = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
+                yield matrix, rows["weight"].to_numpy()
+
+    def corpus_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((matrix, corpus_weight) for matrix in _matrices(batches))
+
+    sources = [(passages, listed_rows)]
+    if corpus is not None:
+        sources.append((corpus.select("terms"), corpus_rows))
+    half_gram = _half_gram(sources, columns, idf)
 
     def gram_times(sketch: np.ndarray) -> np.ndarray:
-        padded = np.vstack([sketch, np.zeros(sketch.shape[1])]).astype(np.float32)
+        factor = np.ascontiguousarray(sketch * column_idf, np.float32)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            product = np.zeros_like(padded)
-            for batch in batches:
-                for start in range(0, len(batch), _DENSE_PASSAGES):
-                    rows = batch.slice(start, _DENSE_PASSAGES)
-                    matrix = rows["buckets"].flatten().to_numpy().reshape(len(rows), -1)
-                    scales = rows["weight"].to_numpy() / tf_idf_norms(matrix, idf)
-                    used, local = np.unique(columns[matrix], return_inverse=True)
-                    cells = local.reshape(matrix.shape) + len(used) * np.arange(len(rows))[:, None]
-                    values = (idf[matrix] * scales[:, None]).ravel()
-                    dense = np.bincount(cells.ravel(), values, len(rows) * len(used))
-                    dense = dense.reshape(len(rows), -1).astype(np.float32)
-                    product[used] += dense.T @ (dense @ padded[used])
-            return product[:width]
-
-        return _sum_over_tasks(passages, multiply, sketch.shape, np.float32)
+            product, rows = np.zeros_like(factor), _gram_rows(batches)
+            while part := dict(islice(rows, _GRAM_ROWS_AT_ONCE)):
+                dense = np.zeros((len(part), width), np.float32)
+                for padded, row in zip(dense, part.values()):
+                    padded[: len(row)] = row
+                product[list(part)] += dense @ factor
+                product += dense.T @ factor[list(part)]
+            return product
+
+        return _sum_over_tasks(half_gram, multiply, sketch.shape, np.float32) * column_idf
 
     image = np.random.default_rng(seed).standard_normal((width, min(rank + _OVERSAMPLING, width)))
     for _ in range(_POWER_ITERATIONS):

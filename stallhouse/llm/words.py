@@ -30,10 +30,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``size`` bytes of ``text`` plus one whole text."""
+def slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of ``column`` plus one whole value."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
+        lengths = pc.binary_length(batch[column]).to_numpy()
         numbers = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
         starts = np.flatnonzero(run_starts(numbers)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(batch)]):

@@ -73,6 +73,40 @@ def test_frequencies_cover_all_passages_and_the_basis_matches_a_dense_svd(spark)
     assert np.linalg.norm(dense @ basis, axis=0) == pytest.approx(exact, rel=1e-3)
 
 
+def assert_fitted_on_every_passage(spark, monkeypatch, operator):
+    topics = [f"a{number} b{number} c{number} " for number in range(6)]
+    texts = [topic * 20_000 * (number + 1) for number, topic in enumerate(topics)]
+    item, fits, fit = "".join(topics), [], latent.latent_basis
+
+    def watched_fit(passages, columns, idf, *others):
+        fits.append((columns, idf, fit(passages, columns, idf, *others)))
+        return fits[-1][-1]
+
+    monkeypatch.setattr(latent, "latent_basis", watched_fit)
+    benchmark = frame(spark, SCHEMAS["benchmark"], [(1, item)])
+    operator(documents(spark, *texts), benchmark, LeakSearch(rank=4))
+    ((columns, idf, basis),) = fits
+
+    def mean_gram(texts):
+        matrix = latent.Passages.of(pa.array(texts)).matrix()
+        dense = np.array([np.bincount(columns[row], idf[row], 19)[:-1] for row in matrix])
+        dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+        return dense.T @ dense / len(dense)
+
+    gram = mean_gram(texts) + mean_gram([item])
+    exact = np.linalg.eigvalsh(gram)[::-1][:4]
+    assert np.diag(basis.T @ gram @ basis) == pytest.approx(exact, rel=1e-3)
+
+
+def test_leaks_are_sought_in_a_space_fitted_on_every_passage(spark, monkeypatch):
+    assert_fitted_on_every_passage(spark, monkeypatch, find_leaks)
+
+
+def test_a_fit_that_takes_several_scans_is_as_exact(spark, monkeypatch):
+    monkeypatch.setattr(latent, "_CELLS_PER_SCAN", 60)
+    assert_fitted_on_every_passage(spark, monkeypatch, find_leaks)
+
+
 def test_recall_against_brute_force_with_more_items_than_dimensions(spark):
     draws, search = random.Random(2), LeakSearch(block_bytes=100_000)
     items = [prose(f"item {n}", draws.choice([12, 25, 50, 120])).split() for n in range(500)]
