@@ -102,6 +102,10 @@ def test_leaks_are_sought_in_a_space_fitted_on_every_passage(spark, monkeypatch)
     assert_fitted_on_every_passage(spark, monkeypatch, find_leaks)
 
 
+def test_documents_are_dropped_by_a_space_fitted_on_every_passage(spark, monkeypatch):
+    assert_fitted_on_every_passage(spark, monkeypatch, drop_contaminated)
+
+
 def test_a_fit_that_takes_several_scans_is_as_exact(spark, monkeypatch):
     monkeypatch.setattr(latent, "_CELLS_PER_SCAN", 60)
     assert_fitted_on_every_passage(spark, monkeypatch, find_leaks)
