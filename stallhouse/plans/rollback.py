@@ -41,13 +41,13 @@ def _take_back(warehouse: Warehouse, table: Table, restore_point: datetime) -> N
     later, reopens = _added_after(table, restore_point), _reopens(table, restore_point)
 
     def restored(rows: DataFrame) -> DataFrame:
-        kept = rows.filter(~later)
-        if table not in DIMENSIONS:
-            return kept
-        valid_to = F.when(~reopens, F.col("valid_to"))
+        kept, valid_to = rows.filter(~later), F.when(~reopens, F.col("valid_to"))
         return kept.withColumns({"valid_to": valid_to, "is_current": valid_to.isNull()})
 
-    warehouse.update(table, lambda rows: rows.filter(later | reopens), restored)
+    if table in DIMENSIONS:
+        warehouse.update(table, lambda rows: rows.filter(later | reopens), restored)
+    else:
+        warehouse.remove_rows(table, later)
 
 
 def rollback_warehouse(warehouse: Warehouse, restore_point: datetime) -> DataFrame:

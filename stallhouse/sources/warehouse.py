@@ -258,6 +258,22 @@ class Warehouse:
             folders = dict.fromkeys(f"{table.partition_column}={value}" for value in touched)
             self.rewrite(table, folders, change(self.scan(table, folders)))
 
+    def remove_rows(self, table: Table, condition: Column) -> None:
+        """Remove the stored rows that meet a condition.
+
+        A load's folder that holds only such rows is emptied without rewriting those beside it.
+        """
+        self.recover(table)
+        if self.is_empty(table):
+            return
+        goes = condition.eqNullSafe(True)
+        load = rf"/({table.partition_column}=[\w-]+/segment=\w+/load=\w+)/[^/]+$"
+        folder = F.regexp_extract("_metadata.file_path", load, 1).alias("folder")
+        loads = self.stored_rows(table).groupBy(folder).agg(F.every(goes).alias("whole"))
+        if emptied := {row.folder: None for row in loads.collect() if row.folder and row.whole}:
+            self.rewrite(table, emptied, self._no_rows(table))
+        self.update(table, lambda rows: rows.filter(condition), lambda rows: rows.filter(~goes))
+
     def rewrite(
         self,
         table: Table,
@@ -341,19 +357,22 @@ class Warehouse:
         self, table: Table, folders: Collection[str], rows: DataFrame, clustered: bool = False
     ) -> None:
         """Spark leaves a partition alone if it gets no rows, so such ones are truncated after."""
-        own, pattern = self._folder(table), f"{table.partition_column}=*"
+        own = self._folder(table)
+        pattern = re.sub("=[^/]+", "=*", next(iter(folders), f"{table.partition_column}=*"))
         before = own.modified(pattern)
         self._write(table, rows, clustered)
-        for folder, _ in before.items() & own.modified(pattern).items():
-            if folder in folders:
-                self._truncate(table, f"{own.path}/{folder}")
+        untouched = before.items() & own.modified(pattern).items()
+        paths = [f"{own.path}/{folder}" for folder, _ in untouched if folder in folders]
+        in_parallel(self.spark, [partial(self._truncate, table, path) for path in paths])
 
     def _truncate(self, table: Table, path: str) -> None:
         _writer(table, self._placed(table, self._no_rows(table)), "static").parquet(path)
 
 
 def _writer(table: Table, placed: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    # Most of the bytes are random ids in text form, which Spark's default codec cannot shrink.
+    options = {"partitionOverwriteMode": overwrite_mode, "compression": "zstd"}
+    writer = placed.write.mode("overwrite").options(**options)
     return writer.partitionBy(*placed.columns[len(table.stored_columns) :])
 
 

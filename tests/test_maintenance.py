@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stallhouse import tables
 from stallhouse.plans import compaction, erasure
@@ -148,3 +149,26 @@ def test_a_stopped_rollback_restores_the_earlier_refresh_and_later_ones_carry_on
 
     assert_rows(load(1, "New"), "seller_name total_orders", [("New", 2)])
     assert_rows(warehouse.read(tables.GOLD_CLICKSTREAM), "event_id", ["e0", "e1"])
+
+
+def test_a_rollback_of_whole_loads_leaves_the_files_of_earlier_ones_in_place(warehouse):
+    def load(number):
+        deliver(warehouse, ORDERS, order_line(f"o{number}", load_datetime=day(number)))
+        load_silver(warehouse, day(number + 1))
+        return {table: data_files(warehouse, table) for table in (ORDERS, tables.SILVER_ORDERS)}
+
+    earlier = load(0)
+    load(1)
+    rollback_warehouse(warehouse, day(1))
+    for table, files in earlier.items():
+        assert data_files(warehouse, table) == files
+        assert_rows(warehouse.read(table), "order_id", ["o0"])
+
+
+def test_a_load_that_loses_only_some_rows_keeps_the_others(warehouse):
+    deliver(warehouse, ORDERS, order_line("bad"), order_line("good"))
+    deliver(warehouse, ORDERS, order_line("bad"), order_line(None))
+    deliver(warehouse, ORDERS, order_line("bad"))
+    bad = F.col("order_id") == "bad"
+    assert run_with_stops(warehouse, lambda stopping: stopping.remove_rows(ORDERS, bad))
+    assert_rows(warehouse.read(ORDERS), "order_id", ["good", None])

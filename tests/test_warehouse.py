@@ -13,7 +13,7 @@ from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from tests.building import START, customer, day, frame, order_line
 from tests.comparing import assert_rows
-from tests.stopping import StoppedOnPurpose, UnwritableWarehouse, WatchedWarehouse
+from tests.stopping import StoppedOnPurpose, UnwritableWarehouse, WatchedWarehouse, data_files
 
 NOTES = tables.Table(
     "test.notes", {"id": "string", "time": tables.TIME}, key=("id",), period_of="time"
@@ -133,3 +133,9 @@ def test_a_killed_commit_loses_no_partition_for_readers_or_for_the_next_writer(s
     warehouse.append(JOURNAL, notes(spark, c=JULY))
     assert_rows(warehouse.read(JOURNAL), "id", "abc")
     assert not list(Path(warehouse.root, "rewrites").rglob("*.parquet"))
+
+
+def test_random_ids_take_little_more_than_half_their_length_on_disk(spark, warehouse):
+    rows = spark.range(20_000).selectExpr("md5(string(id)) AS id", "NULL::timestamp_ntz AS time")
+    warehouse.append(JOURNAL, rows)
+    assert sum(file.stat().st_size for file in data_files(warehouse, JOURNAL)) < 20_000 * 20
