@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallhouse import tables
-from stallhouse.operators.constraints import enforce, guarded
+from stallhouse.operators.constraints import enforce, guarded, unique
 from stallhouse.operators.history import current_versions
 from stallhouse.operators.joins import lookup, rows_with_keys
 from stallhouse.operators.star import click_fact, order_fact
@@ -49,7 +49,8 @@ def _publish_clicks(warehouse: Warehouse) -> None:
 
     def extend(new_clicks: DataFrame, load_id: str) -> None:
         with cached(new_clicks.select(*table.key), at_once=True) as keys:
-            enforce(rows_with_keys(clicks, keys), table.constraints, table.name)
+            enforce(rows_with_keys(clicks, keys), [unique(*table.key)], table.name)
+        enforce(new_clicks, table.checks, table.name)
         warehouse.append(table, click_fact(new_clicks), load_id)
 
     if published.get():

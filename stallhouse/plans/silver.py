@@ -85,7 +85,9 @@ def _append_unseen(
     warehouse: Warehouse, table: Table, bronze: DataFrame, latest: DataFrame, as_of: datetime
 ) -> None:
     stamped = latest.withColumn("silver_load_datetime", instant(as_of))
-    warehouse.insert_unseen(table, guarded(stamped, table.constraints, table.name), keys=bronze)
+    checked = guarded(stamped, table.constraints, table.name)
+    # The rows have just been spread over the tasks by their key, and all go to the run's period.
+    warehouse.insert_unseen(table, checked, keys=bronze, clustered=True)
 
 
 def load_orders(warehouse: Warehouse, bronze: DataFrame, as_of: datetime, grain: str) -> None:

@@ -187,13 +187,19 @@ class Warehouse:
     # Appending
 
     def append(
-        self, table: Table, rows: DataFrame, load_id: str | None = None, bulk: bool = False
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_id: str | None = None,
+        bulk: bool = False,
+        clustered: bool = False,
     ) -> None:
         """Add the rows. Under a ``load_id`` that was used before, add only those that it lacks.
 
         An id like ``name@7`` is a numbered batch of a stream: once it or a later one is complete,
         it is not looked at again. Without an id, rows may bring their own in a ``load_id`` column.
-        A ``bulk`` load is kept apart from the small files that compaction will merge.
+        A ``bulk`` load is kept apart from the small files that compaction will merge. Rows that
+        are ``clustered``, so that each task has few partitions to write to, are not shuffled.
         """
         self.recover(table)
         loads = self.counter(table, "loads")
@@ -205,7 +211,7 @@ class Warehouse:
             "load": F.lit(uuid.uuid4().hex),
         }
         if load_id is None:
-            self._write(table, rows.withColumns(stamps))
+            self._write(table, rows.withColumns(stamps), clustered)
         else:
             if not (named := re.fullmatch(r"([A-Za-z0-9_.-]+)(?:@(\d+))?", load_id)):
                 raise ValueError(f"{load_id!r} cannot name a load")
@@ -214,24 +220,31 @@ class Warehouse:
                 if reached == begun:
                     rows = self._missing_from(table, load_id, rows)
                 progress.set(begun)
-                self._write(table, rows.withColumns({**stamps, "load_id": F.lit(load_id)}))
+                stamps["load_id"] = F.lit(load_id)
+                self._write(table, rows.withColumns(stamps), clustered)
                 if named[2]:
                     progress.set(begun + 1)
         loads.set(number)
 
     def insert_unseen(
-        self, table: Table, rows: DataFrame, keys: DataFrame | None = None, bulk: bool = False
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: DataFrame | None = None,
+        bulk: bool = False,
+        clustered: bool = False,
     ) -> None:
         """Append those of the ``rows``, one per key, whose key is not stored yet.
 
         ``keys`` is something cheap to read that holds at least the keys of ``rows``.
         """
+        append = partial(self.append, table, bulk=bulk, clustered=clustered)
         if self.is_empty(table):
-            self.append(table, rows, bulk=bulk)
+            append(rows)
             return
         with cached((rows if keys is None else keys).select(*table.key), at_once=True) as wanted:
             known = rows_with_keys(self.stored_rows(table), wanted)
-            self.append(table, unseen_rows(rows, known, table.key), bulk=bulk)
+            append(unseen_rows(rows, known, table.key))
 
     # Replacing
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from stallhouse.session import build_session
 from stallhouse.sources.settings import Settings
@@ -55,6 +56,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.create(spark, str(tmp_path / "warehouse"), Settings(buckets=2))
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows of the last Parquet write to each path, as they were given to the writer."""
+    frames, write = {}, DataFrameWriter.parquet
+
+    def watched_write(writer, path, **options):
+        frames[path] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def case_pool():
     pool = ThreadPoolExecutor(6)

@@ -17,7 +17,7 @@ from stallhouse.sources.raw import RawTables
 from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from tests.building import click, customer, day, frame, order_line, product, seller
-from tests.comparing import assert_matches_definition, assert_rows, defined_rows
+from tests.comparing import assert_matches_definition, assert_rows, defined_rows, physical_plan
 from tests.stopping import (
     StoppedOnPurpose,
     StoppingWarehouse,
@@ -74,6 +74,13 @@ def test_a_loaded_order_keeps_its_first_status(warehouse):
     )
 
 
+def test_clicks_are_shuffled_once_on_their_way_to_silver(warehouse, written):
+    table = tables.SILVER_CLICKSTREAM
+    load_clicks(warehouse, click("e1"), click("e1"), click("e2"))
+    assert physical_plan(written[warehouse.path(table)]).count("Exchange") == 1
+    assert_rows(warehouse.read(table), "event_id", ["e1", "e2"])
+
+
 def test_after_a_reset_silver_starts_from_nothing(warehouse):
     for status in ("PLACED", "SHIPPED"):
         warehouse.reset()
