@@ -14,7 +14,6 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict
 from datetime import datetime
 from functools import cache, partial
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -312,11 +311,24 @@ class Warehouse:
         if files := self._pending_rewrite(table):
             levels = re.findall(r"(\w+)=", next(iter(files)))
             schema = tables.ddl({**table.stored_columns, **tables.text(*levels)})
-            rows, sized = self.spark.read.schema(schema).parquet(copy.path), all(files.values())
-            self._overwrite(table, files, _in_files(rows, levels, files) if sized else rows, sized)
+            if all(files.values()):
+                merge = partial(self._merge_from_copy, table, schema)
+                in_parallel(self.spark, [partial(merge, *wanted) for wanted in files.items()])
+            else:
+                self._overwrite(table, files, self.spark.read.schema(schema).parquet(copy.path))
         if copy.find("*") - {"_SUCCESS"}:
             self._truncate(table, copy.path)
 
+    def _merge_from_copy(self, table: Table, schema: str, folder: str, files: int) -> None:
+        """Fill a folder with so many files. It is shuffled only if its copy has too few parts."""
+        copy = self._copy(table)
+        if copy.holds(folder):
+            reader = self.spark.read.schema(schema).option("basePath", copy.path)
+            rows = reader.parquet(f"{copy.path}/{folder}")
+            parts = min(len(rows.inputFiles()), rows.rdd.getNumPartitions())
+            merged = rows.coalesce(files) if parts >= files else rows.repartition(files)
+            self._write(table, merged, clustered=True)
+
     def _folder(self, table: Table) -> Folder:
         return self._folder_at(self.path(table))
 
@@ -387,12 +399,3 @@ def _writer(table: Table, placed: DataFrame, overwrite_mode: str) -> DataFrameWr
     options = {"partitionOverwriteMode": overwrite_mode, "compression": "zstd"}
     writer = placed.write.mode("overwrite").options(**options)
     return writer.partitionBy(*placed.columns[len(table.stored_columns) :])
-
-
-def _in_files(rows: DataFrame, levels: list[str], files: Mapping[str, int]) -> DataFrame:
-    """The rows in one partition for each file that their folder is to have."""
-    folder = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
-    spans = dict(zip(files, zip(accumulate(files.values(), initial=0), files.values())))
-    span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[folder]
-    file_number = span[0] + F.pmod(F.hash(*rows.columns), span[1])
-    return rows.repartitionById(sum(files.values()), file_number)

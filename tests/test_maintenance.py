@@ -32,7 +32,7 @@ from tests.building import (
     second,
     seller,
 )
-from tests.comparing import assert_rows, assert_same_rows
+from tests.comparing import assert_rows, assert_same_rows, physical_plan
 from tests.stopping import data_files, run_with_stops
 
 ORDERS = tables.BRONZE_ORDERS
@@ -70,6 +70,15 @@ def test_compaction_merges_small_files_once_and_later_jobs_see_each_row_once(spa
     assert_rows(warehouse.read(tables.QUARANTINE[ORDERS]), "order_id", bad)
 
 
+def test_small_files_are_merged_without_a_shuffle(warehouse, written):
+    for order_id in "abc":
+        deliver(warehouse, ORDERS, *(order_line(order_id, load_datetime=day(n)) for n in (0, 40)))
+    compaction.compact_table(warehouse, ORDERS)
+    assert "Exchange" not in physical_plan(written[warehouse.path(ORDERS)])
+    assert len(data_files(warehouse, ORDERS)) == 2
+    assert_rows(warehouse.read(ORDERS), "order_id", "aabbcc")
+
+
 def test_files_of_full_size_are_not_rewritten_again(warehouse):
     def deliver_twice(count):
         for half in "ab":
