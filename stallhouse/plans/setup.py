@@ -45,7 +45,8 @@ def take_over(
         if table.key:
             warehouse.insert_unseen(table, rows, bulk=True)
         else:
-            warehouse.append(table, rows, load_id, bulk=True)
+            clustered = warehouse.is_clustered(table, rows)
+            warehouse.append(table, rows, load_id, bulk=True, clustered=clustered)
 
     in_parallel(warehouse.spark, [partial(load, table, rows) for table, rows in history.items()])
 

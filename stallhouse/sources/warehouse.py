@@ -33,6 +33,9 @@ SETTINGS_FILE = "warehouse.json"
 _FORMAT = 2
 _REWRITE_PLAN = "_folders.json"
 
+# The files that a task may write on average before it pays to gather the rows by partition.
+_FILES_PER_TASK = 12
+
 
 class Warehouse:
     """Reads and writes the declared tables. Get one from ``create`` or ``open``."""
@@ -183,6 +186,16 @@ class Warehouse:
         partitions = rows.select(self.settings.partition_of(table)).distinct()
         return [row[0] for row in partitions.collect()]
 
+    def is_clustered(self, table: Table, rows: DataFrame) -> bool:
+        """Whether the rows would make few files per task if they were written as they lie.
+
+        This reads their partitioning column, so it is for rows that come straight from files.
+        """
+        task, partition = F.spark_partition_id().alias("task"), self.settings.partition_of(table)
+        pairs = rows.select(task, partition).distinct()
+        files, tasks = pairs.agg(F.count("*"), F.count_distinct("task")).first()
+        return files <= _FILES_PER_TASK * tasks
+
     # Appending
 
     def append(

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallhouse import tables
-from stallhouse.plans.setup import create_warehouse
+from stallhouse.plans.setup import create_warehouse, take_over
 from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from tests.building import START, customer, day, frame, order_line
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.stopping import StoppedOnPurpose, UnwritableWarehouse, WatchedWarehouse, data_files
 
 NOTES = tables.Table(
@@ -139,3 +139,16 @@ def test_random_ids_take_little_more_than_half_their_length_on_disk(spark, wareh
     rows = spark.range(20_000).selectExpr("md5(string(id)) AS id", "NULL::timestamp_ntz AS time")
     warehouse.append(JOURNAL, rows)
     assert sum(file.stat().st_size for file in data_files(warehouse, JOURNAL)) < 20_000 * 20
+
+
+@pytest.mark.parametrize("months, shuffled", [(2, False), (40, True)])
+def test_history_is_shuffled_only_if_its_files_mix_many_periods(
+    spark, warehouse, tmp_path, written, months, shuffled
+):
+    table, source = tables.BRONZE_ORDERS, str(tmp_path / "history")
+    lines = [order_line(load_datetime=day(31 * number)) for number in range(months)]
+    for _ in range(2):
+        frame(spark, table, lines).coalesce(1).write.mode("append").parquet(source)
+    take_over(warehouse, {table: spark.read.parquet(source)})
+    assert ("Exchange" in physical_plan(written[warehouse.path(table)])) == shuffled
+    assert warehouse.read(table).count() == 2 * months
