@@ -58,7 +58,7 @@ def _publish_clicks(warehouse: Warehouse) -> None:
         if warehouse.read(table).count() == clicks.count():
             return
     enforce(clicks, table.constraints, table.name)
-    warehouse.replace(table, click_fact(clicks))
+    warehouse.replace(table, click_fact(clicks), clustered=warehouse.is_clustered(table, clicks))
     published.set(last)
 
 

@@ -260,7 +260,13 @@ class Warehouse:
 
     # Replacing
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection | None = None,
+        clustered: bool = False,
+    ) -> None:
         """Make ``rows`` the whole content of a derived table, or of some periods or buckets.
 
         The earlier rows stay until the new ones are complete. A kill while Spark swaps them can
@@ -268,7 +274,8 @@ class Warehouse:
         """
         self.recover(table)
         folders = [f"{table.partition_column}={value}" for value in partitions or ()]
-        self._overwrite(table, self._partitions(table) if partitions is None else folders, rows)
+        covered = self._partitions(table) if partitions is None else folders
+        self._overwrite(table, covered, rows, clustered)
 
     def update(self, table: Table, affected: Transform, change: Transform) -> None:
         """Rewrite, through ``change``, the partitions that hold any of the ``affected`` rows.

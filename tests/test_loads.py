@@ -189,6 +189,15 @@ def test_gold_builds_only_the_new_clicks_and_refuses_a_repeated_key(warehouse):
     assert_rows(warehouse.read(table), "event_id", ["e1", "e2"])
 
 
+def test_clicks_of_a_few_periods_reach_gold_without_a_shuffle(warehouse, written):
+    table = tables.GOLD_CLICKSTREAM
+    load_clicks(warehouse, click("e1"), click("e2", event_timestamp="2024-01-01T00:00:00.0000000Z"))
+    gold.publish_gold(warehouse)
+    assert "Exchange" not in physical_plan(written[warehouse.path(table)])
+    assert_rows(warehouse.read(table, ["2024-01"]), "event_id", ["e2"])
+    assert_rows(warehouse.read(table), "event_id", ["e1", "e2"])
+
+
 def test_nothing_remains_in_gold_that_silver_does_not_hold(spark, warehouse):
     stale_click = {"event_id": "stale", "event_timestamp": day(-400)}
     deliver(warehouse, tables.GOLD_CLICKSTREAM, stale_click)
