@@ -395,7 +395,11 @@ class Warehouse:
         if table.sorted_by:
             rows = rows.sortWithinPartitions(table.partition_column, table.sorted_by)
         started = time.monotonic()
-        _writer(table, rows, "dynamic").parquet(self.path(table))
+        writer = _writer(table, rows, "dynamic")
+        if table.layer == "bronze" and "load" in rows.columns and not clustered:
+            # Deliveries take the faster codec; compaction packs them when it merges their files.
+            writer = writer.option("compression", "snappy")
+        writer.parquet(self.path(table))
         log.info("wrote %s in %.1f s", table.name, time.monotonic() - started)
 
     def _overwrite(
