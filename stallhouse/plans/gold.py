@@ -55,7 +55,8 @@ def _publish_clicks(warehouse: Warehouse) -> None:
 
     if published.get():
         process_new_rows(warehouse, silver, table, extend)
-        if warehouse.read(table).count() == clicks.count():
+        sizes = warehouse.stored_counts([silver, table])
+        if sizes[table] == sizes[silver]:
             return
     enforce(clicks, table.constraints, table.name)
     warehouse.replace(table, click_fact(clicks), clustered=warehouse.is_clustered(table, clicks))

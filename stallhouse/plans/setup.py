@@ -55,13 +55,16 @@ def table_sizes(warehouse: Warehouse, **counted: Callable[[Table], Column]) -> D
     """``table_name`` and ``row_count`` of the fifteen layer tables and the erasure log.
 
     Each of ``counted`` adds a column, with the number of a table's rows that meet its condition.
+    Rows are read only to be folded or tested; other tables are counted from their files' footers.
     """
-    sizes = [
-        warehouse.read(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            *(F.count_if(condition(table)).alias(name) for name, condition in counted.items()),
-        )
-        for table in (*LAYERS, ERASURE_LOG)
-    ]
-    return reduce(DataFrame.union, sizes)
+    listed = (*LAYERS, ERASURE_LOG)
+    stored = warehouse.stored_counts([table for table in listed if not (table.fold or counted)])
+
+    def size(table: Table) -> DataFrame:
+        if table in stored:
+            known = warehouse.spark.sql("VALUES (?, bigint(?))", [table.name, stored[table]])
+            return known.coalesce(1)
+        matches = (F.count_if(condition(table)) for condition in counted.values())
+        return warehouse.read(table).agg(F.lit(table.name), F.count("*"), *matches)
+
+    return reduce(DataFrame.union, map(size, listed)).toDF("table_name", "row_count", *counted)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,12 @@ def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
     initial = session.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
         if initial.get(name) != value:
-            session.conf.set(name, value)
+            try:
+                session.conf.set(name, value)
+            except AnalysisException as error:
+                # ``getOrCreate`` can leave application settings in a session, which none may set.
+                if name in settings or error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                    raise
     return session
 
 

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict
 from datetime import datetime
-from functools import cache, partial
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stallhouse import tables
 from stallhouse.functions.times import instant
 from stallhouse.operators.joins import rows_with_keys, unseen_rows
-from stallhouse.session import cached, in_parallel
+from stallhouse.session import cached, in_parallel, separate_session
 from stallhouse.sources.folders import Counter, Folder
 from stallhouse.sources.raw import new_files
 from stallhouse.sources.settings import Settings
@@ -36,6 +36,14 @@ _REWRITE_PLAN = "_folders.json"
 # The files that a task may write on average before it pays to gather the rows by partition.
 _FILES_PER_TASK = 12
 
+# Only Spark's newer Parquet reader can take a count from the files' footers. Each task then sends
+# one number, which leaves adaptive execution nothing to improve.
+_FOOTER_SETTINGS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.adaptive.enabled": "false",
+}
+
 
 class Warehouse:
     """Reads and writes the declared tables. Get one from ``create`` or ``open``."""
@@ -181,6 +189,17 @@ class Warehouse:
         reader = new_files(self.spark).schema(table.schema)
         return reader.parquet(self.path(table), recursiveFileLookup=True)
 
+    def stored_counts(self, counted: Collection[Table]) -> dict[Table, int]:
+        """The number of each table's ``stored_rows``. Only the footers of its files are read."""
+        counts = [
+            self._footer_reader.stored_rows(table).agg(F.lit(table.name), F.count("*"))
+            for table in counted
+            if not self.is_empty(table)
+        ]
+        found = dict(reduce(DataFrame.union, counts).collect()) if counts else {}
+        # Emptied folders have no footers to add up, and so their count is null.
+        return {table: found.get(table.name) or 0 for table in counted}
+
     def partitions_of(self, table: Table, rows: DataFrame) -> list:
         """The periods or buckets that these rows belong to. The settings bound their number."""
         partitions = rows.select(self.settings.partition_of(table)).distinct()
@@ -349,6 +368,11 @@ class Warehouse:
             merged = rows.coalesce(files) if parts >= files else rows.repartition(files)
             self._write(table, merged, clustered=True)
 
+    @cached_property
+    def _footer_reader(self) -> "Warehouse":
+        """This warehouse in a session of its own, so that no other query sees the settings."""
+        return Warehouse(separate_session(self.spark, _FOOTER_SETTINGS), self.root, self.settings)
+
     def _folder(self, table: Table) -> Folder:
         return self._folder_at(self.path(table))
 

@@ -1,5 +1,6 @@
 """Watching a job, or stopping it in the middle to show that running it again does no harm."""
 
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -58,6 +59,21 @@ def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
     return set(Path(warehouse.path(table)).rglob("*.parquet"))
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job, and add up the input rows of its stages. A cached batch counts as one row."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Forget all cached blocks and shuffle outputs, as if the executors had been replaced."""
     environment = spark._jsc.sc().env()

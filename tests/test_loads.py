@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stallhouse import tables
 from stallhouse.operators.constraints import ConstraintError
@@ -23,6 +24,7 @@ from tests.stopping import (
     StoppingWarehouse,
     UnwritableWarehouse,
     data_files,
+    rows_read,
     run_with_stops,
 )
 
@@ -189,6 +191,17 @@ def test_gold_builds_only_the_new_clicks_and_refuses_a_repeated_key(warehouse):
     assert_rows(warehouse.read(table), "event_id", ["e1", "e2"])
 
 
+def test_published_clicks_are_read_again_only_if_gold_has_lost_some(spark, warehouse):
+    table, ids = tables.GOLD_CLICKSTREAM, [f"e{number}" for number in range(100)]
+    load_clicks(warehouse, *map(click, ids))
+    gold.publish_gold(warehouse)
+    assert rows_read(spark, partial(gold.publish_gold, warehouse)) < len(ids)
+
+    warehouse.remove_rows(table, F.col("event_id") == "e0")
+    gold.publish_gold(warehouse)
+    assert_rows(warehouse.read(table), "event_id", ids)
+
+
 def test_clicks_of_a_few_periods_reach_gold_without_a_shuffle(warehouse, written):
     table = tables.GOLD_CLICKSTREAM
     load_clicks(warehouse, click("e1"), click("e2", event_timestamp="2024-01-01T00:00:00.0000000Z"))

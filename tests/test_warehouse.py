@@ -8,12 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallhouse import tables
-from stallhouse.plans.setup import create_warehouse, take_over
+from stallhouse.plans.setup import create_warehouse, table_sizes, take_over
 from stallhouse.sources.settings import Settings
 from stallhouse.sources.warehouse import Warehouse
 from tests.building import START, customer, day, frame, order_line
 from tests.comparing import assert_rows, physical_plan
-from tests.stopping import StoppedOnPurpose, UnwritableWarehouse, WatchedWarehouse, data_files
+from tests.stopping import (
+    StoppedOnPurpose,
+    UnwritableWarehouse,
+    WatchedWarehouse,
+    data_files,
+    rows_read,
+)
 
 NOTES = tables.Table(
     "test.notes", {"id": "string", "time": tables.TIME}, key=("id",), period_of="time"
@@ -129,12 +135,46 @@ def test_a_killed_commit_loses_no_partition_for_readers_or_for_the_next_writer(s
     with pytest.raises(StoppedOnPurpose):
         killed.rewrite(JOURNAL, {"period=2025-07": None}, notes(spark, b=JULY))
     assert_rows(warehouse.read(JOURNAL), "id", "ab")
+    assert warehouse.stored_counts([JOURNAL]) == {JOURNAL: 2}
 
     warehouse.append(JOURNAL, notes(spark, c=JULY))
     assert_rows(warehouse.read(JOURNAL), "id", "abc")
     assert not list(Path(warehouse.root, "rewrites").rglob("*.parquet"))
 
 
+def test_table_sizes_count_repeated_and_null_rows_without_reading_them(spark, warehouse):
+    table, settings = tables.BRONZE_ORDERS, spark.conf.getAll
+    warehouse.append(table, frame(spark, table, [order_line(), order_line(None), {}] * 100))
+    read = rows_read(spark, lambda: table_sizes(warehouse).collect())
+    assert read <= len(data_files(warehouse, table))
+
+    sizes = table_sizes(warehouse)
+    assert_rows(sizes.filter("row_count > 0"), "table_name row_count", [(table.name, 300)])
+    assert sizes.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_table_sizes_fold_histories_and_give_zero_for_emptied_tables(spark, warehouse):
+    history, emptied = tables.SILVER_SELLER, tables.BRONZE_ORDERS
+    versions = [{"seller_id": seller_id, "valid_from": JUNE} for seller_id in ("s1", None)]
+    for _ in range(2):
+        warehouse.append(history, frame(spark, history, versions))
+    warehouse.append(emptied, frame(spark, emptied, [order_line()]))
+    assert warehouse.stored_counts([history, emptied]) == {history: 4, emptied: 1}
+
+    warehouse.remove_rows(emptied, F.lit(True))
+    listed = (*tables.LAYERS, tables.ERASURE_LOG)
+    expected = [(table.name, 2 if table is history else 0) for table in listed]
+    assert table_sizes(warehouse).collect() == expected
+
+
+def test_tables_are_counted_in_a_session_that_was_given_application_settings(spark, warehouse):
+    warehouse.append(JOURNAL, notes(spark, a=JUNE, b=JULY))
+    session = spark.newSession()
+    # As ``getOrCreate`` does with its options if the session is already running.
+    session._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "1g")
+    assert Warehouse.open(session, warehouse.root).stored_counts([JOURNAL]) == {JOURNAL: 2}
+
+
 def test_random_ids_take_little_more_than_half_their_length_on_disk(spark, warehouse):
     rows = spark.range(20_000).selectExpr("md5(string(id)) AS id", "NULL::timestamp_ntz AS time")
     warehouse.append(JOURNAL, rows)
