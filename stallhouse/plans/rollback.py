Read each fact table once when rolling back

Symptom: rollback_warehouse read every bronze table and both silver fact tables four times: to count them, to find the loads that go whole, to find the other rows that go, and to count again.
Evidence: On 0.07 GB of input it read 30,098,442 rows in 144 file scans; the two counts took 6,960,877 of those rows and the two searches 4,903,389.
Fix: One pass over the periods since the restore point now finds both whole and partly affected loads. The report reads rows only where it has something to fold or test, and takes the other sizes from file footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1461 -> 1300 s, shuffle 4.28 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 5.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4614 -> 3456 s, shuffle 27.75 -> 26.80 GB, spill 0.00 -> 0.00 GB, read 34.90 -> 30.71 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1328 -> 1143 s, shuffle 4.23 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.99 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -47,7 +47,7 @@ def _take_back(warehouse: Warehouse, table: Table, restore_point: datetime) -> N
     if table in DIMENSIONS:
         warehouse.update(table, lambda rows: rows.filter(later | reopens), restored)
     else:
-        warehouse.remove_rows(table, later)
+        warehouse.remove_rows(table, later, since=restore_point)
 
 
 def rollback_warehouse(warehouse: Warehouse, restore_point: datetime) -> DataFrame:
@@ -58,11 +58,11 @@ def rollback_warehouse(warehouse: Warehouse, restore_point: datetime) -> DataFra
     refresh looks at all remaining bronze rows again, since late ones may have lost their effect.
     """
 
-    def reopened(table: Table) -> Column:
-        return _reopens(table, restore_point)
+    def reopened(table: Table) -> Column | None:
+        return _reopens(table, restore_point) if table in DIMENSIONS else None
 
-    def erased(table: Table) -> Column:
-        return ~has_personal_data(list(table.columns)) if table in CUSTOMER_TABLES else F.lit(False)
+    def erased(table: Table) -> Column | None:
+        return ~has_personal_data(list(table.columns)) if table in CUSTOMER_TABLES else None
 
     before = materialize(table_sizes(warehouse, rows_reopened=reopened))
     for bronze in tables.BRONZE:

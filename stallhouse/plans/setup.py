@@ -51,20 +51,28 @@ def take_over(
     in_parallel(warehouse.spark, [partial(load, table, rows) for table, rows in history.items()])
 
 
-def table_sizes(warehouse: Warehouse, **counted: Callable[[Table], Column]) -> DataFrame:
+def table_sizes(warehouse: Warehouse, **counted: Callable[[Table], Column | None]) -> DataFrame:
     """``table_name`` and ``row_count`` of the fifteen layer tables and the erasure log.
 
-    Each of ``counted`` adds a column, with the number of a table's rows that meet its condition.
-    Rows are read only to be folded or tested; other tables are counted from their files' footers.
+    Each of ``counted`` adds a column, with the number of a table's rows that meet its condition,
+    or 0 if it gives None for that table. Rows are read only to be folded or tested; other tables
+    are counted from their files' footers.
     """
     listed = (*LAYERS, ERASURE_LOG)
-    stored = warehouse.stored_counts([table for table in listed if not (table.fold or counted)])
+
+    def needs_rows(table: Table) -> bool:
+        return bool(table.fold) or any(test(table) is not None for test in counted.values())
+
+    def matches(condition: Column | None) -> Column:
+        return F.lit(0).cast("bigint") if condition is None else F.count_if(condition)
+
+    stored = warehouse.stored_counts([table for table in listed if not needs_rows(table)])
 
     def size(table: Table) -> DataFrame:
+        further = [matches(test(table)) for test in counted.values()]
         if table in stored:
             known = warehouse.spark.sql("VALUES (?, bigint(?))", [table.name, stored[table]])
-            return known.coalesce(1)
-        matches = (F.count_if(condition(table)) for condition in counted.values())
-        return warehouse.read(table).agg(F.lit(table.name), F.count("*"), *matches)
+            return known.select("*", *further).coalesce(1)
+        return warehouse.read(table).agg(F.lit(table.name), F.count("*"), *further)
 
     return reduce(DataFrame.union, map(size, listed)).toDF("table_name", "row_count", *counted)

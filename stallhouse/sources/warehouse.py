@@ -12,10 +12,10 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import cache, cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stallhouse import tables
@@ -309,21 +309,22 @@ class Warehouse:
             folders = dict.fromkeys(f"{table.partition_column}={value}" for value in touched)
             self.rewrite(table, folders, change(self.scan(table, folders)))
 
-    def remove_rows(self, table: Table, condition: Column) -> None:
+    def remove_rows(self, table: Table, condition: Column, since: datetime | None = None) -> None:
         """Remove the stored rows that meet a condition.
 
         A load's folder that holds only such rows is emptied without rewriting those beside it.
+        If none of them has a partitioning time before ``since``, earlier periods need not be read.
         """
         self.recover(table)
-        if self.is_empty(table):
+        searched = self._partitions(table) if since is None else self._periods_since(table, since)
+        if not searched:
             return
         goes = condition.eqNullSafe(True)
-        load = rf"/({table.partition_column}=[\w-]+/segment=\w+/load=\w+)/[^/]+$"
-        folder = F.regexp_extract("_metadata.file_path", load, 1).alias("folder")
-        loads = self.stored_rows(table).groupBy(folder).agg(F.every(goes).alias("whole"))
-        if emptied := {row.folder: None for row in loads.collect() if row.folder and row.whole}:
+        loads = self._loads_with(table, searched, goes)
+        if emptied := {load.folder: None for load in loads if load.whole}:
             self.rewrite(table, emptied, self._no_rows(table))
-        self.update(table, lambda rows: rows.filter(condition), lambda rows: rows.filter(~goes))
+        if thinned := {load.partition: None for load in loads if not load.whole}:
+            self.rewrite(table, thinned, self.scan(table, thinned).filter(~goes))
 
     def rewrite(
         self,
@@ -387,6 +388,26 @@ class Warehouse:
         pending = {folder.partition("/")[0] for folder in self._pending_rewrite(table)}
         return self._folder(table).find(f"{table.partition_column}=*") | pending
 
+    def _periods_since(self, table: Table, moment: datetime) -> set[str]:
+        in_utc = moment.astimezone(timezone.utc) if moment.tzinfo else moment
+        first = f"period={self.settings.period_at(in_utc)}"
+        return {folder for folder in self._partitions(table) if folder >= first}
+
+    def _loads_with(self, table: Table, folders: Collection[str], matches: Column) -> list[Row]:
+        """The ``partition`` and ``folder`` of each load with matching rows; ``whole`` if all match.
+
+        Files that were rewritten no longer lie in the folder of a load, and are never ``whole``.
+        """
+        by_file = self.scan(table, folders).groupBy(F.col("_metadata.file_path").alias("path"))
+        files = by_file.agg(F.some(matches).alias("some"), F.every(matches).alias("every"))
+        outer = rf"{table.partition_column}=[\w-]+"
+        loads = files.groupBy(
+            F.regexp_extract("path", f".*/({outer})/", 1).alias("partition"),
+            F.regexp_extract("path", rf"/({outer}/segment=\w+/load=\w+)/[^/]+$", 1).alias("folder"),
+        ).agg(F.some("some").alias("some"), F.every("every").alias("every"))
+        whole = F.col("every") & (F.col("folder") != "")
+        return loads.filter("some").select("partition", "folder", whole.alias("whole")).collect()
+
     def _read_where(self, table: Table, condition: Column) -> DataFrame:
         return self.stored_rows(table).filter(condition).select(*table.columns)
 

@@ -1,6 +1,6 @@
 """Compaction, retention and rollback: what they rewrite, and what they must leave alone."""
 
-from datetime import timedelta
+from datetime import timedelta, timezone
 from functools import partial
 from pathlib import Path
 
@@ -33,7 +33,7 @@ from tests.building import (
     seller,
 )
 from tests.comparing import assert_rows, assert_same_rows, physical_plan
-from tests.stopping import data_files, run_with_stops
+from tests.stopping import data_files, rows_read, run_with_stops
 
 ORDERS = tables.BRONZE_ORDERS
 
@@ -174,6 +174,37 @@ def test_a_rollback_of_whole_loads_leaves_the_files_of_earlier_ones_in_place(war
         assert_rows(warehouse.read(table), "order_id", ["o0"])
 
 
+def test_a_rollback_reads_the_periods_since_the_restore_point_once_and_no_others(spark, warehouse):
+    for number in (-40, 0, 1):
+        deliver(warehouse, ORDERS, *[order_line(load_datetime=day(number))] * 100)
+    reports = []
+    read = rows_read(spark, lambda: reports.append(rollback_warehouse(warehouse, day(1))))
+    assert 200 <= read < 300
+
+    others = [table for table in (*tables.LAYERS, tables.ERASURE_LOG) if table is not ORDERS]
+    expected = [(ORDERS.name, 300, 200, 0, 0), *((table.name, 0, 0, 0, 0) for table in others)]
+    assert_same_rows(reports[0].collect(), expected)
+
+
+def test_a_rollback_finds_later_rows_among_the_undated_and_across_time_zones(warehouse):
+    times = {"no time": None, "ancient": day(-20_000), "earlier": day(-1)}
+    removed = {"later": second(-1), "far ahead": day(20_000), None: day(40)}
+    lines = [order_line(id, load_datetime=time) for id, time in (times | removed).items()]
+    deliver(warehouse, ORDERS, *lines, *lines)
+    # Still June in UTC, but July in its own zone.
+    restore_point = second(-1).replace(tzinfo=timezone.utc).astimezone(timezone(timedelta(hours=2)))
+    rollback_warehouse(warehouse, restore_point)
+    assert_rows(warehouse.read(ORDERS), "order_id", [*times, *times])
+
+
+def test_rows_are_removed_from_merged_files_too(warehouse):
+    for order_id in ("bad", "good"):
+        deliver(warehouse, ORDERS, order_line(order_id), order_line("bad", load_datetime=day(40)))
+    compaction.compact_table(warehouse, ORDERS)
+    warehouse.remove_rows(ORDERS, F.col("order_id") == "bad")
+    assert_rows(warehouse.read(ORDERS), "order_id", ["good"])
+
+
 def test_a_load_that_loses_only_some_rows_keeps_the_others(warehouse):
     deliver(warehouse, ORDERS, order_line("bad"), order_line("good"))
     deliver(warehouse, ORDERS, order_line("bad"), order_line(None))
