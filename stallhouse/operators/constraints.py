@@ -76,10 +76,17 @@ def drop_unwritable_rows(rows: DataFrame, constraints: Sequence[Constraint]) ->
     return rows.filter(~breaks_any(constraints))
 
 
+def _has_values(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether none of these columns is null or NaN."""
+    floats = [name for name, kind in rows.select(*columns).dtypes if kind in ("float", "double")]
+    return ~any_of([*map(F.isnull, columns), *map(F.isnan, floats)])
+
+
 def check_constraints(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """One row per constraint: ``column_name``, ``rule_name`` and its number of ``violations``.
 
     All single-row rules share one scan without a shuffle of rows; a key shuffles only its columns.
+    Rules that test nothing but the last key's columns use its scan instead of one of their own.
     """
 
     def finding(constraint: Constraint, violations: Column) -> Column:
@@ -89,14 +96,21 @@ def check_constraints(rows: DataFrame, constraints: Sequence[Constraint]) -> Dat
             violations.alias("violations"),
         )
 
-    def repeats(key: Constraint) -> DataFrame:
-        copies = rows.dropna(subset=key.columns).groupBy(*key.columns).count()
-        return copies.agg(F.array(finding(key, or_zero(F.sum(F.col("count") - 1)))))
-
-    findings = [repeats(constraint) for constraint in constraints if not constraint.broken_by]
-    per_row = [finding(c, F.count_if(c.is_broken)) for c in constraints if c.broken_by]
-    if per_row:
-        findings.append(rows.agg(F.array(*per_row)))
+    def of_key(key: Constraint, rules: Sequence[Constraint] = ()) -> DataFrame:
+        copies = F.col("count")
+        counted = [(key, F.when(_has_values(rows, key.columns), copies - 1))]
+        counted += [(rule, F.when(rule.is_broken, copies)) for rule in rules]
+        totals = [finding(constraint, or_zero(F.sum(number))) for constraint, number in counted]
+        return rows.groupBy(*key.columns).count().agg(F.array(*totals))
+
+    keys = [constraint for constraint in constraints if not constraint.broken_by]
+    per_row = [constraint for constraint in constraints if constraint.broken_by]
+    tested = {column for rule in per_row for column in rule.columns}
+    if keys and tested <= set(keys[-1].columns):
+        findings = [*map(of_key, keys[:-1]), of_key(keys[-1], per_row)]
+    else:
+        broken = [finding(rule, F.count_if(rule.is_broken)) for rule in per_row]
+        findings = [*map(of_key, keys), rows.agg(F.array(*broken))]
     return reduce(DataFrame.union, findings).toDF("findings").select(F.inline("findings"))
 
 

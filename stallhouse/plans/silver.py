@@ -58,21 +58,25 @@ def merge_states(
 
 
 def load_dimension(
-    warehouse: Warehouse, bronze: Table, new_rows: DataFrame, as_of: datetime
+    warehouse: Warehouse, bronze: Table, new_rows: DataFrame, as_of: datetime, initial: bool = False
 ) -> None:
     """Merge the latest valid row in bronze of each key that ``new_rows`` of it name.
 
     The new rows alone would not do, since a snapshot that is delivered late must not win over newer
     ones. Bronze holds a customer only as first seen, which is no news once they have a version.
+    An ``initial`` load has no earlier rows or versions to look up, so it reads the new rows once.
     """
     table = tables.SILVER_OF[bronze]
     dimension = DIMENSIONS[table]
     key = F.col(dimension.key) if bronze.key else F.trim(dimension.key).alias(dimension.key)
     with cached(new_rows.select(key, "load_datetime")) as named:
-        keys, oldest = named.select(dimension.key), named.agg(F.min("load_datetime")).first()[0]
+        keys = named.select(dimension.key)
+        oldest = None if initial else named.agg(F.min("load_datetime")).first()[0]
         if bronze.key:
             known = rows_with_keys(warehouse.stored_rows(table), keys)
             rows = unseen_rows(new_rows, known, bronze.key)
+        elif initial:
+            rows = new_rows.filter(F.isnotnull("load_datetime"))
         elif oldest is not None:
             recent = warehouse.stored_since(bronze, oldest).select(*bronze.columns)
             rows = rows_with_keys(recent.withColumn(dimension.key, key), keys)
@@ -118,7 +122,8 @@ def load_silver(warehouse: Warehouse, as_of: datetime) -> None:
         elif bronze is tables.BRONZE_CLICKSTREAM:
             load_clicks(warehouse, new_rows, as_of)
         else:
-            load_dimension(warehouse, bronze, new_rows, as_of)
+            initial = warehouse.is_empty(tables.SILVER_OF[bronze])
+            load_dimension(warehouse, bronze, new_rows, as_of, initial)
 
     def follow(bronze: Table) -> None:
         process_new_rows(warehouse, bronze, tables.SILVER_OF[bronze], partial(load, bronze))

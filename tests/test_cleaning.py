@@ -7,7 +7,7 @@ import pytest
 from stallhouse import tables
 from stallhouse.operators import cleaning, constraints, star
 from tests.building import click, day, frame, order_line, product, seller
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 
 def test_orders_may_be_free_and_catalogue_prices_may_reach_the_limit(spark):
@@ -85,6 +85,25 @@ def test_violations_are_counted_per_rule_and_skip_nulls(spark):
     )
 
 
+@pytest.mark.parametrize("key, repeats", [(("id",), 2), (("id", "size"), 1)])
+def test_a_key_and_the_rules_on_its_columns_share_one_scan(spark, tmp_path, key, repeats):
+    lines = [("a", 1, None), ("a", 1, None), ("a", None, None), *[(None, 1, None)] * 3]
+    things(spark, *lines).write.parquet(f"{tmp_path}/things")
+    rows = spark.read.parquet(f"{tmp_path}/things")
+    rules = [constraints.unique(*key), *constraints.not_null("id")]
+
+    checked = constraints.check_constraints(rows, rules)
+    assert physical_plan(checked).count("FileScan") == 1
+    assert_rows(checked, "rule_name violations", [("unique", repeats), ("not_null", 3)])
+    assert_rows(constraints.check_constraints(rows.limit(0), rules), "violations", [0, 0])
+
+
+def test_keys_that_are_null_or_not_a_number_are_no_repeats(spark):
+    rows = frame(spark, "size double", zip([1.0, float("nan"), None] * 2))
+    checked = constraints.check_constraints(rows, [constraints.unique("size")])
+    assert_rows(checked, "violations", [1])
+
+
 @pytest.mark.parametrize(
     "bad_row, rule", [(("a", 2, "red"), r"unique\(id\)"), (("b", 0, "red"), r"range\(size\)")]
 )

@@ -91,6 +91,25 @@ def test_after_a_reset_silver_starts_from_nothing(warehouse):
         assert_rows(warehouse.read(tables.SILVER_ORDERS), "status", [status])
 
 
+def test_the_first_load_of_a_dimension_reads_bronze_once_and_skips_odd_rows(spark, warehouse):
+    sellers = [
+        *[seller(name="Old", load_datetime=day(-40)), seller(" s1 ", name="New")] * 2,
+        seller(name=None, load_datetime=day(0.5)),
+        seller(None),
+        seller("no time", load_datetime=None),
+    ]
+    customers = [customer("c1"), customer("c1"), customer("c2", email=None)]
+    deliver(warehouse, tables.BRONZE_SELLER, *sellers)
+    deliver(warehouse, tables.BRONZE_CUSTOMER, *customers)
+    deliver(warehouse, tables.BRONZE_PRODUCT)
+
+    read = rows_read(spark, partial(silver.load_silver, warehouse, day(1)))
+    assert_rows(warehouse.read(tables.SILVER_SELLER), "seller_id name", [("s1", "New")])
+    assert_rows(warehouse.read(tables.SILVER_CUSTOMER), "customer_id", ["c1"])
+    assert warehouse.is_empty(tables.SILVER_PRODUCT)
+    assert read == len(sellers) + len(customers)
+
+
 def test_a_snapshot_that_is_delivered_late_does_not_displace_a_newer_one(warehouse):
     deliver(warehouse, tables.BRONZE_SELLER, seller(name="New"))
     silver.load_silver(warehouse, day(1))
